@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land
 
 # 8 MB of edges. A remainder of this size takes one task less time than a further pass takes to schedule.
 FINAL_TASK_EDGES = 500_000
@@ -22,14 +22,14 @@ FINAL_TASK_EDGES = 500_000
 
 def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     ends = edges.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high"))
-    return materialize(ends.where("low != high").distinct())
+    return land(ends.where("low != high").distinct())
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
     low, high = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in graph.columns)
     offers = graph.select(F.explode(F.array("low", "high")).alias("node"), F.least(low, high).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer.node", "offer.lot").alias("leader")))
+    return land(offers.groupBy("node").agg(F.min_by("offer.node", "offer.lot").alias("leader")))
 
 
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def connected_components(
     while graph.count() > final_task_edges:
         passes.append(_choose_leaders(graph, seed=len(passes)))
         graph = _contract(graph, passes[-1])
-    labels = materialize(_solve_remainder(graph))
+    labels = land(_solve_remainder(graph))
     for leaders in reversed(passes):
         followed = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = land(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels

@@ -42,7 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def land(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later reads prune columns and know the true size."""
+    """Like ``materialize``, but as Parquet, so that later reads prune columns and know the true size.
+
+    Loops need this form: a checkpoint inherits the planner's size estimate, which every join multiplies.
+    """
     location = scratch_folder(rows.sparkSession, "landed")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from threading import Event
+from time import sleep
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,7 +37,7 @@ class Retry:
                 raise
             except Exception:
                 logger.warning("%s failed; trying again in %g s", name, self.delay, exc_info=True)
-                time.sleep(self.delay)
+                sleep(self.delay)
         return step()
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from pathlib import Path
+from string import Template
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -30,6 +34,14 @@ class Database:
     batch_size: int = 10_000
     table_names: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_file(cls, path: str) -> Database:
+        """Settings from a JSON object with these fields. ``${NAME}`` in a property is taken from the environment."""
+        settings = json.loads(Path(path).read_text())
+        written = settings.pop("properties", {})
+        properties = {name: Template(value).substitute(os.environ) for name, value in written.items()}
+        return cls(**settings, properties=properties)
+
     @property
     def dialect(self) -> Dialect:
         return dialect_for(self.url)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsmith.schemas import SOURCE_TABLES
 
@@ -34,6 +35,15 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(tuple(row) for row in frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row if not isinstance(value, float)])
 
