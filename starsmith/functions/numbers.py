@@ -10,6 +10,7 @@ from starsmith.functions.columns import ColumnOrName, as_column, fail_on
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _BIGINT_DIGITS = 19
+_PLAIN_NUMERAL = r"\A *+[+-]?[0-9]++\.?[0-9]*+ *+\z"
 _NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ZERO_MANTISSA = r"\A[+-]?[0.]++[eE]"
 
@@ -32,22 +33,28 @@ def to_decimal(value: ColumnOrName, precision: int, scale: int) -> Column:
     return F.when(value.isNotNull(), F.coalesce(value.try_cast(target), fail_on(value, f"Not a {target}")))
 
 
+def _rounded(numeral: Column) -> Column:
+    return numeral.try_cast(f"decimal({_BIGINT_DIGITS},0)").try_cast("bigint")
+
+
 def try_round_to_int(value: ColumnOrName) -> Column:
     """A number or decimal numeral, rounded half away from zero to a bigint; null for anything else or on overflow.
 
     Numerals of any length are read exactly and rounded once. A float counts as the numeral that it prints as.
     """
     value = as_column(value)
-    text = F.btrim(value.cast("string"), F.lit(_ASCII_WHITE_SPACE))
+    written = value.cast("string")
+    text = F.btrim(written, F.lit(_ASCII_WHITE_SPACE))
     length = F.length(text)
     # Extreme exponents are settled here, because the cast would expand them digit by digit or give up.
     exponent = F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("double")
     return (
         F.when(F.typeof(value).isin(*_INTEGER_TYPES), value.try_cast("bigint"))
+        .when(written.rlike(_PLAIN_NUMERAL), _rounded(written))
         .when(~text.rlike(_NUMERAL), None)
         .when(text.rlike(_ZERO_MANTISSA) | (exponent < -length), 0)
         .when(exponent > length + _BIGINT_DIGITS, None)
-        .otherwise(text.try_cast(f"decimal({_BIGINT_DIGITS},0)").try_cast("bigint"))
+        .otherwise(_rounded(text))
     )
 
 
@@ -59,7 +66,7 @@ def round_to_int(value: ColumnOrName) -> Column:
 
 def try_clean_id(staged: ColumnOrName) -> Column:
     """Repair an id staged as text, float or integer: null and NaN give 0, '7.0' gives 7, malformed gives null."""
-    return F.when(nan_to_null(staged).isNull(), 0).otherwise(try_round_to_int(staged))
+    return F.coalesce(try_round_to_int(staged), F.when(nan_to_null(staged).isNull(), 0))
 
 
 def clean_id(staged: ColumnOrName) -> Column:

@@ -27,6 +27,8 @@ from starsmith.sources.locations import SourceLocation, open_sources
 
 # The pull towards overall popularity is as strong as this many purchases.
 _PRIOR_PURCHASES = 5.0
+# A customer who owns very many products has its candidates listed in pages of this size, by different tasks.
+_PAGE = 1000
 # A shelf lists products by popularity: those of one taste group, or the whole catalogue.
 _SHELF = ["whole_catalogue", "taste"]
 _TASTE_SHELF = ["false AS whole_catalogue", "taste"]
@@ -43,11 +45,15 @@ def _shelves(products: DataFrame) -> DataFrame:
     return land(ordered.with_row_number("place").rows().drop("rarity"))
 
 
-def _visits(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The shelves that each customer has bought from, with the number of their products ``owned``."""
+def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFrame, top: int) -> DataFrame:
+    """The first places of each shelf that a customer has bought from: ``top`` more than its products ``owned``."""
     tastes = join_lookup(purchases, products.select("productid", "taste"), "productid").groupBy("customerid", "taste")
     by_taste = tastes.count().selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
-    return materialize(by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned")))
+    visits = by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned"))
+    last, page = F.col("owned") + top, F.col("page")
+    pages = visits.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+    pages = materialize(pages.repartition("customerid", "page"))
+    return pages.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last)))).drop("page")
 
 
 def product_recommendations(
@@ -65,11 +71,10 @@ def product_recommendations(
     customers, products = map_concurrently(spark, land, counts)
     all_purchases = purchases.count()
     products = land(taste_groups(purchases, customers, products, all_purchases))
-    shelves, visits = run_concurrently(
-        spark, [lambda: _shelves(products), lambda: _visits(purchases, customers, products)]
+    shelves, places = run_concurrently(
+        spark, [lambda: _shelves(products), lambda: _places_to_try(purchases, customers, products, top)]
     )
 
-    places = visits.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
     weight = F.col("owned") * F.col("group_share") + _PRIOR_PURCHASES * F.col("buyers") / all_purchases
     candidates = join_lookup(places, shelves, [*_SHELF, "place"]).groupBy("customerid", "productid")
     unowned = candidates.agg(F.max(weight).alias("weight")).join(purchases, ["customerid", "productid"], "anti")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.functions.numbers import default_zero
 from starsmith.operators.lookup import join_lookup
 from starsmith.runtime.scratch import land, materialize
 from starsmith.sources.locations import SourceLocation, open_sources
@@ -15,24 +16,30 @@ from starsmith.sources.locations import SourceLocation, open_sources
 # A word's own counts are mixed with this many products spread like all products, so that a rare word says little.
 _SMOOTHING = 10.0
 _HELD_OUT_EVERY = 5
-_PRICE_BANDS_PER_DOUBLING = 1
 
 
 def _tokens() -> Column:
-    """The words of the name and a price band. The empty token, which every product has, brings in every class."""
+    """The words of the name and a price band. The empty token, which every product has, carries the prior."""
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    band = F.concat(F.lit("price "), F.floor(F.log2("listprice") * _PRICE_BANDS_PER_DOUBLING))
+    band = F.concat(F.lit("price "), F.floor(F.log2("listprice")))
     return F.array_compact(F.array_union(words, F.array(band, F.lit(""))))
 
 
-def _fit(examples: DataFrame) -> DataFrame:
-    """Per token, its ``votes``: one log weight for each subcategory that it occurs in."""
+def _fit(examples: DataFrame) -> tuple[DataFrame, Column]:
+    """Per token its log ``weights``, and the subcategories that the positions of those weights stand for."""
     counts = materialize(examples.groupBy("token", F.col("known_subcategoryid").alias("subcategory")).count())
-    sizes = counts.where("token = ''").selectExpr("subcategory", "count AS size")
-    prior = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    weight = F.when(F.col("token") == "", F.log(prior)).otherwise(F.log1p(F.col("count") / (_SMOOTHING * prior)))
-    weights = join_lookup(counts, sizes, "subcategory").withColumn("weight", weight)
-    return land(weights.groupBy("token").agg(F.collect_list(F.struct("subcategory", "weight")).alias("votes")))
+    # Subcategories are a short reference list, however many products there are.
+    sizes = dict(sorted(counts.where("token = ''").select("subcategory", "count").collect()))
+    subcategories = F.lit(list(sizes)).cast("array<bigint>")
+    priors = F.lit([size / sum(sizes.values()) for size in sizes.values()]).cast("array<double>")
+
+    def weight(subcategory: Column, prior: Column) -> Column:
+        evidence = default_zero(F.col("seen")[subcategory]) / (_SMOOTHING * prior)
+        return F.when(F.col("token") == "", F.log(prior)).otherwise(F.log1p(evidence))
+
+    seen = F.map_from_entries(F.collect_list(F.struct("subcategory", "count"))).alias("seen")
+    model = counts.groupBy("token").agg(seen).select("token", F.zip_with(subcategories, priors, weight).alias("weights"))
+    return land(model), subcategories
 
 
 def infer_product_subcategory(spark: SparkSession, source: SourceLocation) -> DataFrame:
@@ -46,10 +53,11 @@ def infer_product_subcategory(spark: SparkSession, source: SourceLocation) -> Da
     )
     products = join_lookup(sources["src_product"], listed, "productsubcategoryid", "left").withColumn("role", role)
     tokens = products.select("productid", "role", "known_subcategoryid", F.explode(_tokens()).alias("token"))
-    model = _fit(tokens.where("role = 'train'"))
+    model, subcategories = _fit(tokens.where("role = 'train'"))
 
-    votes = join_lookup(tokens.select("productid", "token"), model, "token").select("productid", F.inline("votes"))
-    scores = votes.groupBy("productid", "subcategory").agg(F.round(F.sum("weight"), 9).alias("score"))
-    best = F.max_by("subcategory", F.struct("score", "subcategory")).alias("predicted_subcategoryid")
-    predictions = scores.groupBy("productid").agg(best)
+    weighted = join_lookup(tokens.select("productid", "token"), model, "token")
+    votes = weighted.groupBy("productid").agg(F.sort_array(F.collect_list("weights")).alias("votes"))
+    scores = "aggregate(slice(votes, 2, size(votes)), votes[0], (sums, more) -> zip_with(sums, more, (a, b) -> a + b))"
+    best = F.get(subcategories, F.expr("int(array_position(scores, array_max(scores))) - 1"))
+    predictions = votes.withColumn("scores", F.expr(scores)).select("productid", best.alias("predicted_subcategoryid"))
     return products.select("productid", "role", "known_subcategoryid").join(predictions, "productid", "left")

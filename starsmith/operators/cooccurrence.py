@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land
 
 BLOCK_SIZE = 256
 
@@ -46,7 +46,7 @@ def _set_aside(large_entries: DataFrame, how_many: int) -> DataFrame:
     """Each item's largest baskets, as the array ``aside``."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     largest = large_entries.withColumn("place", place).where(F.col("place") <= how_many)
-    return materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")))
+    return land(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")))
 
 
 def _add_baskets_set_aside(counts: DataFrame, aside: DataFrame, entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -55,7 +55,7 @@ def _add_baskets_set_aside(counts: DataFrame, aside: DataFrame, entries: DataFra
     hopeful = join_lookups(counts, *lookups).where(F.col("baskets") + could_gain >= min_baskets)
     probes = hopeful.select(*_PAIR, F.explode(F.array_union("item_a_aside", "item_b_aside")).alias("basket"))
     holds = [Lookup(entries.selectExpr("basket", f"item AS {item}"), ["basket", item], "semi") for item in _PAIR]
-    gained = _count(join_lookups(materialize(probes), *holds))
+    gained = _count(join_lookups(land(probes), *holds))
     return counts.union(gained).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
@@ -69,12 +69,12 @@ def frequent_pairs(entries: DataFrame, sizes: DataFrame, min_baskets: int, block
     if large.isEmpty():
         return _count(_within_blocks(_gather(entries, "basket"))).where(F.col("baskets") >= min_baskets)
 
-    sized = materialize(join_lookup(entries, large, "basket", "left"))
+    sized = land(join_lookup(entries, large, "basket", "left"))
     small_entries, large_entries = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
     aside = _set_aside(large_entries, min_baskets - 1)
     remaining = join_lookup(large_entries, aside, "item", "left").where("array_contains(aside, basket) IS NOT TRUE")
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = materialize(_gather(remaining.withColumn("block", block), "basket", "block"))
+    blocks = land(_gather(remaining.withColumn("block", block), "basket", "block"))
     pairs = _within_blocks(_gather(small_entries, "basket")).union(_within_blocks(blocks)).union(_across_blocks(blocks))
-    counts = _add_baskets_set_aside(materialize(_count(pairs)), aside, large_entries, min_baskets)
+    counts = _add_baskets_set_aside(land(_count(pairs)), aside, large_entries, min_baskets)
     return counts.where(F.col("baskets") >= min_baskets)

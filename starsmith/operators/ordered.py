@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from starsmith.functions.columns import ColumnOrName
 from starsmith.functions.numbers import default_zero
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land, materialize
 
 _RANGE = "_range"
 _CARRIED = "_carried"
@@ -67,7 +67,7 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[ColumnOrName]) -> OrderedRows:
-        return cls(materialize(_cut(rows, order_by)), Window.partitionBy(_RANGE).orderBy(*order_by))
+        return cls(land(_cut(rows, order_by)), Window.partitionBy(_RANGE).orderBy(*order_by))
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows, with columns built by the methods below."""
@@ -102,14 +102,14 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
-        return cls(materialize(_cut(rows, [*group_by, *order_by])), group_by, order_by)
+        return cls(land(_cut(rows, [*group_by, *order_by])), group_by, order_by)
 
     def rows(self) -> DataFrame:
         return self.ranges.drop(_RANGE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows, which then become each other's neighbours."""
-        return replace(self, ranges=materialize(self.ranges.where(condition)))
+        return replace(self, ranges=land(self.ranges.where(condition)))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` of the row before, or null for a group's first row."""

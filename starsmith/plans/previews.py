@@ -15,19 +15,12 @@ from starsmith.functions.text import concat_skip_nulls, concat_strict, default_t
 from starsmith.operators.conform import conform_columns
 from starsmith.operators.lookup import join_on_date
 from starsmith.plans.calendars import Calendar, with_date_key
-from starsmith.plans.dimensions import open_load
+from starsmith.plans.dimensions import as_members, open_load
 from starsmith.plans.fact_maintenance import FACT_WITH_IDS
 from starsmith.plans.facts import lookup_dimension_keys
-from starsmith.plans.staging import (
-    customer_rows,
-    date_rows,
-    dated_orders,
-    sales_rows,
-    territory_rows,
-    with_category_names,
-)
+from starsmith.plans.staging import customer_rows, date_rows, dated_orders, sales_rows, with_category_names
 from starsmith.runtime.scratch import land
-from starsmith.schemas import AMOUNT, CUSTOMER, LINE_IDS, TERRITORY
+from starsmith.schemas import AMOUNT, CUSTOMER, LINE_IDS, PRODUCT
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources
 
 
@@ -37,15 +30,15 @@ def stored_customers(spark: SparkSession, source: SourceLocation, warehouse: War
     return target.read(CUSTOMER.table)
 
 
-def renamed_territories(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Territories under their staging column names."""
-    return territory_rows(open_sources(spark, source), keep_nulls=True)
+def customer_members(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """Staged customers projected onto the dimension's columns: repaired ids and a full name."""
+    return as_members(customer_rows(open_sources(spark, source)), CUSTOMER)
 
 
-def conformed_territories(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Staged territories with the names, order and types of the dimension's columns."""
-    members = StructType(TERRITORY.schema.fields[1:])
-    return conform_columns(territory_rows(open_sources(spark, source)), members, {"countrycode": "countryregioncode"})
+def conformed_products(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """Source products with the names, order and types of the dimension's columns."""
+    members = StructType(PRODUCT.schema.fields[1:])
+    return conform_columns(open_sources(spark, source)["src_product"], members, {"name": "productname"})
 
 
 def orders_with_dates(spark: SparkSession, source: SourceLocation) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import midnight
 from starsmith.functions.text import UNKNOWN
 from starsmith.operators.conform import with_defaults
 from starsmith.plans.staging import join_header_detail
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land
 from starsmith.schemas import ID, LAST_LOAD_DAY, LINE_IDS, PRICE, PRODUCT, TEXT, schema_of
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 
@@ -41,14 +41,13 @@ def price_list(spark: SparkSession, source: SourceLocation, warehouse: Warehouse
     return table.read()
 
 
-def last_prices(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per customer and product among these orders: the first and latest purchase, and the latest price."""
+def last_prices(orders: DataFrame, lines: DataFrame, period: Column) -> DataFrame:
+    """One row per customer, product and ``period``: the first and latest purchase, and the latest price."""
     purchases = join_header_detail(orders.dropna(subset=["orderdate", "customerid"]), lines.dropna(subset="productid"))
-    latest = F.max(F.struct("orderdate", *LINE_IDS, "unitprice"))
-    return purchases.groupBy(*_PAIR).agg(
+    return purchases.groupBy(*_PAIR, period).agg(
         F.min("orderdate").alias("first_orderdate"),
-        latest["orderdate"].alias("last_orderdate"),
-        latest["unitprice"].alias("last_unitprice"),
+        F.max("orderdate").alias("last_orderdate"),
+        F.max_by("unitprice", F.struct("orderdate", *LINE_IDS)).alias("last_unitprice"),
         F.count("*").alias("batch_lines"),
     )
 
@@ -62,8 +61,8 @@ def last_price_paid(
     """
     sources = open_sources(spark, source)
     table = open_warehouse(spark, warehouse).table(LAST_PRICE_TABLE)
-    history = F.col("orderdate") < midnight(cutoff)
-    for period in (history, ~history):
-        batch = materialize(last_prices(sources["src_header"].where(period), sources["src_detail"]))
-        table.upsert(batch, _PAIR, ["last_orderdate", "last_unitprice", "batch_lines"])
+    is_history = (F.col("orderdate") < midnight(cutoff)).alias("is_history")
+    batches = land(last_prices(sources["src_header"], sources["src_detail"], is_history))
+    for batch in (batches.where("is_history"), batches.where("NOT is_history")):
+        table.upsert(batch.drop("is_history"), _PAIR, ["last_orderdate", "last_unitprice", "batch_lines"])
     return table.read()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.runtime.folders import Folder
 
+_APPLICATION_FOLDERS: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a single-machine session may do without."""
@@ -25,18 +26,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _application_folder(spark: SparkSession) -> str:
-    return Folder(spark, _shared_folder(spark)).make_temporary_child("starsmith")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage, which lasts until the application ends."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[application] = Folder(spark, _shared_folder(spark)).make_temporary_child("starsmith")
+    return f"{_APPLICATION_FOLDERS[application]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint and cut their lineage."""
+    """Compute ``rows`` once into a reliable checkpoint and cut their lineage. It is quickest for summaries."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

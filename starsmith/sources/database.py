@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starsmith.errors import TableNotFound, WriteConflict
 from starsmith.operators.conform import conform_columns, require_columns
@@ -93,7 +93,7 @@ class DatabaseTable(Table):
 
     def _replace(self, rows: DataFrame) -> None:
         # Unlike TRUNCATE, DELETE is undone by a rollback in every database.
-        self._load(rows, lambda work: [f"DELETE FROM {self._target}", self._insert_statement(work, rows.columns)])
+        self._load(rows, lambda work: [f"DELETE FROM {self._target}", self._insert_statement(work, rows.schema)])
 
     def _insert(self, rows: DataFrame, columns: Sequence[str]) -> None:
         require_columns(rows.columns, columns, "The input")
@@ -102,7 +102,7 @@ class DatabaseTable(Table):
             stored = self._stored_schema()
             require_columns(stored.names, columns, self.name)
             rows = conform_columns(rows, StructType([stored[name.lower()] for name in columns]))
-        self._load(rows, lambda work: [self._insert_statement(work, rows.columns)])
+        self._load(rows, lambda work: [self._insert_statement(work, rows.schema)])
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None:
         # Spark finds what changed: it compares exactly, where a database may ignore case or trailing spaces.
@@ -120,24 +120,25 @@ class DatabaseTable(Table):
     def _stored_schema(self) -> StructType:
         return scan_query(self.spark, self._database, f"SELECT * FROM {self._target}").schema
 
-    def _insert_statement(self, work: str, columns: Sequence[str]) -> str:
-        listed = ", ".join(columns)
-        return f"INSERT INTO {self._target} ({listed}) SELECT {listed} FROM {work}"
-
-    def _merge_statement(self, work: str, schema: StructType, keys: Sequence[str], updates: Sequence[str]) -> str:
+    def _work_value(self, column: StructField, compared: bool = False) -> str:
+        """A column of the work table ``w`` as the target needs it. Long text types cannot be compared or parsed."""
         dialect = self._database.dialect
+        short_text = f"CAST(w.{column.name} AS {dialect.key_text})"
+        if column.dataType == TimestampNTZType():
+            return f"CAST({short_text} AS {dialect.timestamp})"
+        return short_text if compared and column.dataType == StringType() else f"w.{column.name}"
 
-        def comparable(key: str) -> str:
-            return f"CAST(w.{key} AS {dialect.key_text})" if schema[key].dataType == StringType() else f"w.{key}"
+    def _insert_statement(self, work: str, schema: StructType) -> str:
+        values = ", ".join(map(self._work_value, schema))
+        return f"INSERT INTO {self._target} ({', '.join(schema.names)}) SELECT {values} FROM {work} w"
 
-        matches = " AND ".join(f"t.{key} = {comparable(key)}" for key in keys)
-        assignments = ", ".join(f"{name} = w.{name}" for name in updates)
+    def _merge_statement(self, work: str, schema: StructType, keys: Sequence[str], updates: Sequence[str]) -> str:
+        matches = " AND ".join(f"t.{key} = {self._work_value(schema[key], compared=True)}" for key in keys)
+        assignments = ", ".join(f"{name} = {self._work_value(schema[name])}" for name in updates)
         overwrite = f"WHEN MATCHED THEN UPDATE SET {assignments}" if updates else ""
-        values = ", ".join(f"w.{name}" for name in schema.names)
-        return (
-            f"MERGE INTO {self._target} t USING {work} w ON {matches} {overwrite} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(schema.names)}) VALUES ({values}){dialect.merge_terminator}"
-        )
+        insert = f"INSERT ({', '.join(schema.names)}) VALUES ({', '.join(map(self._work_value, schema))})"
+        statement = f"MERGE INTO {self._target} t USING {work} w ON {matches} {overwrite} WHEN NOT MATCHED THEN {insert}"
+        return statement + self._database.dialect.merge_terminator
 
     def _create_if_missing(self, session: Transaction, schema: StructType, keys: Sequence[str]) -> None:
         if not session.has_table(self._target):
@@ -160,8 +161,10 @@ class DatabaseTable(Table):
 
     def _load_once(self, rows: DataFrame, statements: Callable[[str], list[str]], keys: Sequence[str]) -> None:
         sent = rows.count()
-        with work_table(self.spark, self._database, rows.schema) as work:
-            send_rows(rows, self._database, work)
+        as_text = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        outgoing = rows.withColumns(as_text)
+        with work_table(self.spark, self._database, outgoing.schema) as work:
+            send_rows(outgoing, self._database, work)
             with transaction(self.spark, self._database) as session:
                 self._create_if_missing(session, rows.schema, keys)
                 *_, moved = [session.execute(statement) for statement in statements(work)]

@@ -28,6 +28,7 @@ class Dialect:
     text: str
     key_text: str
     timestamp: str = "TIMESTAMP"
+    timestamp_as_text: str = "CAST({} AS VARCHAR(40))"
     boolean: str = "BOOLEAN"
     max_precision: int = _SPARK_MAX_PRECISION
     merge_terminator: str = ""
@@ -53,7 +54,12 @@ class Dialect:
 _DIALECTS = {
     "postgresql": Dialect(text="TEXT", key_text="TEXT", snapshot_isolation=REPEATABLE_READ),
     "sqlserver": Dialect(
-        text="NVARCHAR(MAX)", key_text="NVARCHAR(200)", timestamp="DATETIME2", boolean="BIT", merge_terminator=";"
+        text="NVARCHAR(MAX)",
+        key_text="NVARCHAR(200)",
+        timestamp="DATETIME2",
+        timestamp_as_text="CONVERT(VARCHAR(40), {}, 121)",
+        boolean="BIT",
+        merge_terminator=";",
     ),
     "derby": Dialect(text="CLOB", key_text="VARCHAR(200)", max_precision=31),
 }
@@ -63,4 +69,4 @@ def dialect_for(url: str) -> Dialect:
     for name, dialect in _DIALECTS.items():
         if url.startswith(f"jdbc:{name}:"):
             return dialect
-    raise ValueError(f"Writing needs a JDBC URL of one of these kinds: {', '.join(_DIALECTS)}")
+    raise ValueError(f"The JDBC URL must be of one of these kinds: {', '.join(_DIALECTS)}")

@@ -1,4 +1,8 @@
-"""Parallel reads from a relational database, and transactions for the statements that run inside it."""
+"""Parallel reads from a relational database, and transactions for the statements that run inside it.
+
+Wall-clock timestamps travel as text. As JDBC timestamps they would shift by the offset of the JVM's time zone, which
+can move an order to another day.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +17,8 @@ from string import Template
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from starsmith.sources.dialects import Dialect, dialect_for
 
@@ -128,27 +132,40 @@ def transaction(spark: SparkSession, database: Database, isolation: int | None =
             raise
 
 
-def _scan(spark: SparkSession, database: Database, relation: str, split_by: str | None) -> DataFrame:
-    reader = spark.read.format("jdbc").options(
+def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:
+    return spark.read.format("jdbc").options(
         **database.connection_properties,
         url=database.url,
         dbtable=relation,
         fetchsize=database.batch_size,
         preferTimestampNTZ=True,
     )
-    if split_by and database.connections > 1:
-        column = identifier(split_by)
-        with transaction(spark, database) as session:
-            lowest, highest = session.first_row(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
-        # The bounds only set the stride. The outer ranges are open, and the first one takes the nulls.
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=column,
-                lowerBound=str(lowest),
-                upperBound=str(highest),
-                numPartitions=database.connections,
-            )
-    rows = reader.load()
+
+
+def _split_options(spark: SparkSession, database: Database, relation: str, split_by: str | None) -> dict[str, str]:
+    if split_by is None or database.connections == 1:
+        return {}
+    column = identifier(split_by)
+    with transaction(spark, database) as session:
+        lowest, highest = session.first_row(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
+    if lowest is None:
+        return {}
+    # The bounds only set the stride. The outer ranges are open, and the first one takes the nulls.
+    bounds = {"lowerBound": str(lowest), "upperBound": str(highest)}
+    return {"partitionColumn": column, "numPartitions": str(database.connections), **bounds}
+
+
+def _scan(
+    spark: SparkSession, database: Database, relation: str, schema: StructType, split_by: str | None
+) -> DataFrame:
+    split = _split_options(spark, database, relation, split_by)
+    moments = [column.name for column in schema if column.dataType == TimestampNTZType()]
+    if moments:
+        quoted = {name: f'"{name}"' for name in schema.names}
+        texts = {name: f"{database.dialect.timestamp_as_text.format(quoted[name])} {quoted[name]}" for name in moments}
+        relation = f"(SELECT {', '.join({**quoted, **texts}.values())} FROM {relation}) with_text"
+    rows = _reader(spark, database, relation).options(**split).load()
+    rows = rows.withColumns({name: rows[name].cast(TimestampNTZType()) for name in moments})
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -158,16 +175,16 @@ def scan_query(spark: SparkSession, database: Database, query: str, split_by: st
     With ``split_by``, an integer or date column of the result, several connections each read one range of it. Any
     such column gives the same rows; an evenly spread one gives the most even tasks.
     """
-    return _scan(spark, database, f"({query}) query_result", split_by)
+    relation = f"({query}) query_result"
+    return _scan(spark, database, relation, _reader(spark, database, relation).load().schema, split_by)
 
 
 def scan_table(spark: SparkSession, database: Database, table: str, split_by: str | None = None) -> DataFrame:
     """A whole table, read in parallel by ``split_by`` or else by its first integer column."""
     name = database.name_of(table)
-    if split_by is None:
-        whole = _scan(spark, database, name, None)
-        split_by = next((column.name for column in whole.schema if isinstance(column.dataType, IntegralType)), None)
-    return _scan(spark, database, name, split_by)
+    schema = _reader(spark, database, name).load().schema
+    integers = (column.name for column in schema if isinstance(column.dataType, IntegralType))
+    return _scan(spark, database, name, schema, split_by or next(integers, None))
 
 
 def send_rows(rows: DataFrame, database: Database, table: str) -> None:

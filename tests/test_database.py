@@ -56,6 +56,24 @@ def test_a_query_gives_the_same_rows_however_it_is_split(spark, awkward, order_s
     assert scan_query(spark, order_system, "SELECT * FROM src_customer WHERE 1 = 0", "customerid").isEmpty()
 
 
+def test_wall_clock_times_do_not_shift_with_the_jvms_time_zone(spark, database):
+    # A skipped hour, an hour that occurs twice when taken as UTC, and the last moment of a day.
+    moments = ["2024-03-10 02:30:00.5", "2023-11-05 05:30:00.5", "2024-12-30 23:59:59.997", None]
+    rows = frame(spark, "id int, moment timestamp_ntz", list(enumerate(moments)))
+    zones = spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        table = DatabaseTable(spark, database, "moments")
+        table.replace(rows.where("id < 2"))
+        table.upsert(rows, ["id"], ["moment"])
+        as_stored = scan_query(spark, database, "SELECT id, CAST(moment AS VARCHAR(40)) AS moment FROM moments")
+        assert rows_of(as_stored) == Counter(enumerate(moments))
+        assert rows_of(table.read()) == rows_of(rows)
+    finally:
+        zones.setDefault(usual_zone)
+
+
 def test_a_refused_reload_is_rolled_back_and_the_definition_stays(spark, database):
     execute(spark, database, "CREATE TABLE items (id INT PRIMARY KEY, name VARCHAR(9), kind CHAR(1) DEFAULT 'k')")
     table = DatabaseTable(spark, database, "items")

@@ -60,8 +60,8 @@ JOBS = {
     prices.price_list: load_sql.PRICE_LIST,
     prices.last_price_paid: load_sql.LAST_PRICES_PAID,
     previews.stored_customers: load_sql.STORED_CUSTOMERS,
-    previews.renamed_territories: load_sql.STAGED_TERRITORIES_NULLABLE,
-    previews.conformed_territories: load_sql.TERRITORY_MEMBERS,
+    previews.customer_members: load_sql.CUSTOMER_MEMBERS,
+    previews.conformed_products: load_sql.PRODUCT_MEMBERS,
     previews.orders_with_dates: load_sql.DATED_ORDERS,
     previews.product_hierarchy: load_sql.PRODUCT_HIERARCHY,
     previews.customers_with_persons: load_sql.STAGED_CUSTOMERS_NULLABLE,
