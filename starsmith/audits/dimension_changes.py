@@ -1,4 +1,7 @@
-"""What the next load will do to the exported dimensions. Overwriting keeps no history, so look before it runs."""
+"""What the next load will do to the stored dimensions. Overwriting keeps no history, so look before it runs.
+
+Members are compared exactly: case and white space count, and null equals only null.
+"""
 
 from __future__ import annotations
 
@@ -13,66 +16,59 @@ from starsmith.functions.numbers import default_zero
 from starsmith.operators.conform import union_all
 from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.operators.upsert import CHANGE_KINDS, compare_rows
-from starsmith.plans.dimensions import as_members, staged_ids, staged_rows
+from starsmith.plans.dimensions import as_members, open_preview, staged_ids, staged_rows
+from starsmith.plans.overwrites import OVERWRITE_COLUMNS, log_overwrites
 from starsmith.plans.sales import SALES_SOURCES, order_totals
 from starsmith.plans.staging import person_customers
-from starsmith.schemas import CUSTOMER, DIMENSIONS, EXPORTS, LAST_LOAD_DAY, LINE_IDS, PRODUCT, TERRITORY, Dimension
+from starsmith.schemas import CUSTOMER, DIMENSIONS, LAST_LOAD_DAY, LINE_IDS, ORDER_TABLES, PRODUCT, TERRITORY, Dimension
 from starsmith.sources.files import Sources
-from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
+from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 
-OVERWRITE_LOG_TABLE = "dimension_overwrites"
+_MEMBER_SOURCES = tuple(name for dimension in DIMENSIONS for name in dimension.source_tables)
 
-_MEMBER_SOURCES = ("src_product", "src_subcategory", "src_category", "src_customer", "src_person", "src_territory")
 
+def _incoming_members(sources: Sources) -> dict[Dimension, DataFrame]:
+    return {dimension: as_members(staged_rows(sources, dimension), dimension) for dimension in DIMENSIONS}
 
-def _compared(sources: Sources, dimension: Dimension) -> DataFrame:
-    members = as_members(staged_rows(sources, dimension), dimension)
-    return compare_rows(sources[dimension.export], members, [dimension.natural_id], dimension.attributes)
 
+def dimension_change_counts(
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
+) -> DataFrame:
+    """Count the members that each upsert would insert, change, leave unchanged or merely retain.
 
-def dimension_change_counts(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Count the members that each upsert would insert, change, leave unchanged or merely retain."""
-    sources = open_sources(spark, source).require([*_MEMBER_SOURCES, *EXPORTS])
+    The four counts add up to the size of the dimension after the load.
+    """
+    sources, stored = open_preview(spark, source, warehouse, reads=_MEMBER_SOURCES)
     counts = [f"count_if(change = '{kind}') AS {kind}" for kind in CHANGE_KINDS]
-    return union_all(
-        _compared(sources, dimension).selectExpr(f"'{dimension.name}' AS dimension", *counts)
-        for dimension in DIMENSIONS
-    )
 
+    def counted(dimension: Dimension, members: DataFrame) -> DataFrame:
+        compared = compare_rows(stored[dimension], members, [dimension.natural_id], dimension.attributes)
+        return compared.selectExpr(f"'{dimension.name}' AS dimension", *counts)
 
-def _overwrites(sources: Sources, dimension: Dimension) -> DataFrame:
-    values = ", ".join(
-        f"struct('{name}' AS attribute, string(old.{name}) AS old_value, string(new.{name}) AS new_value)"
-        for name in dimension.attributes
-    )
-    matched = _compared(sources, dimension).dropna(subset=["old", "new"])
-    listed = matched.selectExpr(
-        f"'{dimension.name}' AS dimension",
-        f"{dimension.natural_id} AS member_id",
-        f"old.{dimension.key} AS member_key",
-        f"inline(array({values}))",
-    )
-    return listed.where("old_value IS DISTINCT FROM new_value")
+    return union_all(counted(dimension, members) for dimension, members in _incoming_members(sources).items())
 
 
 def dimension_overwrite_log(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
-    """Record, as text, every stored attribute value that the load overwrites and the value that replaces it."""
-    sources = open_sources(spark, source).require([*_MEMBER_SOURCES, *EXPORTS])
-    log = union_all(_overwrites(sources, dimension) for dimension in DIMENSIONS)
-    log = log.select("dimension", "member_id", "attribute", "member_key", "old_value", "new_value")
-    return open_warehouse(spark, warehouse).publish(OVERWRITE_LOG_TABLE, log)
+    """Record, as text, every stored attribute value that the next load overwrites and the value that replaces it.
+
+    The entries are appended to a log table, which keeps those of earlier loads. Returns the new entries.
+    """
+    target = open_warehouse(spark, warehouse)
+    sources, stored = open_preview(spark, source, target, reads=_MEMBER_SOURCES)
+    return log_overwrites(target, stored, _incoming_members(sources)).select(*OVERWRITE_COLUMNS)
 
 
-def retained_members(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """List the members that the sources no longer deliver, and how many staged lines still refer to each."""
-    sources = open_sources(spark, source).require([*SALES_SOURCES, *EXPORTS])
+def retained_members(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
+    """List the stored members that the sources no longer deliver, which a load keeps for the sake of old sales.
+
+    Each comes with the number of staged lines that still refer to it and the day of the latest.
+    """
+    sources, stored = open_preview(spark, source, warehouse, reads=SALES_SOURCES)
     retained = {
-        dimension: sources[dimension.export]
-        .select(dimension.natural_id, dimension.key)
-        .join(staged_ids(sources, dimension), dimension.natural_id, "anti")
-        for dimension in DIMENSIONS
+        each: members.select(each.natural_id, each.key).join(staged_ids(sources, each), each.natural_id, "anti")
+        for each, members in stored.items()
     }
     lines = join_lookups(
         sources["src_detail"].select(*LINE_IDS, "productid"),
@@ -97,12 +93,17 @@ def retained_members(spark: SparkSession, source: SourceLocation) -> DataFrame:
     return union_all(map(listed, DIMENSIONS))
 
 
-def territory_restatement(spark: SparkSession, source: SourceLocation, last_load: date = LAST_LOAD_DAY) -> DataFrame:
-    """Show how much revenue from before ``last_load`` moves between home territories when customers are overwritten."""
-    sources = open_sources(spark, source)
-    stored = sources[CUSTOMER.export].selectExpr("customerid", "territoryid AS old_territoryid")
-    staged = person_customers(sources).select("customerid", default_zero("territoryid").alias("new_territoryid"))
-    moving = stored.join(staged, "customerid").where("old_territoryid != new_territoryid")
+def territory_restatement(
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None, last_load: date = LAST_LOAD_DAY
+) -> DataFrame:
+    """Show how much reported revenue moves between home territories when the next load overwrites the customers.
+
+    Each pair of old and new territory gets its moving customers, and their lines and revenue before ``last_load``.
+    """
+    sources, stored = open_preview(spark, source, warehouse, [CUSTOMER], [*CUSTOMER.source_tables, *ORDER_TABLES])
+    old = stored[CUSTOMER].selectExpr("customerid", "territoryid AS old_territoryid")
+    new = person_customers(sources).select("customerid", default_zero("territoryid").alias("new_territoryid"))
+    moving = old.join(new, "customerid").where("old_territoryid != new_territoryid")
     measures = totals_of("line_count", "revenue")
     reported = order_totals(sources).where(F.col("orderdate") < midnight(last_load))
     moved = moving.join(reported.groupBy("customerid").agg(*measures), "customerid", "left")

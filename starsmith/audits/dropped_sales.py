@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_key
 from starsmith.functions.numbers import default_zero, total
 from starsmith.operators.lookup import Lookup, join_lookups
-from starsmith.plans.dimensions import staged_ids
+from starsmith.plans.dimensions import open_preview, staged_ids
 from starsmith.plans.sales import SALES_SOURCES
-from starsmith.schemas import CUSTOMER, EXPORTS, LINE_IDS, PRODUCT, TERRITORY, Dimension
+from starsmith.schemas import CUSTOMER, LINE_IDS, PRODUCT, TERRITORY, Dimension
 from starsmith.sources.files import Sources
-from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
+from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 
 REJECTED_SALES_TABLE = "sales_quarantine"
 REASONS = ("no_order", "no_date", "no_product", "no_customer", "no_territory")
 
 
-def _membership(sources: Sources, dimension: Dimension) -> Lookup:
-    """Adds ``has_<dimension>``: true if the id is a member after the next load, and null otherwise."""
-    ids = sources[dimension.export].select(dimension.natural_id).union(staged_ids(sources, dimension)).distinct()
-    return Lookup(ids.withColumn(f"has_{dimension.name}", F.lit(True)), dimension.natural_id, "left")
+def _memberships(sources: Sources, stored: Mapping[Dimension, DataFrame]) -> dict[Dimension, Lookup]:
+    """Lookups that add ``has_<dimension>``: true if the id is a member after the next load, and null otherwise."""
+
+    def membership(dimension: Dimension) -> Lookup:
+        ids = stored[dimension].select(dimension.natural_id).union(staged_ids(sources, dimension)).distinct()
+        return Lookup(ids.withColumn(f"has_{dimension.name}", F.lit(True)), dimension.natural_id, "left")
+
+    return {dimension: membership(dimension) for dimension in stored}
 
 
-def _judged_orders(sources: Sources) -> DataFrame:
+def _judged_orders(sources: Sources, memberships: Mapping[Dimension, Lookup]) -> DataFrame:
     """Every order with the reasons that apply to all its lines."""
-    orders = join_lookups(sources["src_header"], _membership(sources, TERRITORY), _membership(sources, CUSTOMER))
+    orders = join_lookups(sources["src_header"], memberships[TERRITORY], memberships[CUSTOMER])
     return orders.select(
         "salesorderid",
         month_key("orderdate").alias("order_month"),
@@ -41,19 +47,28 @@ def _lines(sources: Sources) -> DataFrame:
 
 
 def rejected_sales(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Quarantine the lines that a full load drops, with every reason. With the fact they make up all lines."""
-    sources = open_sources(spark, source).require([*SALES_SOURCES, *EXPORTS])
-    orders = Lookup(_judged_orders(sources), "salesorderid", "left")
-    lines = join_lookups(_lines(sources), _membership(sources, PRODUCT), orders)
+    """Quarantine the lines that a full load drops, with one flag per reason. With the fact they make up all lines.
+
+    A line without an order is not also flagged for the date, customer and territory that only an order has.
+    """
+    sources, stored = open_preview(spark, source, warehouse, reads=SALES_SOURCES)
+    memberships = _memberships(sources, stored)
+    orders = Lookup(_judged_orders(sources, memberships), "salesorderid", "left")
+    lines = join_lookups(_lines(sources), memberships[PRODUCT], orders)
     flagged = lines.withColumns({"no_order": F.isnull("no_date"), "no_product": F.isnull("has_product")}).fillna(False)
     rejected = flagged.where(" OR ".join(REASONS)).select(*LINE_IDS, *REASONS, "linetotal")
     return open_warehouse(spark, warehouse).publish(REJECTED_SALES_TABLE, rejected)
 
 
-def load_reconciliation(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Follow lines and money per month from the source through staging to the fact. Month 0 holds undated lines."""
-    sources = open_sources(spark, source).require([*SALES_SOURCES, *EXPORTS])
-    lines = join_lookups(_lines(sources), _membership(sources, PRODUCT))
+def load_reconciliation(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
+    """Follow lines and money per order month from the source through staging to the fact, without loading anything.
+
+    A line is staged if it has an order, and loaded if it also finds a date and all its members. What is dropped is
+    the source less what is loaded. Month 0 holds the lines without an order or a date.
+    """
+    sources, stored = open_preview(spark, source, warehouse, reads=SALES_SOURCES)
+    memberships = _memberships(sources, stored)
+    lines = join_lookups(_lines(sources), memberships[PRODUCT])
     per_order = lines.groupBy("salesorderid", "has_product").agg(
         F.count("*").alias("lines"), F.sum("linetotal").alias("amount")
     )
@@ -67,5 +82,5 @@ def load_reconciliation(spark: SparkSession, source: SourceLocation) -> DataFram
         sums = {stage: total(F.when(reached, F.col(measure))) for stage, reached in reaches.items()}
         sums["dropped"] = sums["source"] - sums["loaded"]
         columns += [value.alias(f"{stage}_{measure}") for stage, value in sums.items()]
-    judged = per_order.join(_judged_orders(sources), "salesorderid", "left")
+    judged = per_order.join(_judged_orders(sources, memberships), "salesorderid", "left")
     return judged.groupBy(default_zero("order_month").alias("order_month")).agg(*columns)

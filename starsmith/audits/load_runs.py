@@ -10,24 +10,24 @@ from starsmith.operators.profile import count_changes
 from starsmith.plans.dimensions import open_load
 from starsmith.plans.refresh import LOADED_TABLES, load_warehouse
 from starsmith.runtime.steps import map_concurrently
-from starsmith.schemas import DIMENSIONS, FACT_TABLE, Dimension
+from starsmith.schemas import DIMENSIONS, FACT_TABLE, ORDER_SYSTEM, Dimension
 from starsmith.sources.locations import SourceLocation, WarehouseLocation
 from starsmith.sources.tables import Warehouse
 
 
 def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame | None]:
-    def read(name: str) -> DataFrame | None:
-        table = warehouse.table(name)
-        return table.read() if table.exists() else None
-
-    return dict(zip(LOADED_TABLES, map_concurrently(warehouse.spark, read, LOADED_TABLES)))
+    tables = map_concurrently(warehouse.spark, lambda name: warehouse.table(name).read_if_exists(), LOADED_TABLES)
+    return dict(zip(LOADED_TABLES, tables, strict=True))
 
 
 def refresh_warehouse_rerun(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
-    """Run the whole load twice and count what each run did to each table. The second run should do nothing."""
-    sources, target = open_load(spark, source, warehouse)
+    """Run the whole load twice and count what each run did to each table. The second run should do nothing.
+
+    Whole stored rows are compared, so a member that was overwritten counts once as removed and once as added.
+    """
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_SYSTEM)
     states = [_stored_tables(target)]
     for _ in range(2):
         load_warehouse(spark, sources, target)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.numbers import total
 from starsmith.functions.sketches import frequent_values
 from starsmith.operators.conform import union_all
 from starsmith.operators.lookup import join_lookup
 from starsmith.operators.ordered import OrderedRows
-from starsmith.operators.profile import profile_columns
+from starsmith.operators.profile import count_orphans, profile_columns
 from starsmith.plans.staging import dated_orders
-from starsmith.schemas import AMOUNT, DIMENSIONS, LINE_IDS, MEASURES, ORDER_SYSTEM
+from starsmith.schemas import AMOUNT, DIMENSIONS, LINE_IDS, MEASURES, ORDER_SYSTEM, ORDER_TABLES
 from starsmith.sources.locations import SourceLocation, open_sources
 
 # Referring table and column, and the table whose first column they refer to.
@@ -29,42 +28,40 @@ LINKS = (
 
 
 def source_orphans(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Count the null and the dangling ids of every link between the source tables."""
-    sources = open_sources(spark, source).require(ORDER_SYSTEM)
-
-    def id_usage(table: str, column: str, parent: str) -> DataFrame:
-        # Counting first leaves one row per id for the join, however hot the id is.
-        used = sources[table].groupBy(F.col(column).alias("id")).count()
-        listed = sources[parent].selectExpr(f"{ORDER_SYSTEM[parent].names[0]} AS id", "true AS listed")
-        return used.join(listed, "id", "left").withColumn("link", F.lit(f"{table}.{column}"))
-
-    orphan = F.isnotnull("id") & F.isnull("listed")
-    usage = union_all(id_usage(*link) for link in LINKS)
-    counts = usage.groupBy("link").agg(
-        total("count").alias("row_count"),
-        total(F.when(F.isnull("id"), F.col("count"))).alias("null_rows"),
-        total(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_ids"),
-    )
-    names = spark.range(1).select(F.explode(F.lit([f"{table}.{column}" for table, column, _ in LINKS])).alias("link"))
-    return names.join(counts, "link", "left").fillna(0)
+    """Count the null and the dangling ids of every link between the source tables.
+
+    A link is named after its referring column. Rows with such an id take a default or drop out of a load.
+    """
+    sources = open_sources(spark, source, *ORDER_SYSTEM)
+    ids = {parent: sources[parent].select(ORDER_SYSTEM[parent].names[0]) for _, _, parent in LINKS}
+    links = {f"{table}.{column}": (sources[table].select(column), ids[parent]) for table, column, parent in LINKS}
+    return count_orphans(links)
 
 
 def source_column_profile(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Profile every source column, to choose target types and to see where defaults will apply."""
-    sources = open_sources(spark, source).require(ORDER_SYSTEM)
+    """Profile every source column, to choose target types and to see where defaults will apply.
+
+    Rows, nulls and different values are counted exactly. Text columns also show blank values and the greatest length.
+    """
+    sources = open_sources(spark, source, *ORDER_SYSTEM)
     return union_all(profile_columns(sources[name]).selectExpr(f"'{name}' AS table_name", "*") for name in ORDER_SYSTEM)
 
 
 def linetotal_mismatches(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Find the lines whose booked total, which loads copy unchecked, is not quantity times unit price."""
+    """Find the lines whose booked total, which loads copy unchecked, is not quantity times unit price.
+
+    The arithmetic is exact, and ``difference`` is negative for a discount. Lines with a null measure are passed over.
+    """
     computed = (F.col("orderqty") * F.col("unitprice")).cast(AMOUNT)
     lines = open_sources(spark, source)["src_detail"].select(*LINE_IDS, "linetotal", computed.alias("computed_total"))
     return lines.where("linetotal != computed_total").selectExpr("*", "linetotal - computed_total AS difference")
 
 
 def repeated_order_lines(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Find lines keyed more than once within an order, which a fact without line ids cannot tell apart."""
+    """Find lines keyed more than once within an order, which a fact without line ids cannot tell apart.
+
+    Each set of lines that differ only in their id gives one row. ``excess_amount`` is what all but the first book.
+    """
     alike = open_sources(spark, source)["src_detail"].groupBy("salesorderid", "productid", *MEASURES)
     sets = alike.agg(F.min("salesorderdetailid").alias("first_detailid"), F.count("*").alias("line_count"))
     excess = (F.col("linetotal") * (F.col("line_count") - 1)).alias("excess_amount")
@@ -72,7 +69,10 @@ def repeated_order_lines(spark: SparkSession, source: SourceLocation) -> DataFra
 
 
 def backdated_orders(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Find orders entered after later-dated ones. The greatest delay is how far back a load by date must look."""
+    """Find orders entered after later-dated ones. The greatest delay is how far back a load by date must look.
+
+    Orders are entered in order of id. ``days_late`` runs from an order's day to the latest day entered before it.
+    """
     orders = dated_orders(open_sources(spark, source)["src_header"]).select("salesorderid", "order_day")
     as_entered = OrderedRows.of(orders, ["salesorderid"])
     compared = as_entered.with_columns(latest_day_before=as_entered.max_before("order_day"))
@@ -84,7 +84,7 @@ def approx_hot_keys(spark: SparkSession, source: SourceLocation, min_share: floa
 
     Counts are estimates, so the bar is set a quarter lower and no hot id is missed.
     """
-    sources = open_sources(spark, source)
+    sources = open_sources(spark, source, *ORDER_TABLES)
     orders = sources["src_header"].drop("orderdate")
     lines = join_lookup(sources["src_detail"].select(*LINE_IDS, "productid"), orders, "salesorderid")
     sketches = [

@@ -174,3 +174,34 @@ CHANGES_OF_TWO_RUNS = " UNION ALL ".join(
         ("factsales", load.REFRESHED_STAR, None),
     )
 )
+
+_UNIQUE = """
+    SELECT '{table}' AS table_name, '{columns}' AS column_names, 'unique' AS rule,
+           count(*) AS row_count, count(*) FILTER (copies > 1) AS bad_rows
+    FROM (SELECT count(*) OVER (PARTITION BY {columns}) AS copies FROM {table})
+"""
+
+_LISTED = """
+    SELECT 'factsales', '{key}', 'listed', count(*), count(*) FILTER ({key} NOT IN (SELECT {key} FROM {table}))
+    FROM factsales
+"""
+
+_KEYS = {
+    "dimproduct": ("productkey", "productid"),
+    "dimcustomer": ("customerkey", "customerid"),
+    "dimsalesterritory": ("territorykey", "territoryid"),
+    "dimdate": ("datekey", "full_date"),
+}
+
+_CONSTRAINTS = [
+    *(_UNIQUE.format(table=table, columns=column) for table, columns in _KEYS.items() for column in columns),
+    _UNIQUE.format(table="factsales", columns="salesorderid, salesorderdetailid"),
+    *(_LISTED.format(table=table, key=key) for table, (key, _) in _KEYS.items()),
+]
+
+CONSTRAINTS_AFTER_LOAD = f"""
+    WITH dimproduct AS ({load.UPDATED_PRODUCTS}), dimcustomer AS ({load.UPDATED_CUSTOMERS}),
+         dimsalesterritory AS ({load.UPDATED_TERRITORIES}), dimdate AS ({load.ORDER_CALENDAR}),
+         factsales AS ({load.REFRESHED_STAR})
+    {"UNION ALL".join(_CONSTRAINTS)}
+"""

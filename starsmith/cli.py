@@ -1,6 +1,7 @@
 """Load, audit and analyse a star-schema sales warehouse.
 
-A LOCATION is a folder, a JDBC URL, or a JSON file of connection settings.
+A LOCATION is a folder, a JDBC URL, or a JSON file of connection settings. Spark settings come from spark-submit or
+spark-defaults.conf.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmith.audits import dimension_changes, dropped_sales, load_runs, quality
+from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
 from starsmith.mining import baskets, duplicates
 from starsmith.models import anomalies, forecast, recommendations, repeat_purchase, segments, subcategories
-from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, prices, sampling, staging
+from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, history, prices, sampling, staging
 from starsmith.plans.refresh import LoadOptions, initial_warehouse_load, load_warehouse
 from starsmith.reports import customers, estimates, products, revenue
 from starsmith.runtime.session import build_session
@@ -25,11 +26,14 @@ from starsmith.schemas import ORDER_SYSTEM
 from starsmith.sources.files import read_declared
 from starsmith.sources.jdbc import Database
 from starsmith.sources.locations import open_warehouse
+from starsmith.sources.parquet import ParquetWarehouse
 from starsmith.sources.snapshot import describe_extract, extract_snapshot
 from starsmith.streaming.dimensions import stream_deduplicate_records, stream_dim_customer, stream_dim_date
 from starsmith.streaming.increments import StreamOptions, read_feed
 from starsmith.streaming.sales import stream_daily_revenue, stream_fact_sales, stream_stage_sales
 
+logger = logging.getLogger(__name__)
+
 # Each of these becomes a command, with one option per parameter.
 JOBS = (
     initial_warehouse_load,
@@ -59,8 +63,9 @@ JOBS = (
     batches.repeated_batch_keys,
     batches.replay_customer_batches,
     batches.dim_customer_quarantine,
-    batches.customer_version_history,
     batches.register_customers,
+    history.customer_version_history,
+    history.orders_with_customer_version,
     prices.price_list,
     prices.last_price_paid,
     sampling.sample_star,
@@ -77,6 +82,7 @@ JOBS = (
     dropped_sales.rejected_sales,
     dropped_sales.load_reconciliation,
     load_runs.refresh_warehouse_rerun,
+    integrity.refresh_warehouse_checked,
     revenue.revenue_by_year_territory,
     revenue.revenue_rollup_by_category,
     revenue.monthly_revenue_growth,
@@ -112,6 +118,7 @@ STREAMS = {
 
 
 def parse_location(text: str) -> str | Database:
+    """A database if the text is a JDBC URL or names a settings file, and otherwise a folder."""
     if text.startswith("jdbc:"):
         return Database(text)
     return Database.from_file(text) if text.endswith(".json") else text
@@ -121,18 +128,21 @@ _LOCATION = {"type": parse_location, "metavar": "LOCATION"}
 _OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat, "str | None": str}
 
 
-def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return [option for option in inspect.signature(job).parameters.values() if option.annotation in _OPTION_TYPES]
+def _supplied_calendar(spark: SparkSession, arguments: argparse.Namespace) -> calendars.Calendar | None:
+    if arguments.calendar is None:
+        return None
+    return calendars.Calendar(spark.read.parquet(arguments.calendar), arguments.date_column)
 
 
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the whole load: staging, dimensions, calendar and fact."""
-    days = arguments.calendar and calendars.Calendar(spark.read.parquet(arguments.calendar), arguments.date_column)
+    calendar = _supplied_calendar(spark, arguments)
     options = LoadOptions(
         keep_nulls=arguments.compact,
         order_ids=not arguments.compact,
-        extend_calendar=not (arguments.compact or days),
-        calendar=days,
+        extend_calendar=not (arguments.compact or calendar),
+        calendar=calendar,
+        log_overwrites=arguments.log_overwrites,
         resume=arguments.resume,
         retry=Retry(arguments.retries, arguments.retry_delay),
     )
@@ -147,14 +157,43 @@ def refresh_direct(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Extract a live order system as of one moment into a new source folder."""
+    if not isinstance(arguments.source, Database):
+        raise SystemExit("A snapshot is taken of a database, not of a folder")
     describe_extract(extract_snapshot(spark, arguments.source, arguments.target_dir)).show(truncate=False)
 
 
+def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Check the key constraints of a published warehouse, and exit with an error if one is broken."""
+    broken = integrity.check_integrity(open_warehouse(spark, arguments.warehouse)).where("bad_rows > 0").collect()
+    for row in broken:
+        logger.error("%s (%s): %d rows are not %s", row.table_name, row.column_names, row.bad_rows, row.rule)
+    if broken:
+        raise SystemExit(1)
+
+
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the many small folders that appends leave in a table. Pause the job that writes to it first."""
+    ParquetWarehouse(spark, arguments.warehouse).table(arguments.table).compact()
+
+
+def folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the folders that hold a table's rows, or those that it no longer needs."""
+    table = ParquetWarehouse(spark, arguments.warehouse).table(arguments.table)
+    for folder in table.unused_folders() if arguments.unused else table.folders():
+        print(folder)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    names = inspect.signature(arguments.job).parameters.keys() & vars(arguments).keys()
-    values = {name: getattr(arguments, name) for name in names}
+    parameters = inspect.signature(arguments.job).parameters
+    values = {name: value for name, value in vars(arguments).items() if name in parameters}
     if getattr(arguments, "from_warehouse", False):
         values["source"] = open_warehouse(spark, arguments.source)
+    if "calendar" in parameters:
+        values["calendar"] = _supplied_calendar(spark, arguments)
+    if "retry" in parameters:
+        values["retry"] = Retry(arguments.retries, arguments.retry_delay)
+    if "warehouse" in parameters and arguments.warehouse is None:
+        logger.warning("Without --warehouse this is a trial run, and no table is kept")
     result = arguments.job(spark, **values)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -172,13 +211,37 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     arguments.job(*inputs, open_warehouse(spark, arguments.warehouse), options).awaitTermination()
 
 
-def _add_refresh_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--compact", action="store_true", help="keep nulls, leave the calendar, drop order ids")
+def _add_calendar_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--calendar", metavar="PARQUET", help="a calendar to use instead of the stored one")
     command.add_argument("--date-column", default="full_date", help="the day column of that calendar")
-    command.add_argument("--resume", action="store_true", help="finish a stopped run instead of starting over")
-    command.add_argument("--retries", type=int, default=RETRY_ONCE.times)
-    command.add_argument("--retry-delay", type=float, default=RETRY_ONCE.delay, metavar="SECONDS")
+
+
+def _add_retry_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--retries", type=int, default=RETRY_ONCE.times, help="per failed step; default: %(default)s")
+    command.add_argument("--retry-delay", type=float, default=RETRY_ONCE.delay, help="in seconds; default: %(default)s")
+
+
+def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    full, direct, extract = add_command(refresh), add_command(refresh_direct), add_command(snapshot)
+    for command in (full, direct):
+        command.add_argument("--source", required=True, **_LOCATION)
+        command.add_argument("--warehouse", required=True, **_LOCATION)
+    full.add_argument("--compact", action="store_true", help="keep nulls, leave the calendar, drop order ids")
+    full.add_argument("--log-overwrites", action="store_true", help="record the attribute values that are overwritten")
+    full.add_argument("--resume", action="store_true", help="finish a stopped run instead of starting over")
+    _add_calendar_options(full)
+    _add_retry_options(full)
+    extract.add_argument("--source", required=True, **_LOCATION)
+    extract.add_argument("--target-dir", required=True, metavar="NEW_FOLDER")
+
+
+def _add_upkeep_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    add_command(check).add_argument("--warehouse", required=True, **_LOCATION)
+    merging, listing = add_command(compact), add_command(folders)
+    for command in (merging, listing):
+        command.add_argument("--warehouse", required=True, metavar="FOLDER")
+        command.add_argument("--table", required=True)
+    listing.add_argument("--unused", action="store_true", help="those of earlier versions and of failed writes")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -186,17 +249,17 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     command.add_argument("--source", required=True, **_LOCATION)
     if parameters["source"].annotation == "SalesLocation":
         command.add_argument("--from-warehouse", action="store_true", help="the source is a published warehouse")
-    if "warehouse" in parameters:
-        command.add_argument("--warehouse", required=True, **_LOCATION)
-    for option in _options_of(job):
-        required = option.default is option.empty
-        command.add_argument(
-            f"--{option.name.replace('_', '-')}",
-            type=_OPTION_TYPES[option.annotation],
-            required=required,
-            default=option.default,
-            help=None if required else "default: %(default)s",
-        )
+    for name, parameter in parameters.items():
+        flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+        if name == "warehouse":
+            command.add_argument(flag, required=required, **_LOCATION)
+        elif name == "calendar":
+            _add_calendar_options(command)
+        elif name == "retry":
+            _add_retry_options(command)
+        elif parameter.annotation in _OPTION_TYPES:
+            default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], required=required, **default)
     command.add_argument("--output", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
 
 
@@ -205,31 +268,25 @@ def _add_stream_options(command: argparse.ArgumentParser, table: str) -> None:
     if table == "src_detail":
         command.add_argument("--orders", required=True, metavar="FOLDER", help="the orders of these lines")
     command.add_argument("--warehouse", required=True, **_LOCATION)
-    command.add_argument("--progress-dir", required=True, metavar="FOLDER")
+    command.add_argument("--progress-dir", required=True, metavar="FOLDER", help="keep it to restart without doubles")
     command.add_argument("--interval", help="such as '1 minute'; without it, work off what has arrived and stop")
     command.add_argument("--files-per-increment", type=int)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, named after its function and described by its docstring."""
     parser = argparse.ArgumentParser(prog="starsmith", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(job: Callable, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add_command(job: Callable, run: Callable | None = None) -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
-        command.set_defaults(job=job, run=run)
+        command.set_defaults(job=job, run=run or job)
         return command
 
-    for load in (refresh, refresh_direct):
-        command = add_command(load, load)
-        command.add_argument("--source", required=True, **_LOCATION)
-        command.add_argument("--warehouse", required=True, **_LOCATION)
-        if load is refresh:
-            _add_refresh_options(command)
-    command = add_command(snapshot, snapshot)
-    command.add_argument("--source", required=True, **_LOCATION)
-    command.add_argument("--target-dir", required=True, metavar="NEW_FOLDER")
+    _add_load_commands(add_command)
+    _add_upkeep_commands(add_command)
     for job in JOBS:
         _add_job_options(add_command(job, _run_job), job)
     for stream, table in STREAMS.items():
@@ -238,6 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, on the active Spark session if there is one."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsmith").setLevel(logging.INFO)

@@ -9,11 +9,12 @@ from starsmith.functions.text import UNKNOWN, concat_strict, normalize_name
 from starsmith.operators.components import connected_components
 from starsmith.operators.lookup import join_lookup
 from starsmith.operators.similarity import single_edit_pairs
+from starsmith.plans.dimensions import open_preview
 from starsmith.plans.staging import customer_rows
 from starsmith.runtime.scratch import materialize
 from starsmith.schemas import CUSTOMER
 from starsmith.sources.files import Sources
-from starsmith.sources.locations import SourceLocation, open_sources
+from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources
 
 
 def _current_names(sources: Sources) -> DataFrame:
@@ -21,29 +22,33 @@ def _current_names(sources: Sources) -> DataFrame:
     return customer_rows(sources, keep_nulls=True).select("customerid", name, "territoryid")
 
 
-def _traits(sources: Sources) -> DataFrame:
+def _traits(sources: Sources, stored: DataFrame) -> DataFrame:
     """What an account can share with another: its person, and its current and stored name within a territory."""
-    names = _current_names(sources).unionByName(sources[CUSTOMER.export].drop(CUSTOMER.key))
+    names = _current_names(sources).unionByName(stored.select(CUSTOMER.natural_id, *CUSTOMER.attributes))
     name = normalize_name("fullname")
     telling = (F.col("territoryid") != 0) & (name != "") & ~F.array_contains(F.split(name, " "), UNKNOWN.lower())
     # The empty name, which no identity has, keeps persons apart from territories.
     persons = sources["src_customer"].dropna(subset="personid").select("customerid", F.lit(""), "personid")
-    return names.where(telling).select("customerid", name, "territoryid").union(persons).toDF("customerid", "name", "id")
+    identities = names.where(telling).select("customerid", name, "territoryid")
+    return identities.union(persons).toDF("customerid", "name", "id")
 
 
-def duplicate_customer_groups(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Group the accounts that share a person or a current or stored name, over any number of links.
+def duplicate_customer_groups(
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
+) -> DataFrame:
+    """Group the accounts that share a person, or a current or stored name in one territory, over any number of links.
 
-    A group is named after its smallest customer id. An account without links is a group of one.
+    Names are compared without case and extra spaces. One that is empty or partly UNKNOWN links nothing, and neither
+    does a missing territory. A group is named after its smallest customer id; an unlinked account is a group of one.
     """
-    sources = open_sources(spark, source).require(["src_customer", "src_person", CUSTOMER.export])
-    traits = materialize(_traits(sources))
+    sources, stored = open_preview(spark, source, warehouse, [CUSTOMER], CUSTOMER.source_tables)
+    traits = materialize(_traits(sources, stored[CUSTOMER]))
     # Linking each holder of a trait to the first one connects them all with as many edges as holders.
     shared = traits.groupBy("name", "id").agg(F.min("customerid").alias("first"), F.max("customerid").alias("last"))
     links = join_lookup(traits, shared.where("first < last"), ["name", "id"])
     linked = connected_components(links, "customerid", "first").withColumnRenamed("node", "customerid")
     groups = linked.groupBy("component").agg(F.min("customerid").alias("group_id"), F.count("*").alias("group_size"))
-    accounts = sources["src_customer"].select("customerid").union(sources[CUSTOMER.export].select("customerid"))
+    accounts = sources["src_customer"].select("customerid").union(stored[CUSTOMER].select("customerid"))
     grouped = accounts.distinct().join(join_lookup(linked, groups, "component"), "customerid", "left")
     return grouped.selectExpr(
         "customerid", "coalesce(group_id, customerid) AS group_id", "coalesce(group_size, 1) AS group_size"
@@ -51,8 +56,13 @@ def duplicate_customer_groups(spark: SparkSession, source: SourceLocation) -> Da
 
 
 def similar_customer_names(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Find all pairs of names in one territory that are one typing error apart, as candidates for merging."""
-    customers = _current_names(open_sources(spark, source)).dropna(subset=["fullname", "territoryid"])
+    """Find all pairs of names in one territory that are one typing error apart, as candidates for merging.
+
+    An error is one inserted, deleted or replaced character, apart from case and extra spaces. Each name comes with
+    its number of customers in the territory.
+    """
+    sources = open_sources(spark, source, *CUSTOMER.source_tables)
+    customers = _current_names(sources).dropna(subset=["fullname", "territoryid"])
     names = customers.groupBy("territoryid", normalize_name("fullname").alias("name")).count().where("name != ''")
     return single_edit_pairs(names, ["territoryid"], "name").selectExpr(
         "territoryid", "a.name AS name_a", "b.name AS name_b", "a.count AS customers_a", "b.count AS customers_b"

@@ -54,7 +54,8 @@ def territory_revenue_forecast(
     sources = open_sources(spark, source)
     first_month = month_index(F.lit(start))
     ahead = (month_index("orderdate") - first_month).alias("ahead")
-    monthly = order_totals(sources).groupBy("territoryid", ahead).agg(F.count("*").alias("orders"), *totals_of("revenue"))
+    measures = [F.count("*").alias("orders"), *totals_of("revenue")]
+    monthly = order_totals(sources).groupBy("territoryid", ahead).agg(*measures)
     monthly = materialize(monthly.join(sources["src_territory"], "territoryid", "semi"))
     history = monthly.where("ahead < 0")
 

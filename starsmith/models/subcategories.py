@@ -38,13 +38,13 @@ def _fit(examples: DataFrame) -> tuple[DataFrame, Column]:
         return F.when(F.col("token") == "", F.log(prior)).otherwise(F.log1p(evidence))
 
     seen = F.map_from_entries(F.collect_list(F.struct("subcategory", "count"))).alias("seen")
-    model = counts.groupBy("token").agg(seen).select("token", F.zip_with(subcategories, priors, weight).alias("weights"))
-    return land(model), subcategories
+    weights = F.zip_with(subcategories, priors, weight).alias("weights")
+    return land(counts.groupBy("token").agg(seen).select("token", weights)), subcategories
 
 
 def infer_product_subcategory(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Predict every product's subcategory. A fifth of the labelled ones are held out as 'test' to measure accuracy."""
-    sources = open_sources(spark, source)
+    sources = open_sources(spark, source, "src_product", "src_subcategory")
     listed = sources["src_subcategory"].selectExpr("productsubcategoryid", "productsubcategoryid known_subcategoryid")
     role = (
         F.when(F.isnull("known_subcategoryid"), "unlabelled")

@@ -60,11 +60,12 @@ def connected_components(
 ) -> DataFrame:
     """Each ``node`` that has an edge to another, with its ``component``, named after one of the component's nodes.
 
-    Nodes are bigints. The graph is contracted across the cluster until at most ``final_task_edges`` edges remain.
+    Nodes are bigints. The graph is contracted across the cluster, at least once and until no more than
+    ``final_task_edges`` edges remain. Only that remainder is finished in one task.
     """
     graph = _simple_graph(edges, one_end, other_end)
     passes = []
-    while graph.count() > final_task_edges:
+    while not passes or graph.count() > final_task_edges:
         passes.append(_choose_leaders(graph, seed=len(passes)))
         graph = _contract(graph, passes[-1])
     labels = land(_solve_remainder(graph))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +35,6 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
 
 
 def _fit(value: Column, source_type: DataType, target: StructField) -> Column:
-    if source_type == target.dataType:
-        return value
     converted = value.try_cast(target.dataType)
     if isinstance(source_type, NumericType):
         fits = converted.try_cast(source_type).eqNullSafe(value)
@@ -46,17 +44,26 @@ def _fit(value: Column, source_type: DataType, target: StructField) -> Column:
     return F.when(fits, converted).otherwise(fail_on(value, problem))
 
 
-def conform_columns(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename, order and cast columns to match ``schema``, dropping the others.
+def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the columns that ``schema`` also has to its types, and leave the others.
 
-    A missing column fails at once. Malformed text, and a number that would overflow or lose digits, fail the job.
+    Malformed text, and a number that would overflow or lose digits, fail the job.
     """
+    targets = {column.name.lower(): column for column in schema}
+    casts = {}
+    for column in rows.schema:
+        target = targets.get(column.name.lower(), column)
+        if target.dataType != column.dataType:
+            casts[column.name] = _fit(rows[column.name], column.dataType, target)
+    return rows.withColumns(casts) if casts else rows
+
+
+def conform_columns(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename, order and cast columns to match ``schema``, dropping the others. A missing column fails at once."""
     if renames:
         rows = rows.withColumnsRenamed(dict(renames))
-    types = {field.name.lower(): field.dataType for field in rows.schema}
-    require_columns(types, schema.names, "The input")
-    fitted = [_fit(F.col(field.name), types[field.name.lower()], field).alias(field.name) for field in schema]
-    return rows.select(*fitted)
+    require_columns(rows.columns, schema.names, "The input")
+    return conform_types(rows.select(*schema.names), schema)
 
 
 def with_defaults(schema: StructType, **defaults: object) -> StructType:
@@ -72,14 +79,18 @@ def with_defaults(schema: StructType, **defaults: object) -> StructType:
     )
 
 
-def fill_unnamed_columns(rows: DataFrame, schema: StructType, named: Sequence[str]) -> DataFrame:
-    """Rows for a table with ``schema``: ``named`` columns come from ``rows``, the others take their default or null."""
-    require_columns(schema.names, named, "The target")
-    chosen = {name.lower() for name in named}
-    given = StructType([field for field in schema if field.name.lower() in chosen])
+def default_of(column: StructField) -> str | None:
+    """The default that ``with_defaults`` recorded for a column, as text."""
+    return column.metadata.get(_DEFAULT)
+
+
+def fill_unnamed_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows for a table with ``schema``. The columns that ``rows`` lack take their default, or null without one."""
+    require_columns(schema.names, rows.columns, "The target")
+    given = {name.lower() for name in rows.columns}
     defaults = {
-        field.name: _fit(F.lit(field.metadata.get(_DEFAULT)).cast("string"), StringType(), field)
+        field.name: _fit(F.lit(default_of(field)).cast("string"), StringType(), field)
         for field in schema
-        if field.name.lower() not in chosen
+        if field.name.lower() not in given
     }
-    return conform_columns(rows, given).withColumns(defaults).select(*schema.names)
+    return conform_columns(rows.withColumns(defaults), schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
 from starsmith.runtime.scratch import land
+from starsmith.runtime.sizes import shuffle_partitions
 
 BLOCK_SIZE = 256
 
@@ -31,7 +32,7 @@ def _within_blocks(blocks: DataFrame) -> DataFrame:
 
 def _across_blocks(blocks: DataFrame) -> DataFrame:
     later = blocks.where("block > 0").selectExpr("basket", "items AS others", "explode(sequence(0, block - 1)) block")
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(blocks.sparkSession)
     # A fixed number of partitions, because adaptive execution would judge these rows by their size before expansion.
     tiles = blocks.join(later, ["basket", "block"]).repartition(partitions, "items", "others")
     pairs = tiles.selectExpr("explode(items) AS one", "others").selectExpr("one", "explode(others) AS other")

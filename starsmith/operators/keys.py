@@ -3,38 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.errors import BatchRefused
-from starsmith.functions.numbers import default_zero
+from starsmith.operators.lookup import unseen_rows
 from starsmith.operators.ordered import number_rows
 
 _EXAMPLES_IN_ERROR = 5
 
 
+def _is_violation(keys: Sequence[str]) -> str:
+    return " OR ".join(["row_count > 1", *(f"`{key}` IS NULL" for key in keys)])
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """One row per key that is repeated or has a null part, with its ``row_count`` and the aggregates ``details``."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *details)
-    return counted.where(reduce(or_, map(F.isnull, keys), F.col("row_count") > 1))
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *details).where(_is_violation(keys))
+
+
+def count_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A single row: the ``row_count`` of the table, and the ``bad_rows`` whose key is repeated or has a null part."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    bad_rows = f"coalesce(sum(row_count) FILTER (WHERE {_is_violation(keys)}), 0) AS bad_rows"
+    return counted.selectExpr("coalesce(sum(row_count), 0) AS row_count", bad_rows)
 
 
 def require_unique_keys(batch: DataFrame, keys: Sequence[str], table: str) -> None:
     """Raise ``BatchRefused`` if a key is null or repeated, even in identical rows."""
-    examples = key_violations(batch, keys).take(_EXAMPLES_IN_ERROR)
+    # Without an order, Spark would look for examples in a few partitions at a time, which is slow if there are none.
+    examples = key_violations(batch, keys).orderBy(*keys).take(_EXAMPLES_IN_ERROR)
     if examples:
         listed = "; ".join(str(example.asDict()) for example in examples)
         raise BatchRefused(f"The batch for {table} has null or repeated keys, such as {listed}")
 
 
 def new_surrogate_keys(stored: DataFrame, incoming: DataFrame, natural_keys: Sequence[str], key: str) -> DataFrame:
-    """The natural keys of ``incoming`` that ``stored`` lacks, each with its surrogate ``key``.
+    """The rows of ``incoming`` whose natural key ``stored`` lacks, each with a new surrogate ``key``.
 
     Keys are consecutive in natural-key order and continue from the greatest stored key, or start at 1. They don't
     depend on row order or partitioning. ``incoming`` must hold each natural key once.
     """
-    unseen = incoming.select(*natural_keys).join(stored, list(natural_keys), "anti")
-    return number_rows(unseen, natural_keys, key, after=stored.agg(default_zero(F.max(key))).scalar())
+    greatest = stored.selectExpr(f"coalesce(max(`{key}`), 0)").scalar()
+    return number_rows(unseen_rows(stored, incoming, natural_keys), natural_keys, key, after=greatest)

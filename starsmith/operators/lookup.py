@@ -1,8 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 A side within Spark's broadcast threshold needs no help. For a larger one, a sample finds the hot keys; their rows
-are salted across all tasks and their one matching member is copied to each salt. Milder skew is left to adaptive
-execution.
+are salted across all tasks and their one matching member is copied to each salt. The sample only steers the plan:
+every row is joined. Milder skew is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starsmith.functions.dates import to_day
 from starsmith.functions.sketches import frequent_values
+from starsmith.runtime.scratch import land
+from starsmith.runtime.sizes import fits_in_memory, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_SHARE = 0.002
@@ -24,7 +27,7 @@ _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
     """A join to ``members``, which hold at most one row per value of the columns ``on``."""
 
@@ -46,51 +49,46 @@ class Lookup:
         return F.xxhash64(*self.keys)
 
 
-def _within_broadcast_threshold(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate lets it broadcast ``frame``."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_fingerprints(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[int, list[int]]:
-    """For each shuffled lookup, by position, the keys that would fill half a task or more.
+def _hot_fingerprints(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, list[int]]:
+    """For each lookup that needs a shuffle, the keys that would fill half a task or more.
 
     There are at most ``1 / MIN_HOT_SHARE`` of them, and one pass over a sample finds them for all lookups.
     """
-    if _within_broadcast_threshold(rows):
-        return {}
-    shuffled = [at for at, lookup in enumerate(lookups) if not _within_broadcast_threshold(lookup.members)]
+    shuffled = [] if fits_in_memory(rows) else [lookup for lookup in lookups if not fits_in_memory(lookup.members)]
     if not shuffled:
         return {}
-    share = max(0.5 / _shuffle_partitions(rows), MIN_HOT_SHARE)
-    sketches = [frequent_values(lookups[at].fingerprint, share)["item"] for at in shuffled]
-    return dict(zip(shuffled, rows.sample(SAMPLE_FRACTION, seed=0).agg(*sketches).first()))
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int], spread_by: Sequence[str]) -> DataFrame:
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
-    salt_count = F.when(lookup.fingerprint.isin(*hot), salts).otherwise(1)
-    # The salt is a function of the row, so a task that is run again sends every row the same way.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salt_count))
-    copies = lookup.members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.join(copies, [*lookup.keys, _SALT], lookup.how).drop(_SALT)
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
+    sketches = [frequent_values(lookup.fingerprint, share)["item"] for lookup in shuffled]
+    return dict(zip(shuffled, rows.sample(SAMPLE_FRACTION, seed=0).agg(*sketches).first(), strict=True))
+
+
+def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int], spread_by: Sequence[str]) -> DataFrame:
+    partitions = shuffle_partitions(rows.sparkSession)
+    members, keys = lookup.members, lookup.keys
+    if hot:
+        salts = F.when(lookup.fingerprint.isin(*hot), SALTS_PER_PARTITION * partitions).otherwise(1)
+        # The salt is a function of the row, so a task that is run again sends every row the same way.
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(*keys, *spread_by), salts))
+        members = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, _SALT]
+    # Members are unique, so they divide evenly. If a task can hold its share, the rows need no sorting.
+    if fits_in_memory(members, tasks=partitions):
+        members = members.hint("shuffle_hash")
+    return rows.join(members, keys, lookup.how).drop(_SALT)
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join ``rows`` to each lookup in turn. A null key matches nothing.
 
     ``rows`` may be sampled first, so pass a scan or a materialized frame rather than a costly plan. Keep an id
-    column in it: rows of a hot key are spread by their other values.
+    column in it: rows of a hot key are spread by their other values, except for decimals, which are slow to hash.
     """
     hot = _hot_fingerprints(rows, lookups)
     joined = rows
-    for at, lookup in enumerate(lookups):
-        if hot.get(at):
-            joined = _salted_join(joined, lookup, hot[at], rows.columns)
+    for lookup in lookups:
+        if lookup in hot:
+            spread_by = [column.name for column in rows.schema if not isinstance(column.dataType, DecimalType)]
+            joined = _shuffled_join(joined, lookup, hot[lookup], spread_by)
         else:
             joined = joined.join(lookup.members, lookup.keys, lookup.how)
     return joined
@@ -112,3 +110,30 @@ def join_on_date(rows: DataFrame, moment: str, calendar: DataFrame, date_column:
     """Give each row the calendar row of its timestamp's day. Rows on other days drop."""
     day = to_day(date_column)
     return join_lookup(rows.withColumn(date_column, to_day(moment)), calendar.withColumn(date_column, day), date_column)
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``stored`` rows whose key is in ``batch``.
+
+    For a small batch, a large table is cut down while it is scanned, so that no join of the two shuffles the table.
+    """
+    wanted = batch.select(*keys)
+    if fits_in_memory(stored) or not fits_in_memory(wanted):
+        return stored
+    return land(stored.join(wanted, list(keys), "semi").select(*stored.columns))
+
+
+def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least those ``stored`` rows whose integer id lies between the batch's least and greatest.
+
+    Ids rise over time, so Parquet statistics let a recent batch skip most of a large table without reading it.
+    """
+    if fits_in_memory(stored):
+        return stored
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(least, greatest))
+
+
+def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch``, which holds each key once, whose key ``stored`` lacks."""
+    return batch.join(narrowed(stored.select(*keys), batch, keys), list(keys), "anti").select(*batch.columns)

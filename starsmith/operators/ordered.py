@@ -21,6 +21,9 @@ from starsmith.functions.columns import ColumnOrName
 from starsmith.functions.numbers import default_zero
 from starsmith.runtime.scratch import land, materialize
 
+# A group of up to this many rows is left to one task.
+SMALL_GROUP_ROWS = 10_000
+
 _RANGE = "_range"
 _CARRIED = "_carried"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
@@ -67,6 +70,7 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[ColumnOrName]) -> OrderedRows:
+        """Cut ``rows`` into ranges."""
         return cls(land(_cut(rows, order_by)), Window.partitionBy(_RANGE).orderBy(*order_by))
 
     def with_columns(self, **columns: Column) -> DataFrame:
@@ -74,6 +78,7 @@ class OrderedRows:
         return self.ranges.withColumns(columns).drop(_RANGE)
 
     def row_number(self) -> Column:
+        """This row's place, counted from 1."""
         earlier = _of_earlier_ranges(self.ranges, F.count("*"), sum)
         return default_zero(earlier) + F.row_number().over(self.window)
 
@@ -84,6 +89,7 @@ class OrderedRows:
         return default_zero(earlier) + default_zero(here)
 
     def grand_total(self, measure: str) -> Column:
+        """The sum over all rows."""
         return self.ranges.agg(F.sum(measure)).scalar()
 
     def max_before(self, value: str) -> Column:
@@ -92,6 +98,11 @@ class OrderedRows:
         return F.greatest(earlier, F.max(value).over(self.window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
+def has_large_group(rows: DataFrame, group_by: Sequence[ColumnOrName]) -> bool:
+    """Whether some group has more than ``SMALL_GROUP_ROWS`` rows. Only the keys are read and shuffled."""
+    return (rows.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0) > SMALL_GROUP_ROWS
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups, any of which may be too large for one task. Group keys must not be null."""
@@ -99,17 +110,22 @@ class OrderedGroups:
     ranges: DataFrame
     group_by: Sequence[str]
     order_by: Sequence[str]
+    split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
-        return cls(land(_cut(rows, [*group_by, *order_by])), group_by, order_by)
+    def of(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], split: bool = True) -> OrderedGroups:
+        """Cut ``rows`` into ranges. If no group is large, ``split=False`` gives plain windows on a single shuffle."""
+        ranges = land(_cut(rows, [*group_by, *order_by])) if split else rows.withColumn(_RANGE, F.lit(0))
+        return cls(ranges, group_by, order_by, split)
 
     def rows(self) -> DataFrame:
+        """The rows, with the columns added so far."""
         return self.ranges.drop(_RANGE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows, which then become each other's neighbours."""
-        return replace(self, ranges=land(self.ranges.where(condition)))
+        kept = self.ranges.where(condition)
+        return replace(self, ranges=land(kept) if self.split else kept)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` of the row before, or null for a group's first row."""
@@ -121,9 +137,18 @@ class OrderedGroups:
         summary = F.min_by(F.struct(value.alias("value")), F.struct(*self.order_by))
         return self._with_neighbour(name, value, summary, F.lead)
 
+    def with_latest(self, name: str, value: Column) -> OrderedGroups:
+        """Add the group's last non-null ``value`` up to and including this row."""
+        summary = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order_by)))
+        here = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = F.last(summary, ignorenulls=True).over(self._earlier_ranges())
+        return self._with_carried(name, earlier, F.coalesce(F.last(value, ignorenulls=True).over(here), _CARRIED))
+
     def with_row_number(self, name: str) -> OrderedGroups:
-        earlier = F.sum(F.count("*")).over(self._across_ranges().rowsBetween(Window.unboundedPreceding, -1))
-        return self._with_carried(name, earlier, default_zero(_CARRIED) + F.row_number().over(self._within_range()))
+        """Add each row's place in its group, counted from 1."""
+        earlier = F.sum(F.count("*")).over(self._earlier_ranges())
+        place = default_zero(_CARRIED).cast("bigint") + F.row_number().over(self._within_range())
+        return self._with_carried(name, earlier, place)
 
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, *self.group_by).orderBy(*self.order_by)
@@ -131,14 +156,20 @@ class OrderedGroups:
     def _across_ranges(self) -> WindowSpec:
         return Window.partitionBy(*self.group_by).orderBy(_RANGE)
 
+    def _earlier_ranges(self) -> WindowSpec:
+        return self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
+
     def _with_neighbour(self, name: str, value: Column, summary: Column, shift: Callable[..., Column]) -> OrderedGroups:
         # The struct tells a neighbour whose value is null from no neighbour.
         neighbour = F.coalesce(shift(F.struct(value.alias("value"))).over(self._within_range()), _CARRIED)
         return self._with_carried(name, shift(summary).over(self._across_ranges()), neighbour["value"])
 
     def _with_carried(self, name: str, carried: Column, result: Column) -> OrderedGroups:
-        piece = [_RANGE, *self.group_by]
-        # Only a group that straddles a cut carries anything, so there are fewer of these rows than ranges.
-        straddling = self.ranges.groupBy(*piece).agg(carried.alias(_CARRIED)).dropna(subset=_CARRIED)
-        joined = self.ranges.join(F.broadcast(straddling), piece, "left")
+        if self.split:
+            piece = [_RANGE, *self.group_by]
+            # Only a group that straddles a cut carries anything, so there are fewer of these rows than ranges.
+            straddling = self.ranges.groupBy(*piece).agg(carried.alias(_CARRIED)).dropna(subset=_CARRIED)
+            joined = self.ranges.join(F.broadcast(straddling), piece, "left")
+        else:
+            joined = self.ranges.withColumn(_CARRIED, F.lit(None))
         return replace(self, ranges=joined.withColumn(name, result).drop(_CARRIED))

@@ -1,8 +1,8 @@
-"""Exact descriptions of a table: its columns, and how it changed between versions."""
+"""Exact descriptions of tables: their columns, the links between them, and how one changed between versions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,30 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
 
 
+def _id_usage(references: DataFrame, listed: DataFrame) -> DataFrame:
+    # Counting first leaves one row per id for the join, however hot the id is.
+    used = references.toDF("id").groupBy("id").agg(F.count("*").alias("uses"))
+    return used.join(listed.toDF("id").withColumn("listed", F.lit(True)), "id", "left")
+
+
+def count_orphans(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """For each named ``link``: its rows, those with a null id, those with an unlisted id, and how many such ids.
+
+    A link is a pair of one-column frames: the referring ids, and the unique ids that they should be among.
+    """
+    usage = union_all(_id_usage(*ends).withColumn("link", F.lit(name)) for name, ends in links.items())
+    # A row without uses per link makes the link of an empty table show too.
+    blanks = usage.sparkSession.range(1).select(F.explode(F.lit(list(links))).alias("link"), F.lit(0).alias("uses"))
+    orphan = "id IS NOT NULL AND listed IS NULL"
+    counts = [
+        "sum(uses) AS row_count",
+        "sum(IF(id IS NULL, uses, 0)) AS null_rows",
+        f"sum(IF({orphan}, uses, 0)) AS orphan_rows",
+        f"count_if({orphan}) AS orphan_ids",
+    ]
+    return usage.unionByName(blanks, allowMissingColumns=True).groupBy("link").agg(*map(F.expr, counts))
+
+
 def count_changes(versions: Sequence[DataFrame]) -> DataFrame:
     """For each ``step`` from one version of a table to the next: rows before and after, added and removed.
 

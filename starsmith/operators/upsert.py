@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.conform import require_columns
+from starsmith.operators.keys import new_surrogate_keys
+from starsmith.operators.lookup import unseen_rows
+from starsmith.runtime.sizes import fits_in_memory
 
 INSERTED = "inserted"
 CHANGED = "changed"
@@ -21,19 +24,13 @@ CHANGE_KINDS = (INSERTED, CHANGED, UNCHANGED, RETAINED)
 
 def _side_by_side(current: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """One row per key with the structs ``old`` and ``new``, each null where its side lacks the key."""
-    old = current.select(*keys, F.struct("*").alias("old"))
-    new = incoming.select(*keys, F.struct("*").alias("new"))
-    return new.join(old, list(keys), how)
+    old = current.select(*keys, F.expr("struct(*) AS old"))
+    new = incoming.select(*keys, F.expr("struct(*) AS new"))
+    return old.join(new, list(keys), how)
 
 
-def _change_kind(columns: Sequence[str]) -> Column:
-    same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in columns) or "true"
-    return (
-        F.when(F.isnull("old"), INSERTED)
-        .when(F.isnull("new"), RETAINED)
-        .when(F.expr(same), UNCHANGED)
-        .otherwise(CHANGED)
-    )
+def _differs(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"old.`{name}` IS DISTINCT FROM new.`{name}`" for name in columns) or "false")
 
 
 def compare_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -41,45 +38,71 @@ def compare_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], c
 
     ``columns`` are compared exactly, and null equals only null.
     """
-    return _side_by_side(current, incoming, keys, "full").withColumn("change", _change_kind(columns))
+    kind = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), RETAINED).when(_differs(columns), CHANGED)
+    return _side_by_side(current, incoming, keys, "full").withColumn("change", kind.otherwise(UNCHANGED))
 
 
-def _upsert(
-    current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str], changes_only: bool
-) -> DataFrame:
-    require_columns(incoming.columns, [*keys, *update_columns], "The batch")
-    if set(current.columns) != set(incoming.columns):
-        current = current.unionByName(incoming.limit(0), allowMissingColumns=True)
-        incoming = incoming.unionByName(current.limit(0), allowMissingColumns=True)
+def changed_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys of both sides at which one of ``columns`` differs, with the structs ``old`` and ``new``."""
+    return _side_by_side(current, incoming, keys, "inner").where(_differs(columns))
+
+
+def _next_rows(pairs: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> DataFrame:
+    """Each pair as one row, with the table's columns and then those that only the batch has."""
+    sides = {side: {name.lower(): name for name in pairs.schema[side].dataType.names} for side in ("old", "new")}
+    require_columns(sides["new"], update_columns, "The batch")
+    joined, overwritten = {name.lower() for name in keys}, {name.lower() for name in update_columns}
+
+    def value(side: str, name: str) -> str:
+        return f"{side}.`{name}`" if name in sides[side] else "NULL"
 
     def next_value(name: str) -> str:
-        if name in keys:
-            return f"`{name}`"
-        first, second = ("new", "old") if name in update_columns else ("old", "new")
-        return f"IF({first} IS NULL, {second}.`{name}`, {first}.`{name}`) AS `{name}`"
+        first, second = ("new", "old") if name in overwritten else ("old", "new")
+        return f"`{name}`" if name in joined else f"IF({first} IS NULL, {value(second, name)}, {value(first, name)})"
 
-    pairs = _side_by_side(current, incoming, keys, "left" if changes_only else "full")
-    if changes_only:
-        pairs = pairs.where(_change_kind(update_columns) != UNCHANGED)
-    return pairs.selectExpr(*map(next_value, current.columns))
+    added = {name: spelling for name, spelling in sides["new"].items() if name not in sides["old"]}
+    return pairs.selectExpr(*(f"{next_value(name)} `{spelling}`" for name, spelling in (sides["old"] | added).items()))
+
+
+def _new_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> DataFrame:
+    if surrogate_key is None:
+        return unseen_rows(current, incoming, keys)
+    return new_surrogate_keys(current, incoming, keys, surrogate_key)
 
 
 def scd1_upsert(
-    current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str]
+    current: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    update_columns: Sequence[str],
+    surrogate_key: str | None = None,
 ) -> DataFrame:
     """The table after an overwrite-on-change upsert.
 
-    A new key is inserted whole. A stored key has ``update_columns`` overwritten, even with null, and keeps its other
-    columns. Keys missing from the batch stay. Columns that only the batch has widen the table.
+    A new key is inserted whole, and gets the next number in the column ``surrogate_key`` if one is named. A stored
+    key has ``update_columns`` overwritten, even with null, and keeps its other columns. Keys missing from the batch
+    stay. Columns that only the batch has widen the table.
+
+    A batch within the broadcast threshold is applied without shuffling the table.
     """
-    return _upsert(current, incoming, keys, update_columns, changes_only=False)
+    if surrogate_key is None and not fits_in_memory(incoming):
+        return _next_rows(_side_by_side(current, incoming, keys, "full"), keys, update_columns)
+    kept = _next_rows(_side_by_side(current, incoming, keys, "left"), keys, update_columns)
+    return kept.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 
 
 def scd1_changes(
-    current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str]
+    current: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    update_columns: Sequence[str],
+    surrogate_key: str | None = None,
 ) -> DataFrame:
     """Those rows of ``scd1_upsert`` that are new or differ from the stored ones."""
-    return _upsert(current, incoming, keys, update_columns, changes_only=True)
+    require_columns(incoming.columns, update_columns, "The batch")
+    widened = current.unionByName(incoming.limit(0), allowMissingColumns=True)
+    changed = _next_rows(changed_rows(widened, incoming, keys, update_columns), keys, update_columns)
+    return changed.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
@@ -100,7 +123,7 @@ def absent_rows(
     current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None
 ) -> DataFrame:
     """One row for each incoming key that ``current`` lacks: the first by ``order_by``, or else by all columns."""
-    return first_per_key(incoming, keys, order_by or incoming.columns).join(current.select(*keys), list(keys), "anti")
+    return unseen_rows(current, first_per_key(incoming, keys, order_by or incoming.columns), keys)
 
 
 def insert_if_absent(

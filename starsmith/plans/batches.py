@@ -12,10 +12,9 @@ from starsmith.functions.numbers import default_zero, try_clean_id
 from starsmith.functions.text import concat_skip_nulls
 from starsmith.operators.keys import key_violations
 from starsmith.operators.lookup import join_lookup
-from starsmith.operators.ordered import OrderedGroups
 from starsmith.operators.upsert import last_per_key
-from starsmith.plans.dimensions import merge_members, open_load
-from starsmith.runtime.scratch import materialize
+from starsmith.plans.dimensions import merge_members, open_load, open_preview
+from starsmith.runtime.scratch import land, materialize
 from starsmith.runtime.steps import run_concurrently
 from starsmith.schemas import CUSTOMER
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
@@ -46,7 +45,11 @@ def repair_records(records: DataFrame) -> DataFrame:
 
 
 def repaired_ids(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Show how each staged record's ids are repaired, and flag those that cannot be."""
+    """Show how each staged record's ids are repaired, and flag those that cannot be.
+
+    A null customer becomes 0. A territory that is null or NaN becomes 0, and a decimal numeral is rounded half away
+    from zero. Other text, or a number beyond 64 bits, is ``malformed`` and gives null.
+    """
     records = open_sources(spark, source)["customer_batches"].select("recordid", "customerid", "territoryid")
     repaired = records.distinct().select(
         "recordid",
@@ -58,7 +61,11 @@ def repaired_ids(spark: SparkSession, source: SourceLocation) -> DataFrame:
 
 
 def repeated_batch_keys(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Find the customer ids that a batch repeats after repair, which would make its upsert fail."""
+    """Find the customer ids that a batch repeats after repair, which would make its upsert fail.
+
+    The counts of rows, different records and null ids tell a redelivery from a real clash, and show where ids only
+    collide because null is repaired to 0.
+    """
     records = open_sources(spark, source)["customer_batches"]
     return key_violations(
         records.withColumns({"was_null": F.isnull("customerid"), "customerid": default_zero("customerid")}),
@@ -85,9 +92,11 @@ def replay_customer_batches(
 ) -> DataFrame:
     """Apply the backlog in order of batch, refusing each bad batch whole and listing it in a table.
 
-    Overwriting keeps only a customer's last accepted values, so one upsert does the work of one per batch.
+    A batch is bad if it has a malformed territory or a customer twice. Overwriting keeps only a customer's last
+    accepted values, so one upsert does the work of one per batch. Returns the dimension, in which ``last_batchid``
+    names the batch that a member shows.
     """
-    sources, target = open_load(spark, source, warehouse, [CUSTOMER])
+    sources, target = open_load(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
     records = repair_records(sources["customer_batches"]).drop("delivered")
     refused = target.publish(REFUSED_BATCHES_TABLE, refused_batches(records))
     logger.info("Refused batches and their reasons are in %s", REFUSED_BATCHES_TABLE)
@@ -102,13 +111,15 @@ def dim_customer_quarantine(
 ) -> DataFrame:
     """Apply the backlog, setting bad records aside instead of refusing their batch. Returns each record's outcome.
 
-    A record is bad if its territory is malformed, or if its batch has another well-formed record of its customer.
+    A record goes to the quarantine table, unchanged, as 'malformed_id' if its territory is malformed, or as
+    'repeated_id' if its batch has another well-formed record of its customer. A customer's latest good record is
+    'inserted' or 'updated', and its earlier ones are 'superseded'.
     """
-    sources, target = open_load(spark, source, warehouse, [CUSTOMER])
+    sources, target = open_load(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
     known = target.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema).select(CUSTOMER.natural_id, CUSTOMER.key)
     records = materialize(repair_records(sources["customer_batches"].distinct()))
     batch_key = ["batchid", "customerid"]
-    clashes = key_violations(records.where("NOT malformed"), batch_key)
+    clashes = land(key_violations(records.where("NOT malformed"), batch_key))
     reason = F.when(F.col("malformed"), MALFORMED_ID).when(F.isnotnull("row_count"), REPEATED_ID)
     judged = join_lookup(records, clashes, batch_key, "left").withColumn("reason", reason)
 
@@ -125,32 +136,15 @@ def dim_customer_quarantine(
     return judged.join(applied, "recordid", "left").select("recordid", "batchid", "customerid", outcome)
 
 
-def customer_version_history(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Recover the successive versions of each customer from the staged extracts, which overwriting discards."""
-    attributes = ["firstname", "lastname", "territoryid"]
-    records = repair_records(open_sources(spark, source)["customer_batches"].distinct()).where("NOT malformed")
-    records = records.select("customerid", *RECORD_ORDER, *attributes, F.col("extracted_at").alias("valid_from"))
-    values = F.struct(*attributes)
-    versions = (
-        OrderedGroups.of(records, ["customerid"], RECORD_ORDER)
-        .with_previous("previous", values)
-        .where(~values.eqNullSafe(F.col("previous")))
-        .with_row_number("version")
-        .with_next("valid_to", F.col("valid_from"))
-        .rows()
-    )
-    return versions.select("customerid", F.col("version").cast("int"), *attributes, "valid_from", "valid_to")
-
-
 def register_customers(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
     """Keep a register of the name under which each customer first appeared. An entry never changes.
 
-    The register starts from the exported customer dimension. Later entries name the record that introduced them.
+    The register starts from the customer dimension. Later entries name the record that introduced them.
     """
-    sources = open_sources(spark, source)
+    sources, stored = open_preview(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
     register = open_warehouse(spark, warehouse).table(REGISTER_TABLE)
     if not register.exists():
-        register.replace(sources[CUSTOMER.export].selectExpr("customerid", "fullname", "bigint(NULL) AS recordid"))
+        register.replace(stored[CUSTOMER].selectExpr("customerid", "fullname", "bigint(NULL) AS recordid"))
     records = repair_records(sources["customer_batches"]).select("customerid", "fullname", *RECORD_ORDER)
     register.insert_if_absent(records, ["customerid"], RECORD_ORDER, columns=["customerid", "fullname", "recordid"])
     return register.read()

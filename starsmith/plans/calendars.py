@@ -49,28 +49,37 @@ def add_days(warehouse: Warehouse, days: DataFrame) -> None:
     warehouse.table(CALENDAR_TABLE).insert_if_absent(with_date_key(days), ["datekey"])
 
 
+def add_order_days(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Add the days of ``orders`` that the stored calendar has not seen."""
+    add_days(warehouse, date_rows(orders))
+
+
 def stage_calendar(sources: Sources, warehouse: Warehouse) -> None:
+    """Replace the staged days."""
     warehouse.table(DATE_STAGING).replace(date_rows(sources["src_header"]))
 
 
 def load_calendar(warehouse: Warehouse) -> None:
+    """Add the staged days that the stored calendar has not seen."""
     add_days(warehouse, warehouse.read(DATE_STAGING))
 
 
-def update_calendar(sources: Sources, warehouse: Warehouse) -> None:
-    stage_calendar(sources, warehouse)
-    load_calendar(warehouse)
-
-
 def dim_date(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Extend the calendar with the order days that it lacks. Days without orders get no row."""
+    """Extend the calendar with the order days that it lacks, and return it.
+
+    A day's key is the integer yyyyMMdd. Stored days never change, and days without orders get no row.
+    """
     target = open_warehouse(spark, warehouse)
-    update_calendar(open_sources(spark, source), target)
+    stage_calendar(open_sources(spark, source), target)
+    load_calendar(target)
     return target.read(CALENDAR_TABLE)
 
 
 def dim_date_dense(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Fill the calendar with every day from the first order to the last, and return it with each day's order count."""
+    """Fill the calendar with every day from the first order to the last, as loads without a date step need it.
+
+    Returns the calendar with each day's ``order_count``, which is 0 on closed days.
+    """
     orders = dated_orders(open_sources(spark, source)["src_header"])
     counts = materialize(orders.groupBy(F.col("order_day").alias("full_date")).count())
     target = open_warehouse(spark, warehouse)

@@ -1,22 +1,23 @@
 """Keep the product, customer and territory dimensions current, without history.
 
 New members are inserted under fresh keys, staged values overwrite stored ones even with null, and members that are
-no longer delivered stay. A surrogate key never changes, so published facts remain valid.
+no longer delivered stay. A surrogate key never changes, so published facts remain valid. A batch with a null or
+repeated natural id is refused whole, and the same batch a second time changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.numbers import clean_id
+from starsmith.functions.numbers import clean_id, default_zero
 from starsmith.functions.text import concat_skip_nulls, concat_strict
 from starsmith.operators.keys import new_surrogate_keys, require_unique_keys
 from starsmith.plans.staging import customer_rows, person_customers, product_rows, territory_rows
 from starsmith.runtime.steps import map_concurrently
-from starsmith.schemas import CUSTOMER, DIMENSIONS, PRODUCT, TERRITORY, Dimension
+from starsmith.schemas import CUSTOMER, DIMENSIONS, ID, PRODUCT, TERRITORY, Dimension
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 from starsmith.sources.tables import Warehouse
@@ -25,15 +26,8 @@ from starsmith.sources.tables import Warehouse
 INFERRED = "inferred"
 
 
-def adopt_exports(sources: Sources, warehouse: Warehouse, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-    """Start each dimension that the warehouse lacks from its export in the source folder, if there is one."""
-
-    def adopt(dimension: Dimension) -> None:
-        table = warehouse.table(dimension.table)
-        if not table.exists() and dimension.export in sources:
-            table.adopt(sources[dimension.export], sources.location(dimension.export))
-
-    map_concurrently(warehouse.spark, adopt, dimensions)
+def _only_exported(sources: Sources, warehouse: Warehouse, dimensions: Sequence[Dimension]) -> list[Dimension]:
+    return [each for each in dimensions if each.export in sources and not warehouse.table(each.table).exists()]
 
 
 def open_load(
@@ -41,13 +35,43 @@ def open_load(
     source: SourceLocation,
     warehouse: WarehouseLocation,
     dimensions: Sequence[Dimension] = DIMENSIONS,
+    reads: Collection[str] = (),
 ) -> tuple[Sources, Warehouse]:
-    """Open both ends of a load that works on ``dimensions``."""
+    """Open both ends of a load that works on ``dimensions``, and check the source tables that it ``reads``.
+
+    A dimension that the warehouse lacks starts from its export in the source folder, if there is one.
+    """
     sources, target = open_sources(spark, source), open_warehouse(spark, warehouse)
-    adopt_exports(sources, target, dimensions)
+    exported = _only_exported(sources, target, dimensions)
+    sources.require(*reads, *(dimension.export for dimension in exported))
+
+    def adopt(dimension: Dimension) -> None:
+        target.table(dimension.table).adopt(sources[dimension.export], sources.location(dimension.export))
+
+    map_concurrently(spark, adopt, exported)
     return sources, target
 
 
+def open_preview(
+    spark: SparkSession,
+    source: SourceLocation,
+    warehouse: WarehouseLocation,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    reads: Collection[str] = (),
+) -> tuple[Sources, dict[Dimension, DataFrame]]:
+    """Like ``open_load`` without writing: the sources, and the members that the next load would start from."""
+    sources, target = open_sources(spark, source), open_warehouse(spark, warehouse)
+    exported = _only_exported(sources, target, dimensions)
+    sources.require(*reads, *(dimension.export for dimension in exported))
+
+    def stored(dimension: Dimension) -> DataFrame:
+        if dimension in exported:
+            return sources[dimension.export]
+        return target.table(dimension.table).read_or_empty(dimension.schema)
+
+    return sources, {dimension: stored(dimension) for dimension in dimensions}
+
+
 def staged_rows(sources: Sources, dimension: Dimension, keep_nulls: bool = False) -> DataFrame:
     """The rows of the dimension's staging table."""
     if dimension is PRODUCT:
@@ -57,20 +81,23 @@ def staged_rows(sources: Sources, dimension: Dimension, keep_nulls: bool = False
 
 def staged_ids(sources: Sources, dimension: Dimension) -> DataFrame:
     """The natural ids of ``staged_rows``, read from as few columns as possible."""
-    if dimension is CUSTOMER:
-        return person_customers(sources).select(dimension.natural_id)
-    return sources["src_product" if dimension is PRODUCT else "src_territory"].select(dimension.natural_id)
+    rows = person_customers(sources) if dimension is CUSTOMER else sources[dimension.source_tables[0]]
+    return rows.select(dimension.natural_id)
+
+
+def _repaired_id(staged: DataFrame, name: str) -> Column:
+    return default_zero(name) if staged.schema[name].dataType == ID else clean_id(name)
 
 
 def as_members(staged: DataFrame, dimension: Dimension, keep_nulls: bool = False) -> DataFrame:
     """Staged rows as the dimension's natural id and attributes.
 
-    Customer ids are repaired, and a malformed one fails the job. With ``keep_nulls``, a missing name part makes the
-    full name null.
+    A customer's two ids are repaired, be they integers, floats or text, and a malformed one fails the job. With
+    ``keep_nulls``, a missing name part makes the full name null.
     """
     if dimension is CUSTOMER:
         full_name = concat_strict if keep_nulls else concat_skip_nulls
-        ids = {name: clean_id(name) for name in ("customerid", "territoryid")}
+        ids = {name: _repaired_id(staged, name) for name in ("customerid", "territoryid")}
         staged = staged.withColumns({**ids, "fullname": full_name("firstname", "lastname")})
     elif dimension is TERRITORY:
         staged = staged.withColumnRenamed("countrycode", "countryregioncode")
@@ -80,13 +107,10 @@ def as_members(staged: DataFrame, dimension: Dimension, keep_nulls: bool = False
 def merge_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     """Upsert members whose natural ids are known to be unique. Columns that the table lacks are added to it."""
     table = warehouse.table(dimension.table)
-    stored = table.read_or_empty(dimension.schema)
-    if INFERRED in stored.columns and INFERRED not in members.columns:
+    if INFERRED in (table.schema() or dimension.schema).names and INFERRED not in members.columns:
         members = members.withColumn(INFERRED, F.lit(False))
-    natural_id = [dimension.natural_id]
-    new_keys = new_surrogate_keys(stored, members, natural_id, dimension.key)
-    keyed = members.join(new_keys, natural_id, "left").select(dimension.key, *members.columns)
-    table.merge(keyed, natural_id, members.drop(*natural_id).columns)
+    attributes = [name for name in members.columns if name != dimension.natural_id]
+    table.merge(members, [dimension.natural_id], attributes, surrogate_key=dimension.key)
 
 
 def upsert_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
@@ -96,6 +120,7 @@ def upsert_members(warehouse: Warehouse, dimension: Dimension, members: DataFram
 
 
 def stage_dimension(sources: Sources, warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> None:
+    """Replace the dimension's staging table."""
     warehouse.table(dimension.staging_table).replace(staged_rows(sources, dimension, keep_nulls))
 
 
@@ -105,6 +130,7 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, keep_nulls: bool
 
 
 def update_dimension(sources: Sources, warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> None:
+    """Stage the dimension, then load it."""
     stage_dimension(sources, warehouse, dimension, keep_nulls)
     load_dimension(warehouse, dimension, keep_nulls)
 
@@ -116,43 +142,57 @@ def _updated(
     dimension: Dimension,
     keep_nulls: bool = False,
 ) -> DataFrame:
-    sources, target = open_load(spark, source, warehouse, [dimension])
+    sources, target = open_load(spark, source, warehouse, [dimension], dimension.source_tables)
     update_dimension(sources, target, dimension, keep_nulls)
     return target.read(dimension.table)
 
 
 def dim_product(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the products and upsert their name, number and list price."""
+    """Stage the products and upsert their name, number and list price. Returns the published dimension."""
     return _updated(spark, source, warehouse, PRODUCT)
 
 
 def dim_customer(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the customers and upsert their full name and home territory. A missing name part reads UNKNOWN."""
+    """Stage the customers and upsert their full name and home territory. Returns the published dimension.
+
+    A missing name part reads UNKNOWN and a missing territory 0. A customer that has lost its person is no longer
+    staged, and keeps its stored row.
+    """
     return _updated(spark, source, warehouse, CUSTOMER)
 
 
 def dim_customer_strict(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the customers and upsert them without defaults, so that a missing name part makes the name null."""
+    """Stage the customers and upsert them without name defaults. Returns the published dimension.
+
+    A missing name part makes the full name null, and that null overwrites a stored name.
+    """
     return _updated(spark, source, warehouse, CUSTOMER, keep_nulls=True)
 
 
 def dim_territory(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the territories and upsert their name and country."""
+    """Stage the territories and upsert their name and country. Returns the published dimension."""
     return _updated(spark, source, warehouse, TERRITORY)
 
 
 def dim_product_add_hierarchy(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
-    """Upsert the products together with their category names, widening the dimension in the same write."""
-    sources, target = open_load(spark, source, warehouse, [PRODUCT])
+    """Upsert the products together with their category names, widening the dimension in the same write.
+
+    Members that are no longer delivered keep their values and have null in the two new columns.
+    """
+    sources, target = open_load(spark, source, warehouse, [PRODUCT], PRODUCT.source_tables)
     upsert_members(target, PRODUCT, target.publish(PRODUCT.staging_table, product_rows(sources)))
     return target.read(PRODUCT.table)
 
 
-def customer_key_map(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Give every account a surrogate key: its stored one, or the next free one in order of customer id."""
-    sources = open_sources(spark, source)
-    stored = sources[CUSTOMER.export].select(CUSTOMER.natural_id, CUSTOMER.key)
-    new = new_surrogate_keys(stored, sources["src_customer"], [CUSTOMER.natural_id], CUSTOMER.key)
-    return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+def customer_key_map(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
+    """Give every account a surrogate key: its stored one, or the next free one in order of customer id.
+
+    Accounts without a person are included, ``is_new`` marks the fresh keys, and nothing is written.
+    """
+    sources, stored = open_preview(spark, source, warehouse, [CUSTOMER], ["src_customer"])
+    known = stored[CUSTOMER].select(CUSTOMER.natural_id, CUSTOMER.key)
+    accounts = sources["src_customer"].select(CUSTOMER.natural_id)
+    new = new_surrogate_keys(known, accounts, [CUSTOMER.natural_id], CUSTOMER.key)
+    return known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.dates import date_key, month_key
+from starsmith.functions.dates import date_key, midnight, month_of_date_key
 from starsmith.functions.measures import line_totals
 from starsmith.functions.text import UNKNOWN
-from starsmith.operators.lookup import join_lookups
-from starsmith.plans.dimensions import INFERRED, merge_members, open_load
-from starsmith.plans.facts import FACT_COLUMNS, key_lookups, lookup_dimension_keys, prepare_fact_inputs, read_star
+from starsmith.operators.conform import fill_unnamed_columns
+from starsmith.operators.lookup import join_lookups, unseen_rows, within_id_range
+from starsmith.plans.calendars import add_order_days
+from starsmith.plans.dimensions import INFERRED, merge_members, open_load, update_dimension
+from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, with_attributes
 from starsmith.plans.staging import SALES_STAGING
-from starsmith.runtime.scratch import land, materialize
-from starsmith.runtime.steps import map_concurrently
-from starsmith.schemas import CUSTOMER, DIMENSIONS, FACT_KEYS, FACT_TABLE, LINE_IDS, MEASURES, Dimension
-from starsmith.sources.locations import SourceLocation, WarehouseLocation
+from starsmith.runtime.scratch import land
+from starsmith.runtime.steps import map_concurrently, run_concurrently
+from starsmith.schemas import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT,
+    FACT_KEYS,
+    FACT_TABLE,
+    ID,
+    LAST_LOAD_DAY,
+    LINE_IDS,
+    MEASURES,
+    ORDER_SYSTEM,
+    ORDER_TABLES,
+    Dimension,
+)
+from starsmith.sources.files import Sources
+from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 from starsmith.sources.parquet import ParquetWarehouse
 from starsmith.sources.tables import Warehouse
 
@@ -26,27 +43,35 @@ NATURAL_IDS = tuple(dimension.natural_id for dimension in DIMENSIONS)
 FACT_WITH_IDS = (*LINE_IDS, *FACT_KEYS, *NATURAL_IDS, *MEASURES)
 
 
-def append_missing_sales(warehouse: Warehouse) -> None:
-    """Add the staged lines that the fact lacks and that now find all their members. No stored row is rewritten."""
-    fact = warehouse.table(FACT_TABLE)
-    lines = warehouse.read(SALES_STAGING)
-    if fact.exists():
-        lines = land(lines.join(fact.read().select(*LINE_IDS), list(LINE_IDS), "anti"))
-    fact.append(lookup_dimension_keys(lines, warehouse).select(*FACT_COLUMNS))
+def _update_all_dimensions(sources: Sources, warehouse: Warehouse, orders: DataFrame) -> None:
+    steps = [partial(update_dimension, sources, warehouse, dimension) for dimension in DIMENSIONS]
+    run_concurrently(warehouse.spark, [*steps, partial(add_order_days, warehouse, orders)])
 
 
 def fact_sales_incremental(
-    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None, last_load: date = LAST_LOAD_DAY
 ) -> DataFrame:
-    """Update the dimensions, then add the missing fact rows.
+    """Update the dimensions, then append the lines that the fact lacks. No stored row is rewritten.
 
     Lines are matched by id rather than by date, so backdated orders and old sales whose members arrived late are
-    picked up too.
+    picked up too, and a second run adds nothing. Returns the whole fact with natural ids and each row's ``origin``:
+    'stored' before this run, 'recovered' now although dated before ``last_load``, or 'new'.
     """
-    sources, target = open_load(spark, source, warehouse)
-    prepare_fact_inputs(sources, target, DIMENSIONS)
-    append_missing_sales(target)
-    return read_star(target, {dimension: [dimension.natural_id] for dimension in DIMENSIONS}).select(*FACT_WITH_IDS)
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_SYSTEM)
+    fact, orders = target.table(FACT_TABLE), sources["src_header"]
+    stored = fact.read_or_empty(FACT)
+    steps = [
+        lambda: land(unseen_rows(stored, sources["src_detail"], LINE_IDS)),
+        lambda: _update_all_dimensions(sources, target, orders),
+    ]
+    missing, _ = run_concurrently(spark, steps)
+    their_orders = orders.join(missing.select("salesorderid").distinct(), "salesorderid", "semi")
+    added = fact.append(fact_rows(their_orders, missing, target))
+
+    origin = F.when(F.col("datekey") < date_key(F.lit(last_load)), "recovered").otherwise("new")
+    rows = stored.withColumn("origin", F.lit("stored")).unionByName(added.withColumn("origin", origin))
+    natural_ids = {dimension: [dimension.natural_id] for dimension in DIMENSIONS}
+    return with_attributes(rows, target, natural_ids).select(*FACT_WITH_IDS, "origin")
 
 
 def months_between(first_month: int, last_month: int) -> list[int]:
@@ -57,46 +82,64 @@ def months_between(first_month: int, last_month: int) -> list[int]:
     return months
 
 
-def load_fact_by_month(warehouse: Warehouse, months: Collection[int] | None = None) -> None:
-    """Store the staged lines as a fact with one folder per month: all of it, or only ``months`` anew."""
+def _first_day(month: int, months_later: int = 0) -> date:
+    year, index = divmod(month // 100 * 12 + month % 100 - 1 + months_later, 12)
+    return date(year, index + 1, 1)
+
+
+def _folder_warehouse(spark: SparkSession, location: WarehouseLocation) -> ParquetWarehouse:
+    warehouse = open_warehouse(spark, location)
     if not isinstance(warehouse, ParquetWarehouse):
         raise TypeError("Only a warehouse in a folder can keep its fact by month")
-    lines = warehouse.read(SALES_STAGING).withColumn("order_month", month_key("orderdate"))
-    if months is not None:
-        lines = lines.where(F.col("order_month").isin(*months))
-    rows = lookup_dimension_keys(lines, warehouse).select(*FACT_COLUMNS, "order_month")
+    return warehouse
+
+
+def _store_by_month(warehouse: ParquetWarehouse, rows: DataFrame, months: Collection[int] | None = None) -> None:
+    rows = rows.withColumn("order_month", month_of_date_key("datekey"))
     warehouse.table(FACT_TABLE).replace_partitions(rows, "order_month", months)
 
 
+def fact_sales_by_month(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
+    """Rebuild the fact in one folder per month, against the stored dimensions, so that months can be backfilled."""
+    target = _folder_warehouse(spark, warehouse)
+    sources, _ = open_load(spark, source, target, reads=ORDER_TABLES)
+    orders, lines = sources["src_header"], sources["src_detail"]
+    steps = [partial(fact_rows, orders, lines, target), partial(add_order_days, target, orders)]
+    rows, _ = run_concurrently(spark, steps)
+    _store_by_month(target, rows)
+    return target.read(FACT_TABLE)
+
+
 def fact_month_backfill(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation, first_month: int, last_month: int
 ) -> DataFrame:
-    """Update the dimensions and rebuild a period of a fact stored by month. Returns the totals of every month."""
-    months = months_between(first_month, last_month)
-    sources, target = open_load(spark, source, warehouse)
-    prepare_fact_inputs(sources, target, DIMENSIONS)
-    load_fact_by_month(target, months)
-    month = F.expr("CAST(datekey DIV 100 AS INT)")
+    """Update the dimensions and rebuild a period of yyyyMM months in a fact that is stored by month.
+
+    Only the orders of that period are joined, and the files of other months are not touched. Returns the lines,
+    units and revenue of every stored month, and whether it was ``rebuilt``.
+    """
+    months, target = months_between(first_month, last_month), _folder_warehouse(spark, warehouse)
+    sources, _ = open_load(spark, source, target, reads=ORDER_SYSTEM)
+    start, end = midnight(_first_day(first_month)), midnight(_first_day(last_month, months_later=1))
+    orders = sources["src_header"].where((F.col("orderdate") >= start) & (F.col("orderdate") < end))
+    _update_all_dimensions(sources, target, orders)
+    lines = within_id_range(sources["src_detail"], orders, "salesorderid")
+    _store_by_month(target, fact_rows(orders, lines, target), months)
+
+    month = month_of_date_key("datekey")
     groups = [month.alias("order_month"), month.between(first_month, last_month).alias("rebuilt")]
     return target.read(FACT_TABLE).groupBy(*groups).agg(*line_totals())
 
 
-def fact_sales_by_month(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Rebuild the fact in one folder per month, against the dimensions as they are stored."""
-    sources, target = open_load(spark, source, warehouse)
-    prepare_fact_inputs(sources, target)
-    load_fact_by_month(target)
-    return target.read(FACT_TABLE)
-
-
 def add_placeholders(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> None:
     """Give each id that the lines use and the dimension lacks a member named UNKNOWN."""
     stored = warehouse.table(dimension.table).read_or_empty(dimension.schema)
     unseen = lines.select(dimension.natural_id).dropna().distinct().join(stored, dimension.natural_id, "anti")
-    values = {dimension.label: F.lit(UNKNOWN), INFERRED: F.lit(True)}
+    values = {dimension.label: F.lit(UNKNOWN)}
     if dimension is CUSTOMER:
-        values["territoryid"] = F.lit(0).cast("bigint")
-    merge_members(warehouse, dimension, materialize(unseen).withColumns(values))
+        values["territoryid"] = F.lit(0).cast(ID)
+    members = fill_unnamed_columns(land(unseen).withColumns(values), dimension.schema).drop(dimension.key)
+    merge_members(warehouse, dimension, members.withColumn(INFERRED, F.lit(True)))
 
 
 def fact_sales_inferred_members(
@@ -104,16 +147,17 @@ def fact_sales_inferred_members(
 ) -> DataFrame:
     """Rebuild the fact without dropping a line, adding placeholder members for a later upsert to fill.
 
-    A null id gives a null key. ``inferred_members`` counts the keys of a line that point to a placeholder.
+    A null id or date gives a null key. Returns the fact with natural ids and ``inferred_members``, the number of a
+    line's keys that point to a placeholder.
     """
-    sources, target = open_load(spark, source, warehouse)
-    prepare_fact_inputs(sources, target)
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
+    stage_lines_and_days(sources, target)
     lines = target.read(SALES_STAGING)
     map_concurrently(spark, partial(add_placeholders, target, lines), DIMENSIONS)
     keyed = join_lookups(lines, *key_lookups(target, "left")).withColumn("datekey", date_key("orderdate"))
-    target.table(FACT_TABLE).replace(keyed.select(*FACT_COLUMNS))
+    fact = target.publish(FACT_TABLE, keyed.select(*FACT.names))
 
     flags = {dimension: f"{dimension.name}_{INFERRED}" for dimension in DIMENSIONS}
     attributes = {dimension: [dimension.natural_id, f"{INFERRED} AS {flag}"] for dimension, flag in flags.items()}
     count = " + ".join(f"IF({flag}, 1, 0)" for flag in flags.values())
-    return read_star(target, attributes).selectExpr(*FACT_WITH_IDS, f"{count} AS inferred_members")
+    return with_attributes(fact, target, attributes).selectExpr(*FACT_WITH_IDS, f"{count} AS inferred_members")

@@ -1,4 +1,8 @@
-"""Build the sales fact from staged lines and stored dimensions, and read it back as a star."""
+"""Build the sales fact from order lines and stored dimensions, and read it back as a star.
+
+A line reaches the fact if its order has a date and its product, its customer and its order's territory are all
+members. One miss drops it, and a null id matches nothing. Quantities and amounts are copied, never recomputed.
+"""
 
 from __future__ import annotations
 
@@ -9,69 +13,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import date_key, to_day
-from starsmith.operators.lookup import Lookup, join_lookups
-from starsmith.plans.calendars import Calendar, update_calendar
-from starsmith.plans.dimensions import open_load, update_dimension
+from starsmith.operators.lookup import Lookup, join_lookups, narrowed
+from starsmith.plans.calendars import Calendar, add_order_days
+from starsmith.plans.dimensions import open_load
 from starsmith.plans.sales import SalesLocation, open_sales
-from starsmith.plans.staging import SALES_STAGING, sales_rows
-from starsmith.runtime.steps import run_concurrently
-from starsmith.schemas import CALENDAR_TABLE, DIMENSIONS, FACT_KEYS, FACT_TABLE, LINE_IDS, MEASURES, Dimension
+from starsmith.plans.staging import SALES_STAGING, dated_orders, sales_rows
+from starsmith.runtime.scratch import land
+from starsmith.runtime.sizes import across_cores
+from starsmith.runtime.steps import map_concurrently, run_concurrently
+from starsmith.schemas import CALENDAR_TABLE, DIMENSIONS, FACT, FACT_TABLE, LINE_IDS, ORDER_TABLES, Dimension
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 from starsmith.sources.tables import Warehouse
 
-FACT_COLUMNS = (*FACT_KEYS, *LINE_IDS, *MEASURES)
 ORDER_FACT_TABLE = "factorders"
 
 
 def key_lookups(warehouse: Warehouse, how: str = "inner") -> list[Lookup]:
-    """From the three natural ids of a line to their surrogate keys. The territory is the order's."""
-    return [
-        Lookup(warehouse.read(dimension.table).select(dimension.natural_id, dimension.key), dimension.natural_id, how)
-        for dimension in DIMENSIONS
-    ]
+    """From the natural id to the surrogate key of a product, a customer and a territory, in that order."""
+
+    def lookup(dimension: Dimension) -> Lookup:
+        members = warehouse.read(dimension.table).select(dimension.natural_id, dimension.key)
+        return Lookup(members, dimension.natural_id, how)
+
+    return map_concurrently(warehouse.spark, lookup, DIMENSIONS)
 
 
 def lookup_dimension_keys(lines: DataFrame, warehouse: Warehouse, calendar: Calendar | None = None) -> DataFrame:
-    """Add the four keys to staged lines. A line that misses any dimension drops, and null matches nothing."""
+    """Add the four keys to staged lines. Date keys come from ``calendar``, or else from the stored calendar."""
     calendar = calendar or Calendar(warehouse.read(CALENDAR_TABLE))
     days = calendar.days.select(to_day(calendar.date_column).alias("order_day"), F.col("datekey").cast("int"))
     lines = lines.withColumn("order_day", to_day("orderdate"))
     return join_lookups(lines, Lookup(days, "order_day"), *key_lookups(warehouse)).drop("order_day")
 
 
+def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fact rows straight from orders and lines, for loads that stage nothing and give the calendar every order day.
+
+    Customer and territory belong to the order, so they are looked up once per order and not once per line.
+    """
+    product, customer, territory = key_lookups(warehouse)
+    keyed = join_lookups(dated_orders(orders), customer, territory)
+    keyed = land(keyed.select("salesorderid", date_key("order_day").alias("datekey"), "customerkey", "territorykey"))
+    lookups = [Lookup(keyed, "salesorderid"), Lookup(narrowed(product.members, lines, product.keys), product.keys)]
+    return join_lookups(across_cores(lines, *LINE_IDS), *lookups).select(*FACT.names)
+
+
 def stage_lines(sources: Sources, warehouse: Warehouse) -> None:
+    """Replace the staged lines."""
     warehouse.table(SALES_STAGING).replace(sales_rows(sources))
 
 
-def prepare_fact_inputs(sources: Sources, warehouse: Warehouse, dimensions: Sequence[Dimension] = ()) -> None:
-    """Stage the lines, give the calendar their days and update ``dimensions``, all side by side."""
-    steps = [partial(stage_lines, sources, warehouse), partial(update_calendar, sources, warehouse)]
-    steps += [partial(update_dimension, sources, warehouse, dimension) for dimension in dimensions]
+def stage_lines_and_days(sources: Sources, warehouse: Warehouse) -> None:
+    """Stage the lines and give the calendar their days, side by side."""
+    steps = [partial(stage_lines, sources, warehouse), partial(add_order_days, warehouse, sources["src_header"])]
     run_concurrently(warehouse.spark, steps)
 
 
 def load_fact(warehouse: Warehouse, calendar: Calendar | None = None, order_ids: bool = True) -> None:
     """Replace the fact with the staged lines. Without ``order_ids``, lines that then look alike are all kept."""
-    rows = lookup_dimension_keys(warehouse.read(SALES_STAGING), warehouse, calendar).select(*FACT_COLUMNS)
+    rows = lookup_dimension_keys(warehouse.read(SALES_STAGING), warehouse, calendar).select(*FACT.names)
     warehouse.table(FACT_TABLE).replace(rows if order_ids else rows.drop(*LINE_IDS))
 
 
-def read_star(warehouse: Warehouse, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
-    """The published fact with the attributes that its keys lead to. An attribute may be renamed with AS."""
-    fact = warehouse.read(FACT_TABLE)
-    lookups = [
-        Lookup(warehouse.read(dimension.table).selectExpr(dimension.key, *columns), dimension.key, "left")
-        for dimension, columns in attributes.items()
-    ]
-    added = [name for lookup in lookups for name in lookup.members.columns[1:]]
+def with_attributes(fact: DataFrame, warehouse: Warehouse, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+    """Fact rows with the attributes that their keys lead to. An attribute may be renamed with AS."""
+
+    def lookup(dimension: Dimension) -> Lookup:
+        members = warehouse.read(dimension.table).selectExpr(dimension.key, *attributes[dimension])
+        return Lookup(members, dimension.key, "left")
+
+    lookups = map_concurrently(warehouse.spark, lookup, attributes)
+    added = [name for each in lookups for name in each.members.columns[1:]]
     return join_lookups(fact, *lookups).select(*fact.columns, *added)
 
 
 def fact_sales(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Rebuild the fact against the dimensions as they are stored. Only the calendar is extended."""
-    sources, target = open_load(spark, source, warehouse)
-    prepare_fact_inputs(sources, target)
+    """Rebuild the fact against the dimensions as they are stored, and return it. Only the calendar is extended."""
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
+    stage_lines_and_days(sources, target)
     load_fact(target)
     return target.read(FACT_TABLE)
 
@@ -79,15 +99,21 @@ def fact_sales(spark: SparkSession, source: SourceLocation, warehouse: Warehouse
 def fact_sales_compact(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None, calendar: Calendar | None = None
 ) -> DataFrame:
-    """Rebuild the fact without order ids, against the stored dimensions and a supplied or stored calendar."""
-    sources, target = open_load(spark, source, warehouse)
+    """Rebuild the fact without order ids, against the stored dimensions and a supplied or stored calendar.
+
+    The calendar stays as it is, so sales on days that it lacks drop.
+    """
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
     stage_lines(sources, target)
     load_fact(target, calendar, order_ids=False)
     return target.read(FACT_TABLE)
 
 
 def fact_orders(spark: SparkSession, source: SalesLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Replace the order-level fact, whose lines, units and revenue add up to those of the line-level one."""
+    """Replace the order-level fact, for reports that count and size orders.
+
+    It has one row per order with a sale. Its lines, units and revenue add up to those of the line-level fact.
+    """
     orders = open_sales(spark, source).by_order(F.count_distinct("productid").alias("product_count"))
     rows = orders.withColumn("datekey", date_key("order_day")).select(
         "salesorderid", "datekey", "customerid", "territoryid", "line_count", "product_count", "units", "revenue"

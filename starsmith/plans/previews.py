@@ -15,19 +15,19 @@ from starsmith.functions.text import concat_skip_nulls, concat_strict, default_t
 from starsmith.operators.conform import conform_columns
 from starsmith.operators.lookup import join_on_date
 from starsmith.plans.calendars import Calendar, with_date_key
-from starsmith.plans.dimensions import as_members, open_load
+from starsmith.plans.dimensions import as_members, open_load, open_preview
 from starsmith.plans.fact_maintenance import FACT_WITH_IDS
 from starsmith.plans.facts import lookup_dimension_keys
 from starsmith.plans.staging import customer_rows, date_rows, dated_orders, sales_rows, with_category_names
 from starsmith.runtime.scratch import land
-from starsmith.schemas import AMOUNT, CUSTOMER, LINE_IDS, PRODUCT
+from starsmith.schemas import AMOUNT, CUSTOMER, LINE_IDS, ORDER_TABLES, PRODUCT
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources
 
 
 def stored_customers(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
     """The customer dimension that the next load will start from."""
-    _, target = open_load(spark, source, warehouse, [CUSTOMER])
-    return target.read(CUSTOMER.table)
+    _, stored = open_preview(spark, source, warehouse, [CUSTOMER])
+    return stored[CUSTOMER]
 
 
 def customer_members(spark: SparkSession, source: SourceLocation) -> DataFrame:
@@ -73,7 +73,7 @@ def orders_on_calendar(spark: SparkSession, source: SourceLocation) -> DataFrame
 
 def lines_with_keys(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
     """The lines that find all their members in the stored dimensions, with natural ids beside the keys."""
-    sources, target = open_load(spark, source, warehouse)
+    sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
     calendar = Calendar(land(with_date_key(date_rows(sources["src_header"]))))
     return lookup_dimension_keys(land(sales_rows(sources)), target, calendar).select(*FACT_WITH_IDS)
 

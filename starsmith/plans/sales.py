@@ -16,7 +16,7 @@ from starsmith.functions.text import default_text
 from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.plans.dimensions import as_members
 from starsmith.plans.staging import customer_rows, dated_orders, person_customers, territory_rows, with_category_names
-from starsmith.schemas import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, TERRITORY
+from starsmith.schemas import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACT_TABLE, ORDER_TABLES, PRODUCT, TERRITORY
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, open_sources
 from starsmith.sources.tables import Warehouse
@@ -29,11 +29,13 @@ CATEGORY_COLUMNS = ("categoryname", "subcategoryname")
 
 
 def order_year() -> Column:
+    """The year of ``order_day``, as ``calendar_year``."""
     return F.year("order_day").alias("calendar_year")
 
 
 def order_totals(sources: Sources) -> DataFrame:
     """Every order that has lines, whether or not a load keeps it, with ``line_count``, ``units`` and ``revenue``."""
+    sources.require(*ORDER_TABLES)
     return sources["src_detail"].groupBy("salesorderid").agg(*line_totals()).join(sources["src_header"], "salesorderid")
 
 
@@ -57,20 +59,23 @@ class Sales(ABC):
         """One row per order and ``CATEGORY_COLUMNS``, with ``line_count``, ``units`` and ``revenue``."""
 
     @abstractmethod
-    def products(self) -> DataFrame: ...
+    def products(self) -> DataFrame:
+        """All products, with or without sales, under the columns of their dimension."""
 
     @abstractmethod
-    def customers(self) -> DataFrame: ...
+    def customers(self) -> DataFrame:
+        """Likewise all customers."""
 
     @abstractmethod
-    def territories(self) -> DataFrame: ...
+    def territories(self) -> DataFrame:
+        """Likewise all territories."""
 
 
 class SourceSales(Sales):
     """Lines are added up before they meet their orders, which shrinks the shuffle and leaves no order hot."""
 
     def __init__(self, sources: Sources) -> None:
-        self._sources = sources.require(SALES_SOURCES)
+        self._sources = sources.require(*SALES_SOURCES)
 
     def _orders(self) -> DataFrame:
         return join_lookups(

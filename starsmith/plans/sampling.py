@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsmith.operators.lookup import join_lookup
 from starsmith.plans.staging import sales_rows
 from starsmith.runtime.scratch import scratch_folder
+from starsmith.schemas import ORDER_TABLES
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, open_sources
 
@@ -21,7 +22,7 @@ def sample_star(
 
     A customer is chosen by a hash of its id alone, so it comes with all its sales, and stays chosen as data grows.
     """
-    sources = open_sources(spark, source)
+    sources = open_sources(spark, source, *ORDER_TABLES)
     sample = Sources(spark, target_dir or scratch_folder(spark, "sample"))
     chosen = F.isnotnull("customerid") & (F.pmod(F.xxhash64(F.lit(seed), "customerid"), _LOTS) < fraction * _LOTS)
     sources["src_header"].where(chosen).write.parquet(sample.location("src_header"))

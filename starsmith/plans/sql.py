@@ -141,6 +141,10 @@ LINES_WITH_STORED_KEYS = f"SELECT {_FACT_WITH_IDS} FROM ({STORED_STAR})"
 
 LINES_WITH_UPDATED_KEYS = f"SELECT {_FACT_WITH_IDS} FROM ({REFRESHED_STAR})"
 
+LINES_ADDED_TO_EMPTY_FACT = f"""
+    SELECT *, CASE WHEN datekey < 20250701 THEN 'recovered' ELSE 'new' END AS origin FROM ({LINES_WITH_UPDATED_KEYS})
+"""
+
 FIRST_LOAD_SALES = f"""
     SELECT *, orderdate::DATE AS order_day, year(orderdate)::INT AS calendar_year
     FROM ({STAGED_SALES})
@@ -252,6 +256,13 @@ CUSTOMER_VERSIONS = f"""
     WINDOW w AS (PARTITION BY customerid ORDER BY batchid, recordid)
 """
 
+ORDERS_WITH_CUSTOMER_VERSION = f"""
+    SELECT salesorderid, orderdate, h.customerid, version, firstname, lastname, v.territoryid AS home_territoryid
+    FROM src_header h LEFT JOIN ({CUSTOMER_VERSIONS}) v ON v.customerid = h.customerid AND valid_from <= orderdate
+    WHERE orderdate IS NOT NULL AND h.customerid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY salesorderid ORDER BY valid_from DESC, version DESC) = 1
+"""
+
 CUSTOMER_REGISTER = f"""
     SELECT customerid, fullname, NULL::BIGINT AS recordid FROM prior_dimcustomer
     UNION ALL

@@ -1,4 +1,8 @@
-"""Extract the order system into five staging tables, each of which holds the latest extract only."""
+"""Extract the order system into five staging tables, each of which holds the latest extract only.
+
+A staging job replaces its whole table, even by an empty extract. If the write fails, the old rows stay readable.
+Text is never trimmed or recased, and amounts lose no digit.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from starsmith.functions.dates import calendar_parts, to_day
 from starsmith.functions.numbers import default_zero
 from starsmith.functions.text import default_text
 from starsmith.operators.lookup import join_hierarchy, join_lookup
-from starsmith.schemas import CUSTOMER, LINE_IDS, MEASURES, PRODUCT, TERRITORY
+from starsmith.runtime.sizes import across_cores
+from starsmith.schemas import CUSTOMER, LINE_IDS, MEASURES, ORDER_TABLES, PRODUCT, TERRITORY
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 
@@ -64,10 +69,11 @@ def territory_rows(sources: Sources, keep_nulls: bool = False) -> DataFrame:
 
 def join_header_detail(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line with its order's date, customer and territory. Either one drops without the other."""
-    return join_lookup(lines, orders, "salesorderid").select(*SALES_COLUMNS)
+    return join_lookup(across_cores(lines, *LINE_IDS), orders, "salesorderid").select(*SALES_COLUMNS)
 
 
 def sales_rows(sources: Sources) -> DataFrame:
+    """Every line that has an order, dated or not."""
     return join_header_detail(sources["src_header"], sources["src_detail"])
 
 
@@ -82,14 +88,14 @@ def date_rows(orders: DataFrame) -> DataFrame:
 
 
 def stage_product(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage all products with their subcategory and category names."""
-    rows = product_rows(open_sources(spark, source))
+    """Stage all products with their subcategory and category names, UNKNOWN where a link or a name is missing."""
+    rows = product_rows(open_sources(spark, source, *PRODUCT.source_tables))
     return open_warehouse(spark, warehouse).publish(PRODUCT.staging_table, rows)
 
 
 def stage_customer(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the customers that are persons, with defaults for missing values."""
-    rows = customer_rows(open_sources(spark, source))
+    """Stage the customers that are persons. A missing name becomes UNKNOWN and a missing territory 0."""
+    rows = customer_rows(open_sources(spark, source, *CUSTOMER.source_tables))
     return open_warehouse(spark, warehouse).publish(CUSTOMER.staging_table, rows)
 
 
@@ -97,12 +103,12 @@ def stage_customer_nullable(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
     """Stage the customers that are persons, keeping missing values as nulls."""
-    rows = customer_rows(open_sources(spark, source), keep_nulls=True)
+    rows = customer_rows(open_sources(spark, source, *CUSTOMER.source_tables), keep_nulls=True)
     return open_warehouse(spark, warehouse).publish(CUSTOMER.staging_table, rows)
 
 
 def stage_territory(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage all territories, with defaults for missing values."""
+    """Stage all territories. A missing name or country code becomes UNKNOWN."""
     rows = territory_rows(open_sources(spark, source))
     return open_warehouse(spark, warehouse).publish(TERRITORY.staging_table, rows)
 
@@ -117,7 +123,8 @@ def stage_territory_nullable(
 
 def stage_sales(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
     """Stage every order line with its order's date, customer and territory. Amounts are copied, never recomputed."""
-    return open_warehouse(spark, warehouse).publish(SALES_STAGING, sales_rows(open_sources(spark, source)))
+    rows = sales_rows(open_sources(spark, source, *ORDER_TABLES))
+    return open_warehouse(spark, warehouse).publish(SALES_STAGING, rows)
 
 
 def stage_date(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:

@@ -44,6 +44,8 @@ ORDER_SYSTEM = {
     ),
 }
 
+ORDER_TABLES = ("src_header", "src_detail")
+
 CUSTOMER_BATCHES = schema_of(
     recordid=ID, batchid=ID, extracted_at=WALL_CLOCK, customerid=ID, firstname=TEXT, lastname=TEXT, territoryid=TEXT
 )
@@ -62,18 +64,32 @@ LINE_IDS = ("salesorderid", "salesorderdetailid")
 FACT_KEYS = ("datekey", "productkey", "customerkey", "territorykey")
 MEASURES = ("orderqty", "unitprice", "linetotal")
 
+FACT = schema_of(
+    datekey=INT,
+    productkey=ID,
+    customerkey=ID,
+    territorykey=ID,
+    salesorderid=ID,
+    salesorderdetailid=ID,
+    orderqty=INT,
+    unitprice=PRICE,
+    linetotal=AMOUNT,
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A dimension that is overwritten on change.
 
-    ``schema`` lists the surrogate key, then the natural id, then the attributes. ``export`` names the table in a
-    source folder that holds the dimension as an earlier load left it.
+    ``schema`` lists the surrogate key, then the natural id, then the attributes. ``source_tables`` are those that
+    its members are staged from. ``export`` names the table in a source folder that holds the dimension as an earlier
+    load left it.
     """
 
     name: str
     table: str
     staging_table: str
+    source_tables: tuple[str, ...]
     export: str
     schema: StructType
 
@@ -99,6 +115,7 @@ PRODUCT = Dimension(
     name="product",
     table="dimproduct",
     staging_table="product_raw",
+    source_tables=("src_product", "src_subcategory", "src_category"),
     export="prior_dimproduct",
     schema=schema_of(productkey=ID, productid=ID, productname=TEXT, productnumber=TEXT, listprice=PRICE),
 )
@@ -106,6 +123,7 @@ CUSTOMER = Dimension(
     name="customer",
     table="dimcustomer",
     staging_table="customer_raw",
+    source_tables=("src_customer", "src_person"),
     export="prior_dimcustomer",
     schema=schema_of(customerkey=ID, customerid=ID, fullname=TEXT, territoryid=ID),
 )
@@ -113,6 +131,7 @@ TERRITORY = Dimension(
     name="territory",
     table="dimsalesterritory",
     staging_table="territory_raw",
+    source_tables=("src_territory",),
     export="prior_dimterritory",
     schema=schema_of(territorykey=ID, territoryid=ID, territoryname=TEXT, countryregioncode=TEXT),
 )

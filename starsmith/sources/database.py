@@ -14,29 +14,35 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VarcharType
 
-from starsmith.errors import TableNotFound, WriteConflict
-from starsmith.operators.conform import conform_columns, require_columns
+from starsmith.errors import WriteConflict
+from starsmith.operators.conform import conform_types, default_of, require_columns
 from starsmith.operators.upsert import scd1_changes
 from starsmith.runtime.scratch import land
-from starsmith.schemas import schema_of
+from starsmith.schemas import ID, TEXT, schema_of
 from starsmith.sources.jdbc import Database, Transaction, identifier, scan_query, scan_table, send_rows, transaction
-from starsmith.sources.tables import Mark, Table, Warehouse
+from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
 
 logger = logging.getLogger(__name__)
 
 _MARKS_TABLE = "load_marks"
+_MARKS = schema_of(table_name=TEXT, writer=TEXT, last_number=ID)
 _SEND_ATTEMPTS = 3
+_TIMESTAMP_TEXT = VarcharType(40)
 
 
-def create_table_statement(database: Database, table: str, schema: StructType, keys: Sequence[str] = ()) -> str:
-    parts = [
-        f"{identifier(column.name)} {database.dialect.column_type(column.dataType, column.name in keys)}"
-        for column in schema
-    ]
+def _column_definition(database: Database, column: StructField, is_key: bool = False) -> str:
+    dialect, default = database.dialect, default_of(column)
+    definition = f"{identifier(column.name)} {dialect.column_type(column.dataType, is_key)}"
+    return definition if default is None else f"{definition} DEFAULT {dialect.literal(default, column.dataType)}"
+
+
+def _create_statement(database: Database, table: str, schema: StructType, keys: Sequence[str] = ()) -> str:
+    parts = [_column_definition(database, column, column.name in keys) for column in schema]
     if keys:
-        parts.append(f"PRIMARY KEY ({', '.join(keys)})")
+        parts.append(f"PRIMARY KEY ({', '.join(map(identifier, keys))})")
     return f"CREATE TABLE {database.name_of(table)} ({', '.join(parts)})"
 
 
@@ -45,7 +51,7 @@ def work_table(spark: SparkSession, database: Database, schema: StructType) -> I
     """An empty table under a new name, dropped afterwards."""
     name = f"work_{uuid4().hex}"
     with transaction(spark, database) as session:
-        session.execute(create_table_statement(database, name, schema))
+        session.execute(_create_statement(database, name, schema))
     try:
         yield name
     finally:
@@ -57,6 +63,29 @@ def work_table(spark: SparkSession, database: Database, schema: StructType) -> I
             logger.warning("Could not drop the work table %s", name, exc_info=True)
 
 
+@contextmanager
+def _filled_work_table(database: Database, rows: DataFrame) -> Iterator[str]:
+    """A work table that holds each of ``rows`` once. Timestamps are text in it, empty for null.
+
+    A task that commits and then loses its executor is run again, and sends its rows twice. That shows in the number
+    of rows that arrived, and they are then sent afresh to another work table.
+    """
+    spark, sent = rows.sparkSession, rows.count()
+    types = {column.name: column.dataType for column in rows.schema}
+    moments = [name for name, data_type in types.items() if data_type == TimestampNTZType()]
+    outgoing = rows.withColumns({name: F.coalesce(rows[name].cast(TEXT), F.lit("")) for name in moments})
+    for _ in range(_SEND_ATTEMPTS):
+        with work_table(spark, database, schema_of(**types | dict.fromkeys(moments, _TIMESTAMP_TEXT))) as work:
+            send_rows(outgoing, database, work)
+            with transaction(spark, database) as session:
+                (arrived,) = session.first_row(f"SELECT {database.dialect.row_count} FROM {work}")
+            if arrived == sent:
+                yield work
+                return
+        logger.warning("%d rows were sent but %d arrived", sent, arrived)
+    raise WriteConflict(f"Rows arrived twice in each of {_SEND_ATTEMPTS} attempts. Is spark.speculation on?")
+
+
 class DatabaseTable(Table):
     """An existing table keeps its column types, defaults and constraints. A missing one is created."""
 
@@ -70,13 +99,12 @@ class DatabaseTable(Table):
         with transaction(self.spark, self._database) as session:
             return session.has_table(self._target)
 
-    def read(self) -> DataFrame:
-        """The rows, fetched once onto shared storage. Later stages and retried tasks leave the database alone."""
-        if not self.exists():
-            raise TableNotFound(f"The database has no table {self._target}")
-        rows = scan_table(self.spark, self._database, self.name)
-        types = {column.name: self._database.dialect.spark_type(column.dataType) for column in rows.schema}
-        return land(rows.to(schema_of(**types)))
+    def schema(self) -> StructType | None:
+        return scan_query(self.spark, self._database, f"SELECT * FROM {self._target}").schema if self.exists() else None
+
+    def create(self, schema: StructType, keys: Sequence[str] = ()) -> None:
+        with transaction(self.spark, self._database) as session:
+            self._create_if_missing(session, schema, keys)
 
     def last_mark(self, writer: str) -> int | None:
         with transaction(self.spark, self._database) as session:
@@ -86,92 +114,69 @@ class DatabaseTable(Table):
             found = session.first_row(query, self.name, writer)
         return found[0] if found else None
 
-    def create(self, schema: StructType, keys: Sequence[str] = ()) -> None:
-        """Define an empty table with the primary key ``keys``, unless the table exists."""
-        with transaction(self.spark, self._database) as session:
-            self._create_if_missing(session, schema, keys)
+    def read_if_exists(self) -> DataFrame | None:
+        """The rows, fetched once onto shared storage. Later stages and retried tasks leave the database alone."""
+        if not self.exists():
+            return None
+        rows = scan_table(self.spark, self._database, self.name)
+        types = {column.name: self._database.dialect.spark_type(column.dataType) for column in rows.schema}
+        return land(rows.to(schema_of(**types)))
 
     def _replace(self, rows: DataFrame) -> None:
         # Unlike TRUNCATE, DELETE is undone by a rollback in every database.
         self._load(rows, lambda work: [f"DELETE FROM {self._target}", self._insert_statement(work, rows.schema)])
 
-    def _insert(self, rows: DataFrame, columns: Sequence[str]) -> None:
-        require_columns(rows.columns, columns, "The input")
-        rows = rows.select(*columns)
-        if self.exists():
-            stored = self._stored_schema()
-            require_columns(stored.names, columns, self.name)
-            rows = conform_columns(rows, StructType([stored[name.lower()] for name in columns]))
-        self._load(rows, lambda work: [self._insert_statement(work, rows.schema)])
+    def _insert(self, rows: DataFrame) -> DataFrame:
+        stored = self.schema()
+        if stored is not None:
+            require_columns(stored.names, rows.columns, self.name)
+            rows = conform_types(rows, stored)
+        return self._load(rows, lambda work: [self._insert_statement(work, rows.schema)])
 
-    def _merge(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None:
+    def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
         # Spark finds what changed: it compares exactly, where a database may ignore case or trailing spaces.
-        stored = self.read_or_empty(rows.schema)
-        changes = scd1_changes(stored, rows, keys, update_columns)
-        widen = [
-            f"ALTER TABLE {self._target} ADD {column.name} {self._database.dialect.column_type(column.dataType)}"
-            for column in changes.schema
-            if column.name not in stored.columns
-        ]
-        self._load(
-            changes, lambda work: [*widen, self._merge_statement(work, changes.schema, keys, update_columns)], keys
-        )
-
-    def _stored_schema(self) -> StructType:
-        return scan_query(self.spark, self._database, f"SELECT * FROM {self._target}").schema
+        changes = scd1_changes(stored, batch, *rule)
+        added = changes.schema.fields[len(stored.columns) :]
+        widen = [f"ALTER TABLE {self._target} ADD {_column_definition(self._database, column)}" for column in added]
+        self._load(changes, lambda work: [*widen, self._merge_statement(work, changes.schema, rule)], rule.keys)
 
     def _work_value(self, column: StructField, compared: bool = False) -> str:
-        """A column of the work table ``w`` as the target needs it. Long text types cannot be compared or parsed."""
-        dialect = self._database.dialect
-        short_text = f"CAST(w.{column.name} AS {dialect.key_text})"
+        """A column of the work table ``w`` as the target needs it. Long text types cannot be compared."""
+        dialect, value = self._database.dialect, f"w.{column.name}"
         if column.dataType == TimestampNTZType():
-            return f"CAST({short_text} AS {dialect.timestamp})"
-        return short_text if compared and column.dataType == StringType() else f"w.{column.name}"
+            return dialect.text_as_timestamp.format(f"NULLIF({value}, '')")
+        return f"CAST({value} AS {dialect.key_text})" if compared and column.dataType == StringType() else value
 
     def _insert_statement(self, work: str, schema: StructType) -> str:
         values = ", ".join(map(self._work_value, schema))
         return f"INSERT INTO {self._target} ({', '.join(schema.names)}) SELECT {values} FROM {work} w"
 
-    def _merge_statement(self, work: str, schema: StructType, keys: Sequence[str], updates: Sequence[str]) -> str:
-        matches = " AND ".join(f"t.{key} = {self._work_value(schema[key], compared=True)}" for key in keys)
-        assignments = ", ".join(f"{name} = {self._work_value(schema[name])}" for name in updates)
-        overwrite = f"WHEN MATCHED THEN UPDATE SET {assignments}" if updates else ""
-        insert = f"INSERT ({', '.join(schema.names)}) VALUES ({', '.join(map(self._work_value, schema))})"
-        statement = f"MERGE INTO {self._target} t USING {work} w ON {matches} {overwrite} WHEN NOT MATCHED THEN {insert}"
-        return statement + self._database.dialect.merge_terminator
+    def _merge_statement(self, work: str, schema: StructType, rule: UpsertRule) -> str:
+        matches = " AND ".join(f"t.{key} = {self._work_value(schema[key], compared=True)}" for key in rule.keys)
+        assignments = ", ".join(f"{name} = {self._work_value(schema[name])}" for name in rule.update_columns)
+        clauses = [
+            f"MERGE INTO {self._target} t USING {work} w ON {matches}",
+            f"WHEN MATCHED THEN UPDATE SET {assignments}" if assignments else "",
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(schema.names)})",
+            f"VALUES ({', '.join(map(self._work_value, schema))})",
+        ]
+        return " ".join(clauses) + self._database.dialect.merge_terminator
 
     def _create_if_missing(self, session: Transaction, schema: StructType, keys: Sequence[str]) -> None:
         if not session.has_table(self._target):
-            session.execute(create_table_statement(self._database, self.name, schema, keys))
-
-    def _load(self, rows: DataFrame, statements: Callable[[str], list[str]], keys: Sequence[str] = ()) -> None:
-        """Apply ``rows`` through a work table. ``statements`` get its name, and the last of them moves its rows.
+            session.execute(_create_statement(self._database, self.name, schema, keys))
 
-        A task that commits and then loses its executor is run again, and leaves its rows in the work table twice.
-        That shows in the number of rows moved; the transaction is then rolled back and the rows are sent afresh.
-        """
+    def _load(self, rows: DataFrame, statements: Callable[[str], list[str]], keys: Sequence[str] = ()) -> DataFrame:
+        """Send ``rows`` to a work table, run ``statements`` on its name in one transaction, and return the rows."""
         # Landed rows are computed by the whole cluster, once, however few connections send them and however often.
         rows = land(rows)
-        for _ in range(_SEND_ATTEMPTS - 1):
-            try:
-                return self._load_once(rows, statements, keys)
-            except WriteConflict as conflict:
-                logger.warning("Sending %s again: %s", self.name, conflict)
-        return self._load_once(rows, statements, keys)
-
-    def _load_once(self, rows: DataFrame, statements: Callable[[str], list[str]], keys: Sequence[str]) -> None:
-        sent = rows.count()
-        as_text = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-        outgoing = rows.withColumns(as_text)
-        with work_table(self.spark, self._database, outgoing.schema) as work:
-            send_rows(outgoing, self._database, work)
-            with transaction(self.spark, self._database) as session:
-                self._create_if_missing(session, rows.schema, keys)
-                *_, moved = [session.execute(statement) for statement in statements(work)]
-                if moved != sent:
-                    raise WriteConflict(f"{sent} rows were sent but {moved} arrived")
-                if self.mark:
-                    self._record_mark(session)
+        with _filled_work_table(self._database, rows) as work, transaction(self.spark, self._database) as session:
+            self._create_if_missing(session, rows.schema, keys)
+            for statement in statements(work):
+                session.execute(statement)
+            if self.mark:
+                self._record_mark(session)
+        return rows
 
     def _record_mark(self, session: Transaction) -> None:
         values = (self.mark.number, self.name, self.mark.writer)
@@ -192,6 +197,5 @@ class DatabaseWarehouse(Warehouse):
         return DatabaseTable(self.spark, self.database, name, self.mark)
 
     def marked(self, mark: Mark) -> DatabaseWarehouse:
-        schema = StructType.fromDDL("table_name string, writer string, last_number bigint")
-        self.table(_MARKS_TABLE).create(schema, keys=["table_name", "writer"])
+        self.table(_MARKS_TABLE).create(_MARKS, keys=["table_name", "writer"])
         return replace(self, mark=mark)

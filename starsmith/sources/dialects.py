@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, NumericType, VarcharType
 
 # Transaction isolation levels, as JDBC numbers them.
 REPEATABLE_READ = 4
@@ -29,7 +30,9 @@ class Dialect:
     key_text: str
     timestamp: str = "TIMESTAMP"
     timestamp_as_text: str = "CAST({} AS VARCHAR(40))"
+    text_as_timestamp: str = "CAST({} AS TIMESTAMP)"
     boolean: str = "BOOLEAN"
+    row_count: str = "COUNT(*)"
     max_precision: int = _SPARK_MAX_PRECISION
     merge_terminator: str = ""
     snapshot_isolation: int = SERIALIZABLE
@@ -38,12 +41,18 @@ class Dialect:
         """The database's type for a Spark type. A decimal keeps its scale, so one that is too wide fails loudly."""
         if isinstance(data_type, DecimalType):
             return f"DECIMAL({min(data_type.precision, self.max_precision)},{data_type.scale})"
+        if isinstance(data_type, VarcharType):
+            return f"VARCHAR({data_type.length})"
         text = self.key_text if is_key else self.text
         types = {**_COMMON_TYPES, "string": text, "timestamp_ntz": self.timestamp, "boolean": self.boolean}
         if data_type.simpleString() not in types:
             raise TypeError(f"Cannot store {data_type.simpleString()} in a database column")
         return types[data_type.simpleString()]
 
+    def literal(self, text: str, data_type: DataType) -> str:
+        """A value given as text, written so that it is safe inside a statement."""
+        return str(Decimal(text)) if isinstance(data_type, NumericType) else "'" + text.replace("'", "''") + "'"
+
     def spark_type(self, reported: DataType) -> DataType:
         """The type to read a column as. The database's widest decimal stands for Spark's widest."""
         if isinstance(reported, DecimalType) and reported.precision == self.max_precision:
@@ -51,6 +60,12 @@ class Dialect:
         return reported
 
 
+# Derby's casts between text and timestamp go through the JVM's time zone, which moves a time in a skipped hour.
+_DERBY_TIMESTAMP_AS_TEXT = (
+    "SUBSTR(CHAR(10000 + YEAR({0})), 2, 4) || '-' || TRIM(CHAR(MONTH({0}))) || '-' || TRIM(CHAR(DAY({0})))"
+    " || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0}))) || SUBSTR(CAST({0} AS VARCHAR(40)), 17)"
+)
+
 _DIALECTS = {
     "postgresql": Dialect(text="TEXT", key_text="TEXT", snapshot_isolation=REPEATABLE_READ),
     "sqlserver": Dialect(
@@ -58,14 +73,23 @@ _DIALECTS = {
         key_text="NVARCHAR(200)",
         timestamp="DATETIME2",
         timestamp_as_text="CONVERT(VARCHAR(40), {}, 121)",
+        text_as_timestamp="CONVERT(DATETIME2, {}, 121)",
         boolean="BIT",
+        row_count="COUNT_BIG(*)",
         merge_terminator=";",
     ),
-    "derby": Dialect(text="CLOB", key_text="VARCHAR(200)", max_precision=31),
+    "derby": Dialect(
+        text="CLOB",
+        key_text="VARCHAR(200)",
+        timestamp_as_text=_DERBY_TIMESTAMP_AS_TEXT,
+        text_as_timestamp="TIMESTAMP({})",
+        max_precision=31,
+    ),
 }
 
 
 def dialect_for(url: str) -> Dialect:
+    """The dialect that a JDBC URL names."""
     for name, dialect in _DIALECTS.items():
         if url.startswith(f"jdbc:{name}:"):
             return dialect

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,25 +23,34 @@ def read_declared(spark: SparkSession, location: str, schema: StructType) -> Dat
 
 
 class Sources:
-    """A folder that holds each source table as ``<name>.parquet``, either one file or a folder of files."""
+    """A folder that holds each source table as ``<name>.parquet``, either one file or a folder of files.
+
+    ``sources[name]`` lists a table's files once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in SOURCE_TABLES}
 
     def location(self, name: str) -> str:
+        """Where the table lies or would lie."""
         return f"{self.folder}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
         return Folder(self.spark, self.folder).contains(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = read_declared(self.spark, self.location(name), SOURCE_TABLES[name])
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def require(self, names: Iterable[str]) -> Sources:
+    def require(self, *names: str) -> Sources:
         """List and check several tables at once, so that a job fails before it starts to work."""
-        map_concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
+        map_concurrently(self.spark, self.__getitem__, sorted(set(names) - self._opened.keys()))
         return self
+
+    def _open(self, name: str) -> DataFrame:
+        return read_declared(self.spark, self.location(name), SOURCE_TABLES[name])

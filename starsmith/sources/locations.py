@@ -9,20 +9,20 @@ from starsmith.sources.database import DatabaseWarehouse
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database
 from starsmith.sources.parquet import ParquetWarehouse
-from starsmith.sources.snapshot import extract_sources
+from starsmith.sources.snapshot import DatabaseSources
 from starsmith.sources.tables import Warehouse
 
 SourceLocation = str | Database | Sources
 WarehouseLocation = str | Database | Warehouse | None
 
 
-def open_sources(spark: SparkSession, location: SourceLocation) -> Sources:
-    """The sources in a folder, or in a database, which is extracted to shared scratch storage first."""
-    if isinstance(location, Sources):
-        return location
+def open_sources(spark: SparkSession, location: SourceLocation, *tables: str) -> Sources:
+    """The sources in a folder or in a database, with the named ``tables`` opened and checked at once."""
     if isinstance(location, Database):
-        return extract_sources(spark, location, scratch_folder(spark, "extract"))
-    return Sources(spark, location)
+        location = DatabaseSources(spark, location, scratch_folder(spark, "extract"))
+    elif not isinstance(location, Sources):
+        location = Sources(spark, location)
+    return location.require(*tables)
 
 
 def open_warehouse(spark: SparkSession, location: WarehouseLocation = None) -> Warehouse:

@@ -20,11 +20,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsmith.errors import InvalidData, TableNotFound, WriteConflict
+from starsmith.errors import InvalidData, WriteConflict
 from starsmith.operators.conform import empty_frame, fill_unnamed_columns
 from starsmith.operators.upsert import scd1_upsert
 from starsmith.runtime.folders import Folder
-from starsmith.sources.tables import Mark, Table, Warehouse
+from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
 
 
 @dataclass(frozen=True)
@@ -38,44 +38,36 @@ class _Version:
 
 
 class ParquetTable(Table):
-    """A table in a folder of its own."""
+    """A table in a folder of its own.
+
+    A write builds on the version that this object last read. If another job has published one since, the write
+    raises ``WriteConflict`` rather than undo that job's work or hand out its keys again.
+    """
 
     def __init__(self, spark: SparkSession, location: str, mark: Mark | None = None) -> None:
         self._folder = Folder(spark, location)
+        self._last_read: _Version | None = None
         super().__init__(spark, self._folder.uri.rsplit("/", 1)[-1], mark)
 
-    def exists(self) -> bool:
-        return self._folder.last_match("_versions/*.json") is not None
+    def schema(self) -> StructType | None:
+        version = self._latest()
+        return StructType.fromJson(version.schema) if version.number else None
 
-    def read(self) -> DataFrame:
-        return self._rows_of(self._latest())
+    def create(self, schema: StructType, keys: Sequence[str] = ()) -> None:
+        if not self.exists():
+            self._publish(_Version(1, schema.jsonValue()))
+        self._last_read = None
 
     def last_mark(self, writer: str) -> int | None:
         return self._latest().marks.get(writer)
 
-    def folders(self) -> list[str]:
-        """Where the current rows lie, for readers that don't use this library."""
-        return [self._locate(folder) for folder in self._latest().folders]
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of failed writes. A write under way shows here too."""
-        used = set(self._latest().folders)
-        unused = []
-        for name in self._folder.matches("data/*"):
-            folder = f"data/{name}"
-            partitions = [f"{folder}/{partition}" for partition in self._folder.matches(f"{folder}/*=*")]
-            unused += [self._locate(candidate) for candidate in partitions or [folder] if candidate not in used]
-        return unused
-
-    def create(self, schema: StructType) -> None:
-        """Define an empty table, unless it exists. The schema may hold defaults from ``with_defaults``."""
-        base = self._latest()
-        if not base.number:
-            self._commit(base, schema, [])
+    def read_if_exists(self) -> DataFrame | None:
+        version = self._last_read = self._latest()
+        return self._scan(StructType.fromJson(version.schema), version.folders) if version.number else None
 
     def adopt(self, rows: DataFrame, location: str) -> None:
-        """Use the files where they lie, without a copy. They are never changed."""
-        self._commit(self._latest(), rows.schema, [Folder(self.spark, location).uri])
+        """Use the files where they lie, without a copy. They are needed until the table is next rewritten."""
+        self._commit(self._base(), rows.schema, [Folder(self.spark, location).uri])
 
     def replace_partitions(self, rows: DataFrame, column: str, only: Collection[int] | None = None) -> None:
         """Store ``rows`` in one folder per value of the integer ``column``, which names the folder and is not kept.
@@ -84,47 +76,69 @@ class ParquetTable(Table):
         """
         if self.holds_mark():
             return
-        base = self._latest()
+        base = self._base()
         kept = []
         if only is not None:
             if any(f"/{column}=" not in folder for folder in base.folders):
                 raise InvalidData(f"{self.name} is not stored by {column}; replace it as a whole first")
             replaced = tuple(f"/{column}={value}" for value in only)
             kept = [folder for folder in base.folders if not folder.endswith(replaced)]
-            rows = rows.where(rows[column].isin(*only))
+            rows = rows.where(rows[column].isin(list(only)))
         # Rebalancing splits a large value across tasks and keeps a small one from scattering into many files.
         written = self._write(rows.hint("rebalance", column), column)
         added = [f"{written}/{name}" for name in self._folder.matches(f"{written}/{column}=*")]
         self._commit(base, rows.drop(column).schema, kept + added)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder of evenly sized files. Each append adds a folder, so streams need this."""
+        self.replace(self.read().hint("rebalance"))
+
+    def folders(self) -> list[str]:
+        """Where the current rows lie, for readers that don't use this library."""
+        return [self._locate(folder) for folder in self._latest().folders]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and of failed writes. A write under way shows here too."""
+        used = set(self._latest().folders)
+        unused = []
+        for name in self._folder.matches("data/*"):
+            folder = f"data/{name}"
+            partitions = [f"{folder}/{partition}" for partition in self._folder.matches(f"{folder}/*=*")]
+            unused += [self._locate(candidate) for candidate in partitions or [folder] if candidate not in used]
+        return unused
+
     def _replace(self, rows: DataFrame) -> None:
-        self._commit(self._latest(), rows.schema, [self._write(rows)])
+        base = self._base()
+        self._commit(base, rows.schema, [self._write(rows)])
 
-    def _insert(self, rows: DataFrame, columns: Sequence[str]) -> None:
-        base = self._latest()
-        schema = StructType.fromJson(base.schema) if base.number else rows.select(*columns).schema
-        self._commit(base, schema, [*base.folders, self._write(fill_unnamed_columns(rows, schema, columns))])
+    def _insert(self, rows: DataFrame) -> DataFrame:
+        base = self._base()
+        if base.number:
+            rows = fill_unnamed_columns(rows, StructType.fromJson(base.schema))
+        written = self._write(rows)
+        self._commit(base, rows.schema, [*base.folders, written])
+        return self._scan(rows.schema, [written])
 
-    def _merge(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None:
-        base = self._latest()
-        merged = scd1_upsert(self._rows_of(base), rows, keys, update_columns) if base.number else rows
-        self._commit(base, merged.schema, [self._write(merged)])
+    def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
+        self._replace(scd1_upsert(stored, batch, *rule))
 
     def _latest(self) -> _Version:
         name = self._folder.last_match("_versions/*.json")
         return _Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else _Version()
 
+    def _base(self) -> _Version:
+        """The version that the write now starting builds on."""
+        base, self._last_read = self._last_read or self._latest(), None
+        return base
+
     def _locate(self, folder: str) -> str:
         """Own folders are recorded by relative name, so that a warehouse can be moved."""
         return f"{self._folder.uri}/{folder}" if folder.startswith("data/") else folder
 
-    def _rows_of(self, version: _Version) -> DataFrame:
-        if not version.number:
-            raise TableNotFound(f"No table at {self._folder.uri}")
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._locate, version.folders))
+        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
     def _write(self, rows: DataFrame, partition_column: str | None = None) -> str:
         folder = f"data/{uuid4().hex}"
@@ -138,7 +152,9 @@ class ParquetTable(Table):
         defaults = {column["name"]: column["metadata"] for column in base.schema.get("fields", [])}
         for column in declared["fields"]:
             column["metadata"] = defaults.get(column["name"]) or column["metadata"]
-        version = _Version(base.number + 1, declared, folders, marks)
+        self._publish(_Version(base.number + 1, declared, folders, marks))
+
+    def _publish(self, version: _Version) -> None:
         if not self._folder.publish_text(f"_versions/{version.number:010}.json", json.dumps(asdict(version))):
             raise WriteConflict(f"Another job published {self.name} while this one was writing it")
 

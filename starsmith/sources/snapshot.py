@@ -5,34 +5,39 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.operators.conform import conform_columns, require_columns, union_all
-from starsmith.runtime.steps import map_concurrently
-from starsmith.schemas import ORDER_SYSTEM
+from starsmith.schemas import ORDER_SYSTEM, SOURCE_TABLES
 from starsmith.sources.database import work_table
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database, scan_query, scan_table, transaction
 
 
+class DatabaseSources(Sources):
+    """The source tables of a database. Each is read once, in parallel, into the new ``folder`` when first needed."""
+
+    def __init__(self, spark: SparkSession, database: Database, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._database = database
+
+    def _open(self, name: str) -> DataFrame:
+        schema = SOURCE_TABLES[name]
+        rows = scan_table(self.spark, self._database, name, split_by=schema.names[0])
+        conform_columns(rows, schema).write.parquet(self.location(name))
+        return self.spark.read.schema(schema).parquet(self.location(name))
+
+
 def extract_sources(spark: SparkSession, database: Database, target_dir: str) -> Sources:
-    """Read each table once, in parallel, into the new folder ``target_dir``.
+    """Copy the eight tables of the order system into the new folder ``target_dir``.
 
     It needs only the right to read, but tables that change meanwhile need not agree with each other.
     """
-    sources = Sources(spark, target_dir)
-
-    def extract(name: str) -> None:
-        schema = ORDER_SYSTEM[name]
-        rows = scan_table(spark, database, name, split_by=schema.names[0])
-        conform_columns(rows, schema).write.parquet(sources.location(name))
-
-    map_concurrently(spark, extract, ORDER_SYSTEM)
-    return sources
+    return DatabaseSources(spark, database, target_dir).require(*ORDER_SYSTEM)
 
 
 def extract_snapshot(spark: SparkSession, database: Database, target_dir: str) -> Sources:
-    """Like ``extract_sources``, but all tables are as of one moment.
+    """Like ``extract_sources``, but all tables are as of one moment, so no line comes without its order.
 
     Parallel readers cannot share a transaction. So one isolated transaction copies the tables inside the database,
     and the executors read these frozen copies, as often as retries require. It needs the right to create tables.

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from starsmith.operators.conform import empty_frame
+from starsmith.errors import TableNotFound
+from starsmith.operators.conform import conform_types, empty_frame, require_columns
 from starsmith.operators.keys import require_unique_keys
 from starsmith.operators.upsert import absent_rows
 
@@ -21,6 +22,14 @@ class Mark(NamedTuple):
     number: int
 
 
+class UpsertRule(NamedTuple):
+    """How a batch meets a table: the columns that match rows, those to overwrite, and one to number new rows in."""
+
+    keys: Sequence[str]
+    update_columns: Sequence[str]
+    surrogate_key: str | None
+
+
 class Table(ABC):
     """A stored table. Each write becomes visible whole or not at all, and may read the table's own rows.
 
@@ -34,27 +43,48 @@ class Table(ABC):
         self.mark = mark
 
     @abstractmethod
-    def exists(self) -> bool: ...
+    def schema(self) -> StructType | None:
+        """The table's columns, without reading a row, or ``None`` if there is no such table."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The rows as of now, unaffected by later writes. Raises ``TableNotFound`` if there is no such table."""
+    def create(self, schema: StructType, keys: Sequence[str] = ()) -> None:
+        """Define an empty table, unless it exists. A database makes ``keys`` its primary key.
+
+        The schema may hold column defaults from ``with_defaults``. Other tables are created by their first write.
+        """
 
     @abstractmethod
     def last_mark(self, writer: str) -> int | None:
         """The number of the writer's last committed write."""
 
+    @abstractmethod
+    def read_if_exists(self) -> DataFrame | None:
+        """The rows as of now, unaffected by later writes, or ``None`` if there is no such table."""
+
     @abstractmethod
     def _replace(self, rows: DataFrame) -> None: ...
 
     @abstractmethod
-    def _insert(self, rows: DataFrame, columns: Sequence[str]) -> None: ...
+    def _insert(self, rows: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _merge(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None: ...
+    def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None: ...
+
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return self.schema() is not None
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Raises ``TableNotFound`` if there is no such table."""
+        rows = self.read_if_exists()
+        if rows is None:
+            raise TableNotFound(f"The warehouse has no table {self.name}")
+        return rows
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
-        return self.read() if self.exists() else empty_frame(self.spark, schema)
+        """The rows as of now, or none with ``schema`` if there is no such table."""
+        rows = self.read_if_exists()
+        return empty_frame(self.spark, schema) if rows is None else rows
 
     def holds_mark(self) -> bool:
         """Whether the write with this table's mark has been committed already."""
@@ -70,23 +100,37 @@ class Table(ABC):
         if not self.holds_mark():
             self._replace(rows)
 
-    def append(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Insert ``rows`` into the named columns, by default all of theirs. Other columns take their defaults.
+    def append(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Insert ``rows`` into the named columns, by default all of theirs, and return what was added.
 
-        A named column that either side lacks fails before writing, and a value that does not fit fails the write.
+        Other columns take their defaults. A named column that either side lacks fails before writing, and a value
+        that does not fit its column fails the write.
         """
-        if not self.holds_mark():
-            self._insert(rows, columns or rows.columns)
+        if columns:
+            require_columns(rows.columns, columns, "The input")
+            rows = rows.select(*columns)
+        return rows.limit(0) if self.holds_mark() else self._insert(rows)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None:
-        """``upsert`` for rows whose keys are known to be unique and not null."""
-        if not self.holds_mark():
-            self._merge(rows, keys, update_columns)
+    def upsert(
+        self, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str], surrogate_key: str | None = None
+    ) -> None:
+        """Insert new keys and overwrite ``update_columns`` of stored ones, even with null. Other rows stay.
+
+        With ``surrogate_key``, new rows get the next free numbers in that column. A null or repeated key refuses the
+        whole batch before anything is written.
+        """
+        require_unique_keys(batch, keys, self.name)
+        self.merge(batch, keys, update_columns, surrogate_key)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], update_columns: Sequence[str]) -> None:
-        """Insert new keys and overwrite ``update_columns`` of stored ones. A null or repeated key refuses the batch."""
-        require_unique_keys(rows, keys, self.name)
-        self.merge(rows, keys, update_columns)
+    def merge(
+        self, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str], surrogate_key: str | None = None
+    ) -> None:
+        """``upsert`` without its check, for a batch whose keys are known to be unique and not null."""
+        if self.holds_mark():
+            return
+        generated = [StructField(surrogate_key, LongType())] if surrogate_key else []
+        stored = self.read_or_empty(StructType([*generated, *batch.schema]))
+        self._merge(stored, conform_types(batch, stored.schema), UpsertRule(keys, update_columns, surrogate_key))
 
     def insert_if_absent(
         self,
@@ -105,13 +149,15 @@ class Warehouse(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def table(self, name: str) -> Table: ...
+    def table(self, name: str) -> Table:
+        """The table of that name, which need not exist yet."""
 
     @abstractmethod
     def marked(self, mark: Mark) -> Warehouse:
         """The same warehouse, whose tables are opened with ``mark``."""
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsmith.operators.lookup import narrowed, unseen_rows, within_id_range
 from starsmith.operators.upsert import last_per_key
 from starsmith.plans.batches import MALFORMED_ID, RECORD_ORDER, repair_records
-from starsmith.plans.calendars import add_days
+from starsmith.plans.calendars import add_order_days
 from starsmith.plans.dimensions import merge_members
-from starsmith.plans.staging import date_rows
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land
 from starsmith.runtime.steps import run_concurrently
 from starsmith.schemas import CUSTOMER
 from starsmith.sources.tables import Table, Warehouse
-from starsmith.streaming.increments import StreamOptions, start_stream, within_id_range
+from starsmith.streaming.increments import StreamOptions, start_stream
 
 LANDING_TABLE = "customer_records"
 STREAM_QUARANTINE_TABLE = "customer_stream_quarantine"
@@ -25,19 +25,19 @@ STREAM_QUARANTINE_TABLE = "customer_stream_quarantine"
 
 def _append_unseen_records(table: Table, records: DataFrame) -> None:
     landed = within_id_range(table.read_or_empty(records.schema), records, "recordid")
-    table.append(records.distinct().join(landed.select("recordid"), "recordid", "anti"))
+    table.append(unseen_rows(landed, records.distinct(), ["recordid"]))
 
 
 def _upsert_newer_records(warehouse: Warehouse, records: DataFrame) -> None:
     shown = {name: f"last_{name}" for name in RECORD_ORDER}
     records = records.select("customerid", *CUSTOMER.attributes, *RECORD_ORDER)
     latest = last_per_key(records, ["customerid"], RECORD_ORDER).withColumnsRenamed(shown)
-    stored = warehouse.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema)
+    stored = narrowed(warehouse.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema), records, ["customerid"])
     age = F.struct(*shown.values())
     # Nulls sort first in a struct, so any record is newer than a member that no record has touched.
     ages = stored.unionByName(latest.limit(0), allowMissingColumns=True).select("customerid", age.alias("stored"))
     newer = latest.join(ages, "customerid", "left").where(F.isnull("stored") | (age > F.col("stored")))
-    merge_members(warehouse, CUSTOMER, materialize(newer.drop("stored")))
+    merge_members(warehouse, CUSTOMER, land(newer.drop("stored")))
 
 
 def stream_dim_customer(records: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
@@ -61,7 +61,7 @@ def stream_dim_date(orders: DataFrame, warehouse: Warehouse, options: StreamOpti
     """Extend the calendar as orders arrive, adding each day once."""
 
     def apply(increment: DataFrame, target: Warehouse) -> None:
-        add_days(target, date_rows(increment))
+        add_order_days(target, increment)
 
     return start_stream("dim_date", orders, warehouse, options, apply)
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
+from starsmith.operators import ordered
 from starsmith.runtime.session import build_session
 from starsmith.sources.jdbc import Database
 from starsmith.sources.parquet import ParquetWarehouse
@@ -31,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -95,6 +97,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Makes small tables take the paths of large ones: nothing is broadcast and no partitions are merged."""
+def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables take the paths of large ones: no broadcasts, no merged partitions, and groups are split."""
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

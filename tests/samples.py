@@ -51,7 +51,14 @@ LONG_NAME = "Ab" * 1600
 
 AWKWARD = {
     "src_category": [(1, "Garden"), (2, None), (3, "Unused")],
-    "src_subcategory": [(10, "Rakes", 1), (11, None, 1), (12, "Rakes", 1), (13, "", 2), (14, "Lost", 9), (15, "X", None)],
+    "src_subcategory": [
+        (10, "Rakes", 1),
+        (11, None, 1),
+        (12, "Rakes", 1),
+        (13, "", 2),
+        (14, "Lost", 9),
+        (15, "X", None),
+    ],
     "src_product": [
         (1, "Rake", "R-1", 10, "10.5000"),
         (2, None, None, None, None),

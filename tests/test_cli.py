@@ -28,6 +28,35 @@ def test_a_report_with_an_option_runs_on_a_loaded_warehouse(spark, awkward, tmp_
     assert_matches_sql(spark.read.parquet(output), expected, awkward)
 
 
+def test_the_check_fails_once_a_constraint_is_broken(awkward, warehouse, caplog):
+    main(["fact-sales", "--source", awkward, "--warehouse", warehouse.location])
+    main(["check", "--warehouse", warehouse.location])
+    warehouse.table("dimdate").replace(warehouse.read("dimdate").limit(0))
+    with pytest.raises(SystemExit, match="1"):
+        main(["check", "--warehouse", warehouse.location])
+    assert "factsales (datekey)" in caplog.text
+
+
+def test_a_calendar_and_its_date_column_can_be_supplied(spark, awkward, warehouse, tmp_path):
+    calendar = str(tmp_path / "calendar")
+    spark.sql("SELECT 1 AS datekey, DATE '2024-12-30' AS day").write.parquet(calendar)
+    ends = ["--source", awkward, "--warehouse", warehouse.location]
+    main(["fact-sales-compact", *ends, "--calendar", calendar, "--date-column", "day"])
+    assert {row.datekey for row in warehouse.read("factsales").collect()} == {1}
+
+
+def test_compacting_keeps_the_rows_and_frees_the_appended_folders(spark, warehouse, capsys):
+    table = warehouse.table("numbers")
+    for _ in range(3):
+        table.append(spark.range(2))
+    appended = table.folders()
+    naming = ["--warehouse", warehouse.location, "--table", "numbers"]
+    main(["compact", *naming])
+    main(["folders", *naming, "--unused"])
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(appended)
+    assert (len(table.folders()), table.read().count()) == (1, 6)
+
+
 def test_the_direct_and_compact_loads_use_the_calendar_of_a_full_one(awkward, warehouse):
     ends = ["--source", awkward, "--warehouse", warehouse.location]
     with pytest.raises(InvalidData, match="calendar"):
@@ -51,5 +80,6 @@ def test_a_stream_works_off_its_feeds_and_stops(awkward, warehouse, tmp_path):
     for table in ("src_header", "src_detail"):
         write_table(tmp_path / table / "0.parquet", table, AWKWARD[table])
     feeds = ["--feed", str(tmp_path / "src_detail"), "--orders", str(tmp_path / "src_header")]
-    main(["stream-stage-sales", *feeds, "--warehouse", warehouse.location, "--progress-dir", str(tmp_path / "progress")])
+    progress = ["--progress-dir", str(tmp_path / "progress")]
+    main(["stream-stage-sales", *feeds, *progress, "--warehouse", warehouse.location])
     assert_matches_sql(warehouse.read("sales_raw"), load_sql.STAGED_SALES, awkward)

@@ -7,9 +7,10 @@ from dataclasses import replace
 
 import pytest
 
-from starsmith.errors import MissingColumns
+from starsmith.errors import MissingColumns, WriteConflict
 from starsmith.plans import sql as load_sql
 from starsmith.plans.refresh import refresh_warehouse
+from starsmith.plans.staging import stage_territory
 from starsmith.runtime.steps import NO_RETRY, map_concurrently
 from starsmith.schemas import DIMENSIONS, ORDER_SYSTEM
 from starsmith.sources import database as database_tables
@@ -67,9 +68,11 @@ def test_wall_clock_times_do_not_shift_with_the_jvms_time_zone(spark, database):
         table = DatabaseTable(spark, database, "moments")
         table.replace(rows.where("id < 2"))
         table.upsert(rows, ["id"], ["moment"])
+        assert rows_of(table.read()) == rows_of(rows)
+        # Derby prints a timestamp through the JVM's zone, so what it stored is looked at in one that skips no hour.
+        zones.setDefault(zones.getTimeZone("UTC"))
         as_stored = scan_query(spark, database, "SELECT id, CAST(moment AS VARCHAR(40)) AS moment FROM moments")
         assert rows_of(as_stored) == Counter(enumerate(moments))
-        assert rows_of(table.read()) == rows_of(rows)
     finally:
         zones.setDefault(usual_zone)
 
@@ -93,9 +96,21 @@ def test_rows_that_a_repeated_task_sent_twice_arrive_once(spark, database, monke
 
     monkeypatch.setattr(database_tables, "send_rows", send_with_a_repeated_task)
     table = DatabaseTable(spark, replace(database, batch_size=2), "numbers")
+    table.create(spark.range(5).schema, keys=["id"])
     table.append(spark.range(5))
     assert rows_of(table.read()) == rows_of(spark.range(5))
 
+    repeats = iter([1, 1, 1])
+    with pytest.raises(WriteConflict, match="twice"):
+        table.replace(spark.range(2))
+    assert rows_of(table.read()) == rows_of(spark.range(5))
+    assert leftovers(spark, database) == (0, 0)
+
+
+def test_a_job_extracts_only_the_tables_that_it_reads(spark, awkward, database):
+    DatabaseTable(spark, database, "src_territory").replace(Sources(spark, awkward)["src_territory"])
+    assert_matches_sql(stage_territory(spark, database), load_sql.STAGED_TERRITORIES, awkward)
+
 
 def test_tables_can_have_other_names_in_the_database(spark, database):
     renamed = replace(database, table_names={"sales_raw": "stg.sales"})

@@ -41,7 +41,8 @@ def test_quantiles_are_values_of_orders_near_the_right_rank(spark, source):
     for row, (territory, year, values) in zip(found, ask(source, exact), strict=True):
         assert row[:3] == (territory, year, len(values))
         for quantile, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), len(values) / 200 + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = len(values) / 200 + 1
             assert first <= last
             assert first - slack <= quantile * len(values) <= last + slack
 

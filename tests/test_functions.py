@@ -89,7 +89,8 @@ def test_strict_conversions_fail_even_without_ansi_mode(spark, configure, functi
 
 
 def test_conversions_keep_digits_and_nulls(spark):
-    assert apply(spark, lambda v: numbers.to_decimal(v, 19, 4), "string", ["12.3456", None]) == [Decimal("12.3456"), None]
+    prices = apply(spark, lambda value: numbers.to_decimal(value, 19, 4), "string", ["12.3456", None])
+    assert prices == [Decimal("12.3456"), None]
     assert apply(spark, numbers.round_to_int, "double", [2.5, None]) == [3, None]
     assert apply(spark, numbers.nan_to_null, "double", [math.nan, 1.5]) == [None, 1.5]
 

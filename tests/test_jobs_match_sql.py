@@ -4,11 +4,22 @@ import re
 
 import pytest
 
-from starsmith.audits import dimension_changes, dropped_sales, load_runs, quality
+from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
 from starsmith.audits import sql as audit_sql
 from starsmith.mining import baskets, duplicates
 from starsmith.mining import sql as mining_sql
-from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, previews, prices, refresh, staging
+from starsmith.plans import (
+    batches,
+    calendars,
+    dimensions,
+    fact_maintenance,
+    facts,
+    history,
+    previews,
+    prices,
+    refresh,
+    staging,
+)
 from starsmith.plans import sql as load_sql
 from starsmith.reports import customers, products, revenue
 from starsmith.reports import sql as report_sql
@@ -49,14 +60,15 @@ JOBS = {
     calendars.dim_date_dense: load_sql.DENSE_CALENDAR,
     facts.fact_sales: load_sql.FACT_ON_STORED_DIMENSIONS,
     fact_maintenance.fact_sales_by_month: load_sql.FACT_ON_STORED_DIMENSIONS,
-    fact_maintenance.fact_sales_incremental: load_sql.LINES_WITH_UPDATED_KEYS,
+    fact_maintenance.fact_sales_incremental: load_sql.LINES_ADDED_TO_EMPTY_FACT,
     fact_maintenance.fact_sales_inferred_members: load_sql.FACT_WITH_INFERRED_MEMBERS,
     batches.repaired_ids: load_sql.REPAIRED_IDS,
     batches.repeated_batch_keys: load_sql.REPEATED_BATCH_KEYS,
     batches.replay_customer_batches: load_sql.REPLAYED_CUSTOMERS,
     batches.dim_customer_quarantine: load_sql.RECORD_OUTCOMES,
-    batches.customer_version_history: load_sql.CUSTOMER_VERSIONS,
     batches.register_customers: load_sql.CUSTOMER_REGISTER,
+    history.customer_version_history: load_sql.CUSTOMER_VERSIONS,
+    history.orders_with_customer_version: load_sql.ORDERS_WITH_CUSTOMER_VERSION,
     prices.price_list: load_sql.PRICE_LIST,
     prices.last_price_paid: load_sql.LAST_PRICES_PAID,
     previews.stored_customers: load_sql.STORED_CUSTOMERS,
@@ -96,6 +108,7 @@ JOBS = {
     dropped_sales.rejected_sales: audit_sql.REJECTED_SALES,
     dropped_sales.load_reconciliation: audit_sql.LOAD_RECONCILIATION,
     load_runs.refresh_warehouse_rerun: audit_sql.CHANGES_OF_TWO_RUNS,
+    integrity.refresh_warehouse_checked: audit_sql.CONSTRAINTS_AFTER_LOAD,
     baskets.product_pairs: mining_sql.PRODUCT_PAIRS,
     baskets.frequent_product_sets: mining_sql.FREQUENT_PRODUCT_SETS,
     duplicates.duplicate_customer_groups: mining_sql.DUPLICATE_CUSTOMER_GROUPS,
@@ -120,8 +133,11 @@ def test_reports_give_the_same_from_a_published_warehouse(spark, awkward, wareho
 
 def test_results_do_not_depend_on_join_strategy_or_partitioning(spark, tables, as_if_large):
     jobs = [
+        prices.last_price_paid,
+        fact_maintenance.fact_sales_incremental,
         fact_maintenance.fact_sales_inferred_members,
-        batches.customer_version_history,
+        history.customer_version_history,
+        history.orders_with_customer_version,
         batches.dim_customer_quarantine,
         dropped_sales.rejected_sales,
         quality.backdated_orders,

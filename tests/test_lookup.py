@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
+from starsmith.operators.lookup import Lookup, join_lookup, join_lookups, narrowed, within_id_range
 from starsmith.plans.staging import product_rows
 from starsmith.reports.revenue import revenue_by_year_territory
 from starsmith.sources.files import Sources
@@ -43,6 +43,21 @@ def test_members_within_the_threshold_are_broadcast_and_others_are_not(spark, co
     assert "_salt" in plan
 
 
+def test_members_that_fit_their_tasks_are_hashed_instead_of_sorting_the_rows(configure, skewed, members):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    joined = join_lookup(skewed, members.drop("kind"), "key", "left")
+    assert "ShuffledHashJoin" in plan_of(joined)
+    assert rows_of(joined) == rows_of(skewed.join(members.drop("kind"), "key", "left"))
+
+
+def test_a_large_table_is_cut_down_to_a_small_batch(spark, configure, members):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    batch = spark.range(5, 12, 3).toDF("key")
+    assert rows_of(narrowed(members, batch, ["key"])) == rows_of(members.where("key IN (5, 8, 11)"))
+    assert rows_of(within_id_range(members, batch, "key")) == rows_of(members.where("key BETWEEN 5 AND 11"))
+    assert within_id_range(members, batch.limit(0), "key").isEmpty()
+
+
 def test_a_join_that_keeps_unmatched_members_is_no_lookup(members):
     with pytest.raises(ValueError, match="full"):
         Lookup(members, "key", "full")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts
 from starsmith.plans import sql as load_sql
+from starsmith.schemas import FACT
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import AWKWARD, write_sources
 
@@ -32,9 +33,10 @@ def test_an_incremental_load_equals_a_rebuild_and_rewrites_nothing(spark, awkwar
     older = write_sources(tmp_path / "older", **{**AWKWARD, "src_detail": AWKWARD["src_detail"][1:8]})
     facts.fact_sales(spark, older, warehouse)
     stored = warehouse.table("factsales").folders()
-    for _ in range(2):
+    for origins in ({"stored": 4, "recovered": 5, "new": 4}, {"stored": 13}):
         fact = fact_maintenance.fact_sales_incremental(spark, awkward, warehouse)
-        assert_matches_sql(fact, load_sql.LINES_WITH_UPDATED_KEYS, awkward)
+        assert_matches_sql(fact.drop("origin"), load_sql.LINES_WITH_UPDATED_KEYS, awkward)
+        assert dict(fact.groupBy("origin").count().collect()) == origins
     assert set(stored) < set(warehouse.table("factsales").folders())
 
 
@@ -43,7 +45,7 @@ def test_a_backfill_rebuilds_its_months_only(spark, tables, warehouse):
     fact_maintenance.fact_sales_by_month(spark, source, warehouse)
     before = set(warehouse.table("factsales").folders())
     expected = f"""
-        SELECT {", ".join(facts.FACT_COLUMNS)} FROM ({load_sql.REFRESHED_STAR}) WHERE {period}
+        SELECT {", ".join(FACT.names)} FROM ({load_sql.REFRESHED_STAR}) WHERE {period}
         UNION ALL FROM ({load_sql.FACT_ON_STORED_DIMENSIONS}) WHERE NOT {period}
     """
     for _ in range(2):
@@ -86,7 +88,9 @@ def test_bad_records_are_quarantined_unchanged_and_good_ones_applied(spark, awkw
     """
     assert_matches_sql(warehouse.read(batches.QUARANTINE_TABLE), set_aside, awkward)
     members = {row.customerid: tuple(row) for row in warehouse.read("dimcustomer").collect()}
-    assert [members[number] for number in (0, 1, 41)] == [(3, 0, " ", 0), (30, 1, "Ada Byron", 4), (32, 41, "Good Id", -5)]
+    expected = [(3, 0, " ", 0), (30, 1, "Ada Byron", 4), (33, 41, "Good Id", -5)]
+    assert [members[number] for number in (0, 1, 41)] == expected
+    assert {number: key for key, number, *_ in members.values() if key > 30} == {39: 31, 40: 32, 41: 33, 42: 34}
     assert 43 not in members
 
 

@@ -145,7 +145,8 @@ def test_a_probability_is_given_without_history_or_with_one_outcome_only(spark,
 
 def purchases(folder, period):
     bought = defaultdict(set)
-    sql = f"SELECT customerid, productid FROM ({STAGED_SALES}) WHERE {period} AND customerid + 0 * productid IS NOT NULL"
+    known = "customerid IS NOT NULL AND productid IS NOT NULL"
+    sql = f"SELECT customerid, productid FROM ({STAGED_SALES}) WHERE {period} AND {known}"
     for customer, product in ask(folder, sql):
         bought[customer].add(product)
     return bought

@@ -1,11 +1,15 @@
 """Ordered operations equal their single-task window forms."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starsmith.operators.ordered import OrderedGroups, OrderedRows, number_rows
+from starsmith.operators.as_of import join_as_of
+from starsmith.operators.ordered import SMALL_GROUP_ROWS, OrderedGroups, OrderedRows, has_large_group, number_rows
 from tests.comparison import largest_partition_share, rows_of
+from tests.samples import frame
 
 
 @pytest.fixture
@@ -39,12 +43,31 @@ def test_running_values_cross_the_cuts(rows):
     assert rows_of(found) == rows_of(expected)
 
 
-def test_a_hot_group_is_split_and_still_finds_its_neighbours(rows):
+@pytest.mark.parametrize("split", [True, False])
+def test_a_hot_group_can_be_split_and_still_finds_its_neighbours(rows, split):
     amount, kept = F.col("amount"), ~F.col("id").between(1000, 2700)
-    groups = OrderedGroups.of(rows, ["grp"], ["id"])
+    groups = OrderedGroups.of(rows, ["grp"], ["id"], split)
     found = groups.with_previous("before", amount).where(kept).with_row_number("n").with_next("after", amount)
     window = Window.partitionBy("grp").orderBy("id")
     expected = rows.withColumn("before", F.lag(amount).over(window)).where(kept)
     expected = expected.withColumns({"n": F.row_number().over(window), "after": F.lead(amount).over(window)})
     assert rows_of(found.rows().select(*expected.columns)) == rows_of(expected)
     assert largest_partition_share(groups.rows()) < 0.25
+
+
+def test_a_group_is_large_from_one_row_beyond_the_bound(spark):
+    groups = [spark.range(size).selectExpr("7 AS grp") for size in (0, SMALL_GROUP_ROWS, SMALL_GROUP_ROWS + 1)]
+    assert [has_large_group(group, ["grp"]) for group in groups] == [False, False, True]
+
+
+def test_each_row_gets_the_version_in_force_even_from_many_ranges_back(spark, rows):
+    changes = [(500, 10, 1, "first"), (500, 10, 2, "tie"), (500, 2500, 3, None), (1, 7, 1, "a"), (1, 99, 2, "late")]
+    versions = frame(spark, "grp bigint, since bigint, version int, label string", changes)
+    timed = rows.selectExpr("id", "grp", "id AS moment")
+
+    def in_force(row):
+        earlier = [change[1:] for change in changes if change[0] == row.grp and change[1] <= row.moment]
+        return (*row, *max(earlier, default=(None, None, None)))
+
+    found = join_as_of(timed, versions, ["grp"], ("moment", "id"), ("since", "version"))
+    assert rows_of(found) == Counter(map(in_force, timed.collect()))

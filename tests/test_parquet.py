@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsmith.errors import InvalidData, MissingColumns, WriteConflict
-from starsmith.operators.conform import conform_columns, with_defaults
-from starsmith.schemas import ID, PRICE, TEXT, schema_of
+from starsmith.operators.conform import conform_columns
+from starsmith.schemas import ID, PRICE, schema_of
 from starsmith.sources.files import Sources
 from starsmith.sources.parquet import ParquetTable
 from tests.comparison import rows_of
@@ -37,15 +37,6 @@ def test_conforming_renames_orders_and_casts(spark):
     assert rows_of(fitted) == Counter([(1, Decimal("0.5")), (None, None)])
 
 
-def test_defaults_fill_unnamed_columns_only_and_outlive_a_replacement(spark, warehouse):
-    table = warehouse.table("items")
-    table.create(with_defaults(schema_of(id=ID, name=TEXT, price=PRICE), name="none", price=Decimal("1.5")))
-    table.append(frame(spark, "id bigint, name string", [(1, None)]))
-    table.replace(table.read().selectExpr("id", "upper(name) AS name", "price"))
-    table.append(frame(spark, "id bigint, name string", [(2, "ignored")]), ["id"])
-    assert rows_of(table.read()) == Counter([(1, None, Decimal("1.5")), (2, "none", Decimal("1.5"))])
-
-
 def test_replacing_partitions_leaves_the_others_and_clears_emptied_ones(spark, warehouse):
     table = warehouse.table("monthly")
     table.replace_partitions(frame(spark, "id int, month int", [(1, 1), (2, 2), (3, 3), (12, 12)]), "month")
@@ -72,3 +63,13 @@ def test_a_write_that_is_overtaken_by_another_is_abandoned(spark, warehouse):
     with pytest.raises(WriteConflict):
         Overtaken(spark, f"{warehouse.location}/contested").append(spark.range(5, 6))
     assert rows_of(warehouse.read("contested")) == Counter([(0,)])
+
+
+def test_a_write_from_rows_that_another_job_has_since_changed_is_abandoned(spark, warehouse):
+    table = warehouse.table("contested")
+    table.replace(spark.range(1))
+    doubled = table.read().union(table.read())
+    warehouse.table("contested").append(spark.range(5, 6))
+    with pytest.raises(WriteConflict):
+        table.replace(doubled)
+    assert rows_of(table.read()) == Counter([(0,), (5,)])

@@ -5,12 +5,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from starsmith.audits import sql as audit_sql
 from starsmith.audits.load_runs import member_usage
 from starsmith.errors import BatchRefused, InvalidData, MissingColumns
 from starsmith.plans import sql as load_sql
 from starsmith.plans.calendars import Calendar, calendar_between
 from starsmith.plans.dimensions import load_dimension
-from starsmith.plans.facts import FACT_COLUMNS
+from starsmith.plans.overwrites import OVERWRITE_LOG_TABLE
 from starsmith.plans.refresh import (
     LOADED_TABLES,
     LoadOptions,
@@ -21,11 +22,11 @@ from starsmith.plans.refresh import (
 )
 from starsmith.runtime import steps
 from starsmith.runtime.steps import NO_RETRY
-from starsmith.schemas import CUSTOMER
+from starsmith.schemas import CUSTOMER, FACT
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import AWKWARD, frame, write_sources
 
-FACT = f"SELECT {', '.join(FACT_COLUMNS)} FROM ({load_sql.REFRESHED_STAR})"
+LOADED_FACT = f"SELECT {', '.join(FACT.names)} FROM ({load_sql.REFRESHED_STAR})"
 IN_2025 = "datekey BETWEEN 20250101 AND 20251231"
 
 
@@ -47,7 +48,8 @@ def test_phases_keep_their_order_and_a_failed_step_is_retried_after_two_minutes(
     assert_matches_sql(refresh_warehouse(spark, awkward, faulty), load_sql.REFRESHED_STAR, awkward)
     assert pauses == [120, 120]
     loaded = faulty.published[-10:]
-    assert (set(loaded[:5]), set(loaded[5:9]), loaded[9]) == (set(LOADED_TABLES[:5]), set(LOADED_TABLES[5:9]), "factsales")
+    for phase in (slice(0, 5), slice(5, 9), slice(9, 10)):
+        assert set(loaded[phase]) == set(LOADED_TABLES[phase])
 
 
 def test_a_second_failure_is_reported_and_leaves_the_old_fact(spark, awkward, empty, faulty, pauses):
@@ -56,7 +58,7 @@ def test_a_second_failure_is_reported_and_leaves_the_old_fact(spark, awkward, em
     with pytest.raises(OSError, match="factsales"):
         load_warehouse(spark, empty, faulty)
     assert pauses == [120]
-    assert_matches_sql(faulty.read("factsales"), FACT, awkward)
+    assert_matches_sql(faulty.read("factsales"), LOADED_FACT, awkward)
 
     load_warehouse(spark, empty, faulty)
     assert faulty.read("factsales").isEmpty()
@@ -74,12 +76,24 @@ def test_a_stopped_run_resumes_from_stored_state_without_redoing_steps(spark, aw
 
     resuming = LoadOptions(resume=True)
     assert load_warehouse(spark, awkward, warehouse, resuming) == ["dimsalesterritory", "dimdate", "factsales"]
-    assert_matches_sql(warehouse.read("factsales"), FACT, awkward)
+    assert_matches_sql(warehouse.read("factsales"), LOADED_FACT, awkward)
     totals = member_usage(warehouse).groupBy("dimension").sum("fact_rows").collect()
     assert [total for _, total in totals] == [warehouse.read("factsales").count()] * 3
     assert set(load_warehouse(spark, awkward, warehouse, resuming)) == set(LOADED_TABLES)
 
 
+def test_a_resumed_run_needs_no_sources_and_logs_each_overwrite_once(spark, awkward, faulty, tmp_path):
+    faulty.failures["factsales"] = 1
+    with pytest.raises(OSError, match="factsales"):
+        load_warehouse(spark, awkward, faulty, LoadOptions(log_overwrites=True, retry=NO_RETRY))
+    resuming = LoadOptions(log_overwrites=True, resume=True, retry=NO_RETRY)
+    assert load_warehouse(spark, str(tmp_path / "gone"), faulty, resuming) == ["factsales"]
+    assert_matches_sql(faulty.read("factsales"), LOADED_FACT, awkward)
+
+    load_warehouse(spark, awkward, faulty, resuming)
+    assert_matches_sql(faulty.read(OVERWRITE_LOG_TABLE).drop("logged_at"), audit_sql.DIMENSION_OVERWRITES, awkward)
+
+
 def test_a_missing_source_column_fails_the_run_before_any_write(spark, tmp_path, faulty, pauses):
     folder = write_sources(tmp_path / "sources", **AWKWARD)
     pq.write_table(pq.read_table(f"{folder}/src_person.parquet").drop("lastname"), f"{folder}/src_person.parquet")

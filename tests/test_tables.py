@@ -1,11 +1,14 @@
 """What every warehouse table promises, tested in a folder and in a database."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsmith.errors import BatchRefused, MissingColumns, TableNotFound
+from starsmith.operators.conform import with_defaults
+from starsmith.schemas import ID, PRICE, TEXT, schema_of
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import open_warehouse
 from starsmith.sources.tables import Mark
@@ -79,6 +82,14 @@ def test_an_upsert_can_create_and_widen_a_table_with_a_text_key(spark, target):
     assert rows_of(table.read()) == Counter([("x", 1, None), ("y", 2, True)])
 
 
+def test_an_upsert_numbers_new_rows_and_keeps_the_tables_types(spark, target, batch):
+    table = target.table("keyed")
+    table.upsert(batch((20, "b"), (10, "a")), ["id"], ["name"], surrogate_key="member_key")
+    table.upsert(frame(spark, "id double, name string", [(20.0, "B"), (5.0, "c")]), ["id"], ["name"], "member_key")
+    assert table.read().dtypes == [("member_key", "bigint"), ("id", "bigint"), ("name", "string")]
+    assert rows_of(table.read()) == Counter([(1, 10, "a"), (2, 20, "B"), (3, 5, "c")])
+
+
 @pytest.mark.parametrize("bad_row", [(None, "x"), (3, "c")])
 def test_a_null_or_repeated_key_refuses_the_whole_batch(table, batch, bad_row):
     with pytest.raises(BatchRefused):
@@ -98,6 +109,15 @@ def test_appended_columns_are_matched_by_name(spark, table):
     assert rows_of(table.read()) == STORED + Counter([(3, "c"), (4, None)])
 
 
+def test_defaults_fill_unnamed_columns_only_and_outlive_a_replacement(target, batch):
+    table = target.table("items")
+    table.create(with_defaults(schema_of(id=ID, name=TEXT, price=PRICE), name="it's none", price=Decimal("1.5")))
+    table.append(batch((1, None)))
+    table.replace(table.read().selectExpr("id", "upper(name) AS name", "price"))
+    table.append(batch((2, "ignored")), ["id"])
+    assert rows_of(table.read()) == Counter([(1, None, Decimal("1.5")), (2, "it's none", Decimal("1.5"))])
+
+
 def test_an_append_fails_on_unknown_columns_and_on_values_that_do_not_fit(spark, table):
     with pytest.raises(MissingColumns, match="other"):
         table.append(frame(spark, "id int, other int", [(3, 0)]))

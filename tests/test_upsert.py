@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from starsmith.errors import BatchRefused, MissingColumns
 from starsmith.operators.keys import key_violations, new_surrogate_keys, require_unique_keys
 from starsmith.operators.upsert import compare_rows, insert_if_absent, scd1_changes, scd1_upsert
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.samples import frame
 
 TABLES = st.dictionaries(st.integers(0, 8), st.sampled_from([None, "", "a", "A", "a "]))
@@ -24,7 +24,9 @@ def test_an_upsert_is_a_dictionary_update_and_can_be_repeated(spark, stored, bat
     assert scd1_changes(once, incoming, ["id"], ["value"]).isEmpty()
 
 
-def test_only_listed_columns_are_overwritten_and_new_columns_widen_the_table(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_only_listed_columns_are_overwritten_and_new_columns_widen_the_table(spark, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
     current = frame(spark, "a int, b int, since int, price int, note string", [(1, 1, 10, 5, "x"), (1, 2, 10, 6, "y")])
     incoming = frame(spark, "price int, b int, a int, since int, extra int", [(None, 1, 1, 20, 7), (8, 1, 2, 20, 7)])
     merged = scd1_upsert(current, incoming, ["a", "b"], ["price", "extra"])
@@ -32,6 +34,14 @@ def test_only_listed_columns_are_overwritten_and_new_columns_widen_the_table(spa
     assert set(rows_of(merged)) == {(1, 1, 10, None, "x", 7), (1, 2, 10, 6, "y", None), (2, 1, 20, 8, None, 7)}
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    current = spark.range(100_000).selectExpr("id", "'old' AS value")
+    merged = scd1_upsert(current, frame(spark, "id bigint, value string", [(-1, "new"), (7, None)]), ["id"], ["value"])
+    assert "hashpartitioning" not in plan_of(merged)
+    assert dict(merged.groupBy("value").count().collect()) == {"old": 99_999, "new": 1, None: 1}
+
+
 def test_a_batch_must_have_the_columns_that_it_overwrites(spark):
     with pytest.raises(MissingColumns, match="value"):
         scd1_upsert(frame(spark, "id int, value int", []), frame(spark, "id int", []), ["id"], ["value"])
