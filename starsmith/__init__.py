@@ -1,3 +1,23 @@
-"""Load, audit and analyse a star-schema sales warehouse with PySpark."""
+"""Load, audit and analyse a star-schema sales warehouse with PySpark.
+
+The whole load and its two ends are exported here. The other jobs are in the subpackages.
+"""
+
+from starsmith.plans.calendars import Calendar
+from starsmith.plans.refresh import LoadOptions, load_warehouse, refresh_warehouse
+from starsmith.runtime.steps import Retry
+from starsmith.sources.jdbc import Database
+from starsmith.sources.locations import open_sources, open_warehouse
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Calendar",
+    "Database",
+    "LoadOptions",
+    "Retry",
+    "load_warehouse",
+    "open_sources",
+    "open_warehouse",
+    "refresh_warehouse",
+]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.measures import totals_of
-from starsmith.functions.numbers import default_zero
 from starsmith.plans.sales import order_totals
 from starsmith.plans.staging import dated_orders
 from starsmith.runtime.scratch import materialize
@@ -21,8 +20,9 @@ _INCOMPLETE_BELOW, _DOUBLED_ABOVE = 0.6, 1.6
 
 
 def _daily_sales(orders: DataFrame) -> DataFrame:
-    """Sales per territory and day, from the territory's first order to anyone's last. Silent days show 0."""
-    daily = orders.groupBy("territoryid", "order_day").agg(
+    """Sales per day of each territory and of all together, from its first order to anyone's last, silent days too."""
+    series = [["territoryid", "order_day"], ["order_day"]]
+    daily = orders.groupingSets(series, "territoryid", "order_day").agg(
         F.count("*").alias("order_count"),
         *totals_of("line_count", "revenue"),
         F.sum(F.least("line_count", F.lit(_BULK_ORDER_LINES))).alias("volume"),
@@ -32,7 +32,8 @@ def _daily_sales(orders: DataFrame) -> DataFrame:
     firsts = daily.groupBy("territoryid").agg(F.min("order_day").alias("first_day"))
     offsets = firsts.withColumn("n", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last_day), "first_day"))))
     grid = offsets.select("territoryid", F.date_add("first_day", "n").alias("order_day"))
-    return grid.join(daily, grid.columns, "left").withColumns({name: default_zero(name) for name in daily.columns[2:]})
+    filled = daily.unionByName(grid, allowMissingColumns=True)
+    return filled.groupBy(*grid.columns).agg(*totals_of("order_count", "line_count", "revenue", "volume"))
 
 
 def _with_expected_volume(days: DataFrame) -> DataFrame:
@@ -48,6 +49,9 @@ def _with_expected_volume(days: DataFrame) -> DataFrame:
 def unusual_sales_days(spark: SparkSession, source: SourceLocation, threshold: float = 4.0) -> DataFrame:
     """Judge every day of every territory as 'usual', 'incomplete' or 'doubled'.
 
+    Rows without a territory judge all territories together. A faulty extract hits them all, so it shows there even
+    where each one alone sells too little to tell.
+
     ``volume`` counts lines, with bulk orders damped. ``score`` is its distance from the expected volume in standard
     deviations, as learned from the territory's other days. A verdict needs both a score beyond ``threshold`` and a
     large relative gap. Windows run over calendar days, so their size does not grow with the sales.

@@ -1,7 +1,7 @@
 """Products to recommend to each customer.
 
-The model says that a customer picks a taste group, as often as before but with some pull towards what everyone buys,
-and then a product of that group by popularity. A product's score is the chance that it is the next pick.
+The model says that a customer returns to its taste groups as often as before, with some pull towards what everyone
+buys, and then picks a product of the group by popularity. A product's score is the chance that it is the next pick.
 
 The best products by that score are found exactly, without scoring the catalogue for each customer. Who owns n
 products of a group finds its k best unowned ones among the group's k + n most popular, and likewise for the
@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from starsmith.functions.dates import midnight
 from starsmith.models.tastes import taste_groups
 from starsmith.operators.lookup import join_lookup
-from starsmith.operators.ordered import OrderedGroups
+from starsmith.operators.ordered import SMALL_GROUP_ROWS, OrderedGroups
 from starsmith.plans.staging import join_header_detail
 from starsmith.runtime.scratch import land, materialize
+from starsmith.runtime.sizes import shuffle_partitions
 from starsmith.runtime.steps import map_concurrently, run_concurrently
-from starsmith.schemas import LAST_LOAD_DAY
+from starsmith.schemas import LAST_LOAD_DAY, ORDER_TABLES
 from starsmith.sources.locations import SourceLocation, open_sources
 
 # The pull towards overall popularity is as strong as this many purchases.
 _PRIOR_PURCHASES = 5.0
+# A single purchase from a group is more often chance than taste.
+_MIN_TASTE_PURCHASES = 2
 # A customer who owns very many products has its candidates listed in pages of this size, by different tasks.
 _PAGE = 1000
 # A shelf lists products by popularity: those of one taste group, or the whole catalogue.
@@ -41,26 +44,32 @@ def _shelves(products: DataFrame) -> DataFrame:
     by_taste = join_lookup(products, groups, "taste")
     by_taste = by_taste.selectExpr(*_TASTE_SHELF, "productid", "buyers", "buyers / group_buyers AS group_share")
     listed = by_taste.union(products.selectExpr(*_CATALOGUE_SHELF, "productid", "buyers", "0D"))
-    ordered = OrderedGroups.of(listed.withColumn("rarity", -F.col("buyers")), _SHELF, ["rarity", "productid"])
+    listed = listed.withColumn("rarity", -F.col("buyers"))
+    ordered = OrderedGroups.of(listed, _SHELF, ["rarity", "productid"], split=products.count() > SMALL_GROUP_ROWS)
     return land(ordered.with_row_number("place").rows().drop("rarity"))
 
 
 def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFrame, top: int) -> DataFrame:
     """The first places of each shelf that a customer has bought from: ``top`` more than its products ``owned``."""
     tastes = join_lookup(purchases, products.select("productid", "taste"), "productid").groupBy("customerid", "taste")
-    by_taste = tastes.count().selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
+    by_taste = tastes.count().where(F.col("count") >= _MIN_TASTE_PURCHASES)
+    by_taste = by_taste.selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
     visits = by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned"))
     last, page = F.col("owned") + top, F.col("page")
     pages = visits.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
-    pages = materialize(pages.repartition("customerid", "page"))
+    # A fixed number of partitions, because adaptive execution would judge these rows by their size before expansion.
+    pages = materialize(pages.repartition(shuffle_partitions(pages.sparkSession), "customerid", "taste", "page"))
     return pages.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last)))).drop("page")
 
 
 def product_recommendations(
     spark: SparkSession, source: SourceLocation, as_of: date = LAST_LOAD_DAY, top: int = 10
 ) -> DataFrame:
-    """Recommend ``top`` products that the customer has not bought, learned from purchases before ``as_of``."""
-    sources = open_sources(spark, source)
+    """Recommend ``top`` products that the customer has not bought, learned from purchases before ``as_of``.
+
+    Every customer with such a purchase gets a list, best first, which is shorter only if fewer products are left.
+    """
+    sources = open_sources(spark, source, *ORDER_TABLES)
     orders = sources["src_header"].where((F.col("orderdate") < midnight(as_of)) & F.isnotnull("customerid"))
     lines = join_header_detail(orders, sources["src_detail"].where("productid IS NOT NULL"))
     purchases = land(lines.groupBy("customerid", "productid").agg(F.min("salesorderid").alias("first_order")))

@@ -1,49 +1,101 @@
 """Propose a subcategory from a product's name and price, by naive Bayes.
 
-The model is a table with one row per word, so the vocabulary may be of any size.
+Prices are taken as log-normal within a subcategory. A word counts as much as products that share it also share their
+subcategory, so brands and adjectives, which occur everywhere, don't outvote the noun. The words are a table with one
+row each, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.numbers import default_zero
+from starsmith.functions.numbers import default_zero, total
 from starsmith.operators.lookup import join_lookup
-from starsmith.runtime.scratch import land, materialize
+from starsmith.runtime.scratch import land
 from starsmith.sources.locations import SourceLocation, open_sources
 
-# A word's own counts are mixed with this many products spread like all products, so that a rare word says little.
-_SMOOTHING = 10.0
+# How telling a word is taken to be, from 0 to 1, as long as only one product has it.
+_ASSUMED_PURITY = 0.3
 _HELD_OUT_EVERY = 5
 
 
-def _tokens() -> Column:
-    """The words of the name and a price band. The empty token, which every product has, carries the prior."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    band = F.concat(F.lit("price "), F.floor(F.log2("listprice")))
-    return F.array_compact(F.array_union(words, F.array(band, F.lit(""))))
+@dataclass(frozen=True)
+class _Subcategories:
+    """Parallel lists with one entry per subcategory. These are a short reference list at any number of products."""
+
+    ids: list[int]
+    shares: list[float]
+    mean_log_prices: list[float]
+    log_price_variance: float
 
 
-def _fit(examples: DataFrame) -> tuple[DataFrame, Column]:
-    """Per token its log ``weights``, and the subcategories that the positions of those weights stand for."""
-    counts = materialize(examples.groupBy("token", F.col("known_subcategoryid").alias("subcategory")).count())
-    # Subcategories are a short reference list, however many products there are.
-    sizes = dict(sorted(counts.where("token = ''").select("subcategory", "count").collect()))
-    subcategories = F.lit(list(sizes)).cast("array<bigint>")
-    priors = F.lit([size / sum(sizes.values()) for size in sizes.values()]).cast("array<double>")
+def _fit_subcategories(examples: DataFrame) -> _Subcategories:
+    rows = sorted(
+        examples.groupBy("known_subcategoryid")
+        .agg(
+            F.count("*").alias("products"),
+            F.count("log_price").alias("priced"),
+            total("log_price").alias("log_prices"),
+            default_zero(F.var_pop("log_price")).alias("variance"),
+        )
+        .collect()
+    )
+    products, priced = sum(row.products for row in rows), sum(row.priced for row in rows)
+    overall_mean = sum(row.log_prices for row in rows) / max(priced, 1)
+    return _Subcategories(
+        ids=[row.known_subcategoryid for row in rows],
+        shares=[row.products / products for row in rows],
+        mean_log_prices=[row.log_prices / row.priced if row.priced else overall_mean for row in rows],
+        # One imagined product at distance 1 keeps the variance above 0.
+        log_price_variance=(sum(row.variance * row.priced for row in rows) + 1) / (priced + 1),
+    )
+
+
+def _fit_words(examples: DataFrame, subcategories: _Subcategories) -> DataFrame:
+    """Each telling ``word`` with its ``votes``: per subcategory, the log of how much likelier the word makes it."""
+    counts = examples.select(F.explode("words").alias("word"), "known_subcategoryid")
+    counts = counts.groupBy("word", "known_subcategoryid").agg(F.count("*").cast("double").alias("n"))
+    n = F.col("n")
+    pairs, agreeing = F.sum(n) * (F.sum(n) - 1), F.sum(n * (n - 1))
+    by_chance = sum(share**2 for share in subcategories.shares)
+    words = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("known_subcategoryid", n))).alias("seen"),
+        ((agreeing - by_chance * pairs + _ASSUMED_PURITY) / ((1 - by_chance) * pairs + 1)).alias("purity"),
+    )
+    odds = F.col("purity") / F.greatest(1 - F.col("purity"), F.lit(1e-9))
 
-    def weight(subcategory: Column, prior: Column) -> Column:
-        evidence = default_zero(F.col("seen")[subcategory]) / (_SMOOTHING * prior)
-        return F.when(F.col("token") == "", F.log(prior)).otherwise(F.log1p(evidence))
+    def vote(subcategory: Column, share: Column) -> Column:
+        return F.log1p(odds * default_zero(F.col("seen")[subcategory]) / share)
 
-    seen = F.map_from_entries(F.collect_list(F.struct("subcategory", "count"))).alias("seen")
-    weights = F.zip_with(subcategories, priors, weight).alias("weights")
-    return land(counts.groupBy("token").agg(seen).select("token", weights)), subcategories
+    votes = F.zip_with(F.lit(subcategories.ids), F.lit(subcategories.shares), vote)
+    return land(words.where("purity > 0").select("word", votes.alias("votes")))
+
+
+def _predict(products: DataFrame, subcategories: _Subcategories, words: DataFrame) -> DataFrame:
+    def from_price(share: Column, mean: Column) -> Column:
+        return F.log(share) - default_zero(F.col("log_price") - mean) ** 2 / (2 * subcategories.log_price_variance)
+
+    voting = join_lookup(products.select("productid", F.explode("words").alias("word")), words, "word")
+    # A list holds the words of one name. Sorting it makes the sums independent of row order.
+    ballots = voting.groupBy("productid").agg(F.sort_array(F.collect_list("votes")).alias("ballots"))
+    scores = F.aggregate(
+        F.coalesce("ballots", F.array()),
+        F.zip_with(F.lit(subcategories.shares), F.lit(subcategories.mean_log_prices), from_price),
+        lambda sums, votes: F.zip_with(sums, votes, lambda so_far, vote: so_far + vote),
+    )
+    best = F.array_max(F.arrays_zip(scores.alias("score"), F.lit(subcategories.ids).alias("id")))
+    return products.join(ballots, "productid", "left").withColumn("predicted", best["id"])
 
 
 def infer_product_subcategory(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Predict every product's subcategory. A fifth of the labelled ones are held out as 'test' to measure accuracy."""
+    """Predict every product's subcategory, to propose one for the products that staging files under UNKNOWN.
+
+    Those have the ``role`` 'unlabelled'. Of the others a fifth are held out as 'test', so that accuracy can be read
+    off the result, and the model learns from the rest. Without any to learn from, there is no prediction.
+    """
     sources = open_sources(spark, source, "src_product", "src_subcategory")
     listed = sources["src_subcategory"].selectExpr("productsubcategoryid", "productsubcategoryid known_subcategoryid")
     role = (
@@ -51,13 +103,14 @@ def infer_product_subcategory(spark: SparkSession, source: SourceLocation) -> Da
         .when(F.col("productid") % _HELD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    products = join_lookup(sources["src_product"], listed, "productsubcategoryid", "left").withColumn("role", role)
-    tokens = products.select("productid", "role", "known_subcategoryid", F.explode(_tokens()).alias("token"))
-    model, subcategories = _fit(tokens.where("role = 'train'"))
-
-    weighted = join_lookup(tokens.select("productid", "token"), model, "token")
-    votes = weighted.groupBy("productid").agg(F.sort_array(F.collect_list("weights")).alias("votes"))
-    scores = "aggregate(slice(votes, 2, size(votes)), votes[0], (sums, more) -> zip_with(sums, more, (a, b) -> a + b))"
-    best = F.get(subcategories, F.expr("int(array_position(scores, array_max(scores))) - 1"))
-    predictions = votes.withColumn("scores", F.expr(scores)).select("productid", best.alias("predicted_subcategoryid"))
-    return products.select("productid", "role", "known_subcategoryid").join(predictions, "productid", "left")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0))
+    products = join_lookup(sources["src_product"], listed, "productsubcategoryid", "left")
+    products = products.withColumns({"role": role, "words": words, "log_price": F.log("listprice")})
+
+    examples = products.where("role = 'train'")
+    subcategories = _fit_subcategories(examples)
+    if subcategories.ids:
+        products = _predict(products, subcategories, _fit_words(examples, subcategories))
+    else:
+        products = products.withColumn("predicted", F.lit(None))
+    return products.selectExpr("productid", "role", "known_subcategoryid", "bigint(predicted) predicted_subcategoryid")

@@ -83,10 +83,11 @@ def scd1_upsert(
     key has ``update_columns`` overwritten, even with null, and keeps its other columns. Keys missing from the batch
     stay. Columns that only the batch has widen the table.
 
-    A batch within the broadcast threshold is applied without shuffling the table.
+    A batch within the broadcast threshold is applied without shuffling a large table.
     """
-    if surrogate_key is None and not fits_in_memory(incoming):
+    if surrogate_key is None and (fits_in_memory(current) or not fits_in_memory(incoming)):
         return _next_rows(_side_by_side(current, incoming, keys, "full"), keys, update_columns)
+    # A full outer join can neither be broadcast nor number only its new rows, so those are found separately.
     kept = _next_rows(_side_by_side(current, incoming, keys, "left"), keys, update_columns)
     return kept.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starsmith.functions.dates import midnight
 from starsmith.functions.text import UNKNOWN
 from starsmith.operators.conform import with_defaults
+from starsmith.operators.lookup import unseen_rows
 from starsmith.plans.dimensions import open_preview
 from starsmith.plans.staging import join_header_detail
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land
 from starsmith.schemas import ID, LAST_LOAD_DAY, LINE_IDS, ORDER_TABLES, PRICE, PRODUCT, TEXT, schema_of
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 
@@ -37,8 +38,8 @@ def price_list(spark: SparkSession, source: SourceLocation, warehouse: Warehouse
     table = open_warehouse(spark, warehouse).table(PRICE_LIST_TABLE)
     table.create(PRICE_LIST, keys=["productid"])
     current = sources["src_product"].withColumnRenamed("name", "productname")
-    table.insert_if_absent(current, ["productid"], columns=[PRODUCT.natural_id, *PRODUCT.attributes])
-    table.insert_if_absent(stored[PRODUCT], ["productid"], columns=["productid", "productname"])
+    table.append(unseen_rows(table.read(), current, ["productid"]), ["productid", *PRODUCT.attributes])
+    table.append(unseen_rows(table.read(), stored[PRODUCT], ["productid"]), ["productid", "productname"])
     return table.read()
 
 
@@ -63,7 +64,7 @@ def last_price_paid(
     sources = open_sources(spark, source, *ORDER_TABLES)
     table = open_warehouse(spark, warehouse).table(LAST_PRICE_TABLE)
     is_history = (F.col("orderdate") < midnight(cutoff)).alias("is_history")
-    batches = materialize(last_prices(sources["src_header"], sources["src_detail"], is_history))
+    batches = land(last_prices(sources["src_header"], sources["src_detail"], is_history))
     for batch in (batches.where("is_history"), batches.where("NOT is_history")):
         table.upsert(batch.drop("is_history"), _PAIR, ["last_orderdate", "last_unitprice", "batch_lines"])
     return table.read()

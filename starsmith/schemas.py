@@ -60,7 +60,9 @@ LAST_LOAD_DAY = date(2025, 7, 1)
 CALENDAR_TABLE = "dimdate"
 FACT_TABLE = "factsales"
 
-LINE_IDS = ("salesorderid", "salesorderdetailid")
+# Tables of lines are split by this id, because one order or one day may hold a large share of them.
+LINE_ID = "salesorderdetailid"
+LINE_IDS = ("salesorderid", LINE_ID)
 FACT_KEYS = ("datekey", "productkey", "customerkey", "territorykey")
 MEASURES = ("orderqty", "unitprice", "linetotal")
 

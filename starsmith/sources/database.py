@@ -21,7 +21,7 @@ from starsmith.errors import WriteConflict
 from starsmith.operators.conform import conform_types, default_of, require_columns
 from starsmith.operators.upsert import scd1_changes
 from starsmith.runtime.scratch import land
-from starsmith.schemas import ID, TEXT, schema_of
+from starsmith.schemas import ID, LINE_ID, TEXT, schema_of
 from starsmith.sources.jdbc import Database, Transaction, identifier, scan_query, scan_table, send_rows, transaction
 from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
 
@@ -118,7 +118,7 @@ class DatabaseTable(Table):
         """The rows, fetched once onto shared storage. Later stages and retried tasks leave the database alone."""
         if not self.exists():
             return None
-        rows = scan_table(self.spark, self._database, self.name)
+        rows = scan_table(self.spark, self._database, self.name, prefer=[LINE_ID])
         types = {column.name: self._database.dialect.spark_type(column.dataType) for column in rows.schema}
         return land(rows.to(schema_of(**types)))
 

@@ -9,19 +9,32 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from string import Template
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
+from starsmith.errors import MissingColumns
 from starsmith.sources.dialects import Dialect, dialect_for
 
+_HISTOGRAM_BUCKETS = 64
+
+
+class _Span(NamedTuple):
+    """The least and greatest of some values of a column, and the number of their rows."""
+
+    least: int
+    greatest: int
+    rows: int
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,13 +61,16 @@ class Database:
 
     @property
     def dialect(self) -> Dialect:
+        """What is particular to this kind of database."""
         return dialect_for(self.url)
 
     @property
     def connection_properties(self) -> dict[str, str]:
+        """``properties`` with the connect timeout in seconds."""
         return {"loginTimeout": str(self.connect_timeout), **self.properties}
 
     def name_of(self, table: str) -> str:
+        """The database's own name for a table."""
         return identifier(self.table_names.get(table, table))
 
 
@@ -76,13 +92,21 @@ class Transaction:
         with self._prepared(sql, parameters) as statement:
             return statement.executeLargeUpdate()
 
-    def first_row(self, sql: str, *parameters: object) -> tuple | None:
+    def rows(self, sql: str, *parameters: object) -> list[tuple]:
+        """The result of a query that returns a few rows, such as counts."""
+        found = []
         with self._prepared(sql, parameters) as statement, closing(statement.executeQuery()) as result:
-            if not result.next():
-                return None
-            return tuple(result.getObject(at + 1) for at in range(result.getMetaData().getColumnCount()))
+            width = result.getMetaData().getColumnCount()
+            while result.next():
+                found.append(tuple(result.getObject(at + 1) for at in range(width)))
+        return found
+
+    def first_row(self, sql: str, *parameters: object) -> tuple | None:
+        """The first of ``rows``, if there is one."""
+        return next(iter(self.rows(sql, *parameters)), None)
 
     def has_table(self, name: str) -> bool:
+        """Whether the catalog lists the table."""
         catalog = self._connection.getMetaData()
         if catalog.storesUpperCaseIdentifiers():
             name = name.upper()
@@ -132,59 +156,79 @@ def transaction(spark: SparkSession, database: Database, isolation: int | None =
             raise
 
 
-def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:
-    return spark.read.format("jdbc").options(
-        **database.connection_properties,
-        url=database.url,
-        dbtable=relation,
-        fetchsize=database.batch_size,
-        preferTimestampNTZ=True,
-    )
+def _read(spark: SparkSession, database: Database, relation: str, ranges: list[str] | None = None) -> DataFrame:
+    options = {"fetchsize": str(database.batch_size), "preferTimestampNTZ": "true", **database.connection_properties}
+    return spark.read.jdbc(database.url, relation, predicates=ranges, properties=options)
+
+
+def _histogram(session: Transaction, summary: str, column: str, span: _Span, max_rows: int) -> list[_Span]:
+    """``span`` in ascending pieces, each of which has at most ``max_rows`` rows or a single value."""
+    if span.rows <= max_rows or span.least == span.greatest:
+        return [span]
+    width = (span.greatest - span.least) // _HISTOGRAM_BUCKETS + 1
+    buckets = f"{summary} WHERE {column} BETWEEN {span.least} AND {span.greatest} GROUP BY {column} / {width}"
+    pieces = (_histogram(session, summary, column, _Span(*row), max_rows) for row in sorted(session.rows(buckets)))
+    return list(chain.from_iterable(pieces))
+
 
+def _even_ranges(spark: SparkSession, database: Database, relation: str, column: str) -> list[str] | None:
+    """One condition per connection, which between them match every row once. The first takes the nulls.
 
-def _split_options(spark: SparkSession, database: Database, relation: str, split_by: str | None) -> dict[str, str]:
-    if split_by is None or database.connections == 1:
-        return {}
-    column = identifier(split_by)
+    Ranges are cut by row counts that the database gives. Ranges of equal width would leave clustered ids to one task.
+    """
+    summary = f"SELECT MIN({column}), MAX({column}), {database.dialect.row_count} FROM {relation}"
     with transaction(spark, database) as session:
-        lowest, highest = session.first_row(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
-    if lowest is None:
-        return {}
-    # The bounds only set the stride. The outer ranges are open, and the first one takes the nulls.
-    bounds = {"lowerBound": str(lowest), "upperBound": str(highest)}
-    return {"partitionColumn": column, "numPartitions": str(database.connections), **bounds}
+        whole = _Span(*session.first_row(summary))
+        if whole.least is None:
+            return None
+        max_rows = max(whole.rows // (2 * database.connections), database.batch_size)
+        pieces = _histogram(session, summary, column, whole, max_rows) or [whole]
+    rows_so_far = list(accumulate(piece.rows for piece in pieces))
+    shares = (rows_so_far[-1] * part // database.connections for part in range(1, database.connections))
+    cuts = [pieces[bisect_left(rows_so_far, share)].greatest for share in shares]
+    inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
 
 
 def _scan(
     spark: SparkSession, database: Database, relation: str, schema: StructType, split_by: str | None
 ) -> DataFrame:
-    split = _split_options(spark, database, relation, split_by)
+    ranges = None
+    if split_by is not None and database.connections > 1:
+        if split_by.lower() not in map(str.lower, _integer_columns(schema)):
+            raise MissingColumns(f"There is no integer column {split_by} to split the read by")
+        ranges = _even_ranges(spark, database, relation, identifier(split_by))
     moments = [column.name for column in schema if column.dataType == TimestampNTZType()]
     if moments:
         quoted = {name: f'"{name}"' for name in schema.names}
         texts = {name: f"{database.dialect.timestamp_as_text.format(quoted[name])} {quoted[name]}" for name in moments}
         relation = f"(SELECT {', '.join({**quoted, **texts}.values())} FROM {relation}) with_text"
-    rows = _reader(spark, database, relation).options(**split).load()
+    rows = _read(spark, database, relation, ranges)
     rows = rows.withColumns({name: rows[name].cast(TimestampNTZType()) for name in moments})
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def _integer_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+
+
 def scan_query(spark: SparkSession, database: Database, query: str, split_by: str | None = None) -> DataFrame:
     """The result of a query that runs in the database, with lower-case column names.
 
-    With ``split_by``, an integer or date column of the result, several connections each read one range of it. Any
-    such column gives the same rows; an evenly spread one gives the most even tasks.
+    With ``split_by``, an integer column of the result, several connections each read one range of it. Any such column
+    gives the same rows, but the rows of one value stay together, so a unique id gives the most even tasks.
     """
     relation = f"({query}) query_result"
-    return _scan(spark, database, relation, _reader(spark, database, relation).load().schema, split_by)
+    return _scan(spark, database, relation, _read(spark, database, relation).schema, split_by)
 
 
-def scan_table(spark: SparkSession, database: Database, table: str, split_by: str | None = None) -> DataFrame:
-    """A whole table, read in parallel by ``split_by`` or else by its first integer column."""
+def scan_table(spark: SparkSession, database: Database, table: str, prefer: Sequence[str] = ()) -> DataFrame:
+    """A whole table, read in parallel by the first integer column among ``prefer``, or else by its own first."""
     name = database.name_of(table)
-    schema = _reader(spark, database, name).load().schema
-    integers = (column.name for column in schema if isinstance(column.dataType, IntegralType))
-    return _scan(spark, database, name, schema, split_by or next(integers, None))
+    schema = _read(spark, database, name).schema
+    integers = [column.lower() for column in _integer_columns(schema)]
+    split_by = next((column for column in (*prefer, *integers) if column in integers), None)
+    return _scan(spark, database, name, schema, split_by)
 
 
 def send_rows(rows: DataFrame, database: Database, table: str) -> None:

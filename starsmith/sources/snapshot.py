@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.operators.conform import conform_columns, require_columns, union_all
-from starsmith.schemas import ORDER_SYSTEM, SOURCE_TABLES
+from starsmith.schemas import LINE_ID, ORDER_SYSTEM, SOURCE_TABLES
 from starsmith.sources.database import work_table
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database, scan_query, scan_table, transaction
@@ -23,7 +23,7 @@ class DatabaseSources(Sources):
 
     def _open(self, name: str) -> DataFrame:
         schema = SOURCE_TABLES[name]
-        rows = scan_table(self.spark, self._database, name, split_by=schema.names[0])
+        rows = scan_table(self.spark, self._database, name, prefer=[LINE_ID, schema.names[0]])
         conform_columns(rows, schema).write.parquet(self.location(name))
         return self.spark.read.schema(schema).parquet(self.location(name))
 

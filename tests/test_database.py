@@ -18,7 +18,7 @@ from starsmith.sources import snapshot
 from starsmith.sources.database import DatabaseTable
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database, Transaction, scan_query, scan_table, send_rows, transaction
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, largest_partition_share, rows_of
 from tests.samples import frame
 
 
@@ -57,6 +57,14 @@ def test_a_query_gives_the_same_rows_however_it_is_split(spark, awkward, order_s
     assert scan_query(spark, order_system, "SELECT * FROM src_customer WHERE 1 = 0", "customerid").isEmpty()
 
 
+def test_clustered_ids_are_read_evenly(spark, database):
+    ids = spark.range(-500, 1500).union(frame(spark, "id bigint", [(-(2**63),), (2**40,), (2**63 - 1,), (None,)]))
+    DatabaseTable(spark, database, "numbers").replace(ids)
+    rows = scan_table(spark, replace(database, connections=4, batch_size=100), "numbers")
+    assert rows_of(rows) == rows_of(ids)
+    assert largest_partition_share(rows) < 0.3
+
+
 def test_wall_clock_times_do_not_shift_with_the_jvms_time_zone(spark, database):
     # A skipped hour, an hour that occurs twice when taken as UTC, and the last moment of a day.
     moments = ["2024-03-10 02:30:00.5", "2023-11-05 05:30:00.5", "2024-12-30 23:59:59.997", None]

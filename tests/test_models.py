@@ -195,7 +195,7 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward, tm
 def test_subcategories_of_held_out_products_are_mostly_right(spark, source, tmp_path):
     products = infer_product_subcategory(spark, source).collect()
     held_out = [row.known_subcategoryid == row.predicted_subcategoryid for row in products if row.role == "test"]
-    assert np.mean(held_out) >= 0.7
+    assert np.mean(held_out) >= 0.75
 
     relabelled = """
         SELECT * REPLACE (' ' || translate(name, 'aeiouRST', 'AEIOUrst') || '  ' AS name,
@@ -226,9 +226,19 @@ def test_a_lost_and_a_doubled_day_stand_out_from_weekends_growth_and_a_bulk_orde
             size = 400 if len(orders) == 500 else chance.integers(1, 6)
             lines += [(orders[-1][0], line, 1, 1, "1", "1") for line in range(size)]
     days = unusual_sales_days(spark, write_sources(tmp_path, src_header=orders, src_detail=lines)).collect()
-    assert len(days) == 150
-    flagged = {row.order_day: row.verdict for row in days if row.verdict != "usual"}
-    assert flagged == {lost: "incomplete", partial: "incomplete", doubled: "doubled"}
+    assert Counter(row.territoryid for row in days) == {1: 150, None: 150}
+    for series in (1, None):
+        flagged = {row.order_day: row.verdict for row in days if row.territoryid == series and row.verdict != "usual"}
+        assert flagged == {lost: "incomplete", partial: "incomplete", doubled: "doubled"}
+
+
+def test_a_lost_day_shows_in_the_total_of_territories_too_small_to_tell(spark, tmp_path):
+    chance, lost = np.random.default_rng(5), date(2025, 2, 4)
+    open_days = [day for day in (date(2025, 1, 1) + timedelta(offset) for offset in range(90)) if day != lost]
+    orders = [(number, str(day), 1, int(chance.integers(40))) for number, day in enumerate(open_days * 40)]
+    lines = [(number, 1, 1, 1, "1", "1") for number, *_ in orders]
+    days = unusual_sales_days(spark, write_sources(tmp_path, src_header=orders, src_detail=lines))
+    assert [row[:2] for row in days.where("verdict != 'usual'").collect()] == [(None, lost)]
 
 
 def test_territories_with_hardly_any_sales_raise_no_alarm(spark, awkward):
