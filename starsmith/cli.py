@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
 from starsmith.mining import baskets, duplicates
 from starsmith.models import anomalies, forecast, recommendations, repeat_purchase, segments, subcategories
-from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, history, prices, sampling, staging
+from starsmith.plans import (
+    batches,
+    calendars,
+    dimensions,
+    fact_maintenance,
+    facts,
+    history,
+    monthly_fact,
+    prices,
+    sampling,
+    staging,
+)
 from starsmith.plans.refresh import LoadOptions, initial_warehouse_load, load_warehouse
 from starsmith.reports import customers, estimates, products, revenue
 from starsmith.runtime.session import build_session
@@ -56,14 +67,16 @@ JOBS = (
     facts.fact_sales_compact,
     facts.fact_orders,
     fact_maintenance.fact_sales_incremental,
-    fact_maintenance.fact_sales_by_month,
-    fact_maintenance.fact_month_backfill,
     fact_maintenance.fact_sales_inferred_members,
+    monthly_fact.fact_sales_by_month,
+    monthly_fact.fact_month_backfill,
+    monthly_fact.fact_sales_corrections,
     batches.repaired_ids,
     batches.repeated_batch_keys,
     batches.replay_customer_batches,
     batches.dim_customer_quarantine,
     batches.register_customers,
+    history.dim_customer_versioned,
     history.customer_version_history,
     history.orders_with_customer_version,
     prices.price_list,

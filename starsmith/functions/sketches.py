@@ -20,3 +20,9 @@ def frequent_values(value: Column, min_share: float) -> Column:
     places = math.ceil(1 / min_share) + 1
     ranked = F.call_function("approx_top_k", value, F.lit(places), F.lit(max(_COUNTERS, places)))
     return F.filter(ranked, lambda entry: entry["item"].isNotNull() & (entry["count"] >= F.count("*") * min_share))
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate over rows that are all different: 64 bits that change with any value, but not with row order."""
+    # A hash passes over nulls, so their places are hashed too.
+    return F.coalesce(F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns))), F.lit(0))

@@ -16,9 +16,8 @@ _DEFAULT = "default_value"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows. The optimizer knows it, and drops the joins that read them."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    """No rows. The limit tells the optimizer so, and it drops the joins that read them."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -39,11 +39,15 @@ def require_unique_keys(batch: DataFrame, keys: Sequence[str], table: str) -> No
         raise BatchRefused(f"The batch for {table} has null or repeated keys, such as {listed}")
 
 
-def new_surrogate_keys(stored: DataFrame, incoming: DataFrame, natural_keys: Sequence[str], key: str) -> DataFrame:
-    """The rows of ``incoming`` whose natural key ``stored`` lacks, each with a new surrogate ``key``.
+def with_next_keys(rows: DataFrame, stored: DataFrame, natural_keys: Sequence[str], key: str) -> DataFrame:
+    """``rows``, which must hold each natural key once, each with a new surrogate ``key``.
 
     Keys are consecutive in natural-key order and continue from the greatest stored key, or start at 1. They don't
-    depend on row order or partitioning. ``incoming`` must hold each natural key once.
+    depend on row order or partitioning.
     """
-    greatest = stored.selectExpr(f"coalesce(max(`{key}`), 0)").scalar()
-    return number_rows(unseen_rows(stored, incoming, natural_keys), natural_keys, key, after=greatest)
+    return number_rows(rows, natural_keys, key, after=stored.selectExpr(f"coalesce(max(`{key}`), 0)").scalar())
+
+
+def new_surrogate_keys(stored: DataFrame, incoming: DataFrame, natural_keys: Sequence[str], key: str) -> DataFrame:
+    """``with_next_keys`` for the rows of ``incoming`` whose natural key ``stored`` lacks."""
+    return with_next_keys(unseen_rows(stored, incoming, natural_keys), stored, natural_keys, key)

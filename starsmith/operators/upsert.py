@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.conform import require_columns
-from starsmith.operators.keys import new_surrogate_keys
+from starsmith.operators.keys import new_surrogate_keys, with_next_keys
 from starsmith.operators.lookup import unseen_rows
 from starsmith.runtime.sizes import fits_in_memory
 
@@ -106,6 +106,23 @@ def scd1_changes(
     return changed.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 
 
+def scd2_upsert(
+    versions: DataFrame, incoming: DataFrame, keys: Sequence[str], effective: Column, version_key: str
+) -> DataFrame:
+    """A table of versions after an upsert that keeps history.
+
+    Besides the batch's columns, ``versions`` has ``version_key``, ``valid_from`` and ``valid_to``, which is null in a
+    key's current version. A new or changed key gets a version from ``effective`` on, and its former one ends then.
+    """
+    past, current = versions.where("valid_to IS NOT NULL"), versions.where("valid_to IS NULL")
+    compared = compare_rows(current, incoming, keys, incoming.drop(*keys).columns)
+    starting = compared.where(F.col("change").isin(INSERTED, CHANGED)).select("new.*", effective.alias("valid_from"))
+    started = with_next_keys(starting, versions, keys, version_key)
+    ends = started.select(*keys, F.col("valid_from").alias("valid_to"))
+    kept = past.unionByName(current.drop("valid_to").join(ends, list(keys), "left"))
+    return kept.unionByName(started, allowMissingColumns=True)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(chosen.alias("chosen")).select("chosen.*")
 

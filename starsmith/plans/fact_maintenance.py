@@ -1,22 +1,19 @@
-"""Alternatives to rebuilding the whole fact: add what is missing, redo some months, or load early sales."""
+"""Two answers to sales that come before their members: add them to the fact later, or give them placeholders."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.dates import date_key, midnight, month_of_date_key
-from starsmith.functions.measures import line_totals
+from starsmith.functions.dates import date_key
 from starsmith.functions.text import UNKNOWN
 from starsmith.operators.conform import fill_unnamed_columns
-from starsmith.operators.lookup import join_lookups, unseen_rows, within_id_range
-from starsmith.plans.calendars import add_order_days
-from starsmith.plans.dimensions import INFERRED, merge_members, open_load, update_dimension
-from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, with_attributes
+from starsmith.operators.lookup import join_lookups, unseen_rows
+from starsmith.plans.dimensions import INFERRED, merge_members, open_load
+from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, update_members_and_days, with_attributes
 from starsmith.plans.staging import SALES_STAGING
 from starsmith.runtime.scratch import land
 from starsmith.runtime.steps import map_concurrently, run_concurrently
@@ -34,20 +31,13 @@ from starsmith.schemas import (
     ORDER_TABLES,
     Dimension,
 )
-from starsmith.sources.files import Sources
-from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
-from starsmith.sources.parquet import ParquetWarehouse
+from starsmith.sources.locations import SourceLocation, WarehouseLocation
 from starsmith.sources.tables import Warehouse
 
 NATURAL_IDS = tuple(dimension.natural_id for dimension in DIMENSIONS)
 FACT_WITH_IDS = (*LINE_IDS, *FACT_KEYS, *NATURAL_IDS, *MEASURES)
 
 
-def _update_all_dimensions(sources: Sources, warehouse: Warehouse, orders: DataFrame) -> None:
-    steps = [partial(update_dimension, sources, warehouse, dimension) for dimension in DIMENSIONS]
-    run_concurrently(warehouse.spark, [*steps, partial(add_order_days, warehouse, orders)])
-
-
 def fact_sales_incremental(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None, last_load: date = LAST_LOAD_DAY
 ) -> DataFrame:
@@ -62,7 +52,7 @@ def fact_sales_incremental(
     stored = fact.read_or_empty(FACT)
     steps = [
         lambda: land(unseen_rows(stored, sources["src_detail"], LINE_IDS)),
-        lambda: _update_all_dimensions(sources, target, orders),
+        lambda: update_members_and_days(sources, target, orders),
     ]
     missing, _ = run_concurrently(spark, steps)
     their_orders = orders.join(missing.select("salesorderid").distinct(), "salesorderid", "semi")
@@ -74,63 +64,6 @@ def fact_sales_incremental(
     return with_attributes(rows, target, natural_ids).select(*FACT_WITH_IDS, "origin")
 
 
-def months_between(first_month: int, last_month: int) -> list[int]:
-    """All yyyyMM keys of a period, both ends included."""
-    months = [month for month in range(first_month, last_month + 1) if 1 <= month % 100 <= 12]
-    if first_month not in months or last_month not in months:
-        raise ValueError(f"Not a period of yyyyMM months: {first_month} through {last_month}")
-    return months
-
-
-def _first_day(month: int, months_later: int = 0) -> date:
-    year, index = divmod(month // 100 * 12 + month % 100 - 1 + months_later, 12)
-    return date(year, index + 1, 1)
-
-
-def _folder_warehouse(spark: SparkSession, location: WarehouseLocation) -> ParquetWarehouse:
-    warehouse = open_warehouse(spark, location)
-    if not isinstance(warehouse, ParquetWarehouse):
-        raise TypeError("Only a warehouse in a folder can keep its fact by month")
-    return warehouse
-
-
-def _store_by_month(warehouse: ParquetWarehouse, rows: DataFrame, months: Collection[int] | None = None) -> None:
-    rows = rows.withColumn("order_month", month_of_date_key("datekey"))
-    warehouse.table(FACT_TABLE).replace_partitions(rows, "order_month", months)
-
-
-def fact_sales_by_month(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Rebuild the fact in one folder per month, against the stored dimensions, so that months can be backfilled."""
-    target = _folder_warehouse(spark, warehouse)
-    sources, _ = open_load(spark, source, target, reads=ORDER_TABLES)
-    orders, lines = sources["src_header"], sources["src_detail"]
-    steps = [partial(fact_rows, orders, lines, target), partial(add_order_days, target, orders)]
-    rows, _ = run_concurrently(spark, steps)
-    _store_by_month(target, rows)
-    return target.read(FACT_TABLE)
-
-
-def fact_month_backfill(
-    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation, first_month: int, last_month: int
-) -> DataFrame:
-    """Update the dimensions and rebuild a period of yyyyMM months in a fact that is stored by month.
-
-    Only the orders of that period are joined, and the files of other months are not touched. Returns the lines,
-    units and revenue of every stored month, and whether it was ``rebuilt``.
-    """
-    months, target = months_between(first_month, last_month), _folder_warehouse(spark, warehouse)
-    sources, _ = open_load(spark, source, target, reads=ORDER_SYSTEM)
-    start, end = midnight(_first_day(first_month)), midnight(_first_day(last_month, months_later=1))
-    orders = sources["src_header"].where((F.col("orderdate") >= start) & (F.col("orderdate") < end))
-    _update_all_dimensions(sources, target, orders)
-    lines = within_id_range(sources["src_detail"], orders, "salesorderid")
-    _store_by_month(target, fact_rows(orders, lines, target), months)
-
-    month = month_of_date_key("datekey")
-    groups = [month.alias("order_month"), month.between(first_month, last_month).alias("rebuilt")]
-    return target.read(FACT_TABLE).groupBy(*groups).agg(*line_totals())
-
-
 def add_placeholders(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> None:
     """Give each id that the lines use and the dimension lacks a member named UNKNOWN."""
     stored = warehouse.table(dimension.table).read_or_empty(dimension.schema)

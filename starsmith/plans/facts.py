@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.dates import date_key, to_day
 from starsmith.operators.lookup import Lookup, join_lookups, narrowed
 from starsmith.plans.calendars import Calendar, add_order_days
-from starsmith.plans.dimensions import open_load
+from starsmith.plans.dimensions import open_load, update_dimension
 from starsmith.plans.sales import SalesLocation, open_sales
 from starsmith.plans.staging import SALES_STAGING, dated_orders, sales_rows
 from starsmith.runtime.scratch import land
@@ -70,6 +70,12 @@ def stage_lines_and_days(sources: Sources, warehouse: Warehouse) -> None:
     run_concurrently(warehouse.spark, steps)
 
 
+def update_members_and_days(sources: Sources, warehouse: Warehouse, orders: DataFrame) -> None:
+    """Upsert the three dimensions and give the calendar the days of ``orders``, side by side."""
+    steps = [partial(update_dimension, sources, warehouse, dimension) for dimension in DIMENSIONS]
+    run_concurrently(warehouse.spark, [*steps, partial(add_order_days, warehouse, orders)])
+
+
 def load_fact(warehouse: Warehouse, calendar: Calendar | None = None, order_ids: bool = True) -> None:
     """Replace the fact with the staged lines. Without ``order_ids``, lines that then look alike are all kept."""
     rows = lookup_dimension_keys(warehouse.read(SALES_STAGING), warehouse, calendar).select(*FACT.names)

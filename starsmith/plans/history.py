@@ -1,4 +1,4 @@
-"""The customers' past, which the dimension overwrites but the log of staged extracts still holds."""
+"""The customers' past, which their dimension overwrites: kept load by load, or recovered from staged extracts."""
 
 from __future__ import annotations
 
@@ -7,14 +7,44 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.numbers import default_zero
 from starsmith.operators.as_of import join_as_of
+from starsmith.operators.keys import require_unique_keys
 from starsmith.operators.ordered import OrderedGroups, has_large_group
+from starsmith.operators.upsert import scd2_upsert
 from starsmith.plans.batches import RECORD_ORDER, repair_records
+from starsmith.plans.dimensions import as_members, open_preview
+from starsmith.plans.staging import stage_customer
 from starsmith.runtime.scratch import land
-from starsmith.sources.locations import SourceLocation, open_sources
+from starsmith.schemas import CUSTOMER
+from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
+
+VERSIONED_CUSTOMERS_TABLE = "dimcustomer_versions"
 
 _TRACKED = ("firstname", "lastname", "territoryid")
 
 
+def dim_customer_versioned(
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
+) -> DataFrame:
+    """Keep a customer dimension with history (type 2) beside the one that is overwritten, and return it.
+
+    A customer that is new, or whose name or home territory changed, gets a version under a new ``versionkey``. It is
+    valid from the day of the extract's latest order, on which the former version ends. The table starts from the
+    overwritten dimension, whose members become versions without a ``valid_from``.
+    """
+    target = open_warehouse(spark, warehouse)
+    sources, stored = open_preview(spark, source, target, [CUSTOMER], [*CUSTOMER.source_tables, "src_header"])
+    members = as_members(stage_customer(spark, sources, target), CUSTOMER)
+    table = target.table(VERSIONED_CUSTOMERS_TABLE)
+    require_unique_keys(members, [CUSTOMER.natural_id], table.name)
+    versions = table.read_if_exists()
+    if versions is None:
+        validity = ["date(NULL) AS valid_from", "date(NULL) AS valid_to"]
+        versions = stored[CUSTOMER].selectExpr(f"{CUSTOMER.key} AS versionkey", *members.columns, *validity)
+    (day,) = sources["src_header"].selectExpr("coalesce(date(max(orderdate)), current_date())").first()
+    table.replace(scd2_upsert(versions, members, [CUSTOMER.natural_id], F.lit(day), "versionkey"))
+    return table.read()
+
+
 def customer_versions(records: DataFrame) -> DataFrame:
     """One row per run of a customer's well-formed records that agree in name and territory."""
     valid = repair_records(records.distinct()).where("NOT malformed")

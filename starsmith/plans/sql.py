@@ -90,6 +90,19 @@ CUSTOMER_KEY_MAP = f"""
     FROM ({_UPSERTED.format(name="customer", members="SELECT customerid FROM src_customer")})
 """
 
+VERSIONED_CUSTOMERS = f"""
+    WITH started AS (
+        SELECT (SELECT coalesce(max(customerkey), 0) FROM prior_dimcustomer) + row_number() OVER (ORDER BY customerid)
+               AS versionkey, *, (SELECT coalesce(max(orderdate)::DATE, current_date) FROM src_header) AS valid_from
+        FROM ({CUSTOMER_MEMBERS} EXCEPT SELECT customerid, fullname, territoryid FROM prior_dimcustomer)
+    )
+    SELECT customerkey AS versionkey, p.customerid, p.fullname, p.territoryid,
+           NULL::DATE AS valid_from, s.valid_from AS valid_to
+    FROM prior_dimcustomer p LEFT JOIN started s USING (customerid)
+    UNION ALL BY NAME
+    FROM started
+"""
+
 ORDER_CALENDAR = f"SELECT strftime(full_date, '%Y%m%d')::INT AS datekey, * FROM ({STAGED_DATES})"
 
 DENSE_CALENDAR = f"""
@@ -145,6 +158,12 @@ LINES_ADDED_TO_EMPTY_FACT = f"""
     SELECT *, CASE WHEN datekey < 20250701 THEN 'recovered' ELSE 'new' END AS origin FROM ({LINES_WITH_UPDATED_KEYS})
 """
 
+MONTHS_ADDED_TO_EMPTY_FACT = f"""
+    SELECT datekey // 100 AS order_month, 0::BIGINT AS lines_before, count(*) AS lines_after, true AS rebuilt
+    FROM ({REFRESHED_STAR})
+    GROUP BY 1
+"""
+
 FIRST_LOAD_SALES = f"""
     SELECT *, orderdate::DATE AS order_day, year(orderdate)::INT AS calendar_year
     FROM ({STAGED_SALES})

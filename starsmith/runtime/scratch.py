@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.runtime.folders import Folder
 
-_APPLICATION_FOLDERS: dict[str, str] = {}
+# An application's own folder within a shared one, by the application's id and the shared folder.
+_OWN_FOLDERS: dict[tuple[str, str], str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="starsmith-")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary_child("starsmith")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,10 +28,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage, which lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _APPLICATION_FOLDERS:
-        _APPLICATION_FOLDERS[application] = Folder(spark, _shared_folder(spark)).make_temporary_child("starsmith")
-    return f"{_APPLICATION_FOLDERS[application]}/{purpose}-{uuid4().hex}"
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _OWN_FOLDERS:
+        _OWN_FOLDERS[owner] = Folder(spark, shared).make_temporary_child("starsmith")
+    return f"{_OWN_FOLDERS[owner]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

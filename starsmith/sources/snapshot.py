@@ -6,7 +6,9 @@ from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsmith.functions.sketches import checksum
 from starsmith.operators.conform import conform_columns, require_columns, union_all
 from starsmith.schemas import LINE_ID, ORDER_SYSTEM, SOURCE_TABLES
 from starsmith.sources.database import work_table
@@ -59,11 +61,11 @@ def extract_snapshot(spark: SparkSession, database: Database, target_dir: str) -
 def describe_extract(sources: Sources) -> DataFrame:
     """One row per extracted table: its size, its greatest id, and a checksum that ignores row order."""
     return union_all(
-        sources[name].selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"max({schema.names[0]}) AS greatest_id",
-            "coalesce(bit_xor(xxhash64(*)), 0) AS checksum",
+        sources[name].select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.max(schema.names[0]).alias("greatest_id"),
+            checksum(*schema.names).alias("checksum"),
         )
         for name, schema in ORDER_SYSTEM.items()
     )

@@ -15,6 +15,7 @@ from starsmith.plans import (
     fact_maintenance,
     facts,
     history,
+    monthly_fact,
     previews,
     prices,
     refresh,
@@ -59,7 +60,8 @@ JOBS = {
     calendars.dim_date: load_sql.ORDER_CALENDAR,
     calendars.dim_date_dense: load_sql.DENSE_CALENDAR,
     facts.fact_sales: load_sql.FACT_ON_STORED_DIMENSIONS,
-    fact_maintenance.fact_sales_by_month: load_sql.FACT_ON_STORED_DIMENSIONS,
+    monthly_fact.fact_sales_by_month: load_sql.FACT_ON_STORED_DIMENSIONS,
+    monthly_fact.fact_sales_corrections: load_sql.MONTHS_ADDED_TO_EMPTY_FACT,
     fact_maintenance.fact_sales_incremental: load_sql.LINES_ADDED_TO_EMPTY_FACT,
     fact_maintenance.fact_sales_inferred_members: load_sql.FACT_WITH_INFERRED_MEMBERS,
     batches.repaired_ids: load_sql.REPAIRED_IDS,
@@ -67,6 +69,7 @@ JOBS = {
     batches.replay_customer_batches: load_sql.REPLAYED_CUSTOMERS,
     batches.dim_customer_quarantine: load_sql.RECORD_OUTCOMES,
     batches.register_customers: load_sql.CUSTOMER_REGISTER,
+    history.dim_customer_versioned: load_sql.VERSIONED_CUSTOMERS,
     history.customer_version_history: load_sql.CUSTOMER_VERSIONS,
     history.orders_with_customer_version: load_sql.ORDERS_WITH_CUSTOMER_VERSION,
     prices.price_list: load_sql.PRICE_LIST,

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts
+from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, history, monthly_fact
 from starsmith.plans import sql as load_sql
 from starsmith.schemas import FACT
 from tests.comparison import assert_matches_sql, rows_of
@@ -42,23 +42,52 @@ def test_an_incremental_load_equals_a_rebuild_and_rewrites_nothing(spark, awkwar
 
 def test_a_backfill_rebuilds_its_months_only(spark, tables, warehouse):
     source, period = tables("sf0.001"), "datekey // 100 BETWEEN 202411 AND 202502"
-    fact_maintenance.fact_sales_by_month(spark, source, warehouse)
+    monthly_fact.fact_sales_by_month(spark, source, warehouse)
     before = set(warehouse.table("factsales").folders())
     expected = f"""
         SELECT {", ".join(FACT.names)} FROM ({load_sql.REFRESHED_STAR}) WHERE {period}
         UNION ALL FROM ({load_sql.FACT_ON_STORED_DIMENSIONS}) WHERE NOT {period}
     """
     for _ in range(2):
-        months = fact_maintenance.fact_month_backfill(spark, source, warehouse, 202411, 202502)
+        months = monthly_fact.fact_month_backfill(spark, source, warehouse, 202411, 202502)
         assert_matches_sql(warehouse.read("factsales"), expected, source)
     replaced = {int(folder[-6:]) for folder in before - set(warehouse.table("factsales").folders())}
     assert replaced == {row.order_month for row in months.collect() if row.rebuilt} == {202411, 202412, 202501, 202502}
 
 
+def test_corrections_rewrite_the_months_with_a_changed_a_moved_or_a_deleted_line(spark, awkward, warehouse, tmp_path):
+    monthly_fact.fact_sales_corrections(spark, awkward, warehouse)
+    before = set(warehouse.table("factsales").folders())
+    lines = [line for line in AWKWARD["src_detail"] if line[0] not in (7, 8)] + [(7, 1, -6, 4, "3", "12")]
+    orders = [order for order in AWKWARD["src_header"] if order[0] != 12] + [(12, "2025-11-30 10:00", 1, 1)]
+    corrected = write_sources(tmp_path / "corrected", **{**AWKWARD, "src_detail": lines, "src_header": orders})
+    for outdated in ({202312, 202508, 202511, 202512}, set()):
+        months = monthly_fact.fact_sales_corrections(spark, corrected, warehouse)
+        assert {row.order_month for row in months.collect() if row.rebuilt} == outdated
+    expected = f"SELECT {', '.join(FACT.names)} FROM ({load_sql.REFRESHED_STAR})"
+    assert_matches_sql(warehouse.read("factsales"), expected, corrected)
+    untouched = {int(folder[-6:]) for folder in before & set(warehouse.table("factsales").folders())}
+    assert untouched == {202412, 202505, 202506, 202510}
+
+
+def test_a_versioned_customer_keeps_its_past_and_a_rerun_adds_nothing(spark, awkward, warehouse, tmp_path):
+    for _ in range(2):
+        versions = history.dim_customer_versioned(spark, awkward, warehouse)
+        assert_matches_sql(versions, load_sql.VERSIONED_CUSTOMERS, awkward)
+    moved_back = {"src_customer": [(1, 1, 2)], "src_header": [(1, "2026-02-01 09:00", 1, 1)]}
+    later = history.dim_customer_versioned(spark, write_sources(tmp_path / "later", **AWKWARD | moved_back), warehouse)
+    assert later.count() == versions.count() + 1
+    assert [row[3:] for row in sorted(later.where("customerid = 1").collect())] == [
+        (2, None, date(2025, 12, 30)),
+        (1, date(2025, 12, 30), date(2026, 2, 1)),
+        (2, date(2026, 2, 1), None),
+    ]
+
+
 @pytest.mark.parametrize("period", [(202503, 202502), (202500, 202502), (202511, 202513)])
 def test_a_backfill_needs_a_real_period(period):
     with pytest.raises(ValueError, match="yyyyMM"):
-        fact_maintenance.months_between(*period)
+        monthly_fact.months_between(*period)
 
 
 def test_a_later_upsert_fills_a_placeholder_and_keeps_its_key(spark, awkward, warehouse):

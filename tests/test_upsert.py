@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starsmith.errors import BatchRefused, MissingColumns
+from starsmith.operators.conform import empty_frame
 from starsmith.operators.keys import key_violations, new_surrogate_keys, require_unique_keys
 from starsmith.operators.upsert import compare_rows, insert_if_absent, scd1_changes, scd1_upsert
 from tests.comparison import plan_of, rows_of
@@ -42,6 +43,13 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, configure):
     assert dict(merged.groupBy("value").count().collect()) == {"old": 99_999, "new": 1, None: 1}
 
 
+def test_the_first_upsert_into_a_table_needs_no_join(spark):
+    batch = spark.range(3).selectExpr("id", "id AS value")
+    merged = scd1_upsert(empty_frame(spark, batch.schema), batch, ["id"], ["value"])
+    assert "Join" not in plan_of(merged)
+    assert rows_of(merged) == rows_of(batch)
+
+
 def test_a_batch_must_have_the_columns_that_it_overwrites(spark):
     with pytest.raises(MissingColumns, match="value"):
         scd1_upsert(frame(spark, "id int, value int", []), frame(spark, "id int", []), ["id"], ["value"])
