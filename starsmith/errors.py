@@ -10,7 +10,7 @@ class MissingColumns(InvalidData):
 
 
 class BatchRefused(InvalidData):
-    """A batch has a null, repeated or malformed id. Nothing of it was written."""
+    """A batch has a null or repeated key. Nothing of it was written."""
 
 
 class TableNotFound(LookupError):

@@ -1,17 +1,17 @@
-"""Products that are ordered together. A basket is the set of different products of one order."""
+"""Products that are ordered together. A basket is the set of different products of one order, of any size."""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.operators.cooccurrence import frequent_pairs
-from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
-from starsmith.runtime.scratch import land, materialize
+from starsmith.operators.cooccurrence import frequent_items, frequent_pairs, with_item_counts
+from starsmith.operators.itemsets import frequent_sets
+from starsmith.operators.lookup import join_lookup
+from starsmith.runtime.scratch import land
 from starsmith.runtime.steps import map_concurrently
 from starsmith.sources.locations import SourceLocation, open_sources
 
@@ -21,18 +21,16 @@ def _entries(spark: SparkSession, source: SourceLocation) -> DataFrame:
     return land(lines.selectExpr("salesorderid AS basket", "productid AS item").distinct())
 
 
-def _common_items(entries: DataFrame, min_baskets: int) -> DataFrame:
-    return entries.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-
-
 def product_pairs(spark: SparkSession, source: SourceLocation, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of products that share at least ``min_baskets``, and their lift over chance."""
+    """Find the pairs of products that share at least ``min_baskets``.
+
+    ``lift`` says how many times more often they do than two unrelated products of the same popularity would.
+    """
     entries = _entries(spark, source)
-    summaries = [entries.groupBy("basket").agg(F.count("*").alias("size")), _common_items(entries, min_baskets)]
-    sizes, items = map_concurrently(spark, materialize, summaries)
+    summaries = [entries.groupBy("basket").agg(F.count("*").alias("size")), frequent_items(entries, min_baskets)]
+    sizes, items = map_concurrently(spark, land, summaries)
     pairs = frequent_pairs(join_lookup(entries, items.select("item"), "item", "semi"), sizes, min_baskets)
-    counts = [Lookup(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}") for side in "ab"]
-    return join_lookups(materialize(pairs), *counts).selectExpr(
+    return with_item_counts(pairs, items).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "baskets",
@@ -47,20 +45,15 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Find the product sets of any size that are in at least ``min_baskets`` and ``min_support`` of all baskets.
 
-    Rare products are removed before baskets are gathered. That bounds a basket by the number of frequent products,
-    which is at most the mean basket size divided by ``min_support``. FP-growth then mines them without candidates.
+    Single products count as sets. However many orders there are, the number of frequent products is at most the mean
+    basket size divided by ``min_support``.
     """
     entries = _entries(spark, source)
     all_baskets = entries.select("basket").distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets * Fraction(str(min_support))))
-    common = join_lookup(entries, _common_items(entries, threshold).select("item"), "item", "semi")
-    baskets = materialize(common.groupBy("basket").agg(F.collect_list("item").alias("items")).select("items"))
-    # FP-growth takes a share and rounds the count up. Half a basket less keeps rounding errors from adding one.
-    share = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    sets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return sets.where(F.col("freq") >= threshold).select(
-        F.sort_array("items").alias("productids"),
+    return frequent_sets(entries, threshold).select(
+        F.col("items").alias("productids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        "baskets",
+        (F.col("baskets") / all_baskets).alias("support"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.measures import totals_of
@@ -14,13 +14,25 @@ from starsmith.sources.locations import SourceLocation, open_sources
 # A bulk order weighs like one of this many lines, so that it does not look like a doubled extract by itself.
 _BULK_ORDER_LINES = 20
 _LEVEL_DAYS_EACH_SIDE = 14
+_SILENT_DAYS = 31
 # The 90th percentile of the absolute value of a standard normal variable.
 _NORMAL_P90 = 1.645
 _INCOMPLETE_BELOW, _DOUBLED_ABOVE = 0.6, 1.6
 
 
+def _days_to_judge(order_days: DataFrame) -> Column:
+    """An array of the days with orders and the silent days soon after them, up to the last order.
+
+    A long silence is not filled to its end, so one mistyped year does not add centuries of days.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(_SILENT_DAYS)))
+    days = order_days.withColumn("later", later).select(F.date_add("order_day", "later").alias("day"))
+    last_day = order_days.agg(F.max("order_day")).scalar()
+    return days.where(F.col("day") <= last_day).agg(F.collect_set("day")).scalar()
+
+
 def _daily_sales(orders: DataFrame) -> DataFrame:
-    """Sales per day of each territory and of all together, from its first order to anyone's last, silent days too."""
+    """Sales per day of each territory, from its first order on, and of all together. Silent days show 0."""
     series = [["territoryid", "order_day"], ["order_day"]]
     daily = orders.groupingSets(series, "territoryid", "order_day").agg(
         F.count("*").alias("order_count"),
@@ -28,10 +40,9 @@ def _daily_sales(orders: DataFrame) -> DataFrame:
         F.sum(F.least("line_count", F.lit(_BULK_ORDER_LINES))).alias("volume"),
     )
     daily = materialize(daily)
-    last_day = daily.agg(F.max("order_day")).first()[0]
     firsts = daily.groupBy("territoryid").agg(F.min("order_day").alias("first_day"))
-    offsets = firsts.withColumn("n", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last_day), "first_day"))))
-    grid = offsets.select("territoryid", F.date_add("first_day", "n").alias("order_day"))
+    firsts = firsts.withColumn("days", _days_to_judge(daily.where("territoryid IS NULL")))
+    grid = firsts.withColumn("order_day", F.explode("days")).where("order_day >= first_day").select(*series[0])
     filled = daily.unionByName(grid, allowMissingColumns=True)
     return filled.groupBy(*grid.columns).agg(*totals_of("order_count", "line_count", "revenue", "volume"))
 

@@ -28,7 +28,11 @@ def _with_features(customers: DataFrame) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source: SourceLocation, segments: int = 5, starts: int = 2) -> DataFrame:
-    """Group the customers that have bought into ``segments`` by k-means, keeping the best of several ``starts``."""
+    """Group the customers that have bought into ``segments`` by k-means, keeping the best of several ``starts``.
+
+    Customers are compared by recency, number of orders and revenue, each on a standardised logarithmic scale, so that
+    the largest accounts don't get segments to themselves.
+    """
     orders = dated_orders(order_totals(open_sources(spark, source))).where("customerid IS NOT NULL")
     customers = purchase_summary(orders).select("customerid", *_MEASURES)
     if customers.isEmpty():

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
-from starsmith.runtime.scratch import land
+from starsmith.runtime.scratch import land, materialize
 from starsmith.runtime.sizes import shuffle_partitions
 
 BLOCK_SIZE = 256
@@ -60,6 +60,17 @@ def _add_baskets_set_aside(counts: DataFrame, aside: DataFrame, entries: DataFra
     return counts.union(gained).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
+def frequent_items(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """Every ``item`` of distinct (basket, item) rows that is in at least ``min_baskets``, with its ``baskets``."""
+    return entries.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+
+
+def with_item_counts(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """``frequent_pairs`` with ``baskets_a`` and ``baskets_b``, each item's own count in ``frequent_items``."""
+    counts = [Lookup(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}") for side in "ab"]
+    return join_lookups(materialize(pairs), *counts)
+
+
 def frequent_pairs(entries: DataFrame, sizes: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every pair ``item_a`` < ``item_b`` that shares at least ``min_baskets``, with the number of those ``baskets``.
 

@@ -1,5 +1,5 @@
 """The jobs that load the sales warehouse.
 
 A job takes ``(spark, source, warehouse)``: where the order system's tables are, and where the warehouse is. It
-returns the table that it published. Without a warehouse it makes a trial load into scratch storage.
+usually returns the table that it published. Without a warehouse it makes a trial load into scratch storage.
 """

@@ -14,7 +14,7 @@ from starsmith.operators.keys import key_violations
 from starsmith.operators.lookup import join_lookup
 from starsmith.operators.upsert import last_per_key
 from starsmith.plans.dimensions import merge_members, open_load, open_preview
-from starsmith.runtime.scratch import land, materialize
+from starsmith.runtime.scratch import land
 from starsmith.runtime.steps import run_concurrently
 from starsmith.schemas import CUSTOMER
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
@@ -117,14 +117,14 @@ def dim_customer_quarantine(
     """
     sources, target = open_load(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
     known = target.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema).select(CUSTOMER.natural_id, CUSTOMER.key)
-    records = materialize(repair_records(sources["customer_batches"].distinct()))
+    records = land(repair_records(sources["customer_batches"].distinct()).drop("firstname", "lastname"))
     batch_key = ["batchid", "customerid"]
     clashes = land(key_violations(records.where("NOT malformed"), batch_key))
     reason = F.when(F.col("malformed"), MALFORMED_ID).when(F.isnotnull("row_count"), REPEATED_ID)
     judged = join_lookup(records, clashes, batch_key, "left").withColumn("reason", reason)
 
     good = judged.where("reason IS NULL").select(*RECORD_ORDER, CUSTOMER.natural_id, *CUSTOMER.attributes)
-    latest = materialize(last_per_key(good, ["customerid"], RECORD_ORDER))
+    latest = land(last_per_key(good, ["customerid"], RECORD_ORDER))
     bad = judged.where("reason IS NOT NULL").select("delivered.*", "reason")
     set_aside = partial(target.table(QUARANTINE_TABLE).replace, bad)
     run_concurrently(spark, [set_aside, partial(merge_members, target, CUSTOMER, latest.drop(*RECORD_ORDER))])

@@ -59,7 +59,8 @@ def last_price_paid(
 ) -> DataFrame:
     """Keep the last price that each customer paid for each product.
 
-    The history before ``cutoff`` is upserted first and the newer orders second. A stored pair keeps its first date.
+    The history before ``cutoff`` is upserted first and the newer orders second. A stored pair keeps its first date,
+    while its last date, last price and ``batch_lines`` are overwritten.
     """
     sources = open_sources(spark, source, *ORDER_TABLES)
     table = open_warehouse(spark, warehouse).table(LAST_PRICE_TABLE)

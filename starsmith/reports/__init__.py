@@ -1 +1,5 @@
-"""Sales reports. Those that take a ``SalesLocation`` run on a published warehouse as well as on the sources."""
+"""Sales reports. Those that take a ``SalesLocation`` run on a published warehouse as well as on the sources.
+
+A sale is an order line that reaches the fact, and its territory is the order's. ``revenue`` is the exact sum of the
+booked line totals and ``units`` that of the quantities: nulls count as 0, and returns count as the negatives they are.
+"""

@@ -27,7 +27,10 @@ def purchase_summary(orders: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """Summarise every customer, with or without sales, by recency, number of orders and revenue."""
+    """Summarise every customer, with or without sales, by recency, number of orders and revenue.
+
+    ``recency_days`` runs from the customer's last order to the latest day of all sales, not to today.
+    """
     sales = open_sales(spark, source)
     customers = sales.customers().select("customerid", "fullname")
     valued = customers.join(purchase_summary(sales.by_order()), "customerid", "left")
@@ -35,7 +38,10 @@ def customer_lifetime_value(spark: SparkSession, source: SalesLocation) -> DataF
 
 
 def cohort_retention(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """Follow each month's new customers: how many of them buy in each later month, and for how much."""
+    """Follow each month's new customers: how many of them buy in each later month, and for how much.
+
+    A customer's cohort is the month of its first sale. ``retention`` is the share of the cohort that is active.
+    """
     orders = open_sales(spark, source).by_order()
     active = orders.groupBy("customerid", month_index("order_day").alias("month")).agg(*totals_of("revenue"))
     # Both windows see at most one row per calendar month, however many orders a customer has.
@@ -53,7 +59,10 @@ def cohort_retention(spark: SparkSession, source: SalesLocation) -> DataFrame:
 
 
 def home_territory_flows(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """Show in which territories the customers of each home territory place their orders."""
+    """Show in which territories the customers of each home territory place their orders.
+
+    Customers without a home count under territory 0. Each home territory's ``order_share`` values add up to 1.
+    """
     sales = open_sales(spark, source)
     visits = sales.by_order().groupBy("customerid", F.col("territoryid").alias("order_territoryid"))
     visits = visits.agg(F.count("*").alias("order_count"), *totals_of("revenue"))

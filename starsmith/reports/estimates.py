@@ -32,7 +32,11 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def approx_distinct_customers(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
-    """Store one customer sketch per territory and month, and estimate active customers per period from them."""
+    """Store one customer sketch per territory and month, and estimate active customers per period from them.
+
+    A ``period`` reads like '2024-03', '2024' or 'all'. Sketches merge, so a customer who is active in several months
+    counts once in a year, and the orders are read only once. Estimates have a standard error of 0.8%.
+    """
     orders = open_sources(spark, source)["src_header"].select("orderdate", "customerid", "territoryid").dropna()
     sketches = orders.groupBy("territoryid", month_key("orderdate").alias("order_month")).agg(
         F.count("*").alias("order_count"), F.hll_sketch_agg("customerid", _SKETCH_BITS).alias("customers")

@@ -25,7 +25,11 @@ def top_products_per_territory(spark: SparkSession, source: SalesLocation, top:
 
 
 def price_realization(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """What each product earned per year, against what the same units would earn at today's list price."""
+    """What each product earned per year, against what the same units would earn at today's list price.
+
+    The dimension keeps no earlier prices, so today's applies to all years. ``realization`` is revenue over
+    ``list_value``. Sales without a quantity or without a total are left out of both.
+    """
     sales = open_sales(spark, source)
     lines = sales.by_line().where("orderqty IS NOT NULL AND linetotal IS NOT NULL")
     totals = lines.groupBy("productid", order_year()).agg(*line_totals())
@@ -41,7 +45,10 @@ def price_realization(spark: SparkSession, source: SalesLocation) -> DataFrame:
 
 
 def product_revenue_pareto(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """Rank the whole catalogue by revenue, with a running share that shows where the long tail begins."""
+    """Rank the whole catalogue by revenue, with a running share that shows where the long tail begins.
+
+    Products without sales have revenue 0, and ties go to the smaller product id.
+    """
     sales = open_sales(spark, source)
     earned = sales.by_line().groupBy("productid").agg(F.sum("linetotal").alias("revenue"))
     catalogue = sales.products().select("productid").join(earned, "productid", "left")

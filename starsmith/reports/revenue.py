@@ -47,7 +47,11 @@ def revenue_rollup_by_category(spark: SparkSession, source: SalesLocation) -> Da
 
 
 def monthly_revenue_growth(spark: SparkSession, source: SalesLocation) -> DataFrame:
-    """Each territory's revenue per month, year to date and against a year earlier. Months without sales show 0."""
+    """Each territory's revenue per month, year to date and against a year earlier. Months without sales show 0.
+
+    All territories cover the same months, from the first sale to the last. There is no ``prior_year_revenue`` in the
+    first twelve, and no ``growth`` unless it is above 0.
+    """
     orders = open_sales(spark, source).by_order()
     monthly = orders.groupBy("territoryid", month_index("order_day").alias("month")).agg(*totals_of("revenue"))
     monthly = materialize(monthly)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,10 +19,11 @@ class Folder:
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> Any:
         return self._path_class(f"{self.uri}/{name}")
 
     def contains(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))
 
     def matches(self, pattern: str) -> list[str]:
@@ -33,6 +36,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -43,9 +47,18 @@ class Folder:
             stream.write(text.encode())
         return not self.contains(name) and self._files.rename(draft, self._path(name))
 
-    def make_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Create a subfolder under a new name, which lasts until the application ends."""
         child = self._path(f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """The location of a subfolder under a new name, which is removed when the block ends."""
+        child = self._path(f"{prefix}-{uuid4().hex}")
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

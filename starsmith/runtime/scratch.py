@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from starsmith.runtime.folders import Folder
 
 # An application's own folder within a shared one, by the application's id and the shared folder.
 _OWN_FOLDERS: dict[tuple[str, str], str] = {}
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,19 +24,34 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary_child("starsmith")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").child_until_exit("starsmith")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location on shared storage, which lasts until the application ends."""
+def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _OWN_FOLDERS:
-        _OWN_FOLDERS[owner] = Folder(spark, shared).make_temporary_child("starsmith")
-    return f"{_OWN_FOLDERS[owner]}/{purpose}-{uuid4().hex}"
+        _OWN_FOLDERS[owner] = Folder(spark, shared).child_until_exit("starsmith")
+    return _OWN_FOLDERS[owner]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location on shared storage, which lasts until the application or the ``scratch_scope`` ends."""
+    return f"{_SCOPE_FOLDER.get() or _own_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch locations that the block uses when it ends, so that a long run does not pile them up."""
+    with Folder(spark, _own_folder(spark)).temporary_child("scope") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from threading import Event
 from time import sleep
@@ -64,8 +65,8 @@ def map_concurrently(
             raise
 
     with ThreadPoolExecutor(at_once) as pool:
-        # Each item is wrapped separately, so that each thread gets its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(guarded), item) for item in items]
+        # Each item gets its own copy of the caller's context variables and of its Spark job properties.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(guarded), item) for item in items]
     return [future.result() for future in futures]
 
 

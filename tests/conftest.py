@@ -31,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A task may fail once, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -241,6 +241,13 @@ def test_a_lost_day_shows_in_the_total_of_territories_too_small_to_tell(spark, t
     assert [row[:2] for row in days.where("verdict != 'usual'").collect()] == [(None, lost)]
 
 
+def test_a_mistyped_year_does_not_add_centuries_of_silent_days(spark, tmp_path):
+    orders = [(1, "2025-01-01", 1, 1), (2, "9999-12-31", 1, 1)]
+    lines = [(number, 1, 1, 1, "1", "1") for number in (1, 2)]
+    days = unusual_sales_days(spark, write_sources(tmp_path, src_header=orders, src_detail=lines))
+    assert sorted(row.order_count for row in days.where("territoryid = 1").collect()) == [0] * 31 + [1, 1]
+
+
 def test_territories_with_hardly_any_sales_raise_no_alarm(spark, awkward):
     days = unusual_sales_days(spark, awkward).collect()
     assert {row.verdict for row in days} == {"usual"}

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starsmith.errors import InvalidData
-from starsmith.runtime.scratch import land, scratch_folder
+from starsmith.runtime.scratch import land, scratch_folder, scratch_scope
 from starsmith.runtime.sizes import across_cores, fits_in_memory
 from starsmith.runtime.steps import Retry, map_concurrently
 from starsmith.schemas import LINE_IDS
@@ -20,6 +20,19 @@ def test_intermediate_results_lie_in_the_folder_that_the_cluster_names(spark):
     assert all(Path(urlparse(file).path).is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
 
 
+def test_a_scope_frees_what_was_landed_in_it_from_any_thread_and_nothing_else(spark):
+    def landed_file(size):
+        return Path(urlparse(land(spark.range(size)).inputFiles()[0]).path)
+
+    before = landed_file(1)
+    with scratch_scope(spark):
+        within = [landed_file(1), *map_concurrently(spark, landed_file, [2, 3])]
+        assert all(file.exists() for file in within)
+    assert not any(file.exists() for file in within)
+    assert before.exists()
+    assert landed_file(1).parents[1] == before.parents[1]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.sparkContext.master = "yarn"

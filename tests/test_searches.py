@@ -1,4 +1,4 @@
-"""Components, near-equal texts and frequent pairs, each against brute force."""
+"""Components, near-equal texts, frequent pairs and frequent sets, each against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -9,6 +9,7 @@ import pytest
 from starsmith.mining.baskets import frequent_product_sets
 from starsmith.operators.components import connected_components
 from starsmith.operators.cooccurrence import frequent_pairs
+from starsmith.operators.itemsets import frequent_sets
 from starsmith.operators.similarity import single_edit_pairs
 from tests.comparison import rows_of
 from tests.samples import frame, write_sources
@@ -46,9 +47,13 @@ def test_no_pair_of_texts_one_edit_apart_is_missed_or_invented(spark):
     assert rows_of(found.select("grp", "a.name", "b.name")) == expected
 
 
-def pairs_in(spark, baskets, min_baskets, **options):
+def entries_of(spark, baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    entries = frame(spark, "basket bigint, item bigint", rows)
+    return frame(spark, "basket bigint, item bigint", rows)
+
+
+def pairs_in(spark, baskets, min_baskets, **options):
+    entries = entries_of(spark, baskets)
     sizes = entries.groupBy("basket").count().withColumnRenamed("count", "size")
     return rows_of(frequent_pairs(entries, sizes, min_baskets, **options))
 
@@ -68,6 +73,26 @@ def test_giant_baskets_are_counted_without_being_expanded(spark):
     assert pairs_in(spark, baskets, 5) == Counter([(1, 2, 5)])
 
 
+def sets_in(spark, baskets, min_baskets):
+    found = frequent_sets(entries_of(spark, baskets), min_baskets)
+    return Counter((tuple(items), count) for items, count in found.collect())
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_every_frequent_set_is_found_once_with_its_count(spark, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    chance = random.Random(4)
+    baskets = [sorted(chance.sample(range(-3, 9), size)) for size in [1, 2, 3, 5, 7] * 8 + [12]]
+    counts = Counter(subset for basket in baskets for size in range(1, 13) for subset in combinations(basket, size))
+    assert sets_in(spark, baskets, 4) == Counter((subset, count) for subset, count in counts.items() if count >= 4)
+
+
+def test_a_basket_of_thousands_of_frequent_items_counts_like_any_other(spark):
+    baskets = [range(3000), [1, 2, 3], [1, 2, 3], *([item] for item in range(4, 3000) for _ in range(2))]
+    sets = [(1, 2), (1, 3), (2, 3), (1, 2, 3), *((item,) for item in range(1, 3000))]
+    assert sets_in(spark, baskets, 3) == Counter((items, 3) for items in sets)
+
+
 def test_a_set_is_frequent_from_exactly_the_threshold(spark, tmp_path):
     baskets = [[1, 2, 3]] * 7 + [[3, 4]] * 6 + [[order] for order in range(100, 187)] + [[None]]
     lines = [(order, at, item, 1, "1", "1") for order, items in enumerate(baskets) for at, item in enumerate(items * 2)]
