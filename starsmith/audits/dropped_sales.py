@@ -30,7 +30,7 @@ def _memberships(sources: Sources, stored: Mapping[Dimension, DataFrame]) -> dic
     return {dimension: membership(dimension) for dimension in stored}
 
 
-def _judged_orders(sources: Sources, memberships: Mapping[Dimension, Lookup]) -> DataFrame:
+def _flagged_orders(sources: Sources, memberships: Mapping[Dimension, Lookup]) -> DataFrame:
     """Every order with the reasons that apply to all its lines."""
     orders = join_lookups(sources["src_header"], memberships[TERRITORY], memberships[CUSTOMER])
     return orders.select(
@@ -53,7 +53,7 @@ def rejected_sales(spark: SparkSession, source: SourceLocation, warehouse: Wareh
     """
     sources, stored = open_preview(spark, source, warehouse, reads=SALES_SOURCES)
     memberships = _memberships(sources, stored)
-    orders = Lookup(_judged_orders(sources, memberships), "salesorderid", "left")
+    orders = Lookup(_flagged_orders(sources, memberships), "salesorderid", "left")
     lines = join_lookups(_lines(sources), memberships[PRODUCT], orders)
     flagged = lines.withColumns({"no_order": F.isnull("no_date"), "no_product": F.isnull("has_product")}).fillna(False)
     rejected = flagged.where(" OR ".join(REASONS)).select(*LINE_IDS, *REASONS, "linetotal")
@@ -82,5 +82,5 @@ def load_reconciliation(spark: SparkSession, source: SourceLocation, warehouse:
         sums = {stage: total(F.when(reached, F.col(measure))) for stage, reached in reaches.items()}
         sums["dropped"] = sums["source"] - sums["loaded"]
         columns += [value.alias(f"{stage}_{measure}") for stage, value in sums.items()]
-    judged = per_order.join(_judged_orders(sources, memberships), "salesorderid", "left")
-    return judged.groupBy(default_zero("order_month").alias("order_month")).agg(*columns)
+    flagged = per_order.join(_flagged_orders(sources, memberships), "salesorderid", "left")
+    return flagged.groupBy(default_zero("order_month").alias("order_month")).agg(*columns)

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
+from starsmith.errors import InvalidData, TableNotFound, WriteConflict
 from starsmith.mining import baskets, duplicates
 from starsmith.models import anomalies, forecast, recommendations, repeat_purchase, segments, subcategories
 from starsmith.plans import (
@@ -312,4 +313,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsmith").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    try:
+        arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    except (InvalidData, TableNotFound, WriteConflict) as error:
+        raise SystemExit(f"starsmith: {error}") from error

@@ -14,7 +14,7 @@ class BatchRefused(InvalidData):
 
 
 class TableNotFound(LookupError):
-    """A warehouse table was read before anything was published to it."""
+    """A source table is missing, or a warehouse table was read before anything was published to it."""
 
 
 class WriteConflict(RuntimeError):

@@ -38,11 +38,6 @@ def date_key(day: ColumnOrName) -> Column:
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
-def month_of_date_key(key: ColumnOrName) -> Column:
-    """The yyyyMM part of a ``date_key``."""
-    return F.floor(as_column(key) / 100).cast("int")
-
-
 def month_index(day: ColumnOrName) -> Column:
     """Months since January of year 0, so that consecutive months differ by 1."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -20,7 +20,7 @@ _NORMAL_P90 = 1.645
 _INCOMPLETE_BELOW, _DOUBLED_ABOVE = 0.6, 1.6
 
 
-def _days_to_judge(order_days: DataFrame) -> Column:
+def _days_to_rate(order_days: DataFrame) -> Column:
     """An array of the days with orders and the silent days soon after them, up to the last order.
 
     A long silence is not filled to its end, so one mistyped year does not add centuries of days.
@@ -41,7 +41,7 @@ def _daily_sales(orders: DataFrame) -> DataFrame:
     )
     daily = materialize(daily)
     firsts = daily.groupBy("territoryid").agg(F.min("order_day").alias("first_day"))
-    firsts = firsts.withColumn("days", _days_to_judge(daily.where("territoryid IS NULL")))
+    firsts = firsts.withColumn("days", _days_to_rate(daily.where("territoryid IS NULL")))
     grid = firsts.withColumn("order_day", F.explode("days")).where("order_day >= first_day").select(*series[0])
     filled = daily.unionByName(grid, allowMissingColumns=True)
     return filled.groupBy(*grid.columns).agg(*totals_of("order_count", "line_count", "revenue", "volume"))
@@ -58,9 +58,9 @@ def _with_expected_volume(days: DataFrame) -> DataFrame:
 
 
 def unusual_sales_days(spark: SparkSession, source: SourceLocation, threshold: float = 4.0) -> DataFrame:
-    """Judge every day of every territory as 'usual', 'incomplete' or 'doubled'.
+    """Rate every day of every territory as 'usual', 'incomplete' or 'doubled'.
 
-    Rows without a territory judge all territories together. A faulty extract hits them all, so it shows there even
+    Rows without a territory rate all territories together. A faulty extract hits them all, so it shows there even
     where each one alone sells too little to tell.
 
     ``volume`` counts lines, with bulk orders damped. ``score`` is its distance from the expected volume in standard
@@ -81,5 +81,5 @@ def unusual_sales_days(spark: SparkSession, source: SourceLocation, threshold: f
         .when((score > threshold) & (volume > _DOUBLED_ABOVE * expected), "doubled")
         .otherwise("usual")
     )
-    judged = days.withColumn("score", F.col("residual") / F.greatest(learned, least)).withColumn("verdict", verdict)
-    return judged.drop("weekday_volume", "residual")
+    rated = days.withColumn("score", F.col("residual") / F.greatest(learned, least)).withColumn("verdict", verdict)
+    return rated.drop("weekday_volume", "residual")

@@ -57,7 +57,7 @@ def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFra
     visits = by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned"))
     last, page = F.col("owned") + top, F.col("page")
     pages = visits.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
-    # A fixed number of partitions, because adaptive execution would judge these rows by their size before expansion.
+    # A fixed number of partitions, because adaptive execution would merge these rows by their size before expansion.
     pages = materialize(pages.repartition(shuffle_partitions(pages.sparkSession), "customerid", "taste", "page"))
     return pages.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last)))).drop("page")
 

@@ -24,7 +24,7 @@ _HELD_OUT_EVERY = 5
 
 @dataclass(frozen=True)
 class _Subcategories:
-    """Parallel lists with one entry per subcategory. These are a short reference list at any number of products."""
+    """Parallel lists with one entry per subcategory. Their number does not grow with that of the products."""
 
     ids: list[int]
     shares: list[float]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.ordered import OrderedGroups, has_large_group
+from starsmith.operators.ordered import in_group_order
 
 
 def join_as_of(
@@ -33,6 +33,5 @@ def join_as_of(
     position = ["_time", "_is_row", "_tie"]
     changes = entries(versions, version_order, is_row=False).select(*keys, *position, attributes)
     timeline = entries(rows, row_order, is_row=True).unionByName(changes, allowMissingColumns=True)
-    ordered = OrderedGroups.of(timeline, keys, position, split=has_large_group(timeline, keys))
-    filled = ordered.with_latest("_in_force", F.col("_version")).rows()
+    filled = in_group_order(timeline, keys, position, lambda groups: groups.with_latest("_in_force", F.col("_version")))
     return filled.where("_is_row").select(*rows.columns, "_in_force.*")

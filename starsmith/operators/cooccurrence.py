@@ -33,7 +33,7 @@ def _within_blocks(blocks: DataFrame) -> DataFrame:
 def _across_blocks(blocks: DataFrame) -> DataFrame:
     later = blocks.where("block > 0").selectExpr("basket", "items AS others", "explode(sequence(0, block - 1)) block")
     partitions = shuffle_partitions(blocks.sparkSession)
-    # A fixed number of partitions, because adaptive execution would judge these rows by their size before expansion.
+    # A fixed number of partitions, because adaptive execution would merge these rows by their size before expansion.
     tiles = blocks.join(later, ["basket", "block"]).repartition(partitions, "items", "others")
     pairs = tiles.selectExpr("explode(items) AS one", "others").selectExpr("one", "explode(others) AS other")
     return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from starsmith.functions.columns import ColumnOrName
 from starsmith.functions.numbers import default_zero
+from starsmith.operators.lookup import join_lookup
 from starsmith.runtime.scratch import land, materialize
 
 # A group of up to this many rows is left to one task.
@@ -98,11 +99,6 @@ class OrderedRows:
         return F.greatest(earlier, F.max(value).over(self.window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def has_large_group(rows: DataFrame, group_by: Sequence[ColumnOrName]) -> bool:
-    """Whether some group has more than ``SMALL_GROUP_ROWS`` rows. Only the keys are read and shuffled."""
-    return (rows.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0) > SMALL_GROUP_ROWS
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups, any of which may be too large for one task. Group keys must not be null."""
@@ -173,3 +169,24 @@ class OrderedGroups:
         else:
             joined = self.ranges.withColumn(_CARRIED, F.lit(None))
         return replace(self, ranges=joined.withColumn(name, result).drop(_CARRIED))
+
+
+def in_group_order(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    compute: Callable[[OrderedGroups], OrderedGroups],
+    merge_copies: bool = False,
+) -> DataFrame:
+    """The rows that ``compute`` makes of the ordered groups. Only the large groups pay for being cut into ranges.
+
+    Identical rows cannot be cut apart. If ``compute`` gives the same with and without them, ``merge_copies`` allows
+    for any number.
+    """
+    large = land(rows.groupBy(*group_by).count().where(F.col("count") > SMALL_GROUP_ROWS).select(*group_by))
+    if large.isEmpty():
+        return compute(OrderedGroups.of(rows, group_by, order_by, split=False)).rows()
+    small_rows, large_rows = (join_lookup(rows, large, group_by, how) for how in ("anti", "semi"))
+    whole = OrderedGroups.of(small_rows, group_by, order_by, split=False)
+    cut = OrderedGroups.of(large_rows.distinct() if merge_copies else large_rows, group_by, order_by)
+    return compute(whole).rows().unionByName(compute(cut).rows())

@@ -121,11 +121,11 @@ def dim_customer_quarantine(
     batch_key = ["batchid", "customerid"]
     clashes = land(key_violations(records.where("NOT malformed"), batch_key))
     reason = F.when(F.col("malformed"), MALFORMED_ID).when(F.isnotnull("row_count"), REPEATED_ID)
-    judged = join_lookup(records, clashes, batch_key, "left").withColumn("reason", reason)
+    checked = join_lookup(records, clashes, batch_key, "left").withColumn("reason", reason)
 
-    good = judged.where("reason IS NULL").select(*RECORD_ORDER, CUSTOMER.natural_id, *CUSTOMER.attributes)
+    good = checked.where("reason IS NULL").select(*RECORD_ORDER, CUSTOMER.natural_id, *CUSTOMER.attributes)
     latest = land(last_per_key(good, ["customerid"], RECORD_ORDER))
-    bad = judged.where("reason IS NOT NULL").select("delivered.*", "reason")
+    bad = checked.where("reason IS NOT NULL").select("delivered.*", "reason")
     set_aside = partial(target.table(QUARANTINE_TABLE).replace, bad)
     run_concurrently(spark, [set_aside, partial(merge_members, target, CUSTOMER, latest.drop(*RECORD_ORDER))])
 
@@ -133,7 +133,7 @@ def dim_customer_quarantine(
         "recordid", F.when(F.isnull(CUSTOMER.key), "inserted").otherwise("updated").alias("effect")
     )
     outcome = F.coalesce("reason", "effect", F.lit("superseded")).alias("outcome")
-    return judged.join(applied, "recordid", "left").select("recordid", "batchid", "customerid", outcome)
+    return checked.join(applied, "recordid", "left").select("recordid", "batchid", "customerid", outcome)
 
 
 def register_customers(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.dates import date_key
 from starsmith.functions.text import UNKNOWN
-from starsmith.operators.conform import fill_unnamed_columns
+from starsmith.operators.conform import conform_columns, fill_unnamed_columns
 from starsmith.operators.lookup import join_lookups, unseen_rows
 from starsmith.plans.dimensions import INFERRED, merge_members, open_load
 from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, update_members_and_days, with_attributes
@@ -49,14 +49,14 @@ def fact_sales_incremental(
     """
     sources, target = open_load(spark, source, warehouse, reads=ORDER_SYSTEM)
     fact, orders = target.table(FACT_TABLE), sources["src_header"]
-    stored = fact.read_or_empty(FACT)
+    stored = conform_columns(fact.read_or_empty(FACT), FACT)
     steps = [
         lambda: land(unseen_rows(stored, sources["src_detail"], LINE_IDS)),
         lambda: update_members_and_days(sources, target, orders),
     ]
     missing, _ = run_concurrently(spark, steps)
     their_orders = orders.join(missing.select("salesorderid").distinct(), "salesorderid", "semi")
-    added = fact.append(fact_rows(their_orders, missing, target))
+    added = conform_columns(fact.append(fact_rows(their_orders, missing, target)), FACT)
 
     origin = F.when(F.col("datekey") < date_key(F.lit(last_load)), "recovered").otherwise("new")
     rows = stored.withColumn("origin", F.lit("stored")).unionByName(added.withColumn("origin", origin))

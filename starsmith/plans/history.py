@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.numbers import default_zero
 from starsmith.operators.as_of import join_as_of
 from starsmith.operators.keys import require_unique_keys
-from starsmith.operators.ordered import OrderedGroups, has_large_group
+from starsmith.operators.ordered import OrderedGroups, in_group_order
 from starsmith.operators.upsert import scd2_upsert
 from starsmith.plans.batches import RECORD_ORDER, repair_records
 from starsmith.plans.dimensions import as_members, open_preview
@@ -45,19 +44,18 @@ def dim_customer_versioned(
     return table.read()
 
 
+def _version_starts(records: OrderedGroups) -> OrderedGroups:
+    values = F.struct(*_TRACKED)
+    starts = records.with_previous("previous", values).where(~values.eqNullSafe(F.col("previous")))
+    return starts.with_row_number("version").with_next("valid_to", F.col("valid_from"))
+
+
 def customer_versions(records: DataFrame) -> DataFrame:
     """One row per run of a customer's well-formed records that agree in name and territory."""
-    valid = repair_records(records.distinct()).where("NOT malformed")
+    valid = repair_records(records).where("NOT malformed")
     valid = valid.select("customerid", *RECORD_ORDER, *_TRACKED, F.col("extracted_at").alias("valid_from"))
-    values = F.struct(*_TRACKED)
-    versions = (
-        OrderedGroups.of(valid, ["customerid"], RECORD_ORDER, has_large_group(records, [default_zero("customerid")]))
-        .with_previous("previous", values)
-        .where(~values.eqNullSafe(F.col("previous")))
-        .with_row_number("version")
-        .with_next("valid_to", F.col("valid_from"))
-        .rows()
-    )
+    # A redelivered record agrees with the copy before it, so it starts no version.
+    versions = in_group_order(valid, ["customerid"], RECORD_ORDER, _version_starts, merge_copies=True)
     return versions.select("customerid", F.col("version").cast("int"), *_TRACKED, "valid_from", "valid_to")
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.functions.dates import midnight, month_of_date_key
+from starsmith.functions.dates import midnight
 from starsmith.functions.measures import line_totals
 from starsmith.functions.numbers import default_zero
 from starsmith.functions.sketches import checksum
@@ -21,7 +20,9 @@ from starsmith.runtime.scratch import materialize
 from starsmith.runtime.steps import run_concurrently
 from starsmith.schemas import FACT, FACT_TABLE, ORDER_SYSTEM, ORDER_TABLES
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
-from starsmith.sources.parquet import ParquetWarehouse
+from starsmith.sources.parquet import ParquetWarehouse, Partitioning
+
+BY_MONTH = Partitioning("order_month", "CAST(datekey DIV 100 AS INT)")
 
 
 def months_between(first_month: int, last_month: int) -> list[int]:
@@ -45,21 +46,20 @@ def _folder_warehouse(spark: SparkSession, location: WarehouseLocation) -> Parqu
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("order_month", month_of_date_key("datekey"))
-
-
-def _store(warehouse: ParquetWarehouse, rows: DataFrame, months: Collection[int] | None = None) -> None:
-    warehouse.table(FACT_TABLE).replace_partitions(_with_month(rows), "order_month", months)
+    return rows.withColumn(BY_MONTH.name, F.expr(BY_MONTH.expression))
 
 
 def fact_sales_by_month(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Rebuild the fact in one folder per month, against the stored dimensions, so that months can be backfilled."""
+    """Rebuild the fact in one folder per month, against the stored dimensions, so that months can be backfilled.
+
+    Later loads and appends keep to this layout.
+    """
     target = _folder_warehouse(spark, warehouse)
     sources, _ = open_load(spark, source, target, reads=ORDER_TABLES)
     orders, lines = sources["src_header"], sources["src_detail"]
     steps = [partial(fact_rows, orders, lines, target), partial(add_order_days, target, orders)]
     rows, _ = run_concurrently(spark, steps)
-    _store(target, rows)
+    target.table(FACT_TABLE).replace_partitions(rows, BY_MONTH)
     return target.read(FACT_TABLE)
 
 
@@ -77,7 +77,7 @@ def fact_month_backfill(
     orders = sources["src_header"].where((F.col("orderdate") >= start) & (F.col("orderdate") < end))
     update_members_and_days(sources, target, orders)
     lines = within_id_range(sources["src_detail"], orders, "salesorderid")
-    _store(target, fact_rows(orders, lines, target), months)
+    target.table(FACT_TABLE).replace_partitions(fact_rows(orders, lines, target), BY_MONTH, only=months)
     rebuilt = F.col("order_month").between(first_month, last_month).alias("rebuilt")
     return _with_month(target.read(FACT_TABLE)).groupBy("order_month", rebuilt).agg(*line_totals())
 
@@ -110,5 +110,5 @@ def fact_sales_corrections(
     )
     outdated = [month.order_month for month in months.where("rebuilt").collect()]
     if outdated:
-        _store(target, rows, outdated)
+        target.table(FACT_TABLE).replace_partitions(rows, BY_MONTH, only=outdated)
     return months

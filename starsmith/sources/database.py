@@ -87,7 +87,10 @@ def _filled_work_table(database: Database, rows: DataFrame) -> Iterator[str]:
 
 
 class DatabaseTable(Table):
-    """An existing table keeps its column types, defaults and constraints. A missing one is created."""
+    """An existing table keeps its column types, defaults and constraints. A missing one is created.
+
+    If its surrogate key is an identity column, numbering new rows is left to the database.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, mark: Mark | None = None) -> None:
         super().__init__(spark, name, mark)
@@ -134,12 +137,21 @@ class DatabaseTable(Table):
         return self._load(rows, lambda work: [self._insert_statement(work, rows.schema)])
 
     def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
+        if rule.surrogate_key and self._generates(rule.surrogate_key):
+            rule = rule._replace(surrogate_key=None)
+        # Other columns stay out of the statement, so that new rows get their defaults.
+        written = {name.lower() for name in (*batch.columns, rule.surrogate_key) if name}
+        stored = stored.select(*(name for name in stored.columns if name in written))
         # Spark finds what changed: it compares exactly, where a database may ignore case or trailing spaces.
         changes = scd1_changes(stored, batch, *rule)
         added = changes.schema.fields[len(stored.columns) :]
         widen = [f"ALTER TABLE {self._target} ADD {_column_definition(self._database, column)}" for column in added]
         self._load(changes, lambda work: [*widen, self._merge_statement(work, changes.schema, rule)], rule.keys)
 
+    def _generates(self, column: str) -> bool:
+        with transaction(self.spark, self._database) as session:
+            return session.has_table(self._target) and session.generates(self._target, column)
+
     def _work_value(self, column: StructField, compared: bool = False) -> str:
         """A column of the work table ``w`` as the target needs it. Long text types cannot be compared."""
         dialect, value = self._database.dialect, f"w.{column.name}"

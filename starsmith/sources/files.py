@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsmith.errors import TableNotFound
 from starsmith.operators.conform import require_columns
 from starsmith.runtime.folders import Folder
 from starsmith.runtime.steps import map_concurrently
@@ -53,4 +54,6 @@ class Sources:
         return self
 
     def _open(self, name: str) -> DataFrame:
+        if name not in self:
+            raise TableNotFound(f"There is no source table {self.location(name)}")
         return read_declared(self.spark, self.location(name), SOURCE_TABLES[name])

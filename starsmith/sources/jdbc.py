@@ -120,6 +120,12 @@ class Transaction:
                     return True
         return False
 
+    def generates(self, table: str, column: str) -> bool:
+        """Whether the database numbers the column itself."""
+        query = f"SELECT {identifier(column)} FROM {identifier(table)} WHERE 1 = 0"
+        with self._prepared(query, ()) as statement, closing(statement.executeQuery()) as result:
+            return result.getMetaData().isAutoIncrement(1)
+
     @contextmanager
     def _prepared(self, sql: str, parameters: tuple) -> Iterator[Any]:
         with closing(self._connection.prepareStatement(sql)) as statement:

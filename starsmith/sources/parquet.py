@@ -15,9 +15,11 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsmith.errors import InvalidData, WriteConflict
@@ -27,6 +29,13 @@ from starsmith.runtime.folders import Folder
 from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
 
 
+class Partitioning(NamedTuple):
+    """One folder ``<name>=<value>`` per value of ``expression``, an integer in SQL over the table's columns."""
+
+    name: str
+    expression: str
+
+
 @dataclass(frozen=True)
 class _Version:
     """The content of a version file. Number 0 stands for a table that does not exist yet."""
@@ -35,6 +44,7 @@ class _Version:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    partitioning: Sequence[str] = ()
 
 
 class ParquetTable(Table):
@@ -69,28 +79,26 @@ class ParquetTable(Table):
         """Use the files where they lie, without a copy. They are needed until the table is next rewritten."""
         self._commit(self._base(), rows.schema, [Folder(self.spark, location).uri])
 
-    def replace_partitions(self, rows: DataFrame, column: str, only: Collection[int] | None = None) -> None:
-        """Store ``rows`` in one folder per value of the integer ``column``, which names the folder and is not kept.
+    def replace_partitions(
+        self, rows: DataFrame, partitioning: Partitioning, only: Collection[int] | None = None
+    ) -> None:
+        """Store ``rows`` by ``partitioning``, which all later writes keep to.
 
         With ``only``, just these values are replaced, even by no rows, and the other folders stay as they are.
         """
         if self.holds_mark():
             return
-        base = self._base()
-        kept = []
+        base, kept = self._base(), []
         if only is not None:
-            if any(f"/{column}=" not in folder for folder in base.folders):
-                raise InvalidData(f"{self.name} is not stored by {column}; replace it as a whole first")
-            replaced = tuple(f"/{column}={value}" for value in only)
+            if base.folders and tuple(base.partitioning) != partitioning:
+                raise InvalidData(f"{self.name} is not stored by {partitioning.name}; rebuild it that way first")
+            replaced = tuple(f"/{partitioning.name}={value}" for value in only)
             kept = [folder for folder in base.folders if not folder.endswith(replaced)]
-            rows = rows.where(rows[column].isin(list(only)))
-        # Rebalancing splits a large value across tasks and keeps a small one from scattering into many files.
-        written = self._write(rows.hint("rebalance", column), column)
-        added = [f"{written}/{name}" for name in self._folder.matches(f"{written}/{column}=*")]
-        self._commit(base, rows.drop(column).schema, kept + added)
+            rows = rows.where(F.expr(partitioning.expression).isin(list(only)))
+        self._commit(replace(base, partitioning=partitioning), rows.schema, kept + self._write(rows, partitioning))
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of evenly sized files. Each append adds a folder, so streams need this."""
+        """Rewrite the table as evenly sized files. Each append adds folders, so tables of streams need this."""
         self.replace(self.read().hint("rebalance"))
 
     def folders(self) -> list[str]:
@@ -109,15 +117,15 @@ class ParquetTable(Table):
 
     def _replace(self, rows: DataFrame) -> None:
         base = self._base()
-        self._commit(base, rows.schema, [self._write(rows)])
+        self._commit(base, rows.schema, self._write(rows, base.partitioning))
 
     def _insert(self, rows: DataFrame) -> DataFrame:
         base = self._base()
         if base.number:
             rows = fill_unnamed_columns(rows, StructType.fromJson(base.schema))
-        written = self._write(rows)
-        self._commit(base, rows.schema, [*base.folders, written])
-        return self._scan(rows.schema, [written])
+        written = self._write(rows, base.partitioning)
+        self._commit(base, rows.schema, base.folders + written)
+        return self._scan(rows.schema, written)
 
     def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
         self._replace(scd1_upsert(stored, batch, *rule))
@@ -140,10 +148,17 @@ class ParquetTable(Table):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
-    def _write(self, rows: DataFrame, partition_column: str | None = None) -> str:
+    def _write(self, rows: DataFrame, partitioning: Sequence[str]) -> list[str]:
+        """Write ``rows`` to new folders, which no version names yet, and return those."""
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(self._locate(folder), partitionBy=partition_column)
-        return folder
+        if not partitioning:
+            rows.write.parquet(self._locate(folder))
+            return [folder]
+        name, expression = partitioning
+        # Rebalancing splits a large value across tasks and keeps a small one from scattering into many files.
+        balanced = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
+        balanced.write.parquet(self._locate(folder), partitionBy=name)
+        return [f"{folder}/{partition}" for partition in self._folder.matches(f"{folder}/{name}=*")]
 
     def _commit(self, base: _Version, schema: StructType, folders: list[str]) -> None:
         marks = {**base.marks, self.mark.writer: self.mark.number} if self.mark else base.marks
@@ -152,7 +167,7 @@ class ParquetTable(Table):
         defaults = {column["name"]: column["metadata"] for column in base.schema.get("fields", [])}
         for column in declared["fields"]:
             column["metadata"] = defaults.get(column["name"]) or column["metadata"]
-        self._publish(_Version(base.number + 1, declared, folders, marks))
+        self._publish(_Version(base.number + 1, declared, folders, marks, base.partitioning))
 
     def _publish(self, version: _Version) -> None:
         if not self._folder.publish_text(f"_versions/{version.number:010}.json", json.dumps(asdict(version))):

@@ -5,7 +5,6 @@ import json
 import pytest
 
 from starsmith.cli import JOBS, build_parser, main
-from starsmith.errors import InvalidData
 from starsmith.plans import sql as load_sql
 from starsmith.reports import sql as report_sql
 from starsmith.sources.locations import open_warehouse
@@ -28,6 +27,11 @@ def test_a_report_with_an_option_runs_on_a_loaded_warehouse(spark, awkward, tmp_
     assert_matches_sql(spark.read.parquet(output), expected, awkward)
 
 
+def test_a_missing_source_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no source table .*src_territory"):
+        main(["stage-territory", "--source", str(tmp_path)])
+
+
 def test_the_check_fails_once_a_constraint_is_broken(awkward, warehouse, caplog):
     main(["fact-sales", "--source", awkward, "--warehouse", warehouse.location])
     main(["check", "--warehouse", warehouse.location])
@@ -59,7 +63,7 @@ def test_compacting_keeps_the_rows_and_frees_the_appended_folders(spark, warehou
 
 def test_the_direct_and_compact_loads_use_the_calendar_of_a_full_one(awkward, warehouse):
     ends = ["--source", awkward, "--warehouse", warehouse.location]
-    with pytest.raises(InvalidData, match="calendar"):
+    with pytest.raises(SystemExit, match="calendar"):
         main(["refresh-direct", *ends])
     main(["refresh", *ends, "--retries", "0"])
     sales = warehouse.read("factsales").count()

@@ -9,6 +9,7 @@ import pytest
 
 from starsmith.errors import MissingColumns, WriteConflict
 from starsmith.plans import sql as load_sql
+from starsmith.plans.dimensions import dim_territory
 from starsmith.plans.refresh import refresh_warehouse
 from starsmith.plans.staging import stage_territory
 from starsmith.runtime.steps import NO_RETRY, map_concurrently
@@ -21,6 +22,8 @@ from starsmith.sources.jdbc import Database, Transaction, scan_query, scan_table
 from tests.comparison import assert_matches_sql, largest_partition_share, rows_of
 from tests.samples import frame
 
+NARROW_TERRITORY_MEMBERS = f"SELECT * REPLACE (territoryid::INT AS territoryid) FROM ({load_sql.TERRITORY_MEMBERS})"
+
 
 def execute(spark, database, *statements):
     with transaction(spark, database) as session:
@@ -96,6 +99,21 @@ def test_a_refused_reload_is_rolled_back_and_the_definition_stays(spark, databas
     assert leftovers(spark, database) == (0, 0)
 
 
+def test_a_dimension_with_an_identity_key_and_extra_columns_keeps_its_own_rules(spark, awkward, database):
+    execute(
+        spark,
+        database,
+        """CREATE TABLE dimsalesterritory (
+               territorykey INT GENERATED ALWAYS AS IDENTITY (START WITH 100, INCREMENT BY 10), territoryid INT UNIQUE,
+               territoryname VARCHAR(50), countryregioncode VARCHAR(10), origin VARCHAR(10) NOT NULL DEFAULT 'load')""",
+        "INSERT INTO dimsalesterritory (territoryid, origin) VALUES (1, 'by hand')",
+    )
+    territories = dim_territory(spark, awkward, database)
+    assert_matches_sql(territories.drop("territorykey", "origin"), NARROW_TERRITORY_MEMBERS, awkward)
+    origins = dict(territories.select("territorykey", "origin").collect())
+    assert origins == {100: "by hand", 110: "load", 120: "load", 130: "load"}
+
+
 def test_rows_that_a_repeated_task_sent_twice_arrive_once(spark, database, monkeypatch):
     repeats = iter([1, 0])
 

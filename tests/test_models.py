@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, must not look into the future, and must cope with awkward or no rows."""
+"""Models are scored on held-out data, must not look into the future, and must cope with awkward or no rows."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starsmith.operators import ordered
 from starsmith.operators.as_of import join_as_of
-from starsmith.operators.ordered import SMALL_GROUP_ROWS, OrderedGroups, OrderedRows, has_large_group, number_rows
+from starsmith.operators.ordered import OrderedGroups, OrderedRows, in_group_order, number_rows
 from tests.comparison import largest_partition_share, rows_of
 from tests.samples import frame
 
@@ -30,9 +31,9 @@ def test_rows_are_numbered_in_order(rows):
 
 
 def test_running_values_cross_the_cuts(rows):
-    ordered = OrderedRows.of(rows, ["id"])
-    found = ordered.with_columns(
-        n=ordered.row_number(), so_far=ordered.running_total("amount"), record=ordered.max_before("amount")
+    by_id = OrderedRows.of(rows, ["id"])
+    found = by_id.with_columns(
+        n=by_id.row_number(), so_far=by_id.running_total("amount"), record=by_id.max_before("amount")
     )
     expected = rows.selectExpr(
         "*",
@@ -55,9 +56,12 @@ def test_a_hot_group_can_be_split_and_still_finds_its_neighbours(rows, split):
     assert largest_partition_share(groups.rows()) < 0.25
 
 
-def test_a_group_is_large_from_one_row_beyond_the_bound(spark):
-    groups = [spark.range(size).selectExpr("7 AS grp") for size in (0, SMALL_GROUP_ROWS, SMALL_GROUP_ROWS + 1)]
-    assert [has_large_group(group, ["grp"]) for group in groups] == [False, False, True]
+@pytest.mark.parametrize("small_group_rows", [0, 100, 10_000])
+def test_it_makes_no_difference_which_groups_count_as_large(rows, monkeypatch, small_group_rows):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group_rows)
+    found = in_group_order(rows, ["grp"], ["id"], lambda groups: groups.with_row_number("n"))
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy("id")))
+    assert rows_of(found.select(*expected.columns)) == rows_of(expected)
 
 
 def test_each_row_gets_the_version_in_force_even_from_many_ranges_back(spark, rows):

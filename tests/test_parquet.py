@@ -11,10 +11,12 @@ from starsmith.errors import InvalidData, MissingColumns, WriteConflict
 from starsmith.operators.conform import conform_columns
 from starsmith.schemas import ID, PRICE, schema_of
 from starsmith.sources.files import Sources
-from starsmith.sources.parquet import ParquetTable
+from starsmith.sources.parquet import ParquetTable, Partitioning
 from tests.comparison import rows_of
 from tests.samples import frame
 
+BY_MONTH = Partitioning("month", "id DIV 100")
+
 
 def test_sources_take_their_declared_schema(spark, tmp_path):
     narrow = pa.table({"extra": [0], "Name": ["Garden"], "ProductCategoryID": pa.array([1], pa.int32())})
@@ -39,26 +41,36 @@ def test_conforming_renames_orders_and_casts(spark):
 
 def test_replacing_partitions_leaves_the_others_and_clears_emptied_ones(spark, warehouse):
     table = warehouse.table("monthly")
-    table.replace_partitions(frame(spark, "id int, month int", [(1, 1), (2, 2), (3, 3), (12, 12)]), "month")
+    table.replace_partitions(frame(spark, "id int", [(101,), (201,), (301,), (1201,)]), BY_MONTH)
     before = set(table.folders())
-    table.replace_partitions(frame(spark, "id int, month int", [(20, 2), (99, 1)]), "month", only=[2, 3])
-    assert rows_of(table.read()) == Counter([(1,), (20,), (12,)])
+    table.replace_partitions(frame(spark, "id int", [(220,), (199,)]), BY_MONTH, only=[2, 3])
+    assert rows_of(table.read()) == Counter([(101,), (220,), (1201,)])
     assert {folder.rsplit("/")[-1] for folder in before & set(table.folders())} == {"month=1", "month=12"}
     assert set(table.unused_folders()) == before - set(table.folders())
 
 
+def test_every_later_write_keeps_to_the_partitioning(spark, warehouse):
+    table = warehouse.table("monthly")
+    table.replace_partitions(spark.range(0), BY_MONTH)
+    table.replace(spark.range(199, 201))
+    table.compact()
+    assert rows_of(table.append(spark.range(299, 301))) == Counter([(299,), (300,)])
+    table.replace_partitions(spark.range(250, 251), BY_MONTH, only=[2])
+    assert rows_of(table.read()) == Counter([(199,), (250,), (300,)])
+
+
 def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, warehouse):
-    rows = frame(spark, "id int, month int", [(1, 1)])
+    rows = frame(spark, "id int", [(101,)])
     warehouse.table("flat").replace(rows)
     with pytest.raises(InvalidData, match="not stored by month"):
-        warehouse.table("flat").replace_partitions(rows, "month", only=[1])
+        warehouse.table("flat").replace_partitions(rows, BY_MONTH, only=[1])
 
 
 def test_a_write_that_is_overtaken_by_another_is_abandoned(spark, warehouse):
     class Overtaken(ParquetTable):
-        def _write(self, rows, partition_column=None):
+        def _write(self, rows, partitioning):
             warehouse.table("contested").append(spark.range(1))
-            return super()._write(rows, partition_column)
+            return super()._write(rows, partitioning)
 
     with pytest.raises(WriteConflict):
         Overtaken(spark, f"{warehouse.location}/contested").append(spark.range(5, 6))
