@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from starsmith.errors import MissingColumns
 from starsmith.functions.columns import fail_on
@@ -83,13 +83,14 @@ def default_of(column: StructField) -> str | None:
     return column.metadata.get(_DEFAULT)
 
 
+def _default_value(column: StructField) -> Column:
+    text = default_of(column)
+    return F.lit(None).cast(column.dataType) if text is None else F.lit(text)
+
+
 def fill_unnamed_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows for a table with ``schema``. The columns that ``rows`` lack take their default, or null without one."""
     require_columns(schema.names, rows.columns, "The target")
     given = {name.lower() for name in rows.columns}
-    defaults = {
-        field.name: _fit(F.lit(default_of(field)).cast("string"), StringType(), field)
-        for field in schema
-        if field.name.lower() not in given
-    }
+    defaults = {field.name: _default_value(field) for field in schema if field.name.lower() not in given}
     return conform_columns(rows.withColumns(defaults), schema)

@@ -102,7 +102,7 @@ def replay_customer_batches(
     logger.info("Refused batches and their reasons are in %s", REFUSED_BATCHES_TABLE)
     accepted = join_lookup(records, refused.select("batchid"), "batchid", "anti")
     members = accepted.selectExpr("customerid", "fullname", "territoryid", "batchid AS last_batchid")
-    merge_members(target, CUSTOMER, last_per_key(members, ["customerid"], ["last_batchid"]))
+    merge_members(target, CUSTOMER, land(last_per_key(members, ["customerid"], ["last_batchid"])))
     return target.read(CUSTOMER.table)
 
 

@@ -22,7 +22,7 @@ from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 from starsmith.sources.tables import Warehouse
 
-# A dimension gains this column with its first placeholder member. It is true until real values arrive.
+# A dimension that may hold placeholders has this column. It is true for them until their real values arrive.
 INFERRED = "inferred"
 
 
@@ -46,7 +46,7 @@ def open_load(
     sources.require(*reads, *(dimension.export for dimension in exported))
 
     def adopt(dimension: Dimension) -> None:
-        target.table(dimension.table).adopt(sources[dimension.export], sources.location(dimension.export))
+        target.adopt(dimension.table, sources[dimension.export], sources.location(dimension.export))
 
     map_concurrently(spark, adopt, exported)
     return sources, target

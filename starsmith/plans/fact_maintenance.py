@@ -7,12 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from starsmith.functions.dates import date_key
 from starsmith.functions.text import UNKNOWN
-from starsmith.operators.conform import conform_columns, fill_unnamed_columns
+from starsmith.operators.conform import conform_columns
+from starsmith.operators.keys import new_surrogate_keys
 from starsmith.operators.lookup import join_lookups, unseen_rows
-from starsmith.plans.dimensions import INFERRED, merge_members, open_load
+from starsmith.plans.dimensions import INFERRED, open_load
 from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, update_members_and_days, with_attributes
 from starsmith.plans.staging import SALES_STAGING
 from starsmith.runtime.scratch import land
@@ -65,14 +67,16 @@ def fact_sales_incremental(
 
 
 def add_placeholders(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> None:
-    """Give each id that the lines use and the dimension lacks a member named UNKNOWN."""
-    stored = warehouse.table(dimension.table).read_or_empty(dimension.schema)
-    unseen = lines.select(dimension.natural_id).dropna().distinct().join(stored, dimension.natural_id, "anti")
-    values = {dimension.label: F.lit(UNKNOWN)}
+    """Append a member named UNKNOWN for each id that the lines use and the dimension lacks."""
+    table, natural_id = warehouse.table(dimension.table), [dimension.natural_id]
+    table.create(dimension.schema, natural_id)
+    if INFERRED not in table.schema().names:
+        table.add_column(StructField(INFERRED, BooleanType()))
+    used = lines.select(*natural_id).dropna().distinct()
+    values = {dimension.label: F.lit(UNKNOWN), INFERRED: F.lit(True)}
     if dimension is CUSTOMER:
         values["territoryid"] = F.lit(0).cast(ID)
-    members = fill_unnamed_columns(land(unseen).withColumns(values), dimension.schema).drop(dimension.key)
-    merge_members(warehouse, dimension, members.withColumn(INFERRED, F.lit(True)))
+    table.append(new_surrogate_keys(table.read(), used, natural_id, dimension.key).withColumns(values))
 
 
 def fact_sales_inferred_members(

@@ -109,6 +109,10 @@ class DatabaseTable(Table):
         with transaction(self.spark, self._database) as session:
             self._create_if_missing(session, schema, keys)
 
+    def add_column(self, column: StructField) -> None:
+        with transaction(self.spark, self._database) as session:
+            session.execute(self._widen_statement(column))
+
     def last_mark(self, writer: str) -> int | None:
         with transaction(self.spark, self._database) as session:
             if not session.has_table(self._marks):
@@ -144,8 +148,7 @@ class DatabaseTable(Table):
         stored = stored.select(*(name for name in stored.columns if name in written))
         # Spark finds what changed: it compares exactly, where a database may ignore case or trailing spaces.
         changes = scd1_changes(stored, batch, *rule)
-        added = changes.schema.fields[len(stored.columns) :]
-        widen = [f"ALTER TABLE {self._target} ADD {_column_definition(self._database, column)}" for column in added]
+        widen = [self._widen_statement(column) for column in changes.schema.fields[len(stored.columns) :]]
         self._load(changes, lambda work: [*widen, self._merge_statement(work, changes.schema, rule)], rule.keys)
 
     def _generates(self, column: str) -> bool:
@@ -159,6 +162,9 @@ class DatabaseTable(Table):
             return dialect.text_as_timestamp.format(f"NULLIF({value}, '')")
         return f"CAST({value} AS {dialect.key_text})" if compared and column.dataType == StringType() else value
 
+    def _widen_statement(self, column: StructField) -> str:
+        return f"ALTER TABLE {self._target} ADD {_column_definition(self._database, column)}"
+
     def _insert_statement(self, work: str, schema: StructType) -> str:
         values = ", ".join(map(self._work_value, schema))
         return f"INSERT INTO {self._target} ({', '.join(schema.names)}) SELECT {values} FROM {work} w"

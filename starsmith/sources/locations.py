@@ -8,7 +8,7 @@ from starsmith.runtime.scratch import scratch_folder
 from starsmith.sources.database import DatabaseWarehouse
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database
-from starsmith.sources.parquet import ParquetWarehouse
+from starsmith.sources.parquet import ParquetWarehouse, TrialWarehouse
 from starsmith.sources.snapshot import DatabaseSources
 from starsmith.sources.tables import Warehouse
 
@@ -31,4 +31,6 @@ def open_warehouse(spark: SparkSession, location: WarehouseLocation = None) -> W
         return location
     if isinstance(location, Database):
         return DatabaseWarehouse(spark, location)
-    return ParquetWarehouse(spark, scratch_folder(spark, "warehouse") if location is None else str(location))
+    if location is None:
+        return TrialWarehouse(spark, scratch_folder(spark, "warehouse"))
+    return ParquetWarehouse(spark, str(location))

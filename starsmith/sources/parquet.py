@@ -20,7 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starsmith.errors import InvalidData, WriteConflict
 from starsmith.operators.conform import empty_frame, fill_unnamed_columns
@@ -68,6 +68,11 @@ class ParquetTable(Table):
             self._publish(_Version(1, schema.jsonValue()))
         self._last_read = None
 
+    def add_column(self, column: StructField) -> None:
+        base = self._base()
+        widened = StructType.fromJson(base.schema).add(column)
+        self._publish(replace(base, number=base.number + 1, schema=widened.jsonValue()))
+
     def last_mark(self, writer: str) -> int | None:
         return self._latest().marks.get(writer)
 
@@ -75,9 +80,9 @@ class ParquetTable(Table):
         version = self._last_read = self._latest()
         return self._scan(StructType.fromJson(version.schema), version.folders) if version.number else None
 
-    def adopt(self, rows: DataFrame, location: str) -> None:
-        """Use the files where they lie, without a copy. They are needed until the table is next rewritten."""
-        self._commit(self._base(), rows.schema, [Folder(self.spark, location).uri])
+    def link(self, schema: StructType, location: str) -> None:
+        """Make the Parquet files at ``location`` the table, without a copy. They are read but never changed."""
+        self._commit(self._base(), schema, [Folder(self.spark, location).uri])
 
     def replace_partitions(
         self, rows: DataFrame, partitioning: Partitioning, only: Collection[int] | None = None
@@ -187,3 +192,10 @@ class ParquetWarehouse(Warehouse):
 
     def marked(self, mark: Mark) -> ParquetWarehouse:
         return replace(self, mark=mark)
+
+
+class TrialWarehouse(ParquetWarehouse):
+    """A warehouse in scratch storage. It ends with the application, so it can use adopted files where they lie."""
+
+    def adopt(self, name: str, rows: DataFrame, location: str) -> None:
+        self.table(name).link(rows.schema, location)

@@ -53,6 +53,10 @@ class Table(ABC):
         The schema may hold column defaults from ``with_defaults``. Other tables are created by their first write.
         """
 
+    @abstractmethod
+    def add_column(self, column: StructField) -> None:
+        """Widen the table by a column that is null in its present rows, without rewriting them."""
+
     @abstractmethod
     def last_mark(self, writer: str) -> int | None:
         """The number of the writer's last committed write."""
@@ -91,10 +95,6 @@ class Table(ABC):
         last = self.last_mark(self.mark.writer) if self.mark else None
         return last is not None and last >= self.mark.number
 
-    def adopt(self, rows: DataFrame, location: str) -> None:
-        """Start the table from ``rows``, which are exactly the Parquet files at ``location``."""
-        self.replace(rows)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, even if there are none."""
         if not self.holds_mark():
@@ -165,3 +165,7 @@ class Warehouse(ABC):
         table = self.table(name)
         table.replace(rows)
         return table.read()
+
+    def adopt(self, name: str, rows: DataFrame, location: str) -> None:
+        """Start a table from a copy of ``rows``, which are exactly the Parquet files at ``location``."""
+        self.table(name).replace(rows)

@@ -101,6 +101,19 @@ def test_a_later_upsert_fills_a_placeholder_and_keeps_its_key(spark, awkward, wa
     assert (line.productkey, line.inferred_members) == (placeholder.productkey, 2)
 
 
+def test_placeholders_are_appended_to_a_copy_of_the_export(spark, awkward, warehouse):
+    dimensions.open_load(spark, awkward, warehouse)
+    (adopted,) = warehouse.table("dimproduct").folders()
+    assert warehouse.location in adopted
+    fact_maintenance.fact_sales_inferred_members(spark, awkward, warehouse)
+    assert adopted in warehouse.table("dimproduct").folders()
+
+
+def test_placeholders_work_in_a_database_too(spark, awkward, new_database):
+    fact = fact_maintenance.fact_sales_inferred_members(spark, awkward, new_database())
+    assert_matches_sql(fact, load_sql.FACT_WITH_INFERRED_MEMBERS, awkward)
+
+
 def test_refused_batches_are_listed_with_their_reasons(spark, awkward, warehouse):
     for _ in range(2):
         dimension = batches.replay_customer_batches(spark, awkward, warehouse)
