@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,10 @@ from starsmith.plans import (
     sampling,
     staging,
 )
-from starsmith.plans.refresh import LoadOptions, initial_warehouse_load, load_warehouse
+from starsmith.plans.refresh import COMPACT_LOAD, DIRECT_LOAD, LoadOptions, initial_warehouse_load, load_warehouse
 from starsmith.reports import customers, estimates, products, revenue
 from starsmith.runtime.session import build_session
-from starsmith.runtime.steps import NO_RETRY, RETRY_ONCE, Retry
+from starsmith.runtime.steps import RETRY_ONCE, Retry
 from starsmith.schemas import ORDER_SYSTEM
 from starsmith.sources.files import read_declared
 from starsmith.sources.jdbc import Database
@@ -151,10 +152,8 @@ def _supplied_calendar(spark: SparkSession, arguments: argparse.Namespace) -> ca
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the whole load: staging, dimensions, calendar and fact."""
     calendar = _supplied_calendar(spark, arguments)
-    options = LoadOptions(
-        keep_nulls=arguments.compact,
-        order_ids=not arguments.compact,
-        extend_calendar=not (arguments.compact or calendar),
+    options = replace(
+        COMPACT_LOAD if arguments.compact else LoadOptions(extend_calendar=calendar is None),
         calendar=calendar,
         log_overwrites=arguments.log_overwrites,
         resume=arguments.resume,
@@ -165,7 +164,7 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def refresh_direct(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the load step by step without its calendar steps, and stop at the first error."""
-    options = LoadOptions(extend_calendar=False, retry=NO_RETRY, steps_at_once=1)
+    options = replace(DIRECT_LOAD, steps_at_once=1)
     load_warehouse(spark, arguments.source, open_warehouse(spark, arguments.warehouse), options)
 
 

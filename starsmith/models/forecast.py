@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_index, month_key_at
@@ -25,9 +25,11 @@ _SEASON_YEARS = 5
 _GROWTH_RANGE = (0.5, 1.5)
 # A territory's order value is drawn towards the overall one with the weight of this many orders.
 _VALUE_PRIOR_ORDERS = 2000
+# A month counts for at most this many times the territory's median, in orders and in value per order.
+_ONE_OFF_FACTOR = 3
 
 
-def monthly_factors(orders_by_age: dict[int, int]) -> list[float]:
+def monthly_factors(orders_by_age: dict[int, float]) -> list[float]:
     """For each of the next twelve months, its expected orders as a share of the last twelve months' orders.
 
     ``orders_by_age`` counts all territories' orders by month, where age 1 is the latest month.
@@ -42,6 +44,14 @@ def monthly_factors(orders_by_age: dict[int, int]) -> list[float]:
     return [growth * sum(same_month) / sum(volumes) for same_month in zip(*years)]
 
 
+def _without_one_offs(history: DataFrame) -> DataFrame:
+    """Damp the months of a mass import or a giant order. The window has one row per month."""
+    orders, value = F.col("orders"), F.col("revenue").cast("double") / F.col("orders")
+    territory = Window.partitionBy("territoryid")
+    orders, value = (F.least(each, _ONE_OFF_FACTOR * F.median(each).over(territory)) for each in (orders, value))
+    return history.withColumns({"orders": orders, "revenue": orders * value})
+
+
 def territory_revenue_forecast(
     spark: SparkSession, source: SourceLocation, start: date = LAST_LOAD_DAY, months: int = 6
 ) -> DataFrame:
@@ -57,14 +67,14 @@ def territory_revenue_forecast(
     measures = [F.count("*").alias("orders"), *totals_of("revenue")]
     monthly = order_totals(sources).groupBy("territoryid", ahead).agg(*measures)
     monthly = materialize(monthly.join(sources["src_territory"], "territoryid", "semi"))
-    history = monthly.where("ahead < 0")
+    history = _without_one_offs(monthly.where("ahead < 0"))
 
     recent = history.where(F.col("ahead") >= -12 * _SEASON_YEARS)
     pooled = recent.groupBy("ahead").agg(*totals_of("orders", "revenue")).collect()
     factors = monthly_factors({-month.ahead: month.orders for month in pooled})
-    usual_value = float(sum(month.revenue for month in pooled)) / max(sum(month.orders for month in pooled), 1)
+    usual_value = sum(month.revenue for month in pooled) / max(sum(month.orders for month in pooled), 1)
 
-    revenue = total("revenue").cast("double") + _VALUE_PRIOR_ORDERS * usual_value
+    revenue = total("revenue") + _VALUE_PRIOR_ORDERS * usual_value
     order_value = F.greatest(revenue / (total("orders") + _VALUE_PRIOR_ORDERS), F.lit(0.0))
     last_year_orders = total(F.when(F.col("ahead") >= -12, F.col("orders")))
     levels = history.groupBy("territoryid").agg((last_year_orders * order_value).alias("level"))

@@ -76,7 +76,9 @@ class OrderedRows:
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows, with columns built by the methods below."""
-        return self.ranges.withColumns(columns).drop(_RANGE)
+        # Each range is one file and gets one task. The window's own hashing would stack several on some tasks.
+        spread = self.ranges.repartitionById(len(self.ranges.inputFiles()), _RANGE)
+        return spread.withColumns(columns).drop(_RANGE)
 
     def row_number(self) -> Column:
         """This row's place, counted from 1."""

@@ -1,6 +1,6 @@
 """Size checks that decide how a table is joined. They run no Spark job.
 
-The planner knows the length of files. For a join it guesses high, so a wrong guess costs time but never memory.
+They use the estimate by which Spark itself decides to broadcast: the length of the files, or a high guess for a join.
 """
 
 from __future__ import annotations

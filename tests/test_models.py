@@ -113,6 +113,15 @@ def test_every_listed_territory_with_history_gets_six_finite_forecasts(spark, aw
     assert all(0 <= row.forecast_revenue < np.inf for row in forecast.collect())
 
 
+def test_a_mass_import_and_a_giant_order_do_not_dominate_the_forecast(spark, tmp_path):
+    days = [f"{2023 + month // 12}-{month % 12 + 1:02}-15" for month in range(6, 30)] * 10 + ["2025-03-01"] * 1000
+    orders = [(number, day, 1, 1) for number, day in enumerate(days)]
+    lines = [(number, 1, 1, 1, "1", "10" if number else "1000000") for number, *_ in orders]
+    folder = write_sources(tmp_path, src_header=orders, src_detail=lines, src_territory=[(1, "North", "XA")])
+    forecasts = [row.forecast_revenue for row in territory_revenue_forecast(spark, folder).collect()]
+    assert forecasts == pytest.approx([100] * 6, rel=0.5)
+
+
 def test_monthly_factors_carry_season_and_growth_forward():
     history = {age: (110 if age <= 12 else 100) * (3 if age % 12 == 11 else 1) for age in range(1, 25)}
     assert monthly_factors(history) == pytest.approx([1.1 / 14, 3.3 / 14] + [1.1 / 14] * 10)

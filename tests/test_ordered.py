@@ -42,6 +42,7 @@ def test_running_values_cross_the_cuts(rows):
         "max(amount) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
     )
     assert rows_of(found) == rows_of(expected)
+    assert largest_partition_share(found) < 0.2
 
 
 @pytest.mark.parametrize("split", [True, False])
