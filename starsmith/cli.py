@@ -270,6 +270,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             _add_calendar_options(command)
         elif name == "retry":
             _add_retry_options(command)
+        elif parameter.annotation == "bool":
+            command.add_argument(flag, action="store_true")
         elif parameter.annotation in _OPTION_TYPES:
             default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
             command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], required=required, **default)

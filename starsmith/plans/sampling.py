@@ -1,13 +1,14 @@
-"""A small copy of the orders for trying out loads."""
+"""A small copy of the order system for trying out loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import join_lookup
 from starsmith.plans.staging import sales_rows
 from starsmith.runtime.scratch import scratch_folder
+from starsmith.runtime.steps import map_concurrently
 from starsmith.schemas import ORDER_TABLES
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, open_sources
@@ -15,12 +16,34 @@ from starsmith.sources.locations import SourceLocation, open_sources
 _LOTS = 1_000_000
 
 
+def _referred_to(members: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    natural_id = members.columns[0]
+    return members.join(rows.select(F.col(column).alias(natural_id)).distinct(), natural_id, "semi")
+
+
+def _copy_members(sources: Sources, sample: Sources, chosen: Column) -> None:
+    customers = sources["src_customer"].where(chosen)
+    tables = {
+        "src_customer": customers,
+        "src_person": _referred_to(sources["src_person"], customers, "personid"),
+        "src_product": _referred_to(sources["src_product"], sample["src_detail"], "productid"),
+        **{name: sources[name] for name in ("src_subcategory", "src_category", "src_territory")},
+    }
+    map_concurrently(sources.spark, lambda name: tables[name].write.parquet(sample.location(name)), tables)
+
+
 def sample_star(
-    spark: SparkSession, source: SourceLocation, target_dir: str | None = None, fraction: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    source: SourceLocation,
+    target_dir: str | None = None,
+    fraction: float = 0.1,
+    seed: int = 0,
+    with_members: bool = False,
 ) -> DataFrame:
     """Copy a repeatable share of the customers' orders and lines into a new source folder, and return their sales.
 
     A customer is chosen by a hash of its id alone, so it comes with all its sales, and stays chosen as data grows.
+    ``with_members`` also copies what these sales need of the other six tables, so that the folder can be loaded.
     """
     sources = open_sources(spark, source, *ORDER_TABLES)
     sample = Sources(spark, target_dir or scratch_folder(spark, "sample"))
@@ -28,4 +51,6 @@ def sample_star(
     sources["src_header"].where(chosen).write.parquet(sample.location("src_header"))
     lines = join_lookup(sources["src_detail"], sample["src_header"].select("salesorderid"), "salesorderid", "semi")
     lines.write.parquet(sample.location("src_detail"))
+    if with_members:
+        _copy_members(sources, sample, chosen)
     return sales_rows(sample)

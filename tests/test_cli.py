@@ -6,9 +6,10 @@ import pytest
 
 from starsmith.cli import JOBS, build_parser, main
 from starsmith.plans import sql as load_sql
+from starsmith.plans.refresh import initial_warehouse_load
 from starsmith.reports import sql as report_sql
 from starsmith.sources.locations import open_warehouse
-from tests.comparison import assert_matches_sql
+from tests.comparison import ask, assert_matches_sql
 from tests.samples import AWKWARD, write_table
 
 
@@ -27,6 +28,15 @@ def test_a_report_with_an_option_runs_on_a_loaded_warehouse(spark, awkward, tmp_
     assert_matches_sql(spark.read.parquet(output), expected, awkward)
 
 
+def test_a_sample_with_its_members_loads_the_same_sales_as_the_whole_does(spark, tables, warehouse, tmp_path):
+    source, sample = tables("sf0.001"), str(tmp_path / "sample")
+    main(["sample-star", "--source", source, "--target-dir", sample, "--fraction", "0.3", "--with-members"])
+    chosen = [customer for (customer,) in ask(sample, "SELECT customerid FROM src_customer")]
+    assert 0 < len(chosen) < len(ask(source, "FROM src_customer")) / 2
+    expected = f"FROM ({load_sql.FIRST_LOAD_STAR}) WHERE customerid IN {chosen}"
+    assert_matches_sql(initial_warehouse_load(spark, sample, warehouse), expected, source)
+
+
 def test_a_missing_source_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="no source table .*src_territory"):
         main(["stage-territory", "--source", str(tmp_path)])
