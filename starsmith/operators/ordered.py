@@ -148,6 +148,12 @@ class OrderedGroups:
         place = default_zero(_CARRIED).cast("bigint") + F.row_number().over(self._within_range())
         return self._with_carried(name, earlier, place)
 
+    def with_running_total(self, name: str, measure: str) -> OrderedGroups:
+        """Add the group's sum up to and including this row, with nulls as 0."""
+        earlier = F.sum(F.sum(measure)).over(self._earlier_ranges())
+        here = F.sum(measure).over(self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return self._with_carried(name, earlier, default_zero(_CARRIED) + default_zero(here))
+
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, *self.group_by).orderBy(*self.order_by)
 

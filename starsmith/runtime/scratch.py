@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -15,6 +15,7 @@ from starsmith.runtime.folders import Folder
 # An application's own folder within a shared one, by the application's id and the shared folder.
 _OWN_FOLDERS: dict[tuple[str, str], str] = {}
 _SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -60,11 +61,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_reread(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def land(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later reads prune columns and know the true size.
 
     Loops need this form: a checkpoint inherits the planner's size estimate, which every join multiplies.
     """
-    location = scratch_folder(rows.sparkSession, "landed")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, "landed"))
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
+def land_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments: object) -> DataFrame:
+    """``land`` the result of ``build(rows, *arguments)``, and free the tables and shuffle files that led to it.
+
+    A job of several such steps needs the disk of its largest step, not that of all together.
+    """
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "landed")
+    with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+        return _write_and_reread(build(rows, *arguments), location)
