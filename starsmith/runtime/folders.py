@@ -62,3 +62,11 @@ class Folder:
             yield child.toString()
         finally:
             self._files.delete(child, True)
+
+    @contextmanager
+    def published_child(self, name: str) -> Iterator[str]:
+        """A location to fill, which takes ``name`` only if the block succeeds."""
+        with self.temporary_child(f"draft-{name}") as draft:
+            yield draft
+            if self.contains(name) or not self._files.rename(self._path_class(draft), self._path(name)):
+                raise FileExistsError(f"Could not publish {self.uri}/{name}")
