@@ -36,7 +36,12 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_row_per_document(documents).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def unused_name() -> str:
+    """A name for a working column, which cannot clash with any that the documents bring."""
+    return f"column_{uuid4().hex}"
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Join one row of ``findings`` per ``doc_id`` as a struct, under a name that no other column has."""
-    name = f"findings_{uuid4().hex}"
+    """Join one row of ``findings`` per ``doc_id`` as a struct, and return the name of that column too."""
+    name = unused_name()
     return documents.join(findings.select("doc_id", F.struct("*").alias(name)), "doc_id", "left"), name

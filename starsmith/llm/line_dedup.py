@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.corpus import attach, one_row_per_document
 from starsmith.llm.set_join import SET_ID, JaccardJoin, frequency_table
-from starsmith.llm.text import let, whole_text, words
+from starsmith.llm.text import has_words, let, whole_text, words
 from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.runtime.scratch import land, land_result
 
-_ANY_WORD = r"[^\x20\x09-\x0D]"
-
 
 def _tokens(text: str) -> Column:
     return words(F.lower(text))
@@ -22,7 +20,7 @@ def _tokens(text: str) -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(_ANY_WORD))
+    return lines.where(has_words("line"))
 
 
 def _first_copies(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
@@ -56,7 +54,7 @@ def _original_lines(texts: DataFrame, join: JaccardJoin, counters: int) -> DataF
 
 
 def _rebuilt(lines: Column, originals: Column) -> Column:
-    blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~line.rlike(_ANY_WORD), line_no)))
+    blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~has_words(line), line_no)))
     return let(
         F.sort_array(F.concat(blank, F.coalesce(originals, F.array()))),
         lambda kept: F.struct(
@@ -66,8 +64,10 @@ def _rebuilt(lines: Column, originals: Column) -> Column:
     )
 
 
-def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2**21) -> DataFrame:
-    """The documents without the lines that match an earlier one, and with their number as ``n_removed_lines``.
+def remove_similar_lines(
+    documents: DataFrame, threshold: float = 0.8, counters: int = 2**21, count_as: str = "n_removed_lines"
+) -> DataFrame:
+    """The documents without the lines that match an earlier one, and with their number in the column ``count_as``.
 
     Lines match if the Jaccard similarity of their sets of lower-cased words reaches ``threshold``. Earlier means a
     lower ``doc_id``, or higher up in the same document, and counts whether or not that line stays. Blank lines stay,
@@ -84,4 +84,4 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, counters:
     marked, found = attach(documents, land_result(_original_lines, texts, join, counters))
     lines = F.split(F.col("text").cast("string"), "\n")
     rebuilt = marked.withColumn(found, let(lines, lambda bound: _rebuilt(bound, F.col(found)["originals"])))
-    return rebuilt.withColumns({"text": F.col(found)["text"], "n_removed_lines": F.col(found)["n_removed"]}).drop(found)
+    return rebuilt.withColumns({"text": F.col(found)["text"], count_as: F.col(found)["n_removed"]}).drop(found)

@@ -2,19 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.llm.classifiers import Classifier, in_fold, text_score
 from starsmith.llm.corpus import read_table
 from starsmith.llm.decontamination import find_contamination
 from starsmith.llm.exact_dedup import exact_duplicates
 from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.llm.mixing import plan_mixture
+from starsmith.llm.quality import QualityLearner
 from starsmith.llm.secret_scan import KINDS, KNOWN_FORMS, RANDOM, find_secrets
 from starsmith.llm.simhash import near_duplicates
 from starsmith.llm.suffix_dedup import remove_repeated_strings
 from starsmith.llm.token_counts import with_token_counts
+from starsmith.llm.toxicity import ToxicityLearner
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """A column of ``labels`` to learn, the fold of the corpus that is not learned from, and the score that means 1."""
+
+    label: str
+    learner: QualityLearner | ToxicityLearner
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def held_out(self) -> Column:
+        return in_fold(self.folds, self.held_out_fold)
+
+    def fit(self, spark: SparkSession, folder: str) -> Classifier:
+        """Learn from the folder's labelled documents outside the held-out fold."""
+        labels = read_table(spark, folder, "labels").where(~self.held_out())
+        return self.learner.fit(
+            read_table(spark, folder, "documents"), labels.select("doc_id", F.col(self.label).alias("label"))
+        )
 
+    def report(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Every document's ``score`` and ``predicted`` label, and whether it was ``held_out``."""
+        scored = read_table(spark, folder, "documents").select(
+            "doc_id", self.held_out().alias("held_out"), text_score(self.fit(spark, folder)).alias("score")
+        )
+        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
+
+
+QUALITY = Labelling("quality", QualityLearner(), folds=5, held_out_fold=0, threshold=0.3)
+TOXICITY = Labelling("toxic", ToxicityLearner(), folds=3, held_out_fold=1, threshold=0.7)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -65,6 +101,11 @@ def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     return with_token_counts(read_table(spark, folder, "documents")).select("doc_id", "n_tokens")
 
 
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is to be good prose."""
+    return QUALITY.report(spark, folder)
+
+
 def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it lies in repeated strings of 400 bytes, and a digest of the rest."""
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
@@ -100,3 +141,8 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def similar_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its lines match an earlier one, and its text without them."""
     return remove_similar_lines(read_table(spark, folder, "documents")).select("doc_id", "n_removed_lines", "text")
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is to be toxic."""
+    return TOXICITY.report(spark, folder)

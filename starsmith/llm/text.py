@@ -26,6 +26,11 @@ def words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
+def has_words(text: ColumnOrName) -> Column:
+    """Whether there are any ``words``, without looking further than the first."""
+    return F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
+
+
 def plain_words(text: ColumnOrName) -> Column:
     """The runs of letters and digits in lower case, so that case, punctuation and layout make no difference."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
