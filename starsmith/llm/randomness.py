@@ -39,9 +39,14 @@ def normal_tail(z: Column) -> Column:
 
 
 def chi_squared_tail(statistic: Column, freedom: Column) -> Column:
-    """The chance that a chi-squared variable exceeds ``statistic`` (Wilson and Hilferty, 1931)."""
-    variance = 2 / (9 * freedom)
-    return normal_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+    """The chance that a chi-squared variable exceeds ``statistic``, by a nearly normal sum of roots (Canal, 2005)."""
+
+    def standardised(n: Column) -> Column:
+        roots = let((statistic / n) ** (1 / 6), lambda root: root - root**2 / 2 + root**3 / 3)
+        mean = 5 / 6 - 1 / (9 * n) - 7 / (648 * n**2) + 25 / (2187 * n**3)
+        return (roots - mean) / F.sqrt(1 / (18 * n) + 1 / (162 * n**2) - 37 / (11664 * n**3))
+
+    return normal_tail(let(freedom, standardised))
 
 
 def _total(values: Column) -> Column:
