@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,18 +12,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.schemas import SOURCE_TABLES
-
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "bigint[]": "array<bigint>"}
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for each source table in ``folder``."""
+    """A connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -39,6 +37,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(plans: Iterable[str]) -> None:
+    """No plan may pair all rows with all others or call Python row by row."""
+    for plan in plans:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan), plan
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

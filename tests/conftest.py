@@ -9,12 +9,13 @@ from uuid import uuid4
 
 import pytest
 from hypothesis import settings as hypothesis_settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starsmith.operators import ordered
 from starsmith.runtime.session import build_session
 from starsmith.sources.jdbc import Database
 from starsmith.sources.parquet import ParquetWarehouse
+from tests.comparison import plan_of
 from tests.faults import FaultyWarehouse
 from tests.samples import AWKWARD, write_sources
 
@@ -46,6 +47,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> Callable[[str], str]:
     """The folder of the generated tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -102,3 +105,23 @@ def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest
     """Makes small tables take the paths of large ones: no broadcasts, no merged partitions, and groups are split."""
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that is written, checkpointed or collected during the test."""
+    recorded = []
+
+    def record(owner: type, action: str) -> None:
+        original = getattr(owner, action)
+
+        def recording(target: object, *arguments: object, **options: object) -> object:
+            recorded.append(plan_of(target._df if owner is DataFrameWriter else target))
+            return original(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    record(DataFrameWriter, "parquet")
+    for action in ("checkpoint", "collect"):
+        record(type(spark.range(0)), action)
+    return recorded
