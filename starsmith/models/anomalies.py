@@ -1,7 +1,14 @@
-"""Days whose sales suggest that an extract was incomplete or was loaded twice."""
+"""Days whose sales suggest that an extract was incomplete or was loaded twice.
+
+A faulty extract changes the number of a day's orders or the number of lines in each. Both are scored. All windows run
+over calendar days or order sizes, so they do not grow with the sales.
+"""
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,75 +18,123 @@ from starsmith.plans.staging import dated_orders
 from starsmith.runtime.scratch import materialize
 from starsmith.sources.locations import SourceLocation, open_sources
 
-# A bulk order weighs like one of this many lines, so that it does not look like a doubled extract by itself.
-_BULK_ORDER_LINES = 20
+_DAY = ["territoryid", "order_day"]
+_MEASURES = ("order_count", "line_count", "revenue")
 _LEVEL_DAYS_EACH_SIDE = 14
-_SILENT_DAYS = 31
-# The 90th percentile of the absolute value of a standard normal variable.
-_NORMAL_P90 = 1.645
+# The median and the 90th percentile of the absolute value of a standard normal variable.
+_NORMAL_P50, _NORMAL_P90 = 0.674, 1.645
+# The square root of a count of independent events varies by less than this, however few they are.
+_LEAST_SPREAD = math.sqrt(0.5)
 _INCOMPLETE_BELOW, _DOUBLED_ABOVE = 0.6, 1.6
 
 
-def _days_to_rate(order_days: DataFrame) -> Column:
-    """An array of the days with orders and the silent days soon after them, up to the last order.
+def _orders_by_size(orders: DataFrame) -> DataFrame:
+    """Sales per day and ``size`` of order, for each territory and, under a null one, for all orders together."""
+    series = [[*_DAY, "size"], ["order_day", "size"]]
+    counted = orders.withColumn("size", F.col("line_count")).groupingSets(series, *series[0])
+    of_all = F.grouping("territoryid").alias("of_all")
+    totals = counted.agg(F.count("*").alias("order_count"), *totals_of("line_count", "revenue"), of_all)
+    return materialize(totals.where("of_all = 1 OR territoryid IS NOT NULL").drop("of_all"))
+
+
+def _trading_period(sales: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last order day that is no more than a year and five median deviations from the median one."""
+    days = materialize(sales.select("order_day", F.unix_date("order_day").alias("number")).distinct())
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {})"
+    spaced = days.withColumn("distance", F.abs(F.col("number") - days.selectExpr(median.format("number")).scalar()))
+    usual = spaced.where(F.col("distance") <= 366 + 5 * spaced.selectExpr(median.format("distance")).scalar())
+    return usual.agg(F.min("order_day"), F.max("order_day")).first()
 
-    A long silence is not filled to its end, so one mistyped year does not add centuries of days.
+
+def _daily_sales(sales: DataFrame, last_day: date | None) -> DataFrame:
+    """Every day from a territory's first order through ``last_day``, with a rank-sum score of its orders' sizes.
+
+    Ranks let every line count without letting one bulk order look like a doubled extract.
     """
-    later = F.explode(F.sequence(F.lit(0), F.lit(_SILENT_DAYS)))
-    days = order_days.withColumn("later", later).select(F.date_add("order_day", "later").alias("day"))
-    last_day = order_days.agg(F.max("order_day")).scalar()
-    return days.where(F.col("day") <= last_day).agg(F.collect_set("day")).scalar()
-
-
-def _daily_sales(orders: DataFrame) -> DataFrame:
-    """Sales per day of each territory, from its first order on, and of all together. Silent days show 0."""
-    series = [["territoryid", "order_day"], ["order_day"]]
-    daily = orders.groupingSets(series, "territoryid", "order_day").agg(
-        F.count("*").alias("order_count"),
-        *totals_of("line_count", "revenue"),
-        F.sum(F.least("line_count", F.lit(_BULK_ORDER_LINES))).alias("volume"),
-    )
-    daily = materialize(daily)
-    firsts = daily.groupBy("territoryid").agg(F.min("order_day").alias("first_day"))
-    firsts = firsts.withColumn("days", _days_to_rate(daily.where("territoryid IS NULL")))
-    grid = firsts.withColumn("order_day", F.explode("days")).where("order_day >= first_day").select(*series[0])
-    filled = daily.unionByName(grid, allowMissingColumns=True)
-    return filled.groupBy(*grid.columns).agg(*totals_of("order_count", "line_count", "revenue", "volume"))
+    territory, orders = Window.partitionBy("territoryid"), F.sum("order_count")
+    by_size = territory.orderBy("size")
+    midrank = (orders.over(by_size) - orders.over(by_size.rangeBetween(0, 0)) / 2) / orders.over(territory)
+    ranked = sales.withColumn("excess_rank", (midrank - 0.5) * F.col("order_count"))
+    starts = sales.groupBy("territoryid").agg(F.min("order_day").alias("start"))
+    later = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last_day), "start")))
+    grid = starts.withColumn("later", later).select("territoryid", F.date_add("start", "later").alias("order_day"))
+    size_score = F.coalesce(F.sum("excess_rank") * F.sqrt(12 / orders), F.lit(0.0))
+    filled = ranked.unionByName(grid, allowMissingColumns=True)
+    return filled.groupBy(*_DAY).agg(*totals_of(*_MEASURES), size_score.alias("size_score"))
+
 
+def _verdict(score: Column, seen: Column, expected: Column, threshold: float) -> Column:
+    """Null unless the gap is both significant and large."""
+    incomplete = (score < -threshold) & (seen < _INCOMPLETE_BELOW * expected)
+    return F.when(incomplete, "incomplete").when((score > threshold) & (seen > _DOUBLED_ABOVE * expected), "doubled")
 
-def _with_expected_volume(days: DataFrame) -> DataFrame:
-    """A day should have its weekday's usual share of what the four weeks around it had."""
-    weekday = F.avg("volume").over(Window.partitionBy("territoryid", F.dayofweek("order_day")))
-    around = Window.partitionBy("territoryid").orderBy("order_day")
-    around = around.rowsBetween(-_LEVEL_DAYS_EACH_SIDE, _LEVEL_DAYS_EACH_SIDE)
-    seen, usual = (F.sum(name).over(around) - F.col(name) for name in ("volume", "weekday_volume"))
-    expected = F.col("weekday_volume") * F.when(usual > 1e-9, seen / usual).otherwise(1.0)
-    return days.withColumn("weekday_volume", weekday).withColumn("expected_volume", expected)
 
+def _with_order_score(days: DataFrame, level: Column, quantile: float, normal_quantile: float) -> DataFrame:
+    """Expect ``level`` times the weekday's mean, and learn the spread around that from the ``trusted`` days."""
+    days = days.withColumn("expected_orders", F.col("weekday_orders") * level)
+    # Square roots give counts the same spread at every level.
+    residual = F.sqrt("order_count") - F.sqrt("expected_orders")
+    learned = F.percentile(F.when(F.col("trusted"), F.abs(residual)), quantile).over(Window.partitionBy("territoryid"))
+    return days.withColumn("order_score", residual / F.greatest(learned / normal_quantile, F.lit(_LEAST_SPREAD)))
+
+
+def _with_expected_orders(days: DataFrame, threshold: float) -> DataFrame:
+    """Screen the days against their year's median week, then learn the level from the nearby days that pass."""
+    territory, orders = Window.partitionBy("territoryid"), F.col("order_count")
+    in_order = territory.orderBy("order_day")
+    weekday = Window.partitionBy("territoryid", F.dayofweek("order_day"))
+    length = F.count("*").over(territory)
+    year = F.floor((F.row_number().over(in_order) - 1) * F.floor(length / 365) / length)
+    days = days.repartition("territoryid").withColumns({"weekday_orders": F.avg(orders).over(weekday), "year": year})
+
+    week = in_order.rowsBetween(-3, 3)
+    days = days.withColumn("week_level", F.try_divide(F.sum(orders).over(week), F.sum("weekday_orders").over(week)))
+    selling = F.col("week_level") > 0
+    median = F.median(F.when(selling, F.col("week_level")))
+    year_level = F.coalesce(median.over(Window.partitionBy("territoryid", "year")), median.over(territory))
+    days = days.withColumns({"year_level": year_level, "trusted": selling})
+    days = _with_order_score(days, F.col("year_level"), 0.5, _NORMAL_P50)
 
-def unusual_sales_days(spark: SparkSession, source: SourceLocation, threshold: float = 4.0) -> DataFrame:
+    trusted = _verdict(F.col("order_score"), orders, F.col("expected_orders"), threshold).isNull()
+    around = in_order.rowsBetween(-_LEVEL_DAYS_EACH_SIDE, _LEVEL_DAYS_EACH_SIDE)
+    parts = (F.when(F.col("trusted"), F.col(name)).otherwise(0) for name in ("order_count", "weekday_orders"))
+    seen, usual = (F.sum(part).over(around) - part for part in parts)
+    # The year's level weighs as much as one average day, and so stands in where no nearby day passes.
+    prior = F.avg(orders).over(territory)
+    level = (seen + prior * F.col("year_level")) / (usual + prior)
+    return _with_order_score(days.withColumn("trusted", trusted), level, 0.9, _NORMAL_P90)
+
+
+def unusual_sales_days(
+    spark: SparkSession,
+    source: SourceLocation,
+    threshold: float = 4.0,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Rate every day of every territory as 'usual', 'incomplete' or 'doubled'.
 
-    Rows without a territory rate all territories together. A faulty extract hits them all, so it shows there even
+    Rows without a territory rate all orders together. A faulty extract hits all territories, so it shows there even
     where each one alone sells too little to tell.
 
-    ``volume`` counts lines, with bulk orders damped. ``score`` is its distance from the expected volume in standard
-    deviations, as learned from the territory's other days. A verdict needs both a score beyond ``threshold`` and a
-    large relative gap. Windows run over calendar days, so their size does not grow with the sales.
+    ``order_score`` says by how many standard deviations the number of orders departs from ``expected_orders``, and
+    ``size_score`` the same for their numbers of lines. A verdict needs both a score beyond ``threshold`` and a large
+    relative gap. Every day of the period is rated, with or without sales. By default it spans all order days but those
+    years away from the rest, as a mistyped one is. Sales outside it get rows of their own as 'out_of_period'.
     """
-    orders = dated_orders(order_totals(open_sources(spark, source))).where("territoryid IS NOT NULL")
-    days = _with_expected_volume(_daily_sales(orders))
-    volume, expected, score = F.col("volume"), F.col("expected_volume"), F.col("score")
-    # Square roots give counts the same spread at every level.
-    days = days.withColumn("residual", F.sqrt(volume) - F.sqrt(expected))
-    territory = Window.partitionBy("territoryid")
-    learned = F.percentile(F.abs("residual"), 0.9).over(territory) / _NORMAL_P90
-    # Lines come an order at a time, which sets a least spread for territories with too few sales to learn one.
-    least = F.sqrt(F.sum(volume).over(territory) / F.sum("order_count").over(territory) / 2)
-    verdict = (
-        F.when((score < -threshold) & (volume < _INCOMPLETE_BELOW * expected), "incomplete")
-        .when((score > threshold) & (volume > _DOUBLED_ABOVE * expected), "doubled")
-        .otherwise("usual")
+    sales = _orders_by_size(dated_orders(order_totals(open_sources(spark, source))))
+    first_found, last_found = _trading_period(sales)
+    first_day, last_day = first_day or first_found, last_day or last_found
+    in_period = F.col("order_day").between(first_day, last_day)
+    days = _with_expected_orders(_daily_sales(sales.where(in_period), last_day), threshold)
+
+    orders, lines, territory = F.col("order_count"), F.col("line_count"), Window.partitionBy("territoryid")
+    expected_lines = orders * (F.sum(lines).over(territory) / F.sum(orders).over(territory))
+    verdict = F.coalesce(
+        _verdict(F.col("order_score"), orders, F.col("expected_orders"), threshold),
+        _verdict(F.col("size_score"), lines, expected_lines, threshold),
+        F.lit("usual"),
     )
-    rated = days.withColumn("score", F.col("residual") / F.greatest(learned, least)).withColumn("verdict", verdict)
-    return rated.drop("weekday_volume", "residual")
+    rated = days.select(*_DAY, *_MEASURES, "expected_orders", "order_score", "size_score", verdict.alias("verdict"))
+    strays = sales.where(~in_period).groupBy(*_DAY).agg(*totals_of(*_MEASURES), F.lit("out_of_period").alias("verdict"))
+    return rated.unionByName(strays, allowMissingColumns=True)

@@ -2,54 +2,58 @@
 
 Revenue is forecast as orders times value per order, because a few bulk orders make monthly revenue far noisier than
 monthly order counts. Season and growth are learned from all territories together; level and order value are each
-territory's own.
+territory's own. Every earlier month is used as it is, and medians keep a mass import or a giant order from dominating.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from itertools import combinations, groupby
+from statistics import median, median_low
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_index, month_key_at
 from starsmith.functions.measures import totals_of
-from starsmith.functions.numbers import default_zero, total
+from starsmith.functions.numbers import default_zero
 from starsmith.plans.sales import order_totals
 from starsmith.runtime.scratch import materialize
 from starsmith.schemas import LAST_LOAD_DAY
 from starsmith.sources.locations import SourceLocation, open_sources
 
-_SEASON_YEARS = 5
-# Yearly growth outside this range is taken for a one-off, such as a launch, and is not carried forward in full.
-_GROWTH_RANGE = (0.5, 1.5)
 # A territory's order value is drawn towards the overall one with the weight of this many orders.
 _VALUE_PRIOR_ORDERS = 2000
-# A month counts for at most this many times the territory's median, in orders and in value per order.
-_ONE_OFF_FACTOR = 3
+# In a territory's share of the orders, a month counts half as much as the one this many months later.
+_SHARE_HALF_LIFE = 12
 
 
-def monthly_factors(orders_by_age: dict[int, float]) -> list[float]:
-    """For each of the next twelve months, its expected orders as a share of the last twelve months' orders.
+def expected_orders(orders_by_age: dict[int, int]) -> list[float]:
+    """The orders to expect in each of the next twelve months, from the months with orders. Age 1 is the latest.
 
-    ``orders_by_age`` counts all territories' orders by month, where age 1 is the latest month.
+    Growth is the median slope between any two years of a calendar month (Hirsch et al., 1982). A month's season is the
+    median, across years, of its ratio to that year's level. What recurs is thus kept in full and a one-off ignored.
     """
-    months = max(orders_by_age, default=1)
-    years = [[orders_by_age.get(12 * year + 12 - ahead, 0) for ahead in range(12)] for year in range(months // 12)]
-    volumes = [sum(year) for year in years]
-    if not sum(volumes):
-        return [1 / min(months, 12)] * 12
-    growth = volumes[0] / volumes[1] if len(volumes) > 1 and volumes[1] else 1.0
-    growth = min(max(growth, _GROWTH_RANGE[0]), _GROWTH_RANGE[1])
-    return [growth * sum(same_month) / sum(volumes) for same_month in zip(*years)]
-
-
-def _without_one_offs(history: DataFrame) -> DataFrame:
-    """Damp the months of a mass import or a giant order. The window has one row per month."""
-    orders, value = F.col("orders"), F.col("revenue").cast("double") / F.col("orders")
-    territory = Window.partitionBy("territoryid")
-    orders, value = (F.least(each, _ONE_OFF_FACTOR * F.median(each).over(territory)) for each in (orders, value))
-    return history.withColumns({"orders": orders, "revenue": orders * value})
+    if not orders_by_age:
+        return [0.0] * 12
+    logs = {age: math.log(orders) for age, orders in orders_by_age.items()}
+    same_month = [[age for age in logs if (age + ahead) % 12 == 0] for ahead in range(12)]
+    slopes = [(logs[one] - logs[other]) / (other - one) for ages in same_month for one, other in combinations(ages, 2)]
+    # Two votes for no growth keep a single pair of months from setting the trend.
+    growth = median([0.0, 0.0, *slopes])
+    today = {age: value + growth * age for age, value in logs.items()}
+    years = groupby(sorted(today), lambda age: (age - 1) // 12)
+    year_level = {year: median(today[age] for age in ages) for year, ages in years}
+    season = {
+        ahead: median_low(today[age] - year_level[(age - 1) // 12] for age in ages)
+        for ahead, ages in enumerate(same_month)
+        if ages
+    }
+    level = median_low(value - season[-age % 12] for age, value in today.items())
+    # A calendar month that never had an order is a closed one, unless the history is too short to tell.
+    unseen = -math.inf if len(logs) >= 12 else 0.0
+    return [math.exp(level + growth * ahead + season.get(ahead, unseen)) for ahead in range(12)]
 
 
 def territory_revenue_forecast(
@@ -57,7 +61,7 @@ def territory_revenue_forecast(
 ) -> DataFrame:
     """Forecast up to twelve ``months`` from the month of ``start`` on, beside what happened.
 
-    Only orders of earlier months are learned from.
+    All orders of earlier months are learned from, and no others.
     """
     if not 1 <= months <= 12:
         raise ValueError("A forecast covers 1 to 12 months")
@@ -67,21 +71,24 @@ def territory_revenue_forecast(
     measures = [F.count("*").alias("orders"), *totals_of("revenue")]
     monthly = order_totals(sources).groupBy("territoryid", ahead).agg(*measures)
     monthly = materialize(monthly.join(sources["src_territory"], "territoryid", "semi"))
-    history = _without_one_offs(monthly.where("ahead < 0"))
-
-    recent = history.where(F.col("ahead") >= -12 * _SEASON_YEARS)
-    pooled = recent.groupBy("ahead").agg(*totals_of("orders", "revenue")).collect()
-    factors = monthly_factors({-month.ahead: month.orders for month in pooled})
-    usual_value = sum(month.revenue for month in pooled) / max(sum(month.orders for month in pooled), 1)
-
-    revenue = total("revenue") + _VALUE_PRIOR_ORDERS * usual_value
-    order_value = F.greatest(revenue / (total("orders") + _VALUE_PRIOR_ORDERS), F.lit(0.0))
-    last_year_orders = total(F.when(F.col("ahead") >= -12, F.col("orders")))
-    levels = history.groupBy("territoryid").agg((last_year_orders * order_value).alias("level"))
-    future = levels.select("*", F.posexplode(F.lit(factors[:months])).alias("ahead", "factor"))
+    history = monthly.where("ahead < 0").withColumn("revenue", F.col("revenue").cast("double"))
+
+    pooled = history.groupBy("ahead").agg(*totals_of("orders", "revenue")).collect()
+    all_orders = expected_orders({-month.ahead: month.orders for month in pooled})
+    usual_value = median([month.revenue / month.orders for month in pooled] or [0.0])
+    latest = max((month.ahead for month in pooled), default=0)
+    all_weights = math.fsum(2.0 ** ((month.ahead - latest) / _SHARE_HALF_LIFE) for month in pooled)
+
+    # The window has one row per territory.
+    share = F.col("orders") / F.sum("orders").over(Window.partitionBy("ahead"))
+    weighted = history.withColumn("share", share * 2.0 ** ((F.col("ahead") - latest) / _SHARE_HALF_LIFE) / all_weights)
+    own_weight = F.sum("orders") / (F.sum("orders") + _VALUE_PRIOR_ORDERS)
+    order_value = own_weight * F.median(F.col("revenue") / F.col("orders")) + (1 - own_weight) * usual_value
+    levels = weighted.groupBy("territoryid").agg((F.sum("share") * F.greatest(order_value, F.lit(0.0))).alias("level"))
+    future = levels.select("*", F.posexplode(F.lit(all_orders[:months])).alias("ahead", "all_orders"))
     return future.join(monthly, ["territoryid", "ahead"], "left").select(
         "territoryid",
         month_key_at(first_month + F.col("ahead")).alias("order_month"),
         default_zero("revenue").alias("actual_revenue"),
-        (F.col("level") * F.col("factor")).alias("forecast_revenue"),
+        (F.col("level") * F.col("all_orders")).alias("forecast_revenue"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import midnight
-from starsmith.models.tastes import taste_groups
+from starsmith.models.tastes import affinities, taste_groups
 from starsmith.operators.lookup import join_lookup
 from starsmith.operators.ordered import SMALL_GROUP_ROWS, OrderedGroups
 from starsmith.plans.staging import join_header_detail
@@ -28,8 +28,6 @@ from starsmith.sources.locations import SourceLocation, open_sources
 
 # The pull towards overall popularity is as strong as this many purchases.
 _PRIOR_PURCHASES = 5.0
-# A single purchase from a group is more often chance than taste.
-_MIN_TASTE_PURCHASES = 2
 # A customer who owns very many products has its candidates listed in pages of this size, by different tasks.
 _PAGE = 1000
 # A shelf lists products by popularity: those of one taste group, or the whole catalogue.
@@ -52,8 +50,7 @@ def _shelves(products: DataFrame) -> DataFrame:
 def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFrame, top: int) -> DataFrame:
     """The first places of each shelf that a customer has bought from: ``top`` more than its products ``owned``."""
     tastes = join_lookup(purchases, products.select("productid", "taste"), "productid").groupBy("customerid", "taste")
-    by_taste = tastes.count().where(F.col("count") >= _MIN_TASTE_PURCHASES)
-    by_taste = by_taste.selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
+    by_taste = tastes.count().selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
     visits = by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned"))
     last, page = F.col("owned") + top, F.col("page")
     pages = visits.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
@@ -63,11 +60,22 @@ def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFra
 
 
 def product_recommendations(
-    spark: SparkSession, source: SourceLocation, as_of: date = LAST_LOAD_DAY, top: int = 10
+    spark: SparkSession,
+    source: SourceLocation,
+    as_of: date = LAST_LOAD_DAY,
+    top: int = 10,
+    context: int = 10,
+    min_links: int = 2,
+    min_lift: float = 2.0,
+    discount: float = 0.9,
 ) -> DataFrame:
     """Recommend ``top`` products that the customer has not bought, learned from purchases before ``as_of``.
 
     Every customer with such a purchase gets a list, best first, which is shorter only if fewer products are left.
+
+    Two products pull each other into one taste group if they are bought within ``context`` purchases of each other at
+    least ``min_links`` times, and ``min_lift`` times as often as by chance. Every group that a customer has bought from
+    scores, by its purchases less ``discount``, because a single one is more often chance than taste.
     """
     sources = open_sources(spark, source, *ORDER_TABLES)
     orders = sources["src_header"].where((F.col("orderdate") < midnight(as_of)) & F.isnotnull("customerid"))
@@ -79,12 +87,12 @@ def product_recommendations(
     ]
     customers, products = map_concurrently(spark, land, counts)
     all_purchases = purchases.count()
-    products = land(taste_groups(purchases, customers, products, all_purchases))
+    products = land(taste_groups(affinities(purchases, products, context, min_links, min_lift), products))
     shelves, places = run_concurrently(
         spark, [lambda: _shelves(products), lambda: _places_to_try(purchases, customers, products, top)]
     )
 
-    weight = F.col("owned") * F.col("group_share") + _PRIOR_PURCHASES * F.col("buyers") / all_purchases
+    weight = (F.col("owned") - discount) * F.col("group_share") + _PRIOR_PURCHASES * F.col("buyers") / all_purchases
     candidates = join_lookup(places, shelves, [*_SHELF, "place"]).groupBy("customerid", "productid")
     unowned = candidates.agg(F.max(weight).alias("weight")).join(purchases, ["customerid", "productid"], "anti")
     rank = F.row_number().over(Window.partitionBy("customerid").orderBy(F.desc("weight"), "productid"))

@@ -10,52 +10,61 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
+from starsmith.operators.ordered import in_group_order
 from starsmith.runtime.scratch import land, materialize
 
-_CONTEXT = 10
-_MIN_LINKS = 2
-_MIN_LIFT = 2.0
-_PASSES = 4
-# A longer purchase history is dealt into parts of about this length, so that no task holds all of it.
-_HISTORY_PART = 1000
-
-
-def _affinities(purchases: DataFrame, customers: DataFrame, products: DataFrame, all_purchases: int) -> DataFrame:
-    """Both directions of each pair of products that follow one another clearly more often than by chance."""
-    part = F.pmod(F.xxhash64("productid"), F.ceil(F.col("owned") / _HISTORY_PART))
-    history = Window.partitionBy("customerid", part).orderBy("first_order", F.xxhash64("customerid", "productid"))
-    following = F.collect_list("productid").over(history.rowsBetween(1, _CONTEXT))
-    contexts = join_lookup(purchases, customers, "customerid").select("productid", following.alias("following"))
-    links = contexts.select("productid", F.explode("following").alias("other"))
-    ends = [F.least("productid", "other").alias("a"), F.greatest("productid", "other").alias("b")]
-    pairs = links.groupBy(*ends).agg(F.count("*").alias("links")).where(F.col("links") >= _MIN_LINKS)
-
-    pairs = join_lookups(materialize(pairs), *(Lookup(products.toDF(end, f"buyers_{end}"), end) for end in "ab"))
-    by_chance = 2.0 * _CONTEXT * F.col("buyers_a") * F.col("buyers_b") / all_purchases
-    strong = pairs.where(F.col("links") > _MIN_LIFT * by_chance)
-    directions = "stack(2, a, b, buyers_a, buyers_b, b, a, buyers_b, buyers_a)"
-    return land(strong.selectExpr("links", f"{directions} AS (productid, neighbour, buyers, neighbour_buyers)"))
 
+def purchase_links(purchases: DataFrame, context: int, part_length: int = 1000) -> DataFrame:
+    """Each purchase's ``productid`` with every ``other`` among the customer's next ``context`` purchases.
 
-def _heaviest(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("productid").agg(F.max_by("taste", F.struct("links", "taste")).alias("taste"))
+    A history is worked on in consecutive parts, each of which also sees the start of the next. So no task holds a
+    whole long history, and ``part_length`` has no effect on the links.
+    """
+    part_length = max(part_length, context)
+    drawn = purchases.withColumn("lot", F.xxhash64("customerid", "productid"))
+    order = ["first_order", "lot", "productid"]
+    placed = in_group_order(drawn, ["customerid"], order, lambda histories: histories.with_row_number("place"))
+    own_part, earlier_part = (F.floor((F.col("place") - back) / part_length) for back in (0, context))
+    parts = placed.withColumn("part", F.explode(F.sequence(F.greatest(earlier_part, F.lit(0)), own_part)))
+    following = Window.partitionBy("customerid", "part").orderBy("place").rowsBetween(1, context)
+    contexts = parts.withColumn("others", F.collect_list("productid").over(following)).where(F.col("part") == own_part)
+    return contexts.select("productid", F.explode("others").alias("other"))
 
 
-def taste_groups(purchases: DataFrame, customers: DataFrame, products: DataFrame, all_purchases: int) -> DataFrame:
-    """``products`` with a ``taste`` each. A product without affinities is a taste of its own.
+def affinities(purchases: DataFrame, products: DataFrame, context: int, min_links: int, min_lift: float) -> DataFrame:
+    """The ``links`` from each ``productid`` to every more popular ``neighbour`` that it is clearly bought near.
 
     Args:
         purchases: Distinct (customerid, productid), with the id of the ``first_order`` that held the product.
-        customers: Each customerid with the number of products ``owned``.
         products: Each productid with its number of ``buyers``.
-        all_purchases: The number of rows in ``purchases``.
+        context: How many of a customer's next purchases count as near one.
+        min_links: How often two products must be near each other.
+        min_lift: How many times more often than by chance that must be.
+    """
+    ends = [F.least("productid", "other").alias("a"), F.greatest("productid", "other").alias("b")]
+    pairs = purchase_links(purchases, context).groupBy(*ends).agg(F.count("*").alias("links"))
+    pairs = materialize(pairs.where(F.col("links") >= min_links))
+    pairs = join_lookups(pairs, *(Lookup(products.toDF(end, f"buyers_{end}"), end) for end in "ab"))
+    by_chance = 2.0 * context * F.col("buyers_a") * F.col("buyers_b") / purchases.count()
+    strong = pairs.where(F.col("links") > min_lift * by_chance)
+    upwards = ["IF(buyers_a <= buyers_b, a, b) AS productid", "IF(buyers_a <= buyers_b, b, a) AS neighbour"]
+    return land(strong.selectExpr(*upwards, "links"))
+
+
+def vote(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each product the ``taste`` that most of its links lead to. An unlabelled neighbour is its own taste."""
+    votes = join_lookup(graph, labels.withColumnRenamed("productid", "neighbour"), "neighbour", "left")
+    tallies = votes.groupBy("productid", F.coalesce("taste", "neighbour").alias("taste")).agg(F.sum("links").alias("n"))
+    return land(tallies.groupBy("productid").agg(F.max_by("taste", F.struct("n", "taste")).alias("taste")))
+
+
+def taste_groups(graph: DataFrame, products: DataFrame) -> DataFrame:
+    """``products`` with a ``taste`` each, from voting over the ``affinities`` until no label changes.
+
+    Products only follow more popular ones, so labels settle from the bestsellers downwards and cannot oscillate.
     """
-    graph = _affinities(purchases, customers, products, all_purchases)
-    # At first a product may only follow a more popular one, or else two products would swap labels for ever.
-    upwards = F.struct("neighbour_buyers", "neighbour") > F.struct("buyers", "productid")
-    seeds = {"taste": F.when(upwards, F.col("neighbour")).otherwise(F.col("productid"))}
-    labels = land(_heaviest(graph.withColumns({**seeds, "links": F.when(upwards, F.col("links")).otherwise(0)})))
-    for _ in range(_PASSES - 1):
-        votes = join_lookup(graph, labels.withColumnRenamed("productid", "neighbour"), "neighbour")
-        labels = land(_heaviest(votes.groupBy("productid", "taste").agg(F.sum("links").alias("links"))))
+    labels, changed = products.selectExpr("productid", "productid AS taste").limit(0), True
+    while changed:
+        labels, before = vote(graph, labels), labels
+        changed = not labels.join(before, labels.columns, "anti").isEmpty()
     return products.join(labels, "productid", "left").withColumn("taste", F.coalesce("taste", "productid"))

@@ -9,16 +9,17 @@ import pandas as pd
 import pytest
 
 from starsmith.models.anomalies import unusual_sales_days
-from starsmith.models.forecast import monthly_factors, territory_revenue_forecast
+from starsmith.models.forecast import expected_orders, territory_revenue_forecast
 from starsmith.models.recommendations import product_recommendations
 from starsmith.models.repeat_purchase import repeat_purchase_model
 from starsmith.models.segments import customer_segments
 from starsmith.models.subcategories import infer_product_subcategory
+from starsmith.models.tastes import purchase_links, taste_groups, vote
 from starsmith.plans.sql import STAGED_SALES
 from starsmith.runtime.steps import map_concurrently
 from starsmith.schemas import SOURCE_TABLES
-from tests.comparison import ask, assert_matches_sql, assert_same_rows, duckdb_over
-from tests.samples import write_sources
+from tests.comparison import ask, assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from tests.samples import frame, write_sources
 
 
 def altered(source, folder, **queries):
@@ -122,10 +123,29 @@ def test_a_mass_import_and_a_giant_order_do_not_dominate_the_forecast(spark, tmp
     assert forecasts == pytest.approx([100] * 6, rel=0.5)
 
 
-def test_monthly_factors_carry_season_and_growth_forward():
-    history = {age: (110 if age <= 12 else 100) * (3 if age % 12 == 11 else 1) for age in range(1, 25)}
-    assert monthly_factors(history) == pytest.approx([1.1 / 14, 3.3 / 14] + [1.1 / 14] * 10)
-    assert monthly_factors({1: 5, 4: 7}) == [0.25] * 12
+def test_a_december_that_is_tenfold_every_year_is_forecast_in_full(spark, tmp_path):
+    months = [(2022 + month // 12, month % 12 + 1) for month in range(42)]
+    days = [f"{year}-{month:02}-15" for year, month in months for _ in range(100 if month == 12 else 10)]
+    orders = [(number, day, 1, 1) for number, day in enumerate(days)]
+    lines = [(number, 1, 1, 1, "1", "100") for number, *_ in orders]
+    folder = write_sources(tmp_path, src_header=orders, src_detail=lines, src_territory=[(1, "North", "XA")])
+    forecasts = [row.forecast_revenue for row in sorted(territory_revenue_forecast(spark, folder).collect())]
+    assert forecasts == pytest.approx([1000] * 5 + [10_000])
+
+
+@pytest.mark.parametrize(("months", "yearly_growth"), [(24, 1.1), (18, 3.0), (100, 0.4)])
+def test_season_and_growth_of_any_strength_are_carried_forward(months, yearly_growth):
+    def orders(ahead):
+        return 1000 * yearly_growth ** (ahead / 12) * (3 if ahead % 12 == 1 else 1)
+
+    history = {age: orders(-age) for age in range(1, months + 1)}
+    assert expected_orders(history) == pytest.approx([orders(ahead) for ahead in range(12)])
+
+
+def test_the_oldest_years_count_and_a_mistyped_one_does_no_harm():
+    history = {age: 500 if age % 12 == 0 and age > 60 else 100 for age in range(1, 157)}
+    assert expected_orders({**history, 21_600: 1}) == pytest.approx([500] + [100] * 11)
+    assert expected_orders({1: 6, 4: 6}) == pytest.approx([6] * 12)
 
 
 REPEAT_OUTCOMES = """
@@ -192,6 +212,24 @@ def test_recommendations_beat_the_bestsellers(spark, source):
     assert hits(checked_recommendations(spark, source)) > 1.3 * hits(baseline)
 
 
+@pytest.mark.parametrize("part_length", [1, 7, 1000])
+def test_links_are_the_same_however_a_history_is_split(spark, as_if_large, part_length):
+    histories = {1: 60, 2: 4, 3: 1}
+    rows = [(customer, product, product) for customer, owned in histories.items() for product in range(owned)]
+    bought = frame(spark, "customerid bigint, productid bigint, first_order bigint", rows)
+    pairs = [(one, other) for owned in histories.values() for one in range(owned) for other in range(owned)]
+    expected = Counter((one, other) for one, other in pairs if 0 < other - one <= 5)
+    assert rows_of(purchase_links(bought, 5, part_length)) == expected
+
+
+def test_taste_labels_are_propagated_until_a_further_vote_changes_none(spark):
+    links = [(product, product + 1, 2) for product in range(7)] + [(0, 2, 2), (0, 20, 3), (19, 20, 2)]
+    graph = frame(spark, "productid bigint, neighbour bigint, links bigint", links)
+    groups = taste_groups(graph, frame(spark, "productid bigint", [(product,) for product in [*range(8), 19, 20, 30]]))
+    assert dict(groups.collect()) == {**dict.fromkeys(range(8), 7), 19: 20, 20: 20, 30: 30}
+    assert rows_of(vote(graph, groups)) <= rows_of(groups)
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward, tmp_path):
     checked_recommendations(spark, awkward)
     owners = {1: range(1500), 2: range(1497), 3: range(5)}
@@ -250,14 +288,39 @@ def test_a_lost_day_shows_in_the_total_of_territories_too_small_to_tell(spark, t
     assert [row[:2] for row in days.where("verdict != 'usual'").collect()] == [(None, lost)]
 
 
-def test_a_mistyped_year_does_not_add_centuries_of_silent_days(spark, tmp_path):
-    orders = [(1, "2025-01-01", 1, 1), (2, "9999-12-31", 1, 1)]
-    lines = [(number, 1, 1, 1, "1", "1") for number in (1, 2)]
+@pytest.mark.parametrize("length", [100, 400])
+def test_every_day_of_a_long_outage_is_flagged(spark, tmp_path, length):
+    chance, period = np.random.default_rng(6), [date(2024, 1, 1) + timedelta(offset) for offset in range(length)]
+    outage = period[20:80]
+    placed = [str(day) for day in period if day not in outage for _ in range(chance.poisson(50))]
+    orders = [(number, day, 1, 1) for number, day in enumerate(placed)]
+    lines = [(number, 1, 1, 1, "1", "1") for number, *_ in orders]
+    days = unusual_sales_days(spark, write_sources(tmp_path, src_header=orders, src_detail=lines))
+    verdicts = dict(days.where("territoryid = 1").select("order_day", "verdict").collect())
+    assert verdicts == {day: "incomplete" if day in outage else "usual" for day in period}
+
+
+def test_a_day_of_large_orders_whose_lines_are_doubled_or_lost_is_flagged(spark, tmp_path):
+    sizes = {date(2025, 1, 20): 50, date(2025, 2, 10): 12}
+    placed = [date(2025, 1, 1) + timedelta(offset) for offset in range(60)] * 30
+    orders = [(number, str(day), 1, None) for number, day in enumerate(placed)]
+    lines = [(number, line, 1, 1, "1", "1") for number, day in enumerate(placed) for line in range(sizes.get(day, 25))]
     days = unusual_sales_days(spark, write_sources(tmp_path, src_header=orders, src_detail=lines))
-    assert sorted(row.order_count for row in days.where("territoryid = 1").collect()) == [0] * 31 + [1, 1]
+    assert sorted(days.where("verdict != 'usual'").select("order_day", "line_count", "verdict").collect()) == [
+        (date(2025, 1, 20), 1500, "doubled"),
+        (date(2025, 2, 10), 360, "incomplete"),
+    ]
+
+
+def test_a_mistyped_year_gets_a_row_of_its_own_and_the_period_can_be_set(spark, tmp_path):
+    orders = [(1, "2025-01-01", 1, 1), (2, "9999-12-31", 1, 1)]
+    folder = write_sources(tmp_path, src_header=orders, src_detail=[(number, 1, 1, 1, "1", "1") for number in (1, 2)])
+    for last_day, rated in [(None, 1), (date(2025, 3, 31), 90)]:
+        days = unusual_sales_days(spark, folder, last_day=last_day).where("territoryid = 1")
+        assert rows_of(days.select("verdict")) == {("usual",): rated, ("out_of_period",): 1}
 
 
 def test_territories_with_hardly_any_sales_raise_no_alarm(spark, awkward):
     days = unusual_sales_days(spark, awkward).collect()
     assert {row.verdict for row in days} == {"usual"}
-    assert all(np.isfinite(row.score) for row in days)
+    assert np.isfinite([(row.order_score, row.size_score) for row in days]).all()
