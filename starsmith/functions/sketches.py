@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch with this many counters is off by less than 0.05% of the rows.
 _COUNTERS = 6000
+# With this many for each value that is sought, it is off by less than half of the least share.
+_COUNTERS_PER_PLACE = 8
+_MOST_COUNTERS = 1_000_000
 
 
 def frequent_values(value: Column, min_share: float) -> Column:
@@ -18,7 +21,8 @@ def frequent_values(value: Column, min_share: float) -> Column:
     """
     # Null takes part in the ranking, hence the extra place.
     places = math.ceil(1 / min_share) + 1
-    ranked = F.call_function("approx_top_k", value, F.lit(places), F.lit(max(_COUNTERS, places)))
+    counters = min(max(_COUNTERS, _COUNTERS_PER_PLACE * places), _MOST_COUNTERS)
+    ranked = F.call_function("approx_top_k", value, F.lit(places), F.lit(counters))
     return F.filter(ranked, lambda entry: entry["item"].isNotNull() & (entry["count"] >= F.count("*") * min_share))
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from starsmith.errors import MissingColumns
 from starsmith.functions.columns import fail_on
@@ -33,10 +33,16 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
         raise MissingColumns(f"{table} lacks the columns: {', '.join(missing)}")
 
 
+def _significant_digits(numeral: Column) -> Column:
+    return F.btrim(F.regexp_replace(numeral, "[eE].*|[^0-9]", ""), F.lit("0"))
+
+
 def _fit(value: Column, source_type: DataType, target: StructField) -> Column:
     converted = value.try_cast(target.dataType)
     if isinstance(source_type, NumericType):
         fits = converted.try_cast(source_type).eqNullSafe(value)
+    elif isinstance(source_type, StringType) and isinstance(target.dataType, NumericType):
+        fits = _significant_digits(converted.cast("string")).eqNullSafe(_significant_digits(value))
     else:
         fits = value.isNull() | converted.isNotNull()
     problem = f"Value does not fit {target.name} {target.dataType.simpleString()}"
@@ -46,7 +52,7 @@ def _fit(value: Column, source_type: DataType, target: StructField) -> Column:
 def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns that ``schema`` also has to its types, and leave the others.
 
-    Malformed text, and a number that would overflow or lose digits, fail the job.
+    Malformed text, and a number or numeral that would overflow or lose digits, fail the job.
     """
     targets = {column.name.lower(): column for column in schema}
     casts = {}

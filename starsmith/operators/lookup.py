@@ -1,13 +1,15 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 A side within Spark's broadcast threshold needs no help. For a larger one, a sample finds the hot keys; their rows
-are salted across all tasks and their one matching member is copied to each salt. The sample only steers the plan:
-every row is joined. Milder skew is left to adaptive execution.
+are salted across tasks and their one matching member is copied to each salt. The sample only steers the plan:
+every row is joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,7 @@ from starsmith.runtime.scratch import land
 from starsmith.runtime.sizes import fits_in_memory, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-MIN_HOT_SHARE = 0.002
-SALTS_PER_PARTITION = 4
+SALTS_PER_TASK = 8
 
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
@@ -49,24 +50,34 @@ class Lookup:
         return F.xxhash64(*self.keys)
 
 
-def _hot_fingerprints(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, list[int]]:
-    """For each lookup that needs a shuffle, the keys that would fill half a task or more.
+def _hot_fingerprints(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, dict[int, float]]:
+    """For each lookup that needs a shuffle, the keys that would fill half a task or more, and how many tasks.
 
-    There are at most ``1 / MIN_HOT_SHARE`` of them, and one pass over a sample finds them for all lookups.
+    There are at most two of them per shuffle partition, and one pass over a sample finds them for all lookups.
     """
     shuffled = [] if fits_in_memory(rows) else [lookup for lookup in lookups if not fits_in_memory(lookup.members)]
     if not shuffled:
         return {}
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    sketches = [frequent_values(lookup.fingerprint, share)["item"] for lookup in shuffled]
-    return dict(zip(shuffled, rows.sample(SAMPLE_FRACTION, seed=0).agg(*sketches).first(), strict=True))
+    partitions = shuffle_partitions(rows.sparkSession)
+    sketches = [frequent_values(lookup.fingerprint, 0.5 / partitions) for lookup in shuffled]
+    sampled, *frequent = rows.sample(SAMPLE_FRACTION, seed=0).agg(F.count("*"), *sketches).first()
+    loads = [{key: count * partitions / sampled for key, count in counts} for counts in frequent]
+    return dict(zip(shuffled, loads, strict=True))
+
+
+def _salts(fingerprint: Column, hot: Mapping[int, float]) -> Column:
+    """Each key's number of salts: a power of four in step with its load, so that the copied members stay few."""
+    classes = defaultdict(list)
+    for key, tasks in hot.items():
+        classes[4 ** math.ceil(math.log(SALTS_PER_TASK * tasks, 4))].append(key)
+    return F.coalesce(*(F.when(fingerprint.isin(keys), salts) for salts, keys in classes.items()), F.lit(1))
 
 
-def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int], spread_by: Sequence[str]) -> DataFrame:
+def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, float], spread_by: Sequence[str]) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     members, keys = lookup.members, lookup.keys
     if hot:
-        salts = F.when(lookup.fingerprint.isin(*hot), SALTS_PER_PARTITION * partitions).otherwise(1)
+        salts = _salts(lookup.fingerprint, hot)
         # The salt is a function of the row, so a task that is run again sends every row the same way.
         rows = rows.withColumn(_SALT, F.pmod(F.hash(*keys, *spread_by), salts))
         members = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -134,6 +145,13 @@ def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
     return stored.where(F.col(column).between(least, greatest))
 
 
+def id_range_width(rows: DataFrame, column: str, rows_per_range: int) -> int:
+    """How wide a range of the integer id ``column`` must be to hold about so many rows, however sparse the ids are."""
+    least, greatest, count = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    span = greatest - least + 1 if count else 1
+    return min(max(span * rows_per_range // max(count, 1), 1), 2**63 - 1)
+
+
 def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch``, which holds each key once, whose key ``stored`` lacks."""
     return batch.join(narrowed(stored.select(*keys), batch, keys), list(keys), "anti").select(*batch.columns)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself needs none of these settings."""
+"""The Spark session that the command line uses. No result depends on these settings, and hot keys are salted anyway."""
 
 from __future__ import annotations
 

@@ -32,6 +32,12 @@ def test_hot_and_null_keys_are_spread_without_changing_the_result(as_if_large, s
     assert largest_partition_share(spread) < 0.25
 
 
+def test_with_many_partitions_a_key_with_a_small_share_is_salted_too(spark, as_if_large, configure, members):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(2_000_000).selectExpr("id", "IF(id % 1000 = 0, 7, id) AS key")
+    assert "_salt" in plan_of(join_lookup(rows, members, "key"))
+
+
 def test_even_keys_are_not_salted(spark, as_if_large, members):
     assert "_salt" not in plan_of(join_lookup(spark.range(30_000).toDF("key"), members, "key"))
 
