@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsmith.operators.conform import require_columns
 from starsmith.operators.keys import new_surrogate_keys, with_next_keys
-from starsmith.operators.lookup import unseen_rows
+from starsmith.operators.lookup import narrowed, unseen_rows
 from starsmith.runtime.sizes import fits_in_memory
 
 INSERTED = "inserted"
@@ -29,6 +29,10 @@ def _side_by_side(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
     return old.join(new, list(keys), how)
 
 
+def _widened(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    return current.unionByName(incoming.limit(0), allowMissingColumns=True)
+
+
 def _differs(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"old.`{name}` IS DISTINCT FROM new.`{name}`" for name in columns) or "false")
 
@@ -64,7 +68,25 @@ def _next_rows(pairs: DataFrame, keys: Sequence[str], update_columns: Sequence[s
     return pairs.selectExpr(*(f"{next_value(name)} `{spelling}`" for name, spelling in (sides["old"] | added).items()))
 
 
-def _new_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> DataFrame:
+def places_to_change(
+    current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str], place: str
+) -> DataFrame:
+    """The different values of the column ``place`` in the rows that an upsert changes, and null if it inserts any."""
+    require_columns(incoming.columns, update_columns, "The batch")
+    compared = _widened(current, incoming).select(*keys, *update_columns, place)
+    pairs = _side_by_side(narrowed(compared, incoming, keys), incoming.select(*keys, *update_columns), keys, "right")
+    return pairs.where(F.isnull("old") | _differs(update_columns)).select(f"old.{place}").distinct()
+
+
+def updated_rows(
+    current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str]
+) -> DataFrame:
+    """The ``current`` rows as an upsert leaves them."""
+    return _next_rows(_side_by_side(current, incoming, keys, "left"), keys, update_columns)
+
+
+def new_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str], surrogate_key: str | None) -> DataFrame:
+    """The rows that an upsert inserts."""
     if surrogate_key is None:
         return unseen_rows(current, incoming, keys)
     return new_surrogate_keys(current, incoming, keys, surrogate_key)
@@ -88,8 +110,8 @@ def scd1_upsert(
     if surrogate_key is None and (fits_in_memory(current) or not fits_in_memory(incoming)):
         return _next_rows(_side_by_side(current, incoming, keys, "full"), keys, update_columns)
     # A full outer join can neither be broadcast nor number only its new rows, so those are found separately.
-    kept = _next_rows(_side_by_side(current, incoming, keys, "left"), keys, update_columns)
-    return kept.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
+    kept = updated_rows(current, incoming, keys, update_columns)
+    return kept.unionByName(new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 
 
 def scd1_changes(
@@ -101,9 +123,9 @@ def scd1_changes(
 ) -> DataFrame:
     """Those rows of ``scd1_upsert`` that are new or differ from the stored ones."""
     require_columns(incoming.columns, update_columns, "The batch")
-    widened = current.unionByName(incoming.limit(0), allowMissingColumns=True)
-    changed = _next_rows(changed_rows(widened, incoming, keys, update_columns), keys, update_columns)
-    return changed.unionByName(_new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
+    pairs = changed_rows(_widened(current, incoming), incoming, keys, update_columns)
+    changed = _next_rows(pairs, keys, update_columns)
+    return changed.unionByName(new_rows(current, incoming, keys, surrogate_key), allowMissingColumns=True)
 
 
 def scd2_upsert(

@@ -30,11 +30,6 @@ class Folder:
         """The names of the entries that match a glob pattern, in alphabetical order."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern)) or []]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of ``matches``, without fetching the others."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(name))) as stream:

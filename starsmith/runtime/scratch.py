@@ -61,17 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_reread(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def land(rows: DataFrame) -> DataFrame:
+def land(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later reads prune columns and know the true size.
 
     Loops need this form: a checkpoint inherits the planner's size estimate, which every join multiplies.
     """
-    return _write_and_reread(rows, scratch_folder(rows.sparkSession, "landed"))
+    location = location or scratch_folder(rows.sparkSession, "landed")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
@@ -95,4 +92,4 @@ def land_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments: ob
     spark = rows.sparkSession
     location = scratch_folder(spark, "landed")
     with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
-        return _write_and_reread(build(rows, *arguments), location)
+        return land(build(rows, *arguments), location)

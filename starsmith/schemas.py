@@ -57,6 +57,8 @@ CALENDAR = schema_of(
 # The day of the load that left the exported dimensions. Jobs that split past from new orders split here by default.
 LAST_LOAD_DAY = date(2025, 7, 1)
 
+SALES_STAGING = "sales_raw"
+DATE_STAGING = "date_raw"
 CALENDAR_TABLE = "dimdate"
 FACT_TABLE = "factsales"
 
@@ -139,5 +141,23 @@ TERRITORY = Dimension(
 )
 DIMENSIONS = (PRODUCT, CUSTOMER, TERRITORY)
 EXPORTS = {dimension.export: dimension.schema for dimension in DIMENSIONS}
+FACT_EXPORT = "prior_factsales"
 
-SOURCE_TABLES = {**ORDER_SYSTEM, **EXPORTS, "customer_batches": CUSTOMER_BATCHES}
+SOURCE_TABLES = {
+    **ORDER_SYSTEM,
+    **EXPORTS,
+    FACT_EXPORT: StructType([StructField("datekey", ID), *FACT.fields[1:]]),
+    "customer_batches": CUSTOMER_BATCHES,
+}
+
+STAGING_TABLES = {
+    PRODUCT.staging_table: schema_of(
+        productid=ID, productname=TEXT, productnumber=TEXT, subcategoryname=TEXT, categoryname=TEXT, listprice=PRICE
+    ),
+    CUSTOMER.staging_table: schema_of(customerid=ID, firstname=TEXT, lastname=TEXT, territoryid=ID),
+    TERRITORY.staging_table: schema_of(territoryid=ID, territoryname=TEXT, countrycode=TEXT),
+    SALES_STAGING: StructType(
+        [*ORDER_SYSTEM["src_detail"][:2], *ORDER_SYSTEM["src_header"][1:], *ORDER_SYSTEM["src_detail"][2:]]
+    ),
+    DATE_STAGING: CALENDAR[1:],
+}

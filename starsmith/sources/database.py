@@ -9,20 +9,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VarcharType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, VarcharType
 
 from starsmith.errors import WriteConflict
-from starsmith.operators.conform import conform_types, default_of, require_columns
+from starsmith.operators.conform import conform_types, require_columns
 from starsmith.operators.upsert import scd1_changes
-from starsmith.runtime.scratch import land
+from starsmith.runtime.scratch import land, scratch_folder
 from starsmith.schemas import ID, LINE_ID, TEXT, schema_of
-from starsmith.sources.jdbc import Database, Transaction, identifier, scan_query, scan_table, send_rows, transaction
+from starsmith.sources.jdbc import Database, Transaction, scan_query, scan_table, send_rows, transaction
+from starsmith.sources.statements import Statements
 from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,25 +35,12 @@ _SEND_ATTEMPTS = 3
 _TIMESTAMP_TEXT = VarcharType(40)
 
 
-def _column_definition(database: Database, column: StructField, is_key: bool = False) -> str:
-    dialect, default = database.dialect, default_of(column)
-    definition = f"{identifier(column.name)} {dialect.column_type(column.dataType, is_key)}"
-    return definition if default is None else f"{definition} DEFAULT {dialect.literal(default, column.dataType)}"
-
-
-def _create_statement(database: Database, table: str, schema: StructType, keys: Sequence[str] = ()) -> str:
-    parts = [_column_definition(database, column, column.name in keys) for column in schema]
-    if keys:
-        parts.append(f"PRIMARY KEY ({', '.join(map(identifier, keys))})")
-    return f"CREATE TABLE {database.name_of(table)} ({', '.join(parts)})"
-
-
 @contextmanager
 def work_table(spark: SparkSession, database: Database, schema: StructType) -> Iterator[str]:
     """An empty table under a new name, dropped afterwards."""
     name = f"work_{uuid4().hex}"
     with transaction(spark, database) as session:
-        session.execute(_create_statement(database, name, schema))
+        session.execute(Statements.on(database, name).create(schema))
     try:
         yield name
     finally:
@@ -86,15 +75,30 @@ def _filled_work_table(database: Database, rows: DataFrame) -> Iterator[str]:
     raise WriteConflict(f"Rows arrived twice in each of {_SEND_ATTEMPTS} attempts. Is spark.speculation on?")
 
 
+@dataclass(frozen=True)
+class Copies:
+    """The rows with which a run has replaced ``tables``, kept in ``folder`` so that it need not fetch them again."""
+
+    folder: str
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        return land(rows, f"{self.folder}/{uuid4().hex}")
+
+
 class DatabaseTable(Table):
     """An existing table keeps its column types, defaults and constraints. A missing one is created.
 
     If its surrogate key is an identity column, numbering new rows is left to the database.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, mark: Mark | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, mark: Mark | None = None, copies: Copies | None = None
+    ) -> None:
         super().__init__(spark, name, mark)
         self._database = database
+        self._copies = copies
+        self._statements = Statements.on(database, name)
         self._target = database.name_of(name)
         self._marks = database.name_of(_MARKS_TABLE)
 
@@ -111,7 +115,8 @@ class DatabaseTable(Table):
 
     def add_column(self, column: StructField) -> None:
         with transaction(self.spark, self._database) as session:
-            session.execute(self._widen_statement(column))
+            session.execute(self._statements.widen(column))
+        self._forget_copy()
 
     def last_mark(self, writer: str) -> int | None:
         with transaction(self.spark, self._database) as session:
@@ -123,6 +128,8 @@ class DatabaseTable(Table):
 
     def read_if_exists(self) -> DataFrame | None:
         """The rows, fetched once onto shared storage. Later stages and retried tasks leave the database alone."""
+        if self._copies and self.name in self._copies.tables:
+            return self._copies.tables[self.name]
         if not self.exists():
             return None
         rows = scan_table(self.spark, self._database, self.name, prefer=[LINE_ID])
@@ -130,15 +137,22 @@ class DatabaseTable(Table):
         return land(rows.to(schema_of(**types)))
 
     def _replace(self, rows: DataFrame) -> None:
-        # Unlike TRUNCATE, DELETE is undone by a rollback in every database.
-        self._load(rows, lambda work: [f"DELETE FROM {self._target}", self._insert_statement(work, rows.schema)])
+        with transaction(self.spark, self._database) as session:
+            empty = self._statements.empty(session.is_referenced(self._target))
+        sent = self._copies.write(rows) if self._copies else land(rows)
+        self._load(sent, lambda work: [empty, self._statements.insert(work, rows.schema)])
+        if self._copies:
+            self._copies.tables[self.name] = sent
 
     def _insert(self, rows: DataFrame) -> DataFrame:
         stored = self.schema()
         if stored is not None:
             require_columns(stored.names, rows.columns, self.name)
             rows = conform_types(rows, stored)
-        return self._load(rows, lambda work: [self._insert_statement(work, rows.schema)])
+        return self._load(land(rows), lambda work: [self._statements.insert(work, rows.schema)])
+
+    def _plan_merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> Callable[[], None]:
+        return partial(self._merge, stored, batch, rule)
 
     def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
         if rule.surrogate_key and self._generates(rule.surrogate_key):
@@ -148,46 +162,24 @@ class DatabaseTable(Table):
         stored = stored.select(*(name for name in stored.columns if name in written))
         # Spark finds what changed: it compares exactly, where a database may ignore case or trailing spaces.
         changes = scd1_changes(stored, batch, *rule)
-        widen = [self._widen_statement(column) for column in changes.schema.fields[len(stored.columns) :]]
-        self._load(changes, lambda work: [*widen, self._merge_statement(work, changes.schema, rule)], rule.keys)
+        widen = [self._statements.widen(column) for column in changes.schema.fields[len(stored.columns) :]]
+        upsert = partial(self._statements.upsert, keys=rule.keys, update_columns=rule.update_columns)
+        self._load(land(changes), lambda work: [*widen, upsert(work, changes.schema)], rule.keys)
 
     def _generates(self, column: str) -> bool:
         with transaction(self.spark, self._database) as session:
             return session.has_table(self._target) and session.generates(self._target, column)
 
-    def _work_value(self, column: StructField, compared: bool = False) -> str:
-        """A column of the work table ``w`` as the target needs it. Long text types cannot be compared."""
-        dialect, value = self._database.dialect, f"w.{column.name}"
-        if column.dataType == TimestampNTZType():
-            return dialect.text_as_timestamp.format(f"NULLIF({value}, '')")
-        return f"CAST({value} AS {dialect.key_text})" if compared and column.dataType == StringType() else value
-
-    def _widen_statement(self, column: StructField) -> str:
-        return f"ALTER TABLE {self._target} ADD {_column_definition(self._database, column)}"
-
-    def _insert_statement(self, work: str, schema: StructType) -> str:
-        values = ", ".join(map(self._work_value, schema))
-        return f"INSERT INTO {self._target} ({', '.join(schema.names)}) SELECT {values} FROM {work} w"
-
-    def _merge_statement(self, work: str, schema: StructType, rule: UpsertRule) -> str:
-        matches = " AND ".join(f"t.{key} = {self._work_value(schema[key], compared=True)}" for key in rule.keys)
-        assignments = ", ".join(f"{name} = {self._work_value(schema[name])}" for name in rule.update_columns)
-        clauses = [
-            f"MERGE INTO {self._target} t USING {work} w ON {matches}",
-            f"WHEN MATCHED THEN UPDATE SET {assignments}" if assignments else "",
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(schema.names)})",
-            f"VALUES ({', '.join(map(self._work_value, schema))})",
-        ]
-        return " ".join(clauses) + self._database.dialect.merge_terminator
-
     def _create_if_missing(self, session: Transaction, schema: StructType, keys: Sequence[str]) -> None:
         if not session.has_table(self._target):
-            session.execute(_create_statement(self._database, self.name, schema, keys))
+            session.execute(self._statements.create(schema, keys))
 
     def _load(self, rows: DataFrame, statements: Callable[[str], list[str]], keys: Sequence[str] = ()) -> DataFrame:
-        """Send ``rows`` to a work table, run ``statements`` on its name in one transaction, and return the rows."""
-        # Landed rows are computed by the whole cluster, once, however few connections send them and however often.
-        rows = land(rows)
+        """Send ``rows`` to a work table, run ``statements`` on its name in one transaction, and return the rows.
+
+        They must be landed, so that the whole cluster has computed them, once, however few connections send them.
+        """
+        self._forget_copy()
         with _filled_work_table(self._database, rows) as work, transaction(self.spark, self._database) as session:
             self._create_if_missing(session, rows.schema, keys)
             for statement in statements(work):
@@ -196,6 +188,10 @@ class DatabaseTable(Table):
                 self._record_mark(session)
         return rows
 
+    def _forget_copy(self) -> None:
+        if self._copies:
+            self._copies.tables.pop(self.name, None)
+
     def _record_mark(self, session: Transaction) -> None:
         values = (self.mark.number, self.name, self.mark.writer)
         update = f"UPDATE {self._marks} SET last_number = ? WHERE table_name = ? AND writer = ?"
@@ -210,9 +206,13 @@ class DatabaseWarehouse(Warehouse):
     spark: SparkSession
     database: Database
     mark: Mark | None = None
+    copies: Copies | None = None
 
     def table(self, name: str) -> DatabaseTable:
-        return DatabaseTable(self.spark, self.database, name, self.mark)
+        return DatabaseTable(self.spark, self.database, name, self.mark, self.copies)
+
+    def keeping_copies(self) -> DatabaseWarehouse:
+        return replace(self, copies=Copies(scratch_folder(self.spark, "copies")))
 
     def marked(self, mark: Mark) -> DatabaseWarehouse:
         self.table(_MARKS_TABLE).create(_MARKS, keys=["table_name", "writer"])

@@ -10,6 +10,8 @@ from pyspark.sql.types import DataType, DecimalType, NumericType, VarcharType
 # Transaction isolation levels, as JDBC numbers them.
 REPEATABLE_READ = 4
 SERIALIZABLE = 8
+# SQL Server's own level, which reads row versions instead of locking out writers.
+SNAPSHOT = 4096
 
 _SPARK_MAX_PRECISION = 38
 _COMMON_TYPES = {
@@ -24,7 +26,11 @@ _COMMON_TYPES = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """Column types and statement details. ``snapshot_isolation`` is the weakest level that reads as of one moment."""
+    """Column types and statement details.
+
+    ``snapshot_isolation`` is the weakest level that reads as of one moment. Where a transaction can name that moment
+    with ``export_snapshot``, other connections join it with ``join_snapshot``.
+    """
 
     text: str
     key_text: str
@@ -35,7 +41,11 @@ class Dialect:
     row_count: str = "COUNT(*)"
     max_precision: int = _SPARK_MAX_PRECISION
     merge_terminator: str = ""
+    date_part: str = "{}({})"
+    upserts_on_conflict: bool = False
     snapshot_isolation: int = SERIALIZABLE
+    export_snapshot: str | None = None
+    join_snapshot: str | None = None
 
     def column_type(self, data_type: DataType, is_key: bool = False) -> str:
         """The database's type for a Spark type. A decimal keeps its scale, so one that is too wide fails loudly."""
@@ -67,7 +77,15 @@ _DERBY_TIMESTAMP_AS_TEXT = (
 )
 
 _DIALECTS = {
-    "postgresql": Dialect(text="TEXT", key_text="TEXT", snapshot_isolation=REPEATABLE_READ),
+    "postgresql": Dialect(
+        text="TEXT",
+        key_text="TEXT",
+        date_part="CAST(EXTRACT({} FROM {}) AS INTEGER)",
+        upserts_on_conflict=True,
+        snapshot_isolation=REPEATABLE_READ,
+        export_snapshot="SELECT pg_export_snapshot()",
+        join_snapshot="SET TRANSACTION ISOLATION LEVEL REPEATABLE READ; SET TRANSACTION SNAPSHOT '{}'",
+    ),
     "sqlserver": Dialect(
         text="NVARCHAR(MAX)",
         key_text="NVARCHAR(200)",
@@ -77,6 +95,7 @@ _DIALECTS = {
         boolean="BIT",
         row_count="COUNT_BIG(*)",
         merge_terminator=";",
+        snapshot_isolation=SNAPSHOT,
     ),
     "derby": Dialect(
         text="CLOB",

@@ -107,25 +107,35 @@ class Transaction:
 
     def has_table(self, name: str) -> bool:
         """Whether the catalog lists the table."""
-        catalog = self._connection.getMetaData()
-        if catalog.storesUpperCaseIdentifiers():
-            name = name.upper()
-        elif catalog.storesLowerCaseIdentifiers():
-            name = name.lower()
-        schema, _, table = name.rpartition(".")
-        with closing(catalog.getTables(None, schema or self._connection.getSchema(), table, None)) as found:
+        schema, table = self._catalog_name(name)
+        with closing(self._connection.getMetaData().getTables(None, schema, table, None)) as found:
             # The name acts as a pattern in which '_' matches any character.
             while found.next():
                 if found.getString("TABLE_NAME").lower() == table.lower():
                     return True
         return False
 
+    def is_referenced(self, name: str) -> bool:
+        """Whether any foreign key refers to the table."""
+        with closing(self._connection.getMetaData().getExportedKeys(None, *self._catalog_name(name))) as found:
+            return found.next()
+
     def generates(self, table: str, column: str) -> bool:
         """Whether the database numbers the column itself."""
         query = f"SELECT {identifier(column)} FROM {identifier(table)} WHERE 1 = 0"
         with self._prepared(query, ()) as statement, closing(statement.executeQuery()) as result:
             return result.getMetaData().isAutoIncrement(1)
 
+    def _catalog_name(self, name: str) -> tuple[str, str]:
+        """The schema and the table, spelled as the catalog has them."""
+        catalog = self._connection.getMetaData()
+        if catalog.storesUpperCaseIdentifiers():
+            name = name.upper()
+        elif catalog.storesLowerCaseIdentifiers():
+            name = name.lower()
+        schema, _, table = name.rpartition(".")
+        return schema or self._connection.getSchema(), table
+
     @contextmanager
     def _prepared(self, sql: str, parameters: tuple) -> Iterator[Any]:
         with closing(self._connection.prepareStatement(sql)) as statement:

@@ -7,15 +7,19 @@ table::
     factsales/data/<random name>/part-*.parquet
     factsales/_versions/0000000002.json
 
+An upsert rewrites only the files in which a row changes, and the version then lists their folder's other files singly.
 Nothing is overwritten or deleted, so running queries keep their version.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +28,28 @@ from pyspark.sql.types import StructField, StructType
 
 from starsmith.errors import InvalidData, WriteConflict
 from starsmith.operators.conform import empty_frame, fill_unnamed_columns
-from starsmith.operators.upsert import scd1_upsert
+from starsmith.operators.upsert import new_rows, places_to_change, scd1_upsert, updated_rows
 from starsmith.runtime.folders import Folder
-from starsmith.sources.tables import Mark, Table, UpsertRule, Warehouse
+from starsmith.sources.tables import Mark, Partitioning, Table, UpsertRule, Warehouse
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-class Partitioning(NamedTuple):
-    """One folder ``<name>=<value>`` per value of ``expression``, an integer in SQL over the table's columns."""
 
-    name: str
-    expression: str
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010}.json"
+
+
+def _partition_suffixes(partitioning: Partitioning, values: Collection[int | None]) -> tuple[str, ...]:
+    return tuple(f"/{partitioning.name}={_NULL_PARTITION if value is None else value}" for value in values)
+
+
+def _folder_of(part: str) -> str:
+    """The folder that a version's entry names, or in which it names one file."""
+    return re.sub(r"/part-[^/]*$", "", part)
+
+
+def _path_of(uri: str) -> str:
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", uri)
 
 
 @dataclass(frozen=True)
@@ -84,8 +100,26 @@ class ParquetTable(Table):
         """Make the Parquet files at ``location`` the table, without a copy. They are read but never changed."""
         self._commit(self._base(), schema, [Folder(self.spark, location).uri])
 
+    def layout(self) -> Partitioning | None:
+        stored = self._latest().partitioning
+        return Partitioning(*stored) if stored else None
+
+    def arrange(self, schema: StructType, partitioning: Partitioning) -> None:
+        if not self.exists():
+            self._publish(_Version(1, schema.jsonValue(), partitioning=partitioning))
+        elif self.layout() != partitioning:
+            self.replace_partitions(self.read(), partitioning)
+
+    def read_partitions(self, partitioning: Partitioning, only: Collection[int | None]) -> DataFrame:
+        version = self._last_read = self._latest()
+        if tuple(version.partitioning) != partitioning:
+            return super().read_partitions(partitioning, only)
+        wanted = _partition_suffixes(partitioning, only)
+        parts = [part for part in version.folders if _folder_of(part).endswith(wanted)]
+        return self._scan(StructType.fromJson(version.schema), parts)
+
     def replace_partitions(
-        self, rows: DataFrame, partitioning: Partitioning, only: Collection[int] | None = None
+        self, rows: DataFrame, partitioning: Partitioning, only: Collection[int | None] | None = None
     ) -> None:
         """Store ``rows`` by ``partitioning``, which all later writes keep to.
 
@@ -97,9 +131,9 @@ class ParquetTable(Table):
         if only is not None:
             if base.folders and tuple(base.partitioning) != partitioning:
                 raise InvalidData(f"{self.name} is not stored by {partitioning.name}; rebuild it that way first")
-            replaced = tuple(f"/{partitioning.name}={value}" for value in only)
-            kept = [folder for folder in base.folders if not folder.endswith(replaced)]
-            rows = rows.where(F.expr(partitioning.expression).isin(list(only)))
+            replaced = _partition_suffixes(partitioning, only)
+            kept = [part for part in base.folders if not _folder_of(part).endswith(replaced)]
+            rows = rows.where(partitioning.among(only))
         self._commit(replace(base, partitioning=partitioning), rows.schema, kept + self._write(rows, partitioning))
 
     def compact(self) -> None:
@@ -107,18 +141,20 @@ class ParquetTable(Table):
         self.replace(self.read().hint("rebalance"))
 
     def folders(self) -> list[str]:
-        """Where the current rows lie, for readers that don't use this library."""
+        """The folders and single files that hold the current rows, for readers that don't use this library."""
         return [self._locate(folder) for folder in self._latest().folders]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of failed writes. A write under way shows here too."""
+        """Folders and files of earlier versions and of failed writes. A write under way shows here too."""
         used = set(self._latest().folders)
-        unused = []
-        for name in self._folder.matches("data/*"):
-            folder = f"data/{name}"
-            partitions = [f"{folder}/{partition}" for partition in self._folder.matches(f"{folder}/*=*")]
-            unused += [self._locate(candidate) for candidate in partitions or [folder] if candidate not in used]
-        return unused
+        partly_used = {_folder_of(part) for part in used} - used
+
+        def inside(folder: str, pattern: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self._folder.matches(f"{folder}/{pattern}")]
+
+        folders = [leaf for folder in inside("data", "*") for leaf in inside(folder, "*=*") or [folder]]
+        parts = [part for name in folders for part in (inside(name, "part-*") if name in partly_used else [name])]
+        return [self._locate(part) for part in parts if part not in used]
 
     def _replace(self, rows: DataFrame) -> None:
         base = self._base()
@@ -132,12 +168,53 @@ class ParquetTable(Table):
         self._commit(base, rows.schema, base.folders + written)
         return self._scan(rows.schema, written)
 
-    def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None:
-        self._replace(scd1_upsert(stored, batch, *rule))
+    def _plan_merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> Callable[[], None]:
+        base, places = self._base(), [None]
+        if base.folders:
+            located = stored.withColumn("_file", F.col("_metadata.file_path"))
+            # One row per file at most.
+            found = places_to_change(located, batch, rule.keys, rule.update_columns, "_file").collect()
+            places = [row[0] for row in found]
+        touched = {_path_of(unquote(place)) for place in places if place}
+        return partial(self._merge, base, stored, batch, rule, touched, inserts=None in places)
+
+    def _merge(
+        self, base: _Version, stored: DataFrame, batch: DataFrame, rule: UpsertRule, touched: set[str], inserts: bool
+    ) -> None:
+        rewritten, kept = self._split(base.folders, stored.schema, touched)
+        if inserts and not kept:
+            rows = scd1_upsert(stored, batch, *rule)
+        else:
+            rows = updated_rows(self._scan(stored.schema, rewritten), batch, rule.keys, rule.update_columns)
+            if inserts:
+                added = new_rows(stored, batch, rule.keys, rule.surrogate_key)
+                rows = rows.unionByName(added, allowMissingColumns=True)
+        self._commit(base, rows.schema, kept + self._write(rows, base.partitioning) if touched or inserts else kept)
+
+    def _split(self, parts: Sequence[str], schema: StructType, touched: set[str]) -> tuple[list[str], list[str]]:
+        """A version's entries to rewrite and those to keep. A folder with a ``touched`` file is taken apart."""
+        affected = touched | {file.rpartition("/")[0] for file in touched}
+        rewritten, kept = [], []
+        for part in parts:
+            path = _path_of(self._locate(part))
+            files = self._scan(schema, [part]).inputFiles() if path in affected else []
+            for file in [_path_of(unquote(file)) for file in files] or [path]:
+                (rewritten if file in touched else kept).append(part + file.removeprefix(path))
+        if len(rewritten) != len(touched):
+            raise WriteConflict(f"The files of {self.name} changed while it was being read")
+        return rewritten, kept
 
     def _latest(self) -> _Version:
-        name = self._folder.last_match("_versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else _Version()
+        """Versions are numbered without gaps, so a few probes find the last, however long a stream has run."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.contains(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
     def _base(self) -> _Version:
         """The version that the write now starting builds on."""
@@ -175,7 +252,7 @@ class ParquetTable(Table):
         self._publish(_Version(base.number + 1, declared, folders, marks, base.partitioning))
 
     def _publish(self, version: _Version) -> None:
-        if not self._folder.publish_text(f"_versions/{version.number:010}.json", json.dumps(asdict(version))):
+        if not self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version))):
             raise WriteConflict(f"Another job published {self.name} while this one was writing it")
 
 

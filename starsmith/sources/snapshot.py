@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,18 @@ def extract_sources(spark: SparkSession, database: Database, target_dir: str) ->
     return DatabaseSources(spark, database, target_dir).require(*ORDER_SYSTEM)
 
 
-def extract_snapshot(spark: SparkSession, database: Database, target_dir: str) -> Sources:
-    """Like ``extract_sources``, but all tables are as of one moment, so no line comes without its order.
+@contextmanager
+def _shared_snapshot(spark: SparkSession, database: Database) -> Iterator[Database]:
+    """The database as one open transaction sees it. Every reader joins that transaction's snapshot."""
+    dialect = database.dialect
+    with transaction(spark, database, dialect.snapshot_isolation) as session:
+        joining = dialect.join_snapshot.format(*session.first_row(dialect.export_snapshot))
+        yield replace(database, properties={**database.properties, "sessionInitStatement": joining})
 
-    Parallel readers cannot share a transaction. So one isolated transaction copies the tables inside the database,
-    and the executors read these frozen copies, as often as retries require. It needs the right to create tables.
-    """
+
+@contextmanager
+def _frozen_copies(spark: SparkSession, database: Database) -> Iterator[Database]:
+    """The database with copies in place of its tables, all made in one isolated transaction."""
     for name, schema in ORDER_SYSTEM.items():
         found = scan_query(spark, database, f"SELECT * FROM {database.name_of(name)}")
         require_columns(found.columns, schema.names, name)
@@ -55,7 +62,19 @@ def extract_snapshot(spark: SparkSession, database: Database, target_dir: str) -
             for name, copy in copies.items():
                 columns = ", ".join(ORDER_SYSTEM[name].names)
                 session.execute(f"INSERT INTO {copy} ({columns}) SELECT {columns} FROM {database.name_of(name)}")
-        return extract_sources(spark, replace(database, table_names=copies), target_dir)
+        yield replace(database, table_names=copies)
+
+
+def extract_snapshot(spark: SparkSession, database: Database, target_dir: str) -> Sources:
+    """Like ``extract_sources``, but all tables are as of one moment, so no line comes without its order.
+
+    On PostgreSQL the parallel readers share an exported snapshot, which needs only the right to read. Elsewhere they
+    cannot, so the tables are first copied inside the database, which needs the right to create tables. SQL Server does
+    that under snapshot isolation, which must be allowed there and does not hold up new orders.
+    """
+    freeze = _shared_snapshot if database.dialect.export_snapshot else _frozen_copies
+    with freeze(spark, database) as frozen:
+        return extract_sources(spark, frozen, target_dir)
 
 
 def describe_extract(sources: Sources) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starsmith.errors import TableNotFound
 from starsmith.operators.conform import conform_types, empty_frame, require_columns
 from starsmith.operators.keys import require_unique_keys
 from starsmith.operators.upsert import absent_rows
+from starsmith.runtime.steps import run_concurrently
 
 
 class Mark(NamedTuple):
@@ -30,6 +33,18 @@ class UpsertRule(NamedTuple):
     surrogate_key: str | None
 
 
+class Partitioning(NamedTuple):
+    """One partition ``<name>=<value>`` per value of ``expression``, an integer in SQL over the table's columns."""
+
+    name: str
+    expression: str
+
+    def among(self, values: Collection[int | None]) -> Column:
+        """Whether a row belongs to one of these partitions. Null is a value like any other."""
+        value = F.expr(self.expression)
+        return F.when(value.isNull(), None in values).otherwise(value.isin(list(set(values) - {None})))
+
+
 class Table(ABC):
     """A stored table. Each write becomes visible whole or not at all, and may read the table's own rows.
 
@@ -72,7 +87,8 @@ class Table(ABC):
     def _insert(self, rows: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> None: ...
+    def _plan_merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> Callable[[], object]:
+        """Look at what a merge would change, without writing, and return the step that applies it."""
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -90,6 +106,26 @@ class Table(ABC):
         rows = self.read_if_exists()
         return empty_frame(self.spark, schema) if rows is None else rows
 
+    def layout(self) -> Partitioning | None:
+        """How the table is partitioned, if it is."""
+        return None
+
+    def arrange(self, schema: StructType, partitioning: Partitioning) -> None:
+        """``create`` the table, and store it by ``partitioning`` where the storage has partitions."""
+        self.create(schema)
+
+    def read_partitions(self, partitioning: Partitioning, only: Collection[int | None]) -> DataFrame:
+        """The rows of some partitions."""
+        return self.read().where(partitioning.among(only))
+
+    def replace_partitions(
+        self, rows: DataFrame, partitioning: Partitioning, only: Collection[int | None] | None = None
+    ) -> None:
+        """Replace the table, or ``only`` some of its partitions, even by no rows."""
+        if only is not None:
+            rows = self.read().where(~partitioning.among(only)).unionByName(rows.where(partitioning.among(only)))
+        self.replace(rows)
+
     def holds_mark(self) -> bool:
         """Whether the write with this table's mark has been committed already."""
         last = self.last_mark(self.mark.writer) if self.mark else None
@@ -119,18 +155,22 @@ class Table(ABC):
         With ``surrogate_key``, new rows get the next free numbers in that column. A null or repeated key refuses the
         whole batch before anything is written.
         """
-        require_unique_keys(batch, keys, self.name)
-        self.merge(batch, keys, update_columns, surrogate_key)
+        planning = partial(self._planned_merge, batch, UpsertRule(keys, update_columns, surrogate_key))
+        _, apply = run_concurrently(self.spark, [partial(require_unique_keys, batch, keys, self.name), planning])
+        apply()
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str], surrogate_key: str | None = None
     ) -> None:
         """``upsert`` without its check, for a batch whose keys are known to be unique and not null."""
+        self._planned_merge(batch, UpsertRule(keys, update_columns, surrogate_key))()
+
+    def _planned_merge(self, batch: DataFrame, rule: UpsertRule) -> Callable[[], object]:
         if self.holds_mark():
-            return
-        generated = [StructField(surrogate_key, LongType())] if surrogate_key else []
+            return lambda: None
+        generated = [StructField(rule.surrogate_key, LongType())] if rule.surrogate_key else []
         stored = self.read_or_empty(StructType([*generated, *batch.schema]))
-        self._merge(stored, conform_types(batch, stored.schema), UpsertRule(keys, update_columns, surrogate_key))
+        return self._plan_merge(stored, conform_types(batch, stored.schema), rule)
 
     def insert_if_absent(
         self,
@@ -156,6 +196,10 @@ class Warehouse(ABC):
     def marked(self, mark: Mark) -> Warehouse:
         """The same warehouse, whose tables are opened with ``mark``."""
 
+    def keeping_copies(self) -> Warehouse:
+        """The same warehouse for a single run, which does not fetch again what the run itself has sent there."""
+        return self
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()

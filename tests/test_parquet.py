@@ -11,7 +11,8 @@ from starsmith.errors import InvalidData, MissingColumns, WriteConflict
 from starsmith.operators.conform import conform_columns
 from starsmith.schemas import ID, PRICE, schema_of
 from starsmith.sources.files import Sources
-from starsmith.sources.parquet import ParquetTable, Partitioning
+from starsmith.sources.parquet import ParquetTable
+from starsmith.sources.tables import Partitioning
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -85,3 +86,36 @@ def test_a_write_from_rows_that_another_job_has_since_changed_is_abandoned(spark
     with pytest.raises(WriteConflict):
         table.replace(doubled)
     assert rows_of(table.read()) == Counter([(0,), (5,)])
+
+
+def test_rows_without_a_partition_value_can_be_read_and_replaced(spark, warehouse):
+    table = warehouse.table("monthly")
+    table.replace_partitions(frame(spark, "id int, v int", [(None, 1), (101, 1)]), BY_MONTH)
+    table.replace_partitions(frame(spark, "id int, v int", [(None, 2), (101, 2)]), BY_MONTH, only=[None])
+    assert rows_of(table.read()) == Counter([(None, 2), (101, 1)])
+    assert rows_of(table.read_partitions(BY_MONTH, [None])) == Counter([(None, 2)])
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_an_upsert_rewrites_only_the_files_in_which_a_row_changes(spark, tmp_path, configure, partitioned):
+    configure({"spark.sql.files.maxRecordsPerFile": "50"})
+    table, rows = ParquetTable(spark, str(tmp_path / "a 50% folder")), spark.range(0, 200, 1, 1).selectExpr("id", "0 v")
+    if partitioned:
+        table.arrange(rows.schema, BY_MONTH)
+    table.replace(rows)
+    original = set(table.read().inputFiles())
+
+    def upsert(*batch):
+        table.upsert(frame(spark, "id bigint, v int", batch), ["id"], ["v"])
+        return set(table.read().inputFiles())
+
+    assert upsert((5, 0), (150, 0)) == original
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == len(original) == 4
+    assert upsert((5, 0), (200, 1)) > original
+    assert len(original - upsert((5, 1), (150, 0))) == len(table.unused_folders()) == 1
+    assert len(original - upsert((5, 2), (60, 1), (201, 1))) == 2
+    assert rows_of(table.read()) == Counter({**dict.fromkeys(range(200), 0), 5: 2, 60: 1, 200: 1, 201: 1}.items())
+    if partitioned:
+        upsert((150, 1))
+        table.replace_partitions(rows.limit(0), BY_MONTH, only=[0, 1])
+        assert table.read().count() == 2

@@ -11,7 +11,7 @@ from starsmith.operators.conform import with_defaults
 from starsmith.schemas import ID, PRICE, TEXT, schema_of
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import open_warehouse
-from starsmith.sources.tables import Mark
+from starsmith.sources.tables import Mark, Partitioning
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -123,12 +123,30 @@ def test_an_append_fails_on_unknown_columns_and_on_values_that_do_not_fit(spark,
         table.append(frame(spark, "id int, other int", [(3, 0)]))
     with pytest.raises(MissingColumns, match="name"):
         table.append(frame(spark, "id int", [(3,)]), ["id", "name"])
-    for data_type, value in [("string", "x"), ("double", 2.5), ("decimal(30,0)", 10**25)]:
+    for data_type, value in [("string", "x"), ("string", "2.5"), ("double", 2.5), ("decimal(30,0)", 10**25)]:
         with pytest.raises(Exception, match="does not fit id"):
             table.append(frame(spark, f"id {data_type}", [(value,)]))
     assert rows_of(table.read()) == STORED
 
 
+def test_a_numeral_is_stored_only_if_it_loses_no_digit(spark, target):
+    table = target.table("prices")
+    table.create(schema_of(price=PRICE))
+    table.append(frame(spark, "price string", [(" 1.234500 ",), ("-12e-4",), ("0.0",), ("100",), (None,)]))
+    for numeral in ["1.23456", "0.00001", "1." + "0" * 50 + "1"]:
+        with pytest.raises(Exception, match="does not fit price"):
+            table.append(frame(spark, "price string", [(numeral,)]))
+    assert {row.price for row in table.read().collect()} == {Decimal("1.2345"), Decimal("-0.0012"), 0, 100, None}
+
+
+def test_some_partitions_can_be_read_and_replaced(table, batch):
+    by_parity = Partitioning("parity", "CAST(id % 2 AS INT)")
+    table.arrange(batch().schema, by_parity)
+    table.replace_partitions(batch((3, "c"), (4, "ignored")), by_parity, only=[1])
+    assert rows_of(table.read()) == Counter([(2, "b"), (3, "c")])
+    assert rows_of(table.read_partitions(by_parity, [0])) == Counter([(2, "b")])
+
+
 def test_a_marked_write_is_applied_once(target, table, batch):
     for writer, number, name in [("feed", 0, "c"), ("other", 0, "d"), ("feed", 0, "again"), ("feed", 1, "e")]:
         target.marked(Mark(writer, number)).table("members").append(batch((9, name)))
