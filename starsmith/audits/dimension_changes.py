@@ -17,7 +17,7 @@ from starsmith.operators.conform import union_all
 from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.operators.upsert import CHANGE_KINDS, compare_rows
 from starsmith.plans.dimensions import as_members, open_preview, staged_ids, staged_rows
-from starsmith.plans.overwrites import OVERWRITE_COLUMNS, log_overwrites
+from starsmith.plans.overwrites import OVERWRITE_PREVIEW_TABLE, all_overwritten_values
 from starsmith.plans.sales import SALES_SOURCES, order_totals
 from starsmith.plans.staging import person_customers
 from starsmith.schemas import CUSTOMER, DIMENSIONS, LAST_LOAD_DAY, LINE_IDS, ORDER_TABLES, PRODUCT, TERRITORY, Dimension
@@ -53,11 +53,11 @@ def dimension_overwrite_log(
 ) -> DataFrame:
     """Record, as text, every stored attribute value that the next load overwrites and the value that replaces it.
 
-    The entries are appended to a log table, which keeps those of earlier loads. Returns the new entries.
+    The entries replace those of the last preview. The lasting log is written by a load that is asked to.
     """
     target = open_warehouse(spark, warehouse)
     sources, stored = open_preview(spark, source, target, reads=_MEMBER_SOURCES)
-    return log_overwrites(target, stored, _incoming_members(sources)).select(*OVERWRITE_COLUMNS)
+    return target.publish(OVERWRITE_PREVIEW_TABLE, all_overwritten_values(stored, _incoming_members(sources)))
 
 
 def retained_members(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:

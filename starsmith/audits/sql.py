@@ -205,3 +205,30 @@ CONSTRAINTS_AFTER_LOAD = f"""
          factsales AS ({load.REFRESHED_STAR})
     {"UNION ALL".join(_CONSTRAINTS)}
 """
+
+_COMPARED = ("customerid", "datekey", "linetotal", "orderqty", "productid", "territoryid", "unitprice")
+_PER_LINE = f"""
+    SELECT salesorderid, salesorderdetailid, count(*) AS copies, sum(linetotal) AS amount,
+           any_value(struct_pack({", ".join(_COMPARED)})) AS sale
+    FROM ({{}}) GROUP BY ALL
+"""
+_EXPORTED_SALES = """
+    SELECT f.*, productid, customerid, t.territoryid
+    FROM prior_factsales f
+    LEFT JOIN prior_dimproduct USING (productkey)
+    LEFT JOIN prior_dimcustomer USING (customerkey)
+    LEFT JOIN prior_dimterritory t USING (territorykey)
+"""
+_DIFFERING = ", ".join(f"IF(o.sale.{name} IS DISTINCT FROM n.sale.{name}, '{name}', NULL)" for name in _COMPARED)
+
+WAREHOUSE_DIFFERENCES = f"""
+    SELECT salesorderid, salesorderdetailid, coalesce(o.copies, 0) AS old_rows, coalesce(n.copies, 0) AS new_rows,
+           CASE WHEN new_rows = 0 THEN 'only_old' WHEN old_rows = 0 THEN 'only_new'
+                WHEN old_rows > 1 OR new_rows > 1 THEN 'repeated'
+                WHEN coalesce({_DIFFERING}) IS NOT NULL THEN 'changed' END AS difference,
+           IF(difference = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_columns,
+           coalesce(n.amount, 0) - coalesce(o.amount, 0) AS amount_change
+    FROM ({_PER_LINE.format(_EXPORTED_SALES)}) o
+    FULL JOIN ({_PER_LINE.format(load.FIRST_LOAD_STAR)}) n USING (salesorderid, salesorderdetailid)
+    WHERE difference IS NOT NULL
+"""

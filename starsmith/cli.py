@@ -15,7 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
+from starsmith.audits import comparison, dimension_changes, dropped_sales, integrity, load_runs, quality
 from starsmith.errors import InvalidData, TableNotFound, WriteConflict
 from starsmith.mining import baskets, duplicates
 from starsmith.models import anomalies, forecast, recommendations, repeat_purchase, segments, subcategories
@@ -29,13 +29,14 @@ from starsmith.plans import (
     monthly_fact,
     prices,
     sampling,
+    source_extracts,
     staging,
 )
 from starsmith.plans.refresh import COMPACT_LOAD, DIRECT_LOAD, LoadOptions, initial_warehouse_load, load_warehouse
 from starsmith.reports import customers, estimates, products, revenue
 from starsmith.runtime.session import build_session
 from starsmith.runtime.steps import RETRY_ONCE, Retry
-from starsmith.schemas import ORDER_SYSTEM
+from starsmith.schemas import CALENDAR_TABLE, ORDER_SYSTEM
 from starsmith.sources.files import read_declared
 from starsmith.sources.jdbc import Database
 from starsmith.sources.locations import open_warehouse
@@ -57,6 +58,7 @@ JOBS = (
     staging.stage_territory_nullable,
     staging.stage_sales,
     staging.stage_date,
+    source_extracts.extract_in_source_database,
     dimensions.dim_product,
     dimensions.dim_product_add_hierarchy,
     dimensions.dim_customer,
@@ -98,6 +100,7 @@ JOBS = (
     dropped_sales.load_reconciliation,
     load_runs.refresh_warehouse_rerun,
     integrity.refresh_warehouse_checked,
+    comparison.compare_warehouses,
     revenue.revenue_by_year_territory,
     revenue.revenue_rollup_by_category,
     revenue.monthly_revenue_growth,
@@ -140,13 +143,17 @@ def parse_location(text: str) -> str | Database:
 
 
 _LOCATION = {"type": parse_location, "metavar": "LOCATION"}
-_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat, "str | None": str}
+_OUTPUT = {"metavar": "NEW_FOLDER", "help": "write the result as Parquet instead of showing it"}
+_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat, "str": str}
 
 
 def _supplied_calendar(spark: SparkSession, arguments: argparse.Namespace) -> calendars.Calendar | None:
-    if arguments.calendar is None:
+    """The calendar that the options name. A stored one with a date column of its own is used as it is."""
+    if arguments.calendar:
+        return calendars.Calendar(spark.read.parquet(arguments.calendar), arguments.date_column)
+    if arguments.date_column == calendars.Calendar.date_column:
         return None
-    return calendars.Calendar(spark.read.parquet(arguments.calendar), arguments.date_column)
+    return calendars.Calendar(open_warehouse(spark, arguments.warehouse).read(CALENDAR_TABLE), arguments.date_column)
 
 
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -155,6 +162,7 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = replace(
         COMPACT_LOAD if arguments.compact else LoadOptions(extend_calendar=calendar is None),
         calendar=calendar,
+        extract_in_source=arguments.extract_in_source,
         log_overwrites=arguments.log_overwrites,
         resume=arguments.resume,
         retry=Retry(arguments.retries, arguments.retry_delay),
@@ -164,7 +172,7 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def refresh_direct(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the load step by step without its calendar steps, and stop at the first error."""
-    options = replace(DIRECT_LOAD, steps_at_once=1)
+    options = replace(DIRECT_LOAD, calendar=_supplied_calendar(spark, arguments), steps_at_once=1)
     load_warehouse(spark, arguments.source, open_warehouse(spark, arguments.warehouse), options)
 
 
@@ -184,6 +192,19 @@ def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
+def compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the sales on which two published warehouses disagree, whatever their surrogate keys."""
+    old, new = (open_warehouse(spark, location) for location in (arguments.old, arguments.new))
+    _deliver(comparison.compare_stars(old, new), arguments)
+
+
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge the many small folders that appends leave in a table. Pause the job that writes to it first."""
     ParquetWarehouse(spark, arguments.warehouse).table(arguments.table).compact()
@@ -207,11 +228,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         values["retry"] = Retry(arguments.retries, arguments.retry_delay)
     if "warehouse" in parameters and arguments.warehouse is None:
         logger.warning("Without --warehouse this is a trial run, and no table is kept")
-    result = arguments.job(spark, **values)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    for name, parameter in parameters.items():
+        if isinstance(parameter.default, date) and values[name] is parameter.default:
+            logger.warning("Without --%s, past and new orders are split at %s", name.replace("_", "-"), values[name])
+    _deliver(arguments.job(spark, **values), arguments)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -226,7 +246,7 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _add_calendar_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--calendar", metavar="PARQUET", help="a calendar to use instead of the stored one")
-    command.add_argument("--date-column", default="full_date", help="the day column of that calendar")
+    command.add_argument("--date-column", default="full_date", help="the day column of that calendar or the stored one")
 
 
 def _add_retry_options(command: argparse.ArgumentParser) -> None:
@@ -239,10 +259,11 @@ def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> N
     for command in (full, direct):
         command.add_argument("--source", required=True, **_LOCATION)
         command.add_argument("--warehouse", required=True, **_LOCATION)
+        _add_calendar_options(command)
+    full.add_argument("--extract-in-source", action="store_true", help="let the source database run the extracts")
     full.add_argument("--compact", action="store_true", help="keep nulls, leave the calendar, drop order ids")
     full.add_argument("--log-overwrites", action="store_true", help="record the attribute values that are overwritten")
     full.add_argument("--resume", action="store_true", help="finish a stopped run instead of starting over")
-    _add_calendar_options(full)
     _add_retry_options(full)
     extract.add_argument("--source", required=True, **_LOCATION)
     extract.add_argument("--target-dir", required=True, metavar="NEW_FOLDER")
@@ -250,6 +271,10 @@ def _add_load_commands(add_command: Callable[..., argparse.ArgumentParser]) -> N
 
 def _add_upkeep_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
     add_command(check).add_argument("--warehouse", required=True, **_LOCATION)
+    comparing = add_command(compare)
+    for flag in ("--old", "--new"):
+        comparing.add_argument(flag, required=True, **_LOCATION)
+    comparing.add_argument("--output", **_OUTPUT)
     merging, listing = add_command(compact), add_command(folders)
     for command in (merging, listing):
         command.add_argument("--warehouse", required=True, metavar="FOLDER")
@@ -272,10 +297,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             _add_retry_options(command)
         elif parameter.annotation == "bool":
             command.add_argument(flag, action="store_true")
-        elif parameter.annotation in _OPTION_TYPES:
+        elif (kind := parameter.annotation.removesuffix(" | None")) in _OPTION_TYPES:
             default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], required=required, **default)
-    command.add_argument("--output", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
+            command.add_argument(flag, type=_OPTION_TYPES[kind], required=required, **default)
+    command.add_argument("--output", **_OUTPUT)
 
 
 def _add_stream_options(command: argparse.ArgumentParser, table: str) -> None:

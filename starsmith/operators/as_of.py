@@ -23,7 +23,8 @@ def join_as_of(
 ) -> DataFrame:
     """``rows`` with the columns of their key's last version at or before their time, or nulls if there is none.
 
-    Each order names a time column and an integer column that breaks its ties. Neither they nor the keys may be null.
+    Each order names a time column and an integer column that breaks its ties. A row with a null time or key has
+    no version. Versions must have neither.
     """
     attributes = F.struct(*versions.drop(*keys).columns).alias("_version")
 
@@ -32,6 +33,8 @@ def join_as_of(
 
     position = ["_time", "_is_row", "_tie"]
     changes = entries(versions, version_order, is_row=False).select(*keys, *position, attributes)
-    timeline = entries(rows, row_order, is_row=True).unionByName(changes, allowMissingColumns=True)
+    placeable = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, row_order[0]]))
+    timeline = entries(rows.where(placeable), row_order, is_row=True).unionByName(changes, allowMissingColumns=True)
     filled = in_group_order(timeline, keys, position, lambda groups: groups.with_latest("_in_force", F.col("_version")))
-    return filled.where("_is_row").select(*rows.columns, "_in_force.*")
+    placed = filled.where("_is_row").select(*rows.columns, "_in_force.*")
+    return placed.unionByName(rows.where(~placeable), allowMissingColumns=True)

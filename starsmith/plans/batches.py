@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.numbers import default_zero, try_clean_id
 from starsmith.functions.text import concat_skip_nulls
 from starsmith.operators.keys import key_violations
-from starsmith.operators.lookup import join_lookup
+from starsmith.operators.lookup import join_lookup, narrowed
 from starsmith.operators.upsert import last_per_key
 from starsmith.plans.dimensions import merge_members, open_load, open_preview
 from starsmith.runtime.scratch import land
@@ -87,6 +88,15 @@ def refused_batches(records: DataFrame) -> DataFrame:
     return per_batch.withColumn("reason", F.concat_ws(", ", *reasons)).where("reason != ''")
 
 
+def without_outdated(members: DataFrame, stored: DataFrame, age: Sequence[str]) -> DataFrame:
+    """Those ``members`` that are no older, by the columns ``age``, than what the ``stored`` dimension shows."""
+    stored = narrowed(stored, members, ["customerid"]).unionByName(members.limit(0), allowMissingColumns=True)
+    # Nulls sort first in a struct, so any record is newer than a member that no record has touched.
+    ages = stored.select("customerid", F.struct(*age).alias("shown"))
+    is_current = F.isnull("shown") | (F.struct(*age) >= F.col("shown"))
+    return land(members.join(ages, "customerid", "left").where(is_current).drop("shown"))
+
+
 def replay_customer_batches(
     spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
 ) -> DataFrame:
@@ -94,7 +104,7 @@ def replay_customer_batches(
 
     A batch is bad if it has a malformed territory or a customer twice. Overwriting keeps only a customer's last
     accepted values, so one upsert does the work of one per batch. Returns the dimension, in which ``last_batchid``
-    names the batch that a member shows.
+    names the batch that a member shows. A batch that comes in a later run overwrites no member of a newer one.
     """
     sources, target = open_load(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
     records = repair_records(sources["customer_batches"]).drop("delivered")
@@ -102,7 +112,9 @@ def replay_customer_batches(
     logger.info("Refused batches and their reasons are in %s", REFUSED_BATCHES_TABLE)
     accepted = join_lookup(records, refused.select("batchid"), "batchid", "anti")
     members = accepted.selectExpr("customerid", "fullname", "territoryid", "batchid AS last_batchid")
-    merge_members(target, CUSTOMER, land(last_per_key(members, ["customerid"], ["last_batchid"])))
+    latest = land(last_per_key(members, ["customerid"], ["last_batchid"]))
+    stored = target.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema)
+    merge_members(target, CUSTOMER, without_outdated(latest, stored, ["last_batchid"]))
     return target.read(CUSTOMER.table)
 
 
@@ -113,10 +125,10 @@ def dim_customer_quarantine(
 
     A record goes to the quarantine table, unchanged, as 'malformed_id' if its territory is malformed, or as
     'repeated_id' if its batch has another well-formed record of its customer. A customer's latest good record is
-    'inserted' or 'updated', and its earlier ones are 'superseded'.
+    'inserted' or 'updated', and its earlier ones are 'superseded', as is one older than the member's ``last_batchid``.
     """
     sources, target = open_load(spark, source, warehouse, [CUSTOMER], ["customer_batches"])
-    known = target.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema).select(CUSTOMER.natural_id, CUSTOMER.key)
+    stored = target.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema)
     records = land(repair_records(sources["customer_batches"].distinct()).drop("firstname", "lastname"))
     batch_key = ["batchid", "customerid"]
     clashes = land(key_violations(records.where("NOT malformed"), batch_key))
@@ -124,12 +136,13 @@ def dim_customer_quarantine(
     checked = join_lookup(records, clashes, batch_key, "left").withColumn("reason", reason)
 
     good = checked.where("reason IS NULL").select(*RECORD_ORDER, CUSTOMER.natural_id, *CUSTOMER.attributes)
-    latest = land(last_per_key(good, ["customerid"], RECORD_ORDER))
+    latest = land(last_per_key(good, ["customerid"], RECORD_ORDER)).withColumn("last_batchid", F.col("batchid"))
+    latest = without_outdated(latest, stored, ["last_batchid"])
     bad = checked.where("reason IS NOT NULL").select("delivered.*", "reason")
     set_aside = partial(target.table(QUARANTINE_TABLE).replace, bad)
     run_concurrently(spark, [set_aside, partial(merge_members, target, CUSTOMER, latest.drop(*RECORD_ORDER))])
 
-    applied = latest.join(known, "customerid", "left").select(
+    applied = latest.join(stored.select(CUSTOMER.natural_id, CUSTOMER.key), "customerid", "left").select(
         "recordid", F.when(F.isnull(CUSTOMER.key), "inserted").otherwise("updated").alias("effect")
     )
     outcome = F.coalesce("reason", "effect", F.lit("superseded")).alias("outcome")

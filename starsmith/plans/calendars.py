@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.dates import calendar_parts, date_key
 from starsmith.functions.numbers import default_zero
-from starsmith.plans.staging import DATE_STAGING, date_rows, dated_orders
+from starsmith.plans.staging import date_rows, dated_orders
 from starsmith.runtime.scratch import materialize
-from starsmith.schemas import CALENDAR, CALENDAR_TABLE
+from starsmith.schemas import CALENDAR, CALENDAR_TABLE, DATE_STAGING
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 from starsmith.sources.tables import Warehouse

@@ -89,8 +89,10 @@ def _repaired_id(staged: DataFrame, name: str) -> Column:
     return default_zero(name) if staged.schema[name].dataType == ID else clean_id(name)
 
 
-def as_members(staged: DataFrame, dimension: Dimension, keep_nulls: bool = False) -> DataFrame:
-    """Staged rows as the dimension's natural id and attributes.
+def as_members(
+    staged: DataFrame, dimension: Dimension, keep_nulls: bool = False, carried: Collection[str] = ()
+) -> DataFrame:
+    """Staged rows as the dimension's natural id and attributes, and those of their other columns that are ``carried``.
 
     A customer's two ids are repaired, be they integers, floats or text, and a malformed one fails the job. With
     ``keep_nulls``, a missing name part makes the full name null.
@@ -101,7 +103,14 @@ def as_members(staged: DataFrame, dimension: Dimension, keep_nulls: bool = False
         staged = staged.withColumns({**ids, "fullname": full_name("firstname", "lastname")})
     elif dimension is TERRITORY:
         staged = staged.withColumnRenamed("countrycode", "countryregioncode")
-    return staged.select(dimension.natural_id, *dimension.attributes)
+    others = [name for name in staged.columns if name in carried and name not in dimension.schema.names]
+    return staged.select(dimension.natural_id, *dimension.attributes, *others)
+
+
+def staged_members(warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> DataFrame:
+    """The staging table ``as_members``, with every staged column by which the stored dimension has been widened."""
+    stored = warehouse.table(dimension.table).schema() or dimension.schema
+    return as_members(warehouse.read(dimension.staging_table), dimension, keep_nulls, stored.names)
 
 
 def merge_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
@@ -126,7 +135,7 @@ def stage_dimension(sources: Sources, warehouse: Warehouse, dimension: Dimension
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> None:
     """Upsert the dimension's staging table into it."""
-    upsert_members(warehouse, dimension, as_members(warehouse.read(dimension.staging_table), dimension, keep_nulls))
+    upsert_members(warehouse, dimension, staged_members(warehouse, dimension, keep_nulls))
 
 
 def update_dimension(sources: Sources, warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> None:
@@ -179,7 +188,8 @@ def dim_product_add_hierarchy(
 ) -> DataFrame:
     """Upsert the products together with their category names, widening the dimension in the same write.
 
-    Members that are no longer delivered keep their values and have null in the two new columns.
+    Members that are no longer delivered keep their values and have null in the two new columns. Later loads keep
+    both columns current.
     """
     sources, target = open_load(spark, source, warehouse, [PRODUCT], PRODUCT.source_tables)
     upsert_members(target, PRODUCT, target.publish(PRODUCT.staging_table, product_rows(sources)))

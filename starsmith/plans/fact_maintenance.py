@@ -13,11 +13,10 @@ from starsmith.functions.dates import date_key
 from starsmith.functions.text import UNKNOWN
 from starsmith.operators.conform import conform_columns
 from starsmith.operators.keys import new_surrogate_keys
-from starsmith.operators.lookup import join_lookups, unseen_rows
+from starsmith.operators.lookup import join_lookups
 from starsmith.plans.dimensions import INFERRED, open_load
 from starsmith.plans.facts import fact_rows, key_lookups, stage_lines_and_days, update_members_and_days, with_attributes
-from starsmith.plans.staging import SALES_STAGING
-from starsmith.runtime.scratch import land
+from starsmith.plans.missing_lines import MissingLines
 from starsmith.runtime.steps import map_concurrently, run_concurrently
 from starsmith.schemas import (
     CUSTOMER,
@@ -31,6 +30,7 @@ from starsmith.schemas import (
     MEASURES,
     ORDER_SYSTEM,
     ORDER_TABLES,
+    SALES_STAGING,
     Dimension,
 )
 from starsmith.sources.locations import SourceLocation, WarehouseLocation
@@ -46,19 +46,21 @@ def fact_sales_incremental(
     """Update the dimensions, then append the lines that the fact lacks. No stored row is rewritten.
 
     Lines are matched by id rather than by date, so backdated orders and old sales whose members arrived late are
-    picked up too, and a second run adds nothing. Returns the whole fact with natural ids and each row's ``origin``:
-    'stored' before this run, 'recovered' now although dated before ``last_load``, or 'new'.
+    picked up too, and a second run adds nothing. Only ranges of order ids that have changed since the last run are
+    joined. Returns the whole fact with natural ids and each row's ``origin``: 'stored' before this run, 'recovered' now
+    although dated before ``last_load``, or 'new'.
     """
     sources, target = open_load(spark, source, warehouse, reads=ORDER_SYSTEM)
     fact, orders = target.table(FACT_TABLE), sources["src_header"]
     stored = conform_columns(fact.read_or_empty(FACT), FACT)
     steps = [
-        lambda: land(unseen_rows(stored, sources["src_detail"], LINE_IDS)),
-        lambda: update_members_and_days(sources, target, orders),
+        partial(MissingLines, target, stored, sources["src_detail"]),
+        partial(update_members_and_days, sources, target, orders),
     ]
     missing, _ = run_concurrently(spark, steps)
-    their_orders = orders.join(missing.select("salesorderid").distinct(), "salesorderid", "semi")
-    added = conform_columns(fact.append(fact_rows(their_orders, missing, target)), FACT)
+    their_orders = orders.join(missing.rows.select("salesorderid").distinct(), "salesorderid", "semi")
+    added = conform_columns(fact.append(fact_rows(their_orders, missing.rows, target)), FACT)
+    missing.record(added)
 
     origin = F.when(F.col("datekey") < date_key(F.lit(last_load)), "recovered").otherwise("new")
     rows = stored.withColumn("origin", F.lit("stored")).unionByName(added.withColumn("origin", origin))

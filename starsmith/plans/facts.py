@@ -17,11 +17,20 @@ from starsmith.operators.lookup import Lookup, join_lookups, narrowed
 from starsmith.plans.calendars import Calendar, add_order_days
 from starsmith.plans.dimensions import open_load, update_dimension
 from starsmith.plans.sales import SalesLocation, open_sales
-from starsmith.plans.staging import SALES_STAGING, dated_orders, sales_rows
+from starsmith.plans.staging import dated_orders, sales_rows
 from starsmith.runtime.scratch import land
 from starsmith.runtime.sizes import across_cores
 from starsmith.runtime.steps import map_concurrently, run_concurrently
-from starsmith.schemas import CALENDAR_TABLE, DIMENSIONS, FACT, FACT_TABLE, LINE_IDS, ORDER_TABLES, Dimension
+from starsmith.schemas import (
+    CALENDAR_TABLE,
+    DIMENSIONS,
+    FACT,
+    FACT_TABLE,
+    LINE_IDS,
+    ORDER_TABLES,
+    SALES_STAGING,
+    Dimension,
+)
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 from starsmith.sources.tables import Warehouse
@@ -44,7 +53,9 @@ def lookup_dimension_keys(lines: DataFrame, warehouse: Warehouse, calendar: Cale
     calendar = calendar or Calendar(warehouse.read(CALENDAR_TABLE))
     days = calendar.days.select(to_day(calendar.date_column).alias("order_day"), F.col("datekey").cast("int"))
     lines = lines.withColumn("order_day", to_day("orderdate"))
-    return join_lookups(lines, Lookup(days, "order_day"), *key_lookups(warehouse)).drop("order_day")
+    product, customer, territory = key_lookups(warehouse)
+    # The small dimensions come first, so that the lines that miss them are never shuffled.
+    return join_lookups(lines, Lookup(days, "order_day"), territory, customer, product).drop("order_day")
 
 
 def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -53,7 +64,7 @@ def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> Data
     Customer and territory belong to the order, so they are looked up once per order and not once per line.
     """
     product, customer, territory = key_lookups(warehouse)
-    keyed = join_lookups(dated_orders(orders), customer, territory)
+    keyed = join_lookups(dated_orders(orders), territory, customer)
     keyed = land(keyed.select("salesorderid", date_key("order_day").alias("datekey"), "customerkey", "territorykey"))
     lookups = [Lookup(keyed, "salesorderid"), Lookup(narrowed(product.members, lines, product.keys), product.keys)]
     return join_lookups(across_cores(lines, *LINE_IDS), *lookups).select(*FACT.names)
@@ -97,8 +108,9 @@ def with_attributes(fact: DataFrame, warehouse: Warehouse, attributes: Mapping[D
 def fact_sales(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
     """Rebuild the fact against the dimensions as they are stored, and return it. Only the calendar is extended."""
     sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
-    stage_lines_and_days(sources, target)
-    load_fact(target)
+    run = target.keeping_copies()
+    stage_lines_and_days(sources, run)
+    load_fact(run)
     return target.read(FACT_TABLE)
 
 
@@ -110,8 +122,9 @@ def fact_sales_compact(
     The calendar stays as it is, so sales on days that it lacks drop.
     """
     sources, target = open_load(spark, source, warehouse, reads=ORDER_TABLES)
-    stage_lines(sources, target)
-    load_fact(target, calendar, order_ids=False)
+    run = target.keeping_copies()
+    stage_lines(sources, run)
+    load_fact(run, calendar, order_ids=False)
     return target.read(FACT_TABLE)
 
 

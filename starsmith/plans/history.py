@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.errors import InvalidData
 from starsmith.operators.as_of import join_as_of
 from starsmith.operators.keys import require_unique_keys
 from starsmith.operators.ordered import OrderedGroups, in_group_order
@@ -22,12 +25,13 @@ _TRACKED = ("firstname", "lastname", "territoryid")
 
 
 def dim_customer_versioned(
-    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None
+    spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None, effective: date | None = None
 ) -> DataFrame:
     """Keep a customer dimension with history (type 2) beside the one that is overwritten, and return it.
 
     A customer that is new, or whose name or home territory changed, gets a version under a new ``versionkey``. It is
-    valid from the day of the extract's latest order, on which the former version ends. The table starts from the
+    valid from ``effective``, on which the former version ends. By default that is the day of the extract's latest order
+    that is not dated in the future. A day before the start of a stored version is refused. The table starts from the
     overwritten dimension, whose members become versions without a ``valid_from``.
     """
     target = open_warehouse(spark, warehouse)
@@ -39,8 +43,13 @@ def dim_customer_versioned(
     if versions is None:
         validity = ["date(NULL) AS valid_from", "date(NULL) AS valid_to"]
         versions = stored[CUSTOMER].selectExpr(f"{CUSTOMER.key} AS versionkey", *members.columns, *validity)
-    (day,) = sources["src_header"].selectExpr("coalesce(date(max(orderdate)), current_date())").first()
-    table.replace(scd2_upsert(versions, members, [CUSTOMER.natural_id], F.lit(day), "versionkey"))
+    if effective is None:
+        placed = sources["src_header"].where("date(orderdate) <= current_date()")
+        (effective,) = placed.selectExpr("coalesce(date(max(orderdate)), current_date())").first()
+    (latest,) = versions.agg(F.max("valid_from")).first()
+    if latest and effective < latest:
+        raise InvalidData(f"{table.name} has a version from {latest} on, so changes cannot start on {effective}")
+    table.replace(scd2_upsert(versions, members, [CUSTOMER.natural_id], F.lit(effective), "versionkey"))
     return table.read()
 
 
@@ -69,13 +78,13 @@ def customer_version_history(spark: SparkSession, source: SourceLocation) -> Dat
 
 
 def orders_with_customer_version(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Give each dated order its customer's name and home territory as they were known when it was placed.
+    """Give each order its customer's name and home territory as they were known when it was placed.
 
-    Reports built on this don't shift when a customer moves. An order from before the customer's first extract has no
-    ``version``.
+    Reports built on this don't shift when a customer moves. An order without a date or a customer, or from before the
+    customer's first extract, has no ``version``.
     """
     sources = open_sources(spark, source, "src_header", "customer_batches")
-    orders = sources["src_header"].select("salesorderid", "orderdate", "customerid").dropna()
+    orders = sources["src_header"].select("salesorderid", "orderdate", "customerid")
     versions = land(customer_versions(sources["customer_batches"]).drop("valid_to"))
     placed = join_as_of(orders, versions, ["customerid"], ("orderdate", "salesorderid"), ("valid_from", "version"))
     return placed.drop("valid_from").withColumnRenamed("territoryid", "home_territoryid")

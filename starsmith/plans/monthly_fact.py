@@ -16,11 +16,12 @@ from starsmith.operators.lookup import within_id_range
 from starsmith.plans.calendars import add_order_days
 from starsmith.plans.dimensions import open_load
 from starsmith.plans.facts import fact_rows, update_members_and_days
-from starsmith.runtime.scratch import materialize
+from starsmith.runtime.scratch import land, materialize
 from starsmith.runtime.steps import run_concurrently
 from starsmith.schemas import FACT, FACT_TABLE, ORDER_SYSTEM, ORDER_TABLES
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
-from starsmith.sources.parquet import ParquetWarehouse, Partitioning
+from starsmith.sources.parquet import ParquetWarehouse
+from starsmith.sources.tables import Partitioning
 
 BY_MONTH = Partitioning("order_month", "CAST(datekey DIV 100 AS INT)")
 
@@ -93,12 +94,14 @@ def fact_sales_corrections(
     """Update the dimensions and rebuild just those months of the fact that no longer agree with the sources.
 
     Months are compared by checksum, so lines that were changed, deleted or moved to another date count as well as new
-    ones. Returns each month's ``lines_before`` and ``lines_after``, and whether it was ``rebuilt``.
+    ones. Returns each month's ``lines_before`` and ``lines_after``, and whether it was ``rebuilt``. Stored lines
+    without a date form a month of their own, which a rebuild empties.
     """
     target = _folder_warehouse(spark, warehouse)
     sources, _ = open_load(spark, source, target, reads=ORDER_SYSTEM)
-    update_members_and_days(sources, target, sources["src_header"])
-    rows = fact_rows(sources["src_header"], sources["src_detail"], target)
+    orders, lines = sources["src_header"], sources["src_detail"]
+    update_members_and_days(sources, target, orders)
+    rows = land(fact_rows(orders, lines, target))
     before = _month_checksums(target.table(FACT_TABLE).read_or_empty(FACT), "before")
     months = materialize(
         before.join(_month_checksums(rows, "after"), "order_month", "full").select(

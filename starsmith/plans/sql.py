@@ -48,6 +48,14 @@ STAGED_DATES = f"""
     ORDER BY full_date
 """
 
+STACKED_STAGING_TABLES = f"""
+    SELECT 'product_raw' AS table_name, * FROM ({STAGED_PRODUCTS})
+    UNION ALL BY NAME SELECT 'customer_raw' AS table_name, * FROM ({STAGED_CUSTOMERS})
+    UNION ALL BY NAME SELECT 'territory_raw' AS table_name, * FROM ({STAGED_TERRITORIES})
+    UNION ALL BY NAME SELECT 'sales_raw' AS table_name, * FROM ({STAGED_SALES})
+    UNION ALL BY NAME SELECT 'date_raw' AS table_name, * FROM ({STAGED_DATES})
+"""
+
 # Dimensions
 
 PRODUCT_MEMBERS = "SELECT productid, name AS productname, productnumber, listprice FROM src_product"
@@ -93,7 +101,9 @@ CUSTOMER_KEY_MAP = f"""
 VERSIONED_CUSTOMERS = f"""
     WITH started AS (
         SELECT (SELECT coalesce(max(customerkey), 0) FROM prior_dimcustomer) + row_number() OVER (ORDER BY customerid)
-               AS versionkey, *, (SELECT coalesce(max(orderdate)::DATE, current_date) FROM src_header) AS valid_from
+               AS versionkey, *,
+               (SELECT coalesce(max(orderdate)::DATE, current_date) FROM src_header WHERE orderdate::DATE <= today())
+               AS valid_from
         FROM ({CUSTOMER_MEMBERS} EXCEPT SELECT customerid, fullname, territoryid FROM prior_dimcustomer)
     )
     SELECT customerkey AS versionkey, p.customerid, p.fullname, p.territoryid,
@@ -278,7 +288,6 @@ CUSTOMER_VERSIONS = f"""
 ORDERS_WITH_CUSTOMER_VERSION = f"""
     SELECT salesorderid, orderdate, h.customerid, version, firstname, lastname, v.territoryid AS home_territoryid
     FROM src_header h LEFT JOIN ({CUSTOMER_VERSIONS}) v ON v.customerid = h.customerid AND valid_from <= orderdate
-    WHERE orderdate IS NOT NULL AND h.customerid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY salesorderid ORDER BY valid_from DESC, version DESC) = 1
 """
 

@@ -13,14 +13,23 @@ from starsmith.functions.dates import calendar_parts, to_day
 from starsmith.functions.numbers import default_zero
 from starsmith.functions.text import default_text
 from starsmith.operators.lookup import join_hierarchy, join_lookup
-from starsmith.runtime.sizes import across_cores
-from starsmith.schemas import CUSTOMER, LINE_IDS, MEASURES, ORDER_TABLES, PRODUCT, TERRITORY
+from starsmith.plans.source_extracts import extracted_rows
+from starsmith.runtime.sizes import across_cores, fits_in_memory
+from starsmith.schemas import (
+    CUSTOMER,
+    DATE_STAGING,
+    LINE_IDS,
+    ORDER_TABLES,
+    PRODUCT,
+    SALES_STAGING,
+    STAGING_TABLES,
+    TERRITORY,
+)
 from starsmith.sources.files import Sources
+from starsmith.sources.jdbc import Database
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
 
-SALES_STAGING = "sales_raw"
-DATE_STAGING = "date_raw"
-SALES_COLUMNS = (*LINE_IDS, "orderdate", "customerid", "territoryid", "productid", *MEASURES)
+SALES_COLUMNS = tuple(STAGING_TABLES[SALES_STAGING].names)
 
 
 def with_category_names(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -69,7 +78,9 @@ def territory_rows(sources: Sources, keep_nulls: bool = False) -> DataFrame:
 
 def join_header_detail(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line with its order's date, customer and territory. Either one drops without the other."""
-    return join_lookup(across_cores(lines, *LINE_IDS), orders, "salesorderid").select(*SALES_COLUMNS)
+    # Where the join shuffles the lines, that deals them out already.
+    spread = across_cores(lines, *LINE_IDS) if fits_in_memory(orders) else lines
+    return join_lookup(spread, orders, "salesorderid").select(*SALES_COLUMNS)
 
 
 def sales_rows(sources: Sources) -> DataFrame:
@@ -128,6 +139,9 @@ def stage_sales(spark: SparkSession, source: SourceLocation, warehouse: Warehous
 
 
 def stage_date(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:
-    """Stage the days that have orders, and return them in ascending order."""
-    rows = date_rows(open_sources(spark, source)["src_header"])
+    """Stage the days that have orders, and return them in ascending order. A database finds the days itself."""
+    if isinstance(source, Database):
+        rows = extracted_rows(spark, source, DATE_STAGING)
+    else:
+        rows = date_rows(open_sources(spark, source)["src_header"])
     return open_warehouse(spark, warehouse).publish(DATE_STAGING, rows).orderBy("full_date")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsmith.operators.lookup import narrowed, unseen_rows, within_id_range
+from starsmith.operators.lookup import unseen_rows, within_id_range
 from starsmith.operators.upsert import last_per_key
-from starsmith.plans.batches import MALFORMED_ID, RECORD_ORDER, repair_records
+from starsmith.plans.batches import MALFORMED_ID, RECORD_ORDER, repair_records, without_outdated
 from starsmith.plans.calendars import add_order_days
 from starsmith.plans.dimensions import merge_members
 from starsmith.runtime.scratch import land
@@ -31,13 +31,9 @@ def _append_unseen_records(table: Table, records: DataFrame) -> None:
 def _upsert_newer_records(warehouse: Warehouse, records: DataFrame) -> None:
     shown = {name: f"last_{name}" for name in RECORD_ORDER}
     records = records.select("customerid", *CUSTOMER.attributes, *RECORD_ORDER)
-    latest = last_per_key(records, ["customerid"], RECORD_ORDER).withColumnsRenamed(shown)
-    stored = narrowed(warehouse.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema), records, ["customerid"])
-    age = F.struct(*shown.values())
-    # Nulls sort first in a struct, so any record is newer than a member that no record has touched.
-    ages = stored.unionByName(latest.limit(0), allowMissingColumns=True).select("customerid", age.alias("stored"))
-    newer = latest.join(ages, "customerid", "left").where(F.isnull("stored") | (age > F.col("stored")))
-    merge_members(warehouse, CUSTOMER, land(newer.drop("stored")))
+    latest = land(last_per_key(records, ["customerid"], RECORD_ORDER).withColumnsRenamed(shown))
+    stored = warehouse.table(CUSTOMER.table).read_or_empty(CUSTOMER.schema)
+    merge_members(warehouse, CUSTOMER, without_outdated(latest, stored, list(shown.values())))
 
 
 def stream_dim_customer(records: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:

@@ -144,6 +144,15 @@ AWKWARD = {
         (BIG_ID, 1, 4, 1, "0.5", "0.5"),
         (99, 1, 1, 1, "10.5", "10"),
     ],
+    "prior_factsales": [
+        (20241230, 40, 30, 101, 1, 1, 2, "10.5", "21"),
+        (20241230, 40, 30, 101, 1, 2, 2, "10.5", "21"),
+        (20241230, 40, 30, 101, 1, 2, 2, "10.5", "21"),
+        (20241230, None, 30, 101, 1, 4, None, None, None),
+        (22041230, 7, 5, 105, 2, 1, -1, "2", "-2.000001"),
+        (20241230, 12, 30, 105, 2, 2, None, "0", "0"),
+        (None, 999, 6, None, 8, 1, 1, "9", "9"),
+    ],
     "customer_batches": [
         (50, 5, "2025-10-06 02:00", 1, "Ada", "Byron", "4e0"),
         (10, 1, "2025-07-07 02:00", 1, "Ada", "Byron", " 4 "),

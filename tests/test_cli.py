@@ -59,6 +59,28 @@ def test_a_calendar_and_its_date_column_can_be_supplied(spark, awkward, warehous
     assert {row.datekey for row in warehouse.read("factsales").collect()} == {1}
 
 
+def test_a_stored_calendar_can_have_its_own_date_column(spark, awkward, warehouse):
+    warehouse.table("dimdate").replace(spark.sql("SELECT 1 AS datekey, DATE '2024-12-30' AS fulldate"))
+    main(["refresh", "--compact", "--source", awkward, "--warehouse", warehouse.location, "--date-column", "fulldate"])
+    assert {row.datekey for row in warehouse.read("factsales").collect()} == {1}
+
+
+def test_a_default_cutoff_day_is_pointed_out(spark, awkward, caplog):
+    main(["territory-restatement", "--source", awkward, "--last-load", "2025-07-01"])
+    assert "--last-load" not in caplog.text
+    main(["territory-restatement", "--source", awkward])
+    assert "Without --last-load, past and new orders are split at 2025-07-01" in caplog.text
+
+
+def test_two_published_warehouses_can_be_compared(spark, awkward, tmp_path):
+    old, new, output = (str(tmp_path / name) for name in ("old", "new", "differences"))
+    main(["refresh", "--source", awkward, "--warehouse", old])
+    main(["initial-warehouse-load", "--source", awkward, "--warehouse", new])
+    main(["compare", "--old", old, "--new", new, "--output", output])
+    differences = spark.read.parquet(output).select("salesorderid", "difference")
+    assert sorted(differences.collect()) == [(2, "only_old"), (6, "only_old")]
+
+
 def test_compacting_keeps_the_rows_and_frees_the_appended_folders(spark, warehouse, capsys):
     table = warehouse.table("numbers")
     for _ in range(3):

@@ -10,8 +10,9 @@ import pytest
 from starsmith.errors import MissingColumns, WriteConflict
 from starsmith.plans import sql as load_sql
 from starsmith.plans.dimensions import dim_territory
-from starsmith.plans.refresh import refresh_warehouse
-from starsmith.plans.staging import stage_territory
+from starsmith.plans.refresh import LoadOptions, load_warehouse, refresh_warehouse
+from starsmith.plans.source_extracts import extract_in_source_database
+from starsmith.plans.staging import stage_date, stage_territory
 from starsmith.runtime.steps import NO_RETRY, map_concurrently
 from starsmith.schemas import DIMENSIONS, ORDER_SYSTEM
 from starsmith.sources import database as database_tables
@@ -19,6 +20,7 @@ from starsmith.sources import snapshot
 from starsmith.sources.database import DatabaseTable
 from starsmith.sources.files import Sources
 from starsmith.sources.jdbc import Database, Transaction, scan_query, scan_table, send_rows, transaction
+from starsmith.sources.locations import open_warehouse
 from tests.comparison import assert_matches_sql, largest_partition_share, rows_of
 from tests.samples import frame
 
@@ -172,6 +174,51 @@ def test_the_whole_load_runs_between_two_databases(spark, awkward, order_system,
     assert leftovers(spark, database) == leftovers(spark, order_system) == (0, 0)
 
 
+def test_a_reload_truncates_unless_a_foreign_key_refers_to_the_table(spark, database, monkeypatch):
+    execute(spark, database, "CREATE TABLE parent (id INT PRIMARY KEY)")
+    execute(spark, database, "CREATE TABLE child (id INT REFERENCES parent)")
+    statements, run = [], Transaction.execute
+    monkeypatch.setattr(Transaction, "execute", lambda session, sql: statements.append(sql) or run(session, sql))
+    for name in ("parent", "child"):
+        DatabaseTable(spark, database, name).replace(spark.range(2))
+    assert {"DELETE FROM parent", "TRUNCATE TABLE child"} < set(statements)
+
+
+def test_extracts_run_in_the_source_and_replace_what_was_staged(spark, awkward, order_system, database, monkeypatch):
+    monkeypatch.delattr(snapshot, "scan_table")
+    staged = extract_in_source_database(spark, order_system, database)
+    assert_matches_sql(staged, load_sql.STACKED_STAGING_TABLES, awkward)
+    execute(spark, order_system, "DELETE FROM src_header")
+    assert stage_date(spark, order_system, database).isEmpty()
+    assert leftovers(spark, database) == leftovers(spark, order_system) == (0, 0)
+
+
+def test_a_load_does_not_fetch_what_it_has_staged(spark, awkward, order_system, database, monkeypatch):
+    warehouse, fetched = open_warehouse(spark, database), set()
+
+    def recorded_scan(spark, database, table, prefer):
+        fetched.add(table)
+        return scan_table(spark, database, table, prefer)
+
+    for module in (snapshot, database_tables):
+        monkeypatch.setattr(module, "scan_table", recorded_scan)
+    load_warehouse(spark, order_system, warehouse, LoadOptions(extract_in_source=True, retry=NO_RETRY))
+    assert fetched == {"dimdate", *(dimension.table for dimension in DIMENSIONS)}
+    sales = warehouse.read("factsales").select("salesorderid", "datekey", "linetotal")
+    assert_matches_sql(sales, f"SELECT {', '.join(sales.columns)} FROM ({load_sql.FIRST_LOAD_STAR})", awkward)
+
+
+def test_readers_join_a_snapshot_that_the_database_can_export(spark, awkward, order_system, tmp_path, monkeypatch):
+    # Derby exports no snapshots. These stand-ins for the two statements record which readers joined which one.
+    execute(spark, order_system, "CREATE TABLE joined (name VARCHAR(9))")
+    sharing = {"export_snapshot": "VALUES 'moment'", "join_snapshot": "INSERT INTO joined VALUES ('{}')"}
+    monkeypatch.setattr(Database, "dialect", replace(order_system.dialect, **sharing))
+    extract = snapshot.extract_snapshot(spark, order_system, str(tmp_path / "extract"))
+    assert rows_of(snapshot.describe_extract(extract)) == rows_of(snapshot.describe_extract(Sources(spark, awkward)))
+    readers = len(ORDER_SYSTEM) * order_system.connections
+    assert rows_of(scan_table(spark, order_system, "joined")) == {("moment",): readers}
+
+
 def test_a_snapshot_ignores_an_order_entered_while_it_is_taken(spark, awkward, order_system, tmp_path, monkeypatch):
     new_order = [
         "INSERT INTO src_header (salesorderid) VALUES (500)",

@@ -1,10 +1,8 @@
 """Every job whose result SQL can state is compared with that SQL, on generated, awkward and empty tables."""
 
-import re
-
 import pytest
 
-from starsmith.audits import dimension_changes, dropped_sales, integrity, load_runs, quality
+from starsmith.audits import comparison, dimension_changes, dropped_sales, integrity, load_runs, quality
 from starsmith.audits import sql as audit_sql
 from starsmith.mining import baskets, duplicates
 from starsmith.mining import sql as mining_sql
@@ -25,7 +23,7 @@ from starsmith.plans import sql as load_sql
 from starsmith.reports import customers, products, revenue
 from starsmith.reports import sql as report_sql
 from starsmith.runtime.steps import map_concurrently
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, assert_scalable
 
 REPORTS = {
     facts.fact_orders: load_sql.ORDER_FACT,
@@ -112,6 +110,7 @@ JOBS = {
     dropped_sales.load_reconciliation: audit_sql.LOAD_RECONCILIATION,
     load_runs.refresh_warehouse_rerun: audit_sql.CHANGES_OF_TWO_RUNS,
     integrity.refresh_warehouse_checked: audit_sql.CONSTRAINTS_AFTER_LOAD,
+    comparison.compare_warehouses: audit_sql.WAREHOUSE_DIFFERENCES,
     baskets.product_pairs: mining_sql.PRODUCT_PAIRS,
     baskets.frequent_product_sets: mining_sql.FREQUENT_PRODUCT_SETS,
     duplicates.duplicate_customer_groups: mining_sql.DUPLICATE_CUSTOMER_GROUPS,
@@ -120,13 +119,28 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql_with_a_scalable_plan(spark, tables, awkward, empty, job):
-    def check(folder):
-        result = job(spark, folder)
-        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
-        assert_matches_sql(result, JOBS[job], folder)
+def test_job_matches_its_sql_with_scalable_plans(spark, tables, awkward, empty, plans, job):
+    folders = [awkward, tables("sf0.001"), empty]
+    map_concurrently(spark, lambda folder: assert_matches_sql(job(spark, folder), JOBS[job], folder), folders)
+    assert_scalable(plans)
+
+
+def test_a_cross_join_in_a_written_frame_is_noticed(spark, awkward, plans, monkeypatch):
+    lookup = facts.lookup_dimension_keys
+    monkeypatch.setattr(facts, "lookup_dimension_keys", lambda *arguments: lookup(*arguments).crossJoin(spark.range(1)))
+    facts.fact_sales(spark, awkward)
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        assert_scalable(plans)
+
 
-    map_concurrently(spark, check, [awkward, tables("sf0.001"), empty])
+def test_lines_are_shuffled_once_per_large_table_and_after_the_small_lookups(spark, tables, configure, plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    facts.fact_sales(spark, tables("sf0.1"))
+    staging_plan, fact_plan = (plan for plan in plans if "linetotal" in plan)
+    # Each shuffled join has one exchange of lines and one of the other table. Plans are printed last step first.
+    assert [plan.count("Exchange hashpartitioning") for plan in (staging_plan, fact_plan)] == [2, 4]
+    joins = ["Join [productid", "Join [customerid", "BroadcastHashJoin [territoryid", "BroadcastHashJoin [order_day"]
+    assert sorted(joins, key=fact_plan.index) == joins
 
 
 def test_reports_give_the_same_from_a_published_warehouse(spark, awkward, warehouse):
@@ -134,8 +148,11 @@ def test_reports_give_the_same_from_a_published_warehouse(spark, awkward, wareho
     map_concurrently(spark, lambda job: assert_matches_sql(job(spark, warehouse), REPORTS[job], awkward), REPORTS)
 
 
-def test_results_do_not_depend_on_join_strategy_or_partitioning(spark, tables, as_if_large):
+def test_results_do_not_depend_on_join_strategy_or_partitioning(spark, tables, as_if_large, plans):
     jobs = [
+        refresh.refresh_warehouse,
+        refresh.initial_warehouse_load,
+        facts.fact_sales,
         prices.last_price_paid,
         fact_maintenance.fact_sales_incremental,
         fact_maintenance.fact_sales_inferred_members,
@@ -148,6 +165,7 @@ def test_results_do_not_depend_on_join_strategy_or_partitioning(spark, tables, a
     ]
     folder = tables("sf0.001")
     map_concurrently(spark, lambda job: assert_matches_sql(job(spark, folder), JOBS[job], folder), jobs)
+    assert_scalable(plans)
 
 
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, awkward, configure):

@@ -1,11 +1,22 @@
 """Jobs that build on what an earlier job stored."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsmith.plans import batches, calendars, dimensions, fact_maintenance, facts, history, monthly_fact
+from starsmith.errors import InvalidData
+from starsmith.plans import (
+    batches,
+    calendars,
+    dimensions,
+    fact_maintenance,
+    facts,
+    history,
+    missing_lines,
+    monthly_fact,
+)
 from starsmith.plans import sql as load_sql
 from starsmith.schemas import FACT
 from tests.comparison import assert_matches_sql, rows_of
@@ -40,6 +51,65 @@ def test_an_incremental_load_equals_a_rebuild_and_rewrites_nothing(spark, awkwar
     assert set(stored) < set(warehouse.table("factsales").folders())
 
 
+def test_an_incremental_load_with_nothing_new_joins_no_stored_line(spark, awkward, warehouse, as_if_large, plans):
+    fact_maintenance.fact_sales_incremental(spark, awkward, warehouse)
+    large = [*warehouse.table("factsales").folders(), "src_detail"]
+    plans.clear()
+    fact_maintenance.fact_sales_incremental(spark, awkward, warehouse)
+    scanning = " ".join(plan for plan in plans if any(location in plan for location in large))
+    assert "Join" not in scanning
+    assert set(re.findall(r"Exchange \w+\((\w+)", scanning)) == {"order_range"}
+
+
+def test_incremental_loads_pick_up_late_members_mended_lines_and_lost_rows(spark, faulty, tmp_path, monkeypatch):
+    monkeypatch.setattr(missing_lines, "id_range_width", lambda *arguments: 2)
+    later = {**AWKWARD, "src_header": [*AWKWARD["src_header"], (99, "2024-01-01", 1, 1)]}
+    later["src_detail"] = [line if line[:2] != (1, 4) else (1, 4, 1, 1, "1", "1") for line in AWKWARD["src_detail"]]
+    fact_maintenance.fact_sales_incremental(spark, write_sources(tmp_path / "first", **AWKWARD), faulty)
+    faulty.table("factsales").replace(faulty.read("factsales").where("salesorderid != 8"))
+    source = write_sources(tmp_path / "later", **later)
+    faulty.failures[missing_lines.PENDING_TABLE] = 1
+    with pytest.raises(OSError, match="storage lost"):
+        fact_maintenance.fact_sales_incremental(spark, source, faulty)
+    fact = fact_maintenance.fact_sales_incremental(spark, source, faulty)
+    assert_matches_sql(fact, f"SELECT *, 'stored' AS origin FROM ({load_sql.LINES_WITH_UPDATED_KEYS})", source)
+
+
+def test_corrections_remove_stored_lines_without_a_date(spark, awkward, warehouse):
+    monthly_fact.fact_sales_by_month(spark, awkward, warehouse)
+    fact_maintenance.fact_sales_inferred_members(spark, awkward, warehouse)
+    assert (None, 1, 0, True) in rows_of(monthly_fact.fact_sales_corrections(spark, awkward, warehouse))
+    assert warehouse.read("factsales").where("datekey IS NULL").isEmpty()
+
+
+def test_a_mistyped_year_does_not_date_versions_and_none_can_end_before_it_starts(spark, warehouse, tmp_path):
+    orders = [(1, "2205-01-01", 1, 1), (2, "2025-03-01", 1, 1)]
+    source = write_sources(tmp_path / "typo", **AWKWARD | {"src_header": orders})
+    versions = rows_of(history.dim_customer_versioned(spark, source, warehouse))
+    assert {row[4] for row in versions} == {None, date(2025, 3, 1)}
+    with pytest.raises(InvalidData, match="cannot start on 2025-02-28"):
+        history.dim_customer_versioned(spark, source, warehouse, effective=date(2025, 2, 28))
+    assert rows_of(warehouse.read(history.VERSIONED_CUSTOMERS_TABLE)) == versions
+
+
+def test_later_loads_keep_a_widened_dimension_current(spark, awkward, warehouse, tmp_path):
+    dimensions.dim_product_add_hierarchy(spark, awkward, warehouse)
+    products = [(1, "Rake", "R-1", None, "10.5"), (50, "New rake", "R-50", 10, "1")]
+    later = write_sources(tmp_path / "later", **AWKWARD | {"src_product": products})
+    members = dimensions.dim_product(spark, later, warehouse).where("productid IN (1, 50)")
+    assert {(row[1], *row[-2:]) for row in members.collect()} == {(1, "UNKNOWN", "UNKNOWN"), (50, "Rakes", "Garden")}
+
+
+@pytest.mark.parametrize("load", [batches.replay_customer_batches, batches.dim_customer_quarantine])
+def test_a_delayed_batch_does_not_undo_a_newer_one(spark, warehouse, tmp_path, load):
+    newer = [(90, 9, "2025-09-01", 1, "New", "Name", "1")]
+    delayed = [(30, 3, "2025-07-21", 1, "Old", "Name", "1"), (31, 3, "2025-07-21", 2, "Only", "Here", "1")]
+    for name, records in [("newer", newer), ("delayed", delayed)]:
+        load(spark, write_sources(tmp_path / name, customer_batches=records), warehouse)
+    shown = warehouse.read("dimcustomer").select("fullname", "last_batchid")
+    assert dict(shown.collect()) == {"New Name": 9, "Only Here": 3}
+
+
 def test_a_backfill_rebuilds_its_months_only(spark, tables, warehouse):
     source, period = tables("sf0.001"), "datekey // 100 BETWEEN 202411 AND 202502"
     monthly_fact.fact_sales_by_month(spark, source, warehouse)
@@ -130,7 +200,7 @@ def test_bad_records_are_quarantined_unchanged_and_good_ones_applied(spark, awkw
     """
     assert_matches_sql(warehouse.read(batches.QUARANTINE_TABLE), set_aside, awkward)
     members = {row.customerid: tuple(row) for row in warehouse.read("dimcustomer").collect()}
-    expected = [(3, 0, " ", 0), (30, 1, "Ada Byron", 4), (33, 41, "Good Id", -5)]
+    expected = [(3, 0, " ", 0, 1), (30, 1, "Ada Byron", 4, 5), (33, 41, "Good Id", -5, 2)]
     assert [members[number] for number in (0, 1, 41)] == expected
     assert {number: key for key, number, *_ in members.values() if key > 30} == {39: 31, 40: 32, 41: 33, 42: 34}
     assert 43 not in members
