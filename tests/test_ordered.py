@@ -57,6 +57,12 @@ def test_a_hot_group_can_be_split_and_still_finds_its_neighbours(rows, split):
     assert largest_partition_share(groups.rows()) < 0.25
 
 
+def test_a_running_total_crosses_the_cuts_of_a_hot_group(rows):
+    found = OrderedGroups.of(rows, ["grp"], ["id"]).with_running_total("so_far", "amount").rows()
+    expected = rows.withColumn("so_far", F.expr("coalesce(sum(amount) OVER (PARTITION BY grp ORDER BY id), 0)"))
+    assert rows_of(found.select(*expected.columns)) == rows_of(expected)
+
+
 @pytest.mark.parametrize("small_group_rows", [0, 100, 10_000])
 def test_it_makes_no_difference_which_groups_count_as_large(rows, monkeypatch, small_group_rows):
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group_rows)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starsmith.errors import InvalidData
-from starsmith.runtime.scratch import land, scratch_folder, scratch_scope
+from starsmith.runtime.scratch import land, land_result, scratch_folder, scratch_scope
 from starsmith.runtime.sizes import across_cores, fits_in_memory
 from starsmith.runtime.steps import Retry, map_concurrently
 from starsmith.schemas import LINE_IDS
@@ -33,6 +33,17 @@ def test_a_scope_frees_what_was_landed_in_it_from_any_thread_and_nothing_else(sp
     assert landed_file(1).parents[1] == before.parents[1]
 
 
+def test_a_landed_result_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def build(rows):
+        steps.append(land(rows.repartition(2)))
+        return steps[0].where("id > 0")
+
+    assert land_result(build, spark.range(3)).count() == 2
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.sparkContext.master = "yarn"
