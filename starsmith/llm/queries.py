@@ -81,7 +81,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, whether it holds benchmark items, how many, and the one that it holds most completely."""
+    """Per document, whether it holds benchmark items, how many and which, and their highest containment."""
     documents = read_table(spark, folder, "documents")
     leaks = find_contamination(documents, read_table(spark, folder, "benchmark"))
     return (
@@ -90,7 +90,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             (F.count("containment") > 0).alias("contaminated"),
             F.count("containment").alias("n_items"),
-            F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("best_item"),
+            F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("items"),
             F.max("containment").alias("containment"),
         )
     )

@@ -33,7 +33,8 @@ CONTAMINATION = r"""
         HAVING 5 * count(*) >= 4 * i.size
     )
     SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
-           first(item_id ORDER BY containment DESC, item_id NULLS FIRST) AS best_item, max(containment) AS containment
+           coalesce(array_to_string(list_sort(list(DISTINCT item_id)), ','), '') AS items,
+           max(containment) AS containment
     FROM documents LEFT JOIN leaks USING (doc_id)
     GROUP BY doc_id
 """

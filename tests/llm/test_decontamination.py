@@ -18,7 +18,8 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark, as_if_l
     for number, item in enumerate(items):
         for edits in range(4):
             texts.append(f"{prose((number, edits), 4**edits)}. {edited(item, edits, edits)}\n{prose(edits, 30)}")
-    benchmark = [*enumerate(items), (0, items[0]), (99, items[4]), (4, items[6]), (None, items[7]), (98, None), (97, "")]
+    benchmark = [*enumerate(items), (0, items[0]), (99, items[4]), (4, items[6]), (None, items[7])]
+    benchmark += [(98, None), (97, "")]
     folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=benchmark)
     assert_matches_sql(queries.contamination_report(spark, folder), sql.CONTAMINATION, folder)
 

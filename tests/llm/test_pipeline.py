@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from starsmith.llm.__main__ import main
 from starsmith.llm.stages import run_stages
 from tests.llm.corpora import by_id, prose, write_corpus
 
@@ -49,3 +50,9 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         run_stages(spark, [("first", first), ("second", failing)], folder, output)
     assert by_id(run_stages(spark, [("first", failing), ("second", first)], folder, output), "text") == {2: ("b",)}
+
+
+def test_a_single_report_runs_from_the_command_line(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, documents=[(1, "a"), (2, "a")]), str(tmp_path / "out")
+    main(["exact-duplicate-report", "--corpus", folder, "--output", output])
+    assert by_id(spark.read.parquet(output), "kept") == {1: (False,), 2: (True,)}

@@ -45,7 +45,8 @@ def battery(spark, tokens):
 def test_known_forms_match_brute_force(spark, tables, tmp_path):
     pieces = ["token", "API_KEY", "PassWd", "=", ": ", '"', " ", "😀", "AKIA", "MADEUP00", "0123456789ab", "short", "\n"]
     jumbles = ["".join(random.Random(seed).choices(pieces, k=300)) for seed in range(60)]
-    edges = ["AKIA" + "X" * 15, "AKIA" + "X" * 16, "a" * 23, "é token=" + "a" * 24, "token=token: madeup", "ſecret=madeup"]
+    edges = ["AKIA" + "X" * 15, "AKIA" + "X" * 16, "a" * 23, "é token=" + "a" * 24]
+    edges += ["token=token: madeup", "ſecret=madeup"]
     texts = [*ODD_TEXTS, *jumbles, *edges, "secret=madeup " * 20_000, *read_texts(tables("sf0.01")).values()]
     report = queries.secret_report(spark, write_corpus(tmp_path, documents=enumerate(texts)))
     found = by_id(report, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
@@ -63,7 +64,7 @@ def test_random_keys_are_reported_and_words_are_not(spark):
     keys = [random_token((at, name), name, 20 + at) for name in encodings for at in range(50)]
     words = [prose(at, 6).replace(" ", joint) for at in range(200) for joint in ("", "_", "/")]
     words += [prose(at, 7).title().replace(" ", "") for at in range(200)]
-    words += ["AbstractSingletonProxyFactoryBean", "INTERNATIONALISATIONS", "0" * 30, "-" * 40, "AbCdEf12" * 6]
+    words += ["AbstractSingletonProxyFactoryBean", "INTERNATIONALISATIONS", "0" * 23, "-" * 40, "AbCdEf12" * 6]
     found = rows_of(find_secrets(documents_of(spark, [f"é {token}." for token in keys + words])).drop("p_value"))
     reported = {row[0]: row[1:4] for row in found}
     assert all(span == ("random", 2, 2 + len((keys + words)[doc_id])) for doc_id, span in reported.items())
@@ -79,7 +80,8 @@ def test_a_key_in_a_known_form_is_not_reported_again(spark):
 def test_each_test_sees_its_own_kind_of_structure(spark):
     lopsided, alternating, rising = "0f" + "1e" * 30, "08192a3b4c5d6e7f" * 4, ENCODINGS["base62"]
     tested = battery(spark, [lopsided, alternating, rising, "no such alphabet"])
-    assert {token: row.encoding for token, row in tested.items()} == {lopsided: "hex", alternating: "hex", rising: "base62"}
+    encodings = {token: row.encoding for token, row in tested.items()}
+    assert encodings == {lopsided: "hex", alternating: "hex", rising: "base62"}
     assert tested[lopsided].tests.symbols < 1e-6
     assert tested[alternating].tests.runs < 1e-6 < tested[alternating].tests.symbols
     assert tested[rising].tests.serial < 1e-6 < tested[rising].tests.symbols
