@@ -77,7 +77,9 @@ def fit_on_sample(
         sample = _sample(texts_of(documents), labels, bound)
         examples = sample.select("lot", "doc_id", hashed(F.make_valid_utf8("text")).alias("terms"), "label")
         ordered = examples.repartition(1).sortWithinPartitions("lot", "doc_id").select("terms", "label")
-        return pickle.loads(ordered.mapInArrow(learn, "model binary").collect()[0].model)
+        learned = ordered.mapInArrow(learn, "model binary").collect()
+    # Without examples, Spark starts no task.
+    return pickle.loads(learned[0].model) if learned else fit([], np.empty(0))
 
 
 def text_score(model: Classifier) -> Column:
