@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from starsmith.llm.corpus import attach, one_row_per_document
 from starsmith.llm.set_join import SET_ID, JaccardJoin, frequency_table
 from starsmith.llm.text import has_words, let, whole_text, words
-from starsmith.operators.lookup import Lookup, join_lookups
+from starsmith.operators.lookup import Lookup, join_lookups, narrowed
 from starsmith.runtime.scratch import land, land_result
 
 
-def _tokens(text: str) -> Column:
-    return words(F.lower(text))
+def _tokens() -> Column:
+    return words("line", lower=True)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -25,30 +25,43 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _first_copies(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
     """The signature of each different line, at its first occurrence. Later copies need no search."""
-    frequencies = land_result(frequency_table, texts.select(F.explode(_tokens("text")).alias("token")), counters)
-    sets = _lines(texts).select(*SET_ID, F.unhex(F.sha2("line", 256)).alias("digest"), _tokens("line").alias("tokens"))
+    frequencies = land_result(frequency_table, _lines(texts).select(F.explode(_tokens()).alias("token")), counters)
+    sets = _lines(texts).select(*SET_ID, F.unhex(F.sha2("line", 256)).alias("digest"), _tokens().alias("tokens"))
     first = F.min(F.struct(*SET_ID, "size", "parity", "prefix"))
-    return join.signatures(sets, frequencies).groupBy("digest").agg(first.alias("first")).select("first.*")
+    return join.signatures(sets, frequencies, counters).groupBy("digest").agg(first.alias("first")).select("first.*")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The later lines of those ``pairs`` whose words themselves are similar enough."""
-    pairs = land(pairs)
-    wanted = pairs.select(F.inline(F.array("earlier", "later"))).groupBy("doc_id")
-    holders = texts.join(wanted.agg(F.collect_set("line_no").alias("wanted")), "doc_id")
+def _word_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``id`` and the different ``words`` of each line that is part of a pair."""
+    ends = pairs.select(F.inline(F.array("earlier", "later")))
+    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    holders = narrowed(texts, land(wanted.select("doc_id")), ["doc_id"]).join(wanted, "doc_id")
     picked = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda line_no: F.get(lines, line_no)))
     lines = holders.select("doc_id", F.inline(F.arrays_zip("wanted", picked)).alias("line_no", "line"))
-    lines = land(lines.select(F.struct(*SET_ID).alias("id"), "line"))
-    both = join_lookups(pairs, *(Lookup(lines.toDF(end, f"{end}_line"), end) for end in pairs.columns))
-    return both.where(join.is_match(_tokens("earlier_line"), _tokens("later_line"))).select("later.*").distinct()
+    return lines.select(F.struct(*SET_ID).alias("id"), F.array_distinct(_tokens()).alias("words"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The later lines of those ``pairs`` whose words themselves are similar enough.
+
+    One match is enough, so a line's other candidates are compared only if its earliest one fails.
+    """
+    sets = land_result(_word_sets, pairs, texts)
+
+    def matching(tried: DataFrame) -> DataFrame:
+        both = join_lookups(land(tried), *(Lookup(sets.toDF(end, f"{end}_words"), end) for end in pairs.columns))
+        return both.where(join.is_match(F.col("earlier_words"), F.col("later_words"))).select("later")
+
+    at_once = land(matching(pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))))
+    return at_once.union(matching(pairs.join(at_once, "later", "anti")).distinct()).select("later.*")
 
 
 def _original_lines(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
     """Per document, the numbers of the lines that no earlier line matches."""
     firsts = land_result(_first_copies, texts, join, counters)
-    settled = land_result(_verified, join.likely_pairs(firsts), texts, join)
+    settled = land_result(_verified, land_result(join.likely_pairs, firsts), texts, join)
     marked = firsts.join(settled.withColumn("settled", F.lit(True)), SET_ID, "left").fillna({"settled": False})
-    matched = land_result(_verified, join.candidate_pairs(marked), texts, join)
+    matched = land_result(_verified, land_result(join.candidate_pairs, marked), texts, join)
     originals = firsts.select(*SET_ID).join(settled.union(matched), SET_ID, "anti")
     return originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("originals"))
 
@@ -71,8 +84,8 @@ def remove_similar_lines(
 
     Lines match if the Jaccard similarity of their sets of lower-cased words reaches ``threshold``. Earlier means a
     lower ``doc_id``, or higher up in the same document, and counts whether or not that line stays. Blank lines stay,
-    and so do null and empty texts. Words are ranked by their frequency in a table of ``counters`` bytes that every
-    task holds; a larger one sharpens the filters on a larger vocabulary and never changes the result.
+    and so do null and empty texts. Words are ranked by their frequency in a table that every task holds, of
+    ``counters`` bytes, a power of two. More sharpen the filters on a larger vocabulary and never change the result.
 
     Rows that share a ``doc_id`` are one document, and rows without one are left out. Other columns pass through.
     """

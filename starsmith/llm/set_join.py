@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.text import let
+from starsmith.operators.conform import union_all
 from starsmith.operators.lookup import join_lookup
-from starsmith.runtime.scratch import land
+from starsmith.runtime.scratch import land, land_result
 
 SET_ID = ["doc_id", "line_no"]
 
@@ -25,6 +26,14 @@ _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 _COUNTERS_PER_PAGE = 2**14
 _TOKENS_PER_EXTRA_HIT = 24
+# Tokens that occur 2**8 times or more sort from here on.
+_FIRST_FREQUENT_KEY = 8 * _LEVELS_PER_DOUBLING << _HASH_BITS
+# The tokens are joined in this many turns, so that only a part of the prefixes is on disk at a time.
+_TURNS = 2
+
+
+def _counter(hashed: Column, counters: int) -> Column:
+    return hashed.bitwiseAND(counters - 1)
 
 
 def frequency_table(tokens: DataFrame, counters: int) -> DataFrame:
@@ -32,7 +41,7 @@ def frequency_table(tokens: DataFrame, counters: int) -> DataFrame:
 
     Its size does not depend on the corpus. Tokens that share a counter only seem commoner, which costs no match.
     """
-    counted = tokens.groupBy(F.pmod(F.xxhash64("token"), F.lit(counters)).alias("id")).count()
+    counted = tokens.groupBy(_counter(F.xxhash64("token"), counters).alias("id")).count()
     every = tokens.sparkSession.range(counters).withColumn("count", F.lit(1))
     page = (F.col("id") / _COUNTERS_PER_PAGE).cast("int")
     totals = counted.union(every).withColumn("page", page).repartition("page").groupBy("page", "id")
@@ -42,6 +51,10 @@ def frequency_table(tokens: DataFrame, counters: int) -> DataFrame:
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "part")))["part"]).alias("levels"))
 
 
+def _flip_bit(bits: Column, key: Column) -> Column:
+    return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int")))
+
+
 def _times(size: Column, share: Fraction) -> Column:
     """``size`` times ``share``, rounded down, in whole numbers."""
     return F.call_function("div", size.cast("bigint") * share.numerator, F.lit(share.denominator)).cast("int")
@@ -63,15 +76,15 @@ class JaccardJoin:
     threshold: Fraction
 
     def is_match(self, one: Column, other: Column) -> Column:
-        """Whether two arrays, taken as sets, are similar enough."""
-        return _reaches(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)), self.threshold)
+        """Whether two arrays without repeats are similar enough."""
+        return _reaches(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other), self._overlap_share)
 
-    def signatures(self, sets: DataFrame, frequencies: DataFrame) -> DataFrame:
+    def signatures(self, sets: DataFrame, frequencies: DataFrame, counters: int) -> DataFrame:
         """Replace the array ``tokens`` by the ``size``, ``parity`` and ``prefix`` of its set."""
 
         def by_rarity(levels: Column) -> Column:
             def key(hashed: Column) -> Column:
-                level = F.get(levels, F.pmod(hashed, F.size(levels)).cast("int")).cast("bigint")
+                level = F.get(levels, _counter(hashed, counters).cast("int")).cast("bigint")
                 return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
             # An array that cannot hold nulls is sorted without boxing its numbers.
@@ -81,27 +94,31 @@ class JaccardJoin:
         # The table is read in one place only, so Spark refers to the task's one copy rather than put it in each row.
         keys = F.sort_array(F.array_distinct(let("levels", by_rarity)))
         keyed = sets.withColumn("levels", frequencies.scalar()).withColumn("keys", keys).drop("levels")
-        size, zero, one = F.size("keys"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-        parity = F.aggregate(
-            "keys", zero, lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", one, (key % 64).cast("int")))
-        )
+        size = F.size("keys")
+        parity = F.aggregate("keys", F.lit(0).cast("bigint"), _flip_bit)
         prefix = F.slice("keys", 1, self._prefix_length(size, self.threshold))
         return keyed.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "keys")
 
     def likely_pairs(self, signatures: DataFrame) -> DataFrame:
-        """Pair each set, as ``later``, with the ``earlier`` one that is the first whose prefix ends the same way.
+        """Pair each set, as ``later``, with the ``earlier`` ones that first had two of its prefix tokens side by side.
 
-        Variants of one template differ in their rarest tokens and agree in the next ones. This settles most of such a
-        family with one comparison each, however large it is.
+        Even the rarest tokens of a much repeated template are frequent, so only frequent tokens are looked at. This
+        settles most of a family of variants with a comparison or two each, however large it is.
         """
-        ending = F.xxhash64(F.try_element_at("prefix", F.lit(-1)), F.try_element_at("prefix", F.lit(-2)))
-        sets = signatures.select(ending.alias("family"), *SET_ID, "size", "parity")
+
+        def with_successors(tokens: Column) -> Column:
+            """The last token has no successor, and takes the size of its set instead."""
+            following = F.array_append(F.slice(tokens, 2, F.size(tokens)), F.col("size").cast("bigint"))
+            return F.slice(F.zip_with(tokens, following, lambda one, other: F.xxhash64(one, other)), 1, F.size(tokens))
+
+        traits = let(F.filter("prefix", lambda key: key >= _FIRST_FREQUENT_KEY), with_successors)
+        sets = land(signatures.select(F.explode(traits).alias("family"), *SET_ID, "size", "parity"))
         first = F.min(F.struct(*SET_ID, "size", "parity")).alias("first")
         families = land(sets.groupBy("family").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
         pairs = join_lookup(sets, families, "family").alias("set")
         plausible = pairs.where(_precedes("first", "set") & self._may_match("first", "set"))
         earlier = F.struct(*(f"first.{name}" for name in SET_ID))
-        return plausible.select(earlier.alias("earlier"), F.struct(*SET_ID).alias("later"))
+        return plausible.select(earlier.alias("earlier"), F.struct(*SET_ID).alias("later")).distinct()
 
     def candidate_pairs(self, signatures: DataFrame) -> DataFrame:
         """All pairs (``earlier``, ``later``) that pass the filters, except where the later set is already ``settled``.
@@ -109,6 +126,12 @@ class JaccardJoin:
         Settled sets do not probe, so they never meet each other. Of two unsettled sets the larger probes, which lets
         the smaller be indexed by a prefix of half the length.
         """
+        hits = union_all(land_result(self._shared_tokens, signatures, turn) for turn in range(_TURNS))
+        pairs = hits.groupBy("earlier", "later", "extra").agg(F.sum("count").alias("shared"))
+        return pairs.where("shared > extra").select("earlier", "later")
+
+    def _shared_tokens(self, signatures: DataFrame, turn: int) -> DataFrame:
+        """Per plausible pair, the ``count`` of its shared prefix tokens in this turn, and the ``extra`` needed."""
         short_prefix = F.slice("prefix", 1, self._prefix_length(F.col("size"), 2 * self._overlap_share))
         indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
         described = [*SET_ID, "size", "parity"]
@@ -120,11 +143,11 @@ class JaccardJoin:
         early_enough = _reaches(still_possible + extra_hits, probe_size + index_size, self._overlap_share)
         by_age = F.col("settled") | (index_size == probe_size)
         in_role = F.when(by_age, _precedes("index", "probe")).otherwise(index_size < probe_size)
-        hits = probes.alias("probe").join(index.alias("index"), "token")
+        hits = probes.where(F.col("token") % _TURNS == turn).alias("probe").join(index.alias("index"), "token")
         hits = hits.where(self._may_match("probe", "index") & in_role & early_enough)
         ends = [F.struct(*(f"{side}.{name}" for name in SET_ID)) for side in ("probe", "index")]
-        pairs = hits.groupBy(F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later"), extra_hits.alias("extra"))
-        return pairs.count().where("count > extra").select("earlier", "later")
+        pair = [F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later")]
+        return hits.groupBy(*pair, extra_hits.alias("extra")).count()
 
     @property
     def _overlap_share(self) -> Fraction:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsmith.functions.columns import ColumnOrName
+from starsmith.functions.columns import ColumnOrName, as_column
+
+_OTHER_WHITE_SPACE = "\n\t\r\v\f"
 
 
 def whole_text() -> Column:
@@ -20,15 +24,17 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def words(text: ColumnOrName) -> Column:
+def words(text: ColumnOrName, lower: bool = False) -> Column:
     """The runs of characters between ASCII white space."""
-    # A split at one plain character is several times faster than one at a character class.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    # A split at one plain character is several times faster than any use of a character class.
+    is_mixed = reduce(or_, (F.contains(text, F.lit(space)) for space in _OTHER_WHITE_SPACE))
+    spaced = F.when(is_mixed, F.regexp_replace(text, f"[{_OTHER_WHITE_SPACE}]", " ")).otherwise(as_column(text))
+    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
 
 
 def has_words(text: ColumnOrName) -> Column:
     """Whether there are any ``words``, without looking further than the first."""
-    return F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
+    return F.rlike(text, F.lit(f"[^ {_OTHER_WHITE_SPACE}]"))
 
 
 def plain_words(text: ColumnOrName) -> Column:

@@ -46,7 +46,12 @@ def test_lines_around_the_threshold_match_brute_force(spark, as_if_large, thresh
     assert found == brute_force(dict(enumerate(texts)), threshold)
 
 
-def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "variant",
+    [lambda number: f"{prose(0, 14)} visitor{number}", lambda number: edited(prose(0, 70), number, number % 7)],
+    ids=["filled-in", "edited"],
+)
+def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monkeypatch, variant):
     compared = []
     for name in ("likely_pairs", "candidate_pairs"):
 
@@ -56,7 +61,7 @@ def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monke
             return pairs
 
         monkeypatch.setattr(JaccardJoin, name, counting)
-    texts = [f"{prose('template', 14)} visitor{number}" for number in range(3000)]
+    texts = [variant(number) for number in range(3000)]
     result = remove_similar_lines(documents_of(spark, texts), counters=COUNTERS)
     assert by_id(result.where("text != ''")).keys() == {0}
     assert sum(compared) < 2 * len(texts)
@@ -65,4 +70,4 @@ def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monke
 def test_the_frequency_table_is_not_copied_into_the_rows(spark):
     sets = documents_of(spark, ["a b"]).select(F.split("text", " ").alias("tokens"))
     frequencies = land(frequency_table(sets.select(F.explode("tokens").alias("token")), 8))
-    assert " AS levels#" not in plan_of(JaccardJoin(Fraction(4, 5)).signatures(sets, frequencies))
+    assert " AS levels#" not in plan_of(JaccardJoin(Fraction(4, 5)).signatures(sets, frequencies, 8))
