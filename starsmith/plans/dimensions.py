@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.numbers import clean_id, default_zero
 from starsmith.functions.text import concat_skip_nulls, concat_strict
-from starsmith.operators.keys import new_surrogate_keys, require_unique_keys
+from starsmith.operators.keys import new_surrogate_keys
 from starsmith.plans.staging import customer_rows, person_customers, product_rows, territory_rows
 from starsmith.runtime.steps import map_concurrently
 from starsmith.schemas import CUSTOMER, DIMENSIONS, ID, PRODUCT, TERRITORY, Dimension
 from starsmith.sources.files import Sources
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_sources, open_warehouse
-from starsmith.sources.tables import Warehouse
+from starsmith.sources.tables import Table, Warehouse
 
 # A dimension that may hold placeholders has this column. It is true for them until their real values arrive.
 INFERRED = "inferred"
@@ -113,19 +113,23 @@ def staged_members(warehouse: Warehouse, dimension: Dimension, keep_nulls: bool
     return as_members(warehouse.read(dimension.staging_table), dimension, keep_nulls, stored.names)
 
 
-def merge_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
-    """Upsert members whose natural ids are known to be unique. Columns that the table lacks are added to it."""
-    table = warehouse.table(dimension.table)
+def _merge_arguments(table: Table, dimension: Dimension, members: DataFrame) -> tuple:
     if INFERRED in (table.schema() or dimension.schema).names and INFERRED not in members.columns:
         members = members.withColumn(INFERRED, F.lit(False))
     attributes = [name for name in members.columns if name != dimension.natural_id]
-    table.merge(members, [dimension.natural_id], attributes, surrogate_key=dimension.key)
+    return members, [dimension.natural_id], attributes, dimension.key
+
+
+def merge_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
+    """Upsert members whose natural ids are known to be unique. Columns that the table lacks are added to it."""
+    table = warehouse.table(dimension.table)
+    table.merge(*_merge_arguments(table, dimension, members))
 
 
 def upsert_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     """Upsert members, unless a null or repeated natural id refuses the whole batch."""
-    require_unique_keys(members, [dimension.natural_id], dimension.table)
-    merge_members(warehouse, dimension, members)
+    table = warehouse.table(dimension.table)
+    table.upsert(*_merge_arguments(table, dimension, members))
 
 
 def stage_dimension(sources: Sources, warehouse: Warehouse, dimension: Dimension, keep_nulls: bool = False) -> None:

@@ -30,6 +30,7 @@ from starsmith.errors import InvalidData, WriteConflict
 from starsmith.operators.conform import empty_frame, fill_unnamed_columns
 from starsmith.operators.upsert import new_rows, places_to_change, scd1_upsert, updated_rows
 from starsmith.runtime.folders import Folder
+from starsmith.runtime.steps import run_concurrently
 from starsmith.sources.tables import Mark, Partitioning, Table, UpsertRule, Warehouse
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -134,7 +135,7 @@ class ParquetTable(Table):
             replaced = _partition_suffixes(partitioning, only)
             kept = [part for part in base.folders if not _folder_of(part).endswith(replaced)]
             rows = rows.where(partitioning.among(only))
-        self._commit(replace(base, partitioning=partitioning), rows.schema, kept + self._write(rows, partitioning))
+        self._extend(replace(base, partitioning=partitioning), kept, rows)
 
     def compact(self) -> None:
         """Rewrite the table as evenly sized files. Each append adds folders, so tables of streams need this."""
@@ -157,8 +158,7 @@ class ParquetTable(Table):
         return [self._locate(part) for part in parts if part not in used]
 
     def _replace(self, rows: DataFrame) -> None:
-        base = self._base()
-        self._commit(base, rows.schema, self._write(rows, base.partitioning))
+        self._extend(self._base(), [], rows)
 
     def _insert(self, rows: DataFrame) -> DataFrame:
         base = self._base()
@@ -169,27 +169,31 @@ class ParquetTable(Table):
         return self._scan(rows.schema, written)
 
     def _plan_merge(self, stored: DataFrame, batch: DataFrame, rule: UpsertRule) -> Callable[[], None]:
-        base, places = self._base(), [None]
-        if base.folders:
+        def changed_files() -> list[str | None]:
             located = stored.withColumn("_file", F.col("_metadata.file_path"))
-            # One row per file at most.
-            found = places_to_change(located, batch, rule.keys, rule.update_columns, "_file").collect()
-            places = [row[0] for row in found]
-        touched = {_path_of(unquote(place)) for place in places if place}
-        return partial(self._merge, base, stored, batch, rule, touched, inserts=None in places)
-
-    def _merge(
-        self, base: _Version, stored: DataFrame, batch: DataFrame, rule: UpsertRule, touched: set[str], inserts: bool
-    ) -> None:
+            places = places_to_change(located, batch, rule.keys, rule.update_columns, "_file")
+            return [file for (file,) in places.collect()]
+
+        def whole_table() -> None:
+            self._extend(base, [], scd1_upsert(stored, batch, *rule))
+
+        base = self._base()
+        if not base.folders:
+            return whole_table
+        numbering = partial(new_rows, stored, batch, rule.keys, rule.surrogate_key)
+        files, added = run_concurrently(self.spark, [changed_files, numbering])
+        touched = {_path_of(unquote(file)) for file in files if file}
         rewritten, kept = self._split(base.folders, stored.schema, touched)
-        if inserts and not kept:
-            rows = scd1_upsert(stored, batch, *rule)
-        else:
-            rows = updated_rows(self._scan(stored.schema, rewritten), batch, rule.keys, rule.update_columns)
-            if inserts:
-                added = new_rows(stored, batch, rule.keys, rule.surrogate_key)
-                rows = rows.unionByName(added, allowMissingColumns=True)
-        self._commit(base, rows.schema, kept + self._write(rows, base.partitioning) if touched or inserts else kept)
+        if not (kept or rule.surrogate_key):
+            return whole_table
+        current = self._scan(stored.schema, rewritten) if kept else stored
+        rows = updated_rows(current, batch, rule.keys, rule.update_columns)
+        if None in files:
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        return partial(self._extend, base, kept, rows) if files else partial(self._commit, base, rows.schema, kept)
+
+    def _extend(self, base: _Version, kept: list[str], rows: DataFrame) -> None:
+        self._commit(base, rows.schema, kept + self._write(rows, base.partitioning))
 
     def _split(self, parts: Sequence[str], schema: StructType, touched: set[str]) -> tuple[list[str], list[str]]:
         """A version's entries to rewrite and those to keep. A folder with a ``touched`` file is taken apart."""
