@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from string import Template
+from threading import Lock
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,8 @@ from starsmith.errors import MissingColumns
 from starsmith.sources.dialects import Dialect, dialect_for
 
 _HISTOGRAM_BUCKETS = 64
+# Derby compiles its catalog queries anew after tables change, and threads that do so at once block each other.
+_CATALOG_LOCK = Lock()
 
 
 class _Span(NamedTuple):
@@ -108,7 +111,7 @@ class Transaction:
     def has_table(self, name: str) -> bool:
         """Whether the catalog lists the table."""
         schema, table = self._catalog_name(name)
-        with closing(self._connection.getMetaData().getTables(None, schema, table, None)) as found:
+        with _CATALOG_LOCK, closing(self._connection.getMetaData().getTables(None, schema, table, None)) as found:
             # The name acts as a pattern in which '_' matches any character.
             while found.next():
                 if found.getString("TABLE_NAME").lower() == table.lower():
@@ -117,7 +120,8 @@ class Transaction:
 
     def is_referenced(self, name: str) -> bool:
         """Whether any foreign key refers to the table."""
-        with closing(self._connection.getMetaData().getExportedKeys(None, *self._catalog_name(name))) as found:
+        schema, table = self._catalog_name(name)
+        with _CATALOG_LOCK, closing(self._connection.getMetaData().getExportedKeys(None, schema, table)) as found:
             return found.next()
 
     def generates(self, table: str, column: str) -> bool:
