@@ -13,6 +13,8 @@ import numpy as np
 SHORTEST_STRING = 16
 
 _GRAM_BYTES = 8
+# A long text is hashed in blocks of this many positions, which bounds the working memory.
+_BLOCK = 2**14
 # 2**64 divided by the golden ratio, which spreads a multiplicative hash well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -41,13 +43,15 @@ def _minimizers(text: bytes, reach: int) -> np.ndarray:
         step = min(covered, reach - covered)
         lots = np.minimum(lots[:-step], lots[step:])
         covered += step
-    return (lots & _POSITION_BITS).view(np.int64)
+    return (lots & _POSITION_BITS).astype(np.int32)
 
 
 def find_anchors(text: bytes, length: int) -> Anchors:
     """The anchors of all strings of ``length`` bytes in ``text``, which must be at least that long."""
     reach = length // 4
-    chosen = _minimizers(text, reach)
+    overlap = reach + _GRAM_BYTES - 2
+    blocks = range(0, len(text) - overlap, _BLOCK)
+    chosen = np.concatenate([at + _minimizers(text[at : at + _BLOCK + overlap], reach) for at in blocks])
     bounds = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
     first, positions = bounds[:-1], chosen[bounds[:-1]]
     strings = np.maximum(np.minimum(bounds[1:], len(text) - length + 1) - first, 0)

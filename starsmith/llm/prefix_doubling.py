@@ -23,31 +23,33 @@ def _rerank(prefixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     repeated = prefixes.groupBy(*keys).count().where("count > 1").orderBy(*keys)
     ranks = land(repeated.select(*keys, F.monotonically_increasing_id().alias("rank")))
-    return join_lookup(prefixes, ranks, keys).select("doc_id", "place", "depth", "phrases", "start", "end", "rank")
+    return join_lookup(prefixes, ranks, keys).select("position", "depth", "reach", "phrases", "rank")
 
 
-def _double(ranked: DataFrame, phrases: int, max_bytes: int) -> DataFrame:
-    """From the prefixes of ``phrases`` phrases, rank those of twice as many, and those whose depth lies between."""
-    short_of_double = F.when(F.col("depth").between(phrases + 1, 2 * phrases - 1), F.array("depth", F.lit(2 * phrases)))
-    heads = ranked.withColumn("phrases", F.explode(short_of_double.otherwise(F.array(F.lit(2 * phrases)))))
-    # Where the depth falls short of double, the two halves overlap.
-    heads = heads.withColumn("tail", F.col("place") + F.col("phrases") - phrases).drop("end")
-    tails = ranked.select("doc_id", F.col("place").alias("tail"), "end", F.col("rank").alias("tail_rank"))
-    pairs = heads.withColumnRenamed("rank", "head_rank").join(tails, ["doc_id", "tail"]).drop("tail")
-    return _rerank(land(pairs.where(F.col("end") - F.col("start") <= max_bytes)), ["head_rank", "tail_rank", "phrases"])
+def _pairs(ranked: DataFrame, phrases: int) -> DataFrame:
+    """The ranks of both halves of each prefix of twice ``phrases``. Where a depth lies between, its halves overlap."""
+    lengths = F.array(F.when(F.col("depth").between(phrases + 1, 2 * phrases - 1), F.col("depth")), F.lit(2 * phrases))
+    heads = ranked.withColumn("phrases", F.explode(lengths)).where("phrases <= reach")
+    position, offset = F.col("position"), F.col("phrases") - phrases
+    heads = heads.withColumnRenamed("rank", "head_rank").withColumn("position", position + offset)
+    tails = ranked.select("position", F.col("rank").alias("tail_rank"))
+    return heads.join(tails, "position").withColumn("position", position - offset)
 
 
-def rank_repeated_prefixes(suffixes: DataFrame, max_bytes: int) -> DataFrame:
-    """The ``doc_id``, ``place`` and ``rank`` of each suffix that shares its first ``depth`` phrases with another.
+def _double(ranked: DataFrame, phrases: int) -> DataFrame:
+    return _rerank(land(_pairs(ranked, phrases)), ["head_rank", "tail_rank", "phrases"])
 
-    ``suffixes`` has a row for each ``place`` in a document, with its ``phrase``, the byte at which that has its
-    ``start``, and a ``depth`` that spans at most ``max_bytes``, or 0 if only other suffixes need the row. Two suffixes
-    of one depth get the same rank exactly if they agree in that many phrases.
+
+def rank_repeated_prefixes(suffixes: DataFrame) -> DataFrame:
+    """The ``position`` and ``rank`` of each suffix that shares its first ``depth`` phrases with another.
+
+    ``suffixes`` has the ``phrase`` at each ``position``. Its ``depth`` is 0 where only other suffixes need the row, and
+    its ``reach`` is the most phrases from there on that any suffix needs. Two suffixes of one depth get the same rank
+    exactly if they agree in that many phrases.
     """
-    single = suffixes.withColumns({"phrases": F.lit(1), "end": F.col("start") + F.length("phrase")})
-    passes = [land_result(_rerank, single, ["phrase"])]
+    passes = [land_result(_rerank, suffixes.withColumn("phrases", F.lit(1)), ["phrase"])]
     phrases = 1
     while not (unfinished := passes[-1].where(F.col("phrases") == phrases)).where("depth > phrases").isEmpty():
-        passes.append(land_result(_double, unfinished, phrases, max_bytes))
+        passes.append(land_result(_double, unfinished, phrases))
         phrases *= 2
-    return reduce(DataFrame.union, passes).where("phrases = depth").select("doc_id", "place", "rank")
+    return reduce(DataFrame.union, passes).where("phrases = depth").select("position", "rank")

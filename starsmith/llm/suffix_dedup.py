@@ -8,14 +8,13 @@ tells which anchors share their core. The bytes on both sides of the core then s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsmith.llm.anchors import SHORTEST_STRING, find_anchors
 from starsmith.llm.corpus import texts_of
@@ -23,26 +22,16 @@ from starsmith.llm.prefix_doubling import rank_repeated_prefixes
 from starsmith.llm.text import let
 from starsmith.operators.lookup import join_lookup
 from starsmith.runtime.scratch import land, land_result
+from starsmith.runtime.sizes import shuffle_partitions
 
 # A core with more different surroundings than this is compared across the cluster instead of within one task.
 CONTEXTS_PER_TASK = 10_000
 
-_ROWS_PER_BATCH = 20_000
+_TEXTS_PER_BATCH = 200
 _CORE = ["depth", "rank"]
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-# An anchor's flanks are the bytes of its strings outside the core, of which the first ``lead`` come before it.
-_SUFFIXES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "place": pa.int32(),
-        "start": pa.int32(),
-        "phrase": pa.binary(),
-        "depth": pa.int32(),
-        "strings": pa.int32(),
-        "lead": pa.int32(),
-        "flanks": pa.binary(),
-    }
-)
+# The core runs from byte ``start`` to ``end``, inside each of the ``strings`` strings from byte ``first`` on.
+_MEASURES = ["depth", "reach", "first", "strings", "start", "end"]
 
 
 def _unique_phrases(texts: DataFrame, length: int) -> DataFrame:
@@ -62,45 +51,68 @@ def _unique_phrases(texts: DataFrame, length: int) -> DataFrame:
     return places.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("unique"))
 
 
-def _coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in any of the intervals."""
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+def _numbers(listed: pa.ListScalar) -> np.ndarray:
+    return listed.values.to_numpy() if listed.is_valid else np.empty(0, int)
 
 
-def _suffix_rows(doc_id: int, text: bytes, unique: list[int], length: int) -> Iterator[tuple]:
-    """A row for each phrase of a core that holds no unique phrase. Only the first of them has a depth and flanks."""
-    anchors = find_anchors(text, length)
-    places = np.arange(len(anchors.positions))
-    core_ends = places + anchors.core_phrases
-    unique_before = np.searchsorted(sorted(unique), places)
-    may_repeat = (anchors.strings > 0) & (unique_before[core_ends] == unique_before)
-    positions, firsts, strings, depths = (column.tolist() for column in anchors)
-    for place in np.flatnonzero(_coverage(places[may_repeat], core_ends[may_repeat], len(places))).tolist():
-        start, first, core = positions[place], firsts[place], (0, None, None, None)
-        if may_repeat[place]:
-            flanks = text[first:start] + text[positions[place + depths[place]] : first + strings[place] - 1 + length]
-            core = (depths[place], strings[place], start - first, flanks)
-        yield doc_id, place, start, text[start : positions[place + 1]], *core
+def _suffixes_of(doc_id: int, text: bytes, unique: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """A row for each phrase of the cores that hold no unique phrase, if there are any."""
+    positions, firsts, strings, depths = find_anchors(text, length)
+    places = np.arange(len(positions))
+    unique_before = np.searchsorted(np.sort(unique), places)
+    depths = depths * ((strings > 0) & (unique_before[places + depths] == unique_before))
+    reaches = np.maximum.accumulate(places + depths) - places
+    needed = np.flatnonzero(reaches)
+    if len(needed):
+        buffers = [None, pa.py_buffer(positions), pa.py_buffer(text)]
+        phrases = pa.Array.from_buffers(pa.binary(), len(places) - 1, buffers).take(needed)
+        measures = np.array([depths, reaches, firsts, strings, positions, positions[places + depths]], np.int32)
+        columns = [np.full(len(needed), doc_id), phrases, *measures.take(needed, axis=1)]
+        yield pa.record_batch(columns, ["doc_id", "phrase", *_MEASURES])
 
 
 def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """The suffixes that may repeat. Those of one text have consecutive values of ``position``."""
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
+        of_texts = chain.from_iterable(
+            _suffixes_of(doc_id.as_py(), text.as_py(), _numbers(unique), length)
             for batch in batches
             for doc_id, text, unique in zip(*batch.columns)
-            for row in _suffix_rows(doc_id.as_py(), text.as_py(), unique.as_py() or [], length)
         )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], _SUFFIXES)
+        while several := list(islice(of_texts, _TEXTS_PER_BATCH)):
+            yield pa.concat_batches(several)
+
+    marked = texts.join(land_result(_unique_phrases, texts, length), "doc_id", "left")
+    schema = ", ".join(["doc_id bigint", "phrase binary", *(f"`{name}` int" for name in _MEASURES)])
+    return marked.mapInArrow(suffixes, schema).withColumn("position", F.monotonically_increasing_id())
+
+
+def _repeated_cores(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, its ``cores`` that occur elsewhere too, with their ranks."""
+    suffixes = land_result(_open_suffixes, texts, length)
+    ranks = land_result(rank_repeated_prefixes, suffixes.select("position", "phrase", "depth", "reach"))
+    cores = F.collect_list(F.struct(*_CORE, "first", "strings", "start", "end")).alias("cores")
+    return suffixes.join(ranks, "position").repartition("doc_id").groupBy("doc_id").agg(cores)
+
 
-    unique = land_result(_unique_phrases, texts, length)
-    return texts.join(unique, "doc_id", "left").mapInArrow(suffixes, from_arrow_schema(_SUFFIXES))
+def _piece(text: Column, start: Column, end: Column) -> Column:
+    return text.substr(start + 1, end - start)
+
+
+def _contexts(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
+    """The different surroundings of each repeated core, with their ``copies``, and where they are if there is one.
+
+    The ``flanks`` are the bytes of the anchor's strings outside the core, of which the first ``lead`` come before it.
+    """
 
+    def surrounded(text: Column, core: Column) -> Column:
+        after = _piece(text, core["end"], core["first"] + core["strings"] - 1 + length)
+        return core.withField("flanks", F.concat(_piece(text, core["first"], core["start"]), after))
 
-def _contexts(suffixes: DataFrame, cores: DataFrame) -> DataFrame:
-    """The different surroundings of each repeated core, with their ``copies``, and where they are if there is one."""
-    alike = suffixes.join(cores, ["doc_id", "place"]).groupBy(*_CORE, "lead", "strings", "flanks")
+    contexts = let("text", lambda text: F.transform("cores", lambda core: surrounded(text, core)))
+    occurrences = land(texts.join(cores, "doc_id")).select("doc_id", F.inline(contexts))
+    alike = occurrences.groupBy(*_CORE, (F.col("start") - F.col("first")).alias("lead"), "strings", "flanks")
     return alike.agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start"))
 
 
@@ -114,20 +126,22 @@ def _strings_seen_once(contexts: DataFrame) -> DataFrame:
     return counted.where("n = 1").select("doc_id", "first")
 
 
-def _unique_strings(suffixes: DataFrame, cores: DataFrame) -> DataFrame:
+def _unique_strings(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
     """Per document, the strings whose core repeats although they do not. They lie at the edges of repeats."""
-    contexts = land_result(_contexts, suffixes, cores)
+    contexts = land_result(_contexts, texts, cores, length)
     per_core = contexts.groupBy(*_CORE).agg(F.count("*").alias("contexts"), F.min("copies").alias("fewest"))
     doubtful = land(join_lookup(contexts, land(per_core.where("fewest = 1")), _CORE))
     crowded = F.col("contexts") > CONTEXTS_PER_TASK
-    local, spread = doubtful.where(~crowded).repartition(*_CORE), doubtful.where(crowded)
-    unique = _strings_seen_once(local).union(_strings_seen_once(spread))
+    # A fixed number of partitions, because adaptive execution would merge these rows by their size before expansion.
+    by_core = doubtful.where(~crowded).repartition(shuffle_partitions(texts.sparkSession), *_CORE)
+    unique = _strings_seen_once(by_core).union(_strings_seen_once(doubtful.where(crowded)))
     return unique.groupBy("doc_id").agg(F.collect_list("first").alias("unique"))
 
 
-def _merge_strings(firsts: np.ndarray, counts: np.ndarray, unique: list[int], length: int) -> list[tuple[int, int]]:
+def _merge_strings(firsts: np.ndarray, counts: np.ndarray, unique: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The maximal byte ranges that runs of strings cover, leaving out the strings that start at ``unique``."""
-    repeats = _coverage(firsts, firsts + counts, int((firsts + counts).max()))
+    repeats = np.zeros((firsts + counts).max(), bool)
+    repeats[np.arange(counts.sum()) + np.repeat(firsts + counts - np.cumsum(counts), counts)] = True
     repeats[unique] = False
     starts = np.flatnonzero(repeats)
     runs = np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1)
@@ -136,23 +150,18 @@ def _merge_strings(firsts: np.ndarray, counts: np.ndarray, unique: list[int], le
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     @F.arrow_udf(_SPANS)
-    def merged(runs: pa.Array, unique: pa.Array) -> pa.Array:
-        spans = [
-            _merge_strings(*(field.to_numpy() for field in of_text.values.flatten()), starts.as_py() or [], length)
-            for of_text, starts in zip(runs, unique)
-        ]
+    def merged(firsts: pa.Array, counts: pa.Array, unique: pa.Array) -> pa.Array:
+        spans = [_merge_strings(*map(_numbers, row), length) for row in zip(firsts, counts, unique)]
         return pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
-    suffixes = land_result(_open_suffixes, texts.where(F.length("text") >= length), length)
-    cores = land_result(rank_repeated_prefixes, suffixes.select("doc_id", "place", "start", "phrase", "depth"), length)
-    unique = land_result(_unique_strings, suffixes.where("depth > 0"), cores)
-    run = F.struct((F.col("start") - F.col("lead")).alias("first"), "strings")
-    runs = suffixes.join(cores, ["doc_id", "place"], "semi").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
-    return runs.join(unique, "doc_id", "left").select("doc_id", merged("runs", "unique").alias("spans"))
+    texts = texts.where(F.length("text") >= length)
+    cores = land_result(_repeated_cores, texts, length)
+    marked = cores.join(land_result(_unique_strings, texts, cores, length), "doc_id", "left")
+    return marked.select("doc_id", merged("cores.first", "cores.strings", "unique").alias("spans"))
 
 
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Each document's ``n_bytes``, its removed byte ranges as ``spans`` (end exclusive) and the bytes that are ``kept``.
+    """Each document's ``n_bytes``, its removed byte ranges as ``spans`` (end exclusive) and the ``kept`` bytes.
 
     A byte goes if a string of ``min_bytes`` UTF-8 bytes covers it that also starts anywhere else, in any document or
     the same one, overlapping or not. All occurrences go, and a cut may fall inside a character. Null counts as empty,
@@ -166,9 +175,10 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 400) -> DataF
     marked = marked.withColumns(
         {"n_bytes": F.length("text").cast("bigint"), "spans": F.coalesce("spans", F.array().cast(_SPANS))}
     )
-    starts, ends = F.array_prepend("spans.end", F.lit(0).cast("bigint")), F.array_append("spans.start", F.col("n_bytes"))
+    starts = F.array_prepend("spans.end", F.lit(0).cast("bigint"))
+    ends = F.array_append("spans.start", F.col("n_bytes"))
     gaps = let(
         "text",
-        lambda text: F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start).cast("string")),
+        lambda text: F.zip_with(starts, ends, lambda start, end: _piece(text, start, end).cast("string")),
     )
     return marked.select("doc_id", "n_bytes", "spans", F.concat_ws("", gaps).cast("binary").alias("kept"))

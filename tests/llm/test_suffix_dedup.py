@@ -52,6 +52,8 @@ def test_repeats_are_found_to_the_byte(spark):
     # Repeats in one document, repeats that touch or overlap themselves, and halves that must not join across texts.
     texts += [f"{twice}|{twice}", left + right, left, right, "ab" * 200, "cd" * 201, "z" * 30_000]
     texts += [cut, cut[:250], cut[250:], "é" + "梦" * 140 + "è", "©" + "梦" * 140 + "ê"]
+    long = prose("long", 6000)
+    texts += [long, long[16_200:16_600], long[30_000:35_000]]
     assert_matches_brute_force(spark, texts, 400)
 
 
