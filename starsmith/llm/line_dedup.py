@@ -60,8 +60,7 @@ def _original_lines(texts: DataFrame, join: JaccardJoin, counters: int) -> DataF
     """Per document, the numbers of the lines that no earlier line matches."""
     firsts = land_result(_first_copies, texts, join, counters)
     settled = land_result(_verified, land_result(join.likely_pairs, firsts), texts, join)
-    marked = firsts.join(settled.withColumn("settled", F.lit(True)), SET_ID, "left").fillna({"settled": False})
-    matched = land_result(_verified, land_result(join.candidate_pairs, marked), texts, join)
+    matched = land_result(_verified, land_result(join.candidate_pairs, firsts, settled), texts, join)
     originals = firsts.select(*SET_ID).join(settled.union(matched), SET_ID, "anti")
     return originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("originals"))
 

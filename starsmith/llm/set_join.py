@@ -16,20 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.text import let
-from starsmith.operators.conform import union_all
 from starsmith.operators.lookup import join_lookup
-from starsmith.runtime.scratch import land, land_result
+from starsmith.runtime.scratch import land
+from starsmith.runtime.sizes import fits_in_memory
 
 SET_ID = ["doc_id", "line_no"]
 
-_HASH_BITS = 56
+# Two tokens that agree in this many bits of their hash only add a candidate.
+_HASH_BITS = 40
 _LEVELS_PER_DOUBLING = 2
 _COUNTERS_PER_PAGE = 2**14
 _TOKENS_PER_EXTRA_HIT = 24
 # Tokens that occur 2**8 times or more sort from here on.
 _FIRST_FREQUENT_KEY = 8 * _LEVELS_PER_DOUBLING << _HASH_BITS
-# The tokens are joined in this many turns, so that only a part of the prefixes is on disk at a time.
-_TURNS = 2
+_LARGE_FAMILY = 32
 
 
 def _counter(hashed: Column, counters: int) -> Column:
@@ -88,50 +88,44 @@ class JaccardJoin:
                 return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
             # An array that cannot hold nulls is sorted without boxing its numbers.
-            hashes = F.transform("tokens", lambda token: F.xxhash64(token))
-            return F.transform(hashes, lambda hashed: F.coalesce(key(hashed), F.lit(0)))
+            return F.transform("hashes", lambda hashed: F.coalesce(key(hashed), F.lit(0)))
 
+        hashed = sets.withColumn("hashes", F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))))
+        size, parity = F.size("hashes"), F.aggregate("hashes", F.lit(0).cast("bigint"), _flip_bit)
+        prefix = F.slice(F.sort_array(let("levels", by_rarity)), 1, self._prefix_length(size, self.threshold))
         # The table is read in one place only, so Spark refers to the task's one copy rather than put it in each row.
-        keys = F.sort_array(F.array_distinct(let("levels", by_rarity)))
-        keyed = sets.withColumn("levels", frequencies.scalar()).withColumn("keys", keys).drop("levels")
-        size = F.size("keys")
-        parity = F.aggregate("keys", F.lit(0).cast("bigint"), _flip_bit)
-        prefix = F.slice("keys", 1, self._prefix_length(size, self.threshold))
-        return keyed.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "keys")
+        ranked = hashed.withColumn("levels", frequencies.scalar())
+        return ranked.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "hashes", "levels")
 
     def likely_pairs(self, signatures: DataFrame) -> DataFrame:
         """Pair each set, as ``later``, with the ``earlier`` ones that first had two of its prefix tokens side by side.
 
-        Even the rarest tokens of a much repeated template are frequent, so only frequent tokens are looked at. This
-        settles most of a family of variants with a comparison or two each, however large it is.
+        This settles most of a large family of variants of one template with a comparison or two each. Even the rarest
+        tokens of such a template are frequent, so only frequent tokens are looked at.
         """
-
-        def with_successors(tokens: Column) -> Column:
-            """The last token has no successor, and takes the size of its set instead."""
-            following = F.array_append(F.slice(tokens, 2, F.size(tokens)), F.col("size").cast("bigint"))
-            return F.slice(F.zip_with(tokens, following, lambda one, other: F.xxhash64(one, other)), 1, F.size(tokens))
-
-        traits = let(F.filter("prefix", lambda key: key >= _FIRST_FREQUENT_KEY), with_successors)
-        sets = land(signatures.select(F.explode(traits).alias("family"), *SET_ID, "size", "parity"))
-        first = F.min(F.struct(*SET_ID, "size", "parity")).alias("first")
-        families = land(sets.groupBy("family").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
-        pairs = join_lookup(sets, families, "family").alias("set")
+        tokens = signatures.select("*", F.posexplode("prefix").alias("position", "token"))
+        # The last token has no successor, and takes the size of its set instead.
+        successor = F.coalesce(F.get("prefix", F.col("position") + 1), "size")
+        frequent = tokens.where(F.col("token") >= _FIRST_FREQUENT_KEY)
+        sets = frequent.select(F.xxhash64("token", successor).alias("family"), *SET_ID, "size", "parity")
+        large = land(sets.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY).select("family"))
+        members = land(sets.join(large, "family", "semi"))
+        firsts = members.groupBy("family").agg(F.min(F.struct(*SET_ID, "size", "parity")).alias("first"))
+        pairs = join_lookup(members, land(firsts), "family").alias("set")
         plausible = pairs.where(_precedes("first", "set") & self._may_match("first", "set"))
         earlier = F.struct(*(f"first.{name}" for name in SET_ID))
         return plausible.select(earlier.alias("earlier"), F.struct(*SET_ID).alias("later")).distinct()
 
-    def candidate_pairs(self, signatures: DataFrame) -> DataFrame:
+    def candidate_pairs(self, signatures: DataFrame, settled: DataFrame) -> DataFrame:
         """All pairs (``earlier``, ``later``) that pass the filters, except where the later set is already ``settled``.
 
         Settled sets do not probe, so they never meet each other. Of two unsettled sets the larger probes, which lets
         the smaller be indexed by a prefix of half the length.
         """
-        hits = union_all(land_result(self._shared_tokens, signatures, turn) for turn in range(_TURNS))
-        pairs = hits.groupBy("earlier", "later", "extra").agg(F.sum("count").alias("shared"))
-        return pairs.where("shared > extra").select("earlier", "later")
-
-    def _shared_tokens(self, signatures: DataFrame, turn: int) -> DataFrame:
-        """Per plausible pair, the ``count`` of its shared prefix tokens in this turn, and the ``extra`` needed."""
+        flags = settled.withColumn("settled", F.lit(True))
+        signatures = signatures.join(flags, SET_ID, "left").fillna({"settled": False})
+        if not fits_in_memory(flags):
+            signatures = land(signatures)
         short_prefix = F.slice("prefix", 1, self._prefix_length(F.col("size"), 2 * self._overlap_share))
         indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
         described = [*SET_ID, "size", "parity"]
@@ -143,11 +137,11 @@ class JaccardJoin:
         early_enough = _reaches(still_possible + extra_hits, probe_size + index_size, self._overlap_share)
         by_age = F.col("settled") | (index_size == probe_size)
         in_role = F.when(by_age, _precedes("index", "probe")).otherwise(index_size < probe_size)
-        hits = probes.where(F.col("token") % _TURNS == turn).alias("probe").join(index.alias("index"), "token")
+        hits = probes.alias("probe").join(index.alias("index"), "token")
         hits = hits.where(self._may_match("probe", "index") & in_role & early_enough)
         ends = [F.struct(*(f"{side}.{name}" for name in SET_ID)) for side in ("probe", "index")]
         pair = [F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later")]
-        return hits.groupBy(*pair, extra_hits.alias("extra")).count()
+        return hits.groupBy(*pair, extra_hits.alias("extra")).count().where("count > extra").select("earlier", "later")
 
     @property
     def _overlap_share(self) -> Fraction:
