@@ -61,13 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def land(rows: DataFrame, location: str | None = None) -> DataFrame:
+def land(rows: DataFrame, location: str | None = None, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later reads prune columns and know the true size.
 
     Loops need this form: a checkpoint inherits the planner's size estimate, which every join multiplies.
     """
     location = location or scratch_folder(rows.sparkSession, "landed")
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -84,7 +84,9 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
-def land_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments: object) -> DataFrame:
+def land_result(
+    build: Callable[..., DataFrame], rows: DataFrame, *arguments: object, compression: str | None = None
+) -> DataFrame:
     """``land`` the result of ``build(rows, *arguments)``, and free the tables and shuffle files that led to it.
 
     A job of several such steps needs the disk of its largest step, not that of all together.
@@ -92,4 +94,4 @@ def land_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments: ob
     spark = rows.sparkSession
     location = scratch_folder(spark, "landed")
     with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
-        return land(build(rows, *arguments), location)
+        return land(build(rows, *arguments), location, compression)
