@@ -48,10 +48,6 @@ class QualityLearner:
             by_length.append((by_length[-1][:-1] + tokens[skipped:]) * _MULTIPLIER)
         return (np.concatenate(by_length) >> np.uint64(64 - self.hash_bits)).astype(np.int32)
 
-    def fit(self, documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> QualityModel:
-        """Learn ``labels`` (``doc_id``, ``label``) from a sample within ``bound``. Without any, all scores are 0.5."""
-        return fit_on_sample(documents, labels, self.ngrams, self.fit_examples, bound)
-
     def fit_examples(self, examples: list[np.ndarray], labels: np.ndarray) -> QualityModel:
         """Follow the regularised leader through the examples. The last coordinate is the intercept."""
         intercept = 2**self.hash_bits
@@ -84,3 +80,17 @@ class QualityModel:
         """A sparse dot product. An empty text gets the intercept's score."""
         features, values = _unit_vector(self.learner.ngrams(text))
         return sigmoid(self.weights[features] @ values + self.weights[-1])
+
+
+def fit_quality(
+    documents: DataFrame,
+    labels: DataFrame,
+    learner: QualityLearner = QualityLearner(),
+    bound: SampleBound = SampleBound(),
+) -> QualityModel:
+    """Learn ``labels`` (``doc_id``, ``label``) from a sample within ``bound``, for ``text_score`` to apply.
+
+    Null labels and rows without a ``doc_id`` are ignored, repeated rows count once, and a null text counts as empty.
+    Other columns play no part. Without any labelled document, all scores are 0.5.
+    """
+    return fit_on_sample(documents, labels, learner.ngrams, learner.fit_examples, bound)

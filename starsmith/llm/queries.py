@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,12 @@ from starsmith.llm.decontamination import find_contamination
 from starsmith.llm.exact_dedup import exact_duplicates
 from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.llm.mixing import plan_mixture
-from starsmith.llm.quality import QualityLearner
+from starsmith.llm.quality import fit_quality
 from starsmith.llm.secret_scan import KINDS, KNOWN_FORMS, RANDOM, find_secrets
 from starsmith.llm.simhash import near_duplicates
 from starsmith.llm.suffix_dedup import remove_repeated_strings
 from starsmith.llm.token_counts import with_token_counts
-from starsmith.llm.toxicity import ToxicityLearner
+from starsmith.llm.toxicity import fit_toxicity
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Labelling:
     """A column of ``labels`` to learn, the fold of the corpus that is not learned from, and the score that means 1."""
 
     label: str
-    learner: QualityLearner | ToxicityLearner
+    learn: Callable[[DataFrame, DataFrame], Classifier]
     folds: int
     held_out_fold: int
     threshold: float
@@ -37,7 +38,7 @@ class Labelling:
     def fit(self, spark: SparkSession, folder: str) -> Classifier:
         """Learn from the folder's labelled documents outside the held-out fold."""
         labels = read_table(spark, folder, "labels").where(~self.held_out())
-        return self.learner.fit(
+        return self.learn(
             read_table(spark, folder, "documents"), labels.select("doc_id", F.col(self.label).alias("label"))
         )
 
@@ -49,8 +50,8 @@ class Labelling:
         return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
 
 
-QUALITY = Labelling("quality", QualityLearner(), folds=5, held_out_fold=0, threshold=0.3)
-TOXICITY = Labelling("toxic", ToxicityLearner(), folds=3, held_out_fold=1, threshold=0.7)
+QUALITY = Labelling("quality", fit_quality, folds=5, held_out_fold=0, threshold=0.3)
+TOXICITY = Labelling("toxic", fit_toxicity, folds=3, held_out_fold=1, threshold=0.7)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 

@@ -64,10 +64,6 @@ class ToxicityLearner:
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words | stems)), np.uint32)
         return np.sort(hashes.view(np.int32))
 
-    def fit(self, documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
-        """Learn ``labels`` (``doc_id``, ``label``) from a sample within ``bound``. Without any, all scores are 0.5."""
-        return fit_on_sample(documents, labels, self.terms, self.fit_examples, bound)
-
     def fit_examples(self, examples: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
         """Descend the logistic loss one example at a time, with AdaGrad's learning rate for each parameter."""
         base_rate = (labels.sum() + 1) / (len(labels) + 2)
@@ -119,3 +115,17 @@ class ToxicityModel:
     def score(self, text: str) -> float:
         """An empty text gets the intercept's score."""
         return sigmoid(self.margin(_places(self.vocabulary, self.learner.terms(text))))
+
+
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    learner: ToxicityLearner = ToxicityLearner(),
+    bound: SampleBound = SampleBound(),
+) -> ToxicityModel:
+    """Learn ``labels`` (``doc_id``, ``label``) from a sample within ``bound``, for ``text_score`` to apply.
+
+    Null labels and rows without a ``doc_id`` are ignored, repeated rows count once, and a null text counts as empty.
+    Other columns play no part. Without any labelled document, all scores are 0.5.
+    """
+    return fit_on_sample(documents, labels, learner.terms, learner.fit_examples, bound)

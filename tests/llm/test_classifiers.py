@@ -1,12 +1,15 @@
 """The insults and the names of groups in these texts are made up for the tests."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from starsmith.llm import queries
 from starsmith.llm.classifiers import SampleBound, fit_on_sample
@@ -58,6 +61,12 @@ def test_the_sample_keeps_to_its_bounds(spark, bound, expected):
     assert fit_on_sample(documents, labels, QualityLearner().ngrams, lambda found, _: len(found), bound) == expected
 
 
+def test_models_reach_a_process_that_does_not_have_this_package(tmp_path):
+    models = [learner.fit_examples([], np.empty(0)) for learner in (QualityLearner(), ToxicityLearner())]
+    scoring = "import pickle, sys; assert [m.score('a') for m in pickle.load(sys.stdin.buffer)] == [0.5, 0.5]"
+    subprocess.run([sys.executable, "-E", "-c", scoring], input=cloudpickle.dumps(models), cwd=tmp_path, check=True)
+
+
 def test_word_order_is_learned_and_most_weights_stay_zero():
     def text(seed):
         return f"{prose(seed, 6)} {('red fox', 'fox red')[seed % 2]} {prose(-seed, 6)}"
