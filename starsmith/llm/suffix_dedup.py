@@ -28,6 +28,8 @@ from starsmith.runtime.sizes import shuffle_partitions
 CONTEXTS_PER_TASK = 10_000
 
 _TEXTS_PER_BATCH = 200
+# The tables that hold text decide how much disk the job needs, so they are worth a stronger codec.
+_TEXT_CODEC = "zstd"
 _CORE = ["depth", "rank"]
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 # The core runs from byte ``start`` to ``end``, inside each of the ``strings`` strings from byte ``first`` on.
@@ -90,7 +92,7 @@ def _open_suffixes(texts: DataFrame, length: int) -> DataFrame:
 
 def _repeated_cores(texts: DataFrame, length: int) -> DataFrame:
     """Per document, its ``cores`` that occur elsewhere too, with their ranks."""
-    suffixes = land_result(_open_suffixes, texts, length)
+    suffixes = land_result(_open_suffixes, texts, length, compression=_TEXT_CODEC)
     ranks = land_result(rank_repeated_prefixes, suffixes.select("position", "phrase", "depth", "reach"))
     cores = F.collect_list(F.struct(*_CORE, "first", "strings", "start", "end")).alias("cores")
     return suffixes.join(ranks, "position").repartition("doc_id").groupBy("doc_id").agg(cores)
@@ -100,6 +102,12 @@ def _piece(text: Column, start: Column, end: Column) -> Column:
     return text.substr(start + 1, end - start)
 
 
+def _with_cores(texts: DataFrame, cores: DataFrame) -> DataFrame:
+    """The texts that have cores are picked out first, so that all texts and all cores are not shuffled at once."""
+    holders = land_result(lambda rows: rows.join(cores, "doc_id", "semi"), texts, compression=_TEXT_CODEC)
+    return holders.join(cores, "doc_id")
+
+
 def _contexts(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
     """The different surroundings of each repeated core, with their ``copies``, and where they are if there is one.
 
@@ -111,7 +119,7 @@ def _contexts(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
         return core.withField("flanks", F.concat(_piece(text, core["first"], core["start"]), after))
 
     contexts = let("text", lambda text: F.transform("cores", lambda core: surrounded(text, core)))
-    occurrences = land(texts.join(cores, "doc_id")).select("doc_id", F.inline(contexts))
+    occurrences = land_result(_with_cores, texts, cores, compression=_TEXT_CODEC).select("doc_id", F.inline(contexts))
     alike = occurrences.groupBy(*_CORE, (F.col("start") - F.col("first")).alias("lead"), "strings", "flanks")
     return alike.agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start"))
 
@@ -128,7 +136,7 @@ def _strings_seen_once(contexts: DataFrame) -> DataFrame:
 
 def _unique_strings(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
     """Per document, the strings whose core repeats although they do not. They lie at the edges of repeats."""
-    contexts = land_result(_contexts, texts, cores, length)
+    contexts = land_result(_contexts, texts, cores, length, compression=_TEXT_CODEC)
     per_core = contexts.groupBy(*_CORE).agg(F.count("*").alias("contexts"), F.min("copies").alias("fewest"))
     doubtful = land(join_lookup(contexts, land(per_core.where("fewest = 1")), _CORE))
     crowded = F.col("contexts") > CONTEXTS_PER_TASK
