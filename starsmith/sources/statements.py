@@ -1,4 +1,4 @@
-"""The SQL text by which a table is changed. Building it needs no connection, so it can be reviewed beforehand."""
+"""The SQL text by which a table is changed. Building it needs no connection, so it can be read beforehand."""
 
 from __future__ import annotations
 

@@ -144,3 +144,8 @@ def test_a_fixed_calendar_decides_which_sales_are_kept(spark, awkward, warehouse
     star = refresh_warehouse_fixed_calendar(spark, awkward, warehouse)
     assert_matches_sql(star, f"FROM ({load_sql.REFRESHED_STAR}) WHERE {IN_2025}", awkward)
     assert warehouse.read("dimdate").count() == 365
+
+
+def test_extracts_in_the_source_cannot_keep_nulls(spark, awkward, warehouse):
+    with pytest.raises(InvalidData, match="cannot keep nulls"):
+        load_warehouse(spark, awkward, warehouse, LoadOptions(extract_in_source=True, keep_nulls=True))
