@@ -22,8 +22,9 @@ from starsmith.runtime.sizes import fits_in_memory
 
 SET_ID = ["doc_id", "line_no"]
 
-# Two tokens that agree in this many bits of their hash only add a candidate.
-_HASH_BITS = 40
+_HASH_BITS = 56
+# The join leaves out some of them, which makes its rows smaller and can only add candidates.
+_UNJOINED_BITS = 16
 _LEVELS_PER_DOUBLING = 2
 _COUNTERS_PER_PAGE = 2**14
 _TOKENS_PER_EXTRA_HIT = 24
@@ -88,14 +89,15 @@ class JaccardJoin:
                 return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
             # An array that cannot hold nulls is sorted without boxing its numbers.
-            return F.transform("hashes", lambda hashed: F.coalesce(key(hashed), F.lit(0)))
+            hashes = F.transform("tokens", lambda token: F.xxhash64(token))
+            return F.transform(hashes, lambda hashed: F.coalesce(key(hashed), F.lit(0)))
 
-        hashed = sets.withColumn("hashes", F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))))
-        size, parity = F.size("hashes"), F.aggregate("hashes", F.lit(0).cast("bigint"), _flip_bit)
-        prefix = F.slice(F.sort_array(let("levels", by_rarity)), 1, self._prefix_length(size, self.threshold))
         # The table is read in one place only, so Spark refers to the task's one copy rather than put it in each row.
-        ranked = hashed.withColumn("levels", frequencies.scalar())
-        return ranked.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "hashes", "levels")
+        keys = F.sort_array(F.array_distinct(let("levels", by_rarity)))
+        keyed = sets.withColumn("levels", frequencies.scalar()).withColumn("keys", keys).drop("levels")
+        size, parity = F.size("keys"), F.aggregate("keys", F.lit(0).cast("bigint"), _flip_bit)
+        prefix = F.slice("keys", 1, self._prefix_length(size, self.threshold))
+        return keyed.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "keys")
 
     def likely_pairs(self, signatures: DataFrame) -> DataFrame:
         """Pair each set, as ``later``, with the ``earlier`` ones that first had two of its prefix tokens side by side.
@@ -131,6 +133,7 @@ class JaccardJoin:
         described = [*SET_ID, "size", "parity"]
         index = signatures.select(*described, "settled", F.posexplode(indexed).alias("position", "token"))
         probes = signatures.where("NOT settled").select(*described, F.posexplode("prefix").alias("position", "token"))
+        probes, index = (side.withColumn("token", F.shiftright("token", _UNJOINED_BITS)) for side in (probes, index))
         probe_size, index_size = F.col("probe.size"), F.col("index.size")
         extra_hits = self._extra_hits(F.least(probe_size, index_size))
         still_possible = F.least(probe_size - F.col("probe.position"), index_size - F.col("index.position"))

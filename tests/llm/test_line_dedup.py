@@ -1,15 +1,11 @@
 import random
 import re
-from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsmith.llm import queries
 from starsmith.llm.line_dedup import remove_similar_lines
-from starsmith.llm.set_join import JaccardJoin, frequency_table
-from starsmith.runtime.scratch import land
-from tests.comparison import plan_of
+from starsmith.llm.set_join import JaccardJoin
 from tests.llm.corpora import ODD_TEXTS, VOCABULARY, by_id, documents_of, edited, prose, read_texts
 
 COUNTERS = 2**15
@@ -29,9 +25,11 @@ def brute_force(texts, threshold):
     return results
 
 
-def test_the_report_matches_brute_force(spark, tables):
+def test_the_report_matches_brute_force_without_copying_the_frequencies_into_rows(spark, tables, plans):
     found = by_id(queries.similar_line_report(spark, tables("sf0.001")), "n_removed_lines", "text")
     assert found == brute_force(read_texts(tables("sf0.001")), 0.8)
+    (signing,) = (plan for plan in plans if " AS parity#" in plan and "sha2" in plan)
+    assert " AS levels#" not in signing
 
 
 @pytest.mark.parametrize(("threshold", "counters"), [(0.8, COUNTERS), (0.5, 3), (1.0, COUNTERS)])
@@ -65,9 +63,3 @@ def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monke
     result = remove_similar_lines(documents_of(spark, texts), counters=COUNTERS)
     assert by_id(result.where("text != ''")).keys() == {0}
     assert sum(compared) < 2 * len(texts)
-
-
-def test_the_frequency_table_is_not_copied_into_the_rows(spark):
-    sets = documents_of(spark, ["a b"]).select(F.split("text", " ").alias("tokens"))
-    frequencies = land(frequency_table(sets.select(F.explode("tokens").alias("token")), 8))
-    assert " AS levels#" not in plan_of(JaccardJoin(Fraction(4, 5)).signatures(sets, frequencies, 8))
