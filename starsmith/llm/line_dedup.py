@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsmith.llm import arrow_signatures
 from starsmith.llm.corpus import attach, one_row_per_document
 from starsmith.llm.set_join import SET_ID, JaccardJoin, frequency_table
 from starsmith.llm.text import has_words, let, whole_text, words
@@ -23,12 +24,17 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(has_words("line"))
 
 
-def _first_copies(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
-    """The signature of each different line, at its first occurrence. Later copies need no search."""
+def _signed_lines(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
     frequencies = land_result(frequency_table, _lines(texts).select(F.explode(_tokens()).alias("token")), counters)
     sets = _lines(texts).select(*SET_ID, F.unhex(F.sha2("line", 256)).alias("digest"), _tokens().alias("tokens"))
+    return join.signatures(sets, frequencies, counters)
+
+
+def _first_copies(texts: DataFrame, join: JaccardJoin, counters: int, native: bool) -> DataFrame:
+    """The signature of each different line, at its first occurrence. Later copies need no search."""
+    sign = _signed_lines if native else arrow_signatures.signed_lines
     first = F.min(F.struct(*SET_ID, "size", "parity", "prefix"))
-    return join.signatures(sets, frequencies, counters).groupBy("digest").agg(first.alias("first")).select("first.*")
+    return sign(texts, join, counters).groupBy("digest").agg(first.alias("first")).select("first.*")
 
 
 def _word_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -56,9 +62,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFram
     return at_once.union(matching(pairs.join(at_once, "later", "anti")).distinct()).select("later.*")
 
 
-def _original_lines(texts: DataFrame, join: JaccardJoin, counters: int) -> DataFrame:
+def _original_lines(texts: DataFrame, join: JaccardJoin, counters: int, native: bool) -> DataFrame:
     """Per document, the numbers of the lines that no earlier line matches."""
-    firsts = land_result(_first_copies, texts, join, counters)
+    firsts = land_result(_first_copies, texts, join, counters, native)
     settled = land_result(_verified, land_result(join.likely_pairs, firsts), texts, join)
     matched = land_result(_verified, land_result(join.candidate_pairs, firsts, settled), texts, join)
     originals = firsts.select(*SET_ID).join(settled.union(matched), SET_ID, "anti")
@@ -77,7 +83,11 @@ def _rebuilt(lines: Column, originals: Column) -> Column:
 
 
 def remove_similar_lines(
-    documents: DataFrame, threshold: float = 0.8, counters: int = 2**21, count_as: str = "n_removed_lines"
+    documents: DataFrame,
+    threshold: float = 0.8,
+    counters: int = 2**21,
+    count_as: str = "n_removed_lines",
+    native: bool = True,
 ) -> DataFrame:
     """The documents without the lines that match an earlier one, and with their number in the column ``count_as``.
 
@@ -85,6 +95,7 @@ def remove_similar_lines(
     lower ``doc_id``, or higher up in the same document, and counts whether or not that line stays. Blank lines stay,
     and so do null and empty texts. Words are ranked by their frequency in a table that every task holds, of
     ``counters`` bytes, a power of two. More sharpen the filters on a larger vocabulary and never change the result.
+    Nor does ``native``: with it no Python runs on the executors, and without it NumPy ranks the words for less CPU.
 
     Rows that share a ``doc_id`` are one document, and rows without one are left out. Other columns pass through.
     """
@@ -93,7 +104,7 @@ def remove_similar_lines(
     documents = one_row_per_document(documents)
     texts = documents.select("doc_id", whole_text().alias("text"))
     join = JaccardJoin(Fraction(threshold).limit_denominator(10**6))
-    marked, found = attach(documents, land_result(_original_lines, texts, join, counters))
+    marked, found = attach(documents, land_result(_original_lines, texts, join, counters, native))
     lines = F.split(F.col("text").cast("string"), "\n")
     rebuilt = marked.withColumn(found, let(lines, lambda bound: _rebuilt(bound, F.col(found)["originals"])))
     return rebuilt.withColumns({"text": F.col(found)["text"], count_as: F.col(found)["n_removed"]}).drop(found)

@@ -141,7 +141,8 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its lines match an earlier one, and its text without them."""
-    return remove_similar_lines(read_table(spark, folder, "documents")).select("doc_id", "n_removed_lines", "text")
+    cleaned = remove_similar_lines(read_table(spark, folder, "documents"), native=False)
+    return cleaned.select("doc_id", "n_removed_lines", "text")
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,13 @@ A set is named by its ``doc_id`` and ``line_no``, which also say which of two is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +25,20 @@ from starsmith.runtime.scratch import land
 from starsmith.runtime.sizes import fits_in_memory
 
 SET_ID = ["doc_id", "line_no"]
+# A token's key is its level of frequency, followed by so many bits of its hash.
+HASH_BITS = 56
+LEVELS_PER_DOUBLING = 2
 
-_HASH_BITS = 56
-# The join leaves out some of them, which makes its rows smaller and can only add candidates.
+# The join leaves out some hash bits, which makes its rows smaller and can only add candidates.
 _UNJOINED_BITS = 16
-_LEVELS_PER_DOUBLING = 2
 _COUNTERS_PER_PAGE = 2**14
 _TOKENS_PER_EXTRA_HIT = 24
 # Tokens that occur 2**8 times or more sort from here on.
-_FIRST_FREQUENT_KEY = 8 * _LEVELS_PER_DOUBLING << _HASH_BITS
+_FIRST_FREQUENT_KEY = 8 * LEVELS_PER_DOUBLING << HASH_BITS
 _LARGE_FAMILY = 32
 
+_Sizes = TypeVar("_Sizes", Column, np.ndarray)
+
 
 def _counter(hashed: Column, counters: int) -> Column:
     return hashed.bitwiseAND(counters - 1)
@@ -46,7 +53,7 @@ def frequency_table(tokens: DataFrame, counters: int) -> DataFrame:
     every = tokens.sparkSession.range(counters).withColumn("count", F.lit(1))
     page = (F.col("id") / _COUNTERS_PER_PAGE).cast("int")
     totals = counted.union(every).withColumn("page", page).repartition("page").groupBy("page", "id")
-    levels = totals.agg(F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("count"))).alias("level"))
+    levels = totals.agg(F.floor(LEVELS_PER_DOUBLING * F.log2(F.sum("count"))).alias("level"))
     in_order = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.col("level")))
     pages = levels.groupBy("page").agg(F.transform(in_order, lambda entry: (entry % 256).cast("tinyint")).alias("part"))
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "part")))["part"]).alias("levels"))
@@ -56,11 +63,21 @@ def _flip_bit(bits: Column, key: Column) -> Column:
     return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int")))
 
 
-def _times(size: Column, share: Fraction) -> Column:
+def _times(size: _Sizes, share: Fraction) -> _Sizes:
     """``size`` times ``share``, rounded down, in whole numbers."""
+    if isinstance(size, np.ndarray):
+        return size * share.numerator // share.denominator
     return F.call_function("div", size.cast("bigint") * share.numerator, F.lit(share.denominator)).cast("int")
 
 
+def _extra_hits(threshold: Fraction, size: _Sizes) -> _Sizes:
+    return _times(size, threshold / _TOKENS_PER_EXTRA_HIT)
+
+
+def _prefix_length(threshold: Fraction, shared: Fraction, size: _Sizes) -> _Sizes:
+    return _times(size, 1 - shared) + 1 + _extra_hits(threshold, size)
+
+
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
 
@@ -76,6 +93,11 @@ class JaccardJoin:
 
     threshold: Fraction
 
+    @property
+    def prefix_length(self) -> Callable[[_Sizes], _Sizes]:
+        """The length of a prefix by the size of its set, as a function that can travel to a task without this class."""
+        return partial(_prefix_length, self.threshold, self.threshold)
+
     def is_match(self, one: Column, other: Column) -> Column:
         """Whether two arrays without repeats are similar enough."""
         return _reaches(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other), self._overlap_share)
@@ -86,7 +108,7 @@ class JaccardJoin:
         def by_rarity(levels: Column) -> Column:
             def key(hashed: Column) -> Column:
                 level = F.get(levels, _counter(hashed, counters).cast("int")).cast("bigint")
-                return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+                return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
 
             # An array that cannot hold nulls is sorted without boxing its numbers.
             hashes = F.transform("tokens", lambda token: F.xxhash64(token))
@@ -96,7 +118,7 @@ class JaccardJoin:
         keys = F.sort_array(F.array_distinct(let("levels", by_rarity)))
         keyed = sets.withColumn("levels", frequencies.scalar()).withColumn("keys", keys).drop("levels")
         size, parity = F.size("keys"), F.aggregate("keys", F.lit(0).cast("bigint"), _flip_bit)
-        prefix = F.slice("keys", 1, self._prefix_length(size, self.threshold))
+        prefix = F.slice("keys", 1, self.prefix_length(size))
         return keyed.withColumns({"size": size, "parity": parity, "prefix": prefix}).drop("tokens", "keys")
 
     def likely_pairs(self, signatures: DataFrame) -> DataFrame:
@@ -128,14 +150,14 @@ class JaccardJoin:
         signatures = signatures.join(flags, SET_ID, "left").fillna({"settled": False})
         if not fits_in_memory(flags):
             signatures = land(signatures)
-        short_prefix = F.slice("prefix", 1, self._prefix_length(F.col("size"), 2 * self._overlap_share))
+        short_prefix = F.slice("prefix", 1, _prefix_length(self.threshold, 2 * self._overlap_share, F.col("size")))
         indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
         described = [*SET_ID, "size", "parity"]
         index = signatures.select(*described, "settled", F.posexplode(indexed).alias("position", "token"))
         probes = signatures.where("NOT settled").select(*described, F.posexplode("prefix").alias("position", "token"))
         probes, index = (side.withColumn("token", F.shiftright("token", _UNJOINED_BITS)) for side in (probes, index))
         probe_size, index_size = F.col("probe.size"), F.col("index.size")
-        extra_hits = self._extra_hits(F.least(probe_size, index_size))
+        extra_hits = _extra_hits(self.threshold, F.least(probe_size, index_size))
         still_possible = F.least(probe_size - F.col("probe.position"), index_size - F.col("index.position"))
         early_enough = _reaches(still_possible + extra_hits, probe_size + index_size, self._overlap_share)
         by_age = F.col("settled") | (index_size == probe_size)
@@ -151,12 +173,6 @@ class JaccardJoin:
         """The share of their two sizes together that matching sets have in common."""
         return self.threshold / (1 + self.threshold)
 
-    def _extra_hits(self, size: Column) -> Column:
-        return _times(size, self.threshold / _TOKENS_PER_EXTRA_HIT)
-
-    def _prefix_length(self, size: Column, shared: Fraction) -> Column:
-        return _times(size, 1 - shared) + 1 + self._extra_hits(size)
-
     def _may_match(self, one: str, other: str) -> Column:
         """The length and parity filters: either difference is a lower bound on the tokens that only one set has."""
         sizes, parities = ([F.col(f"{side}.{name}") for side in (one, other)] for name in ("size", "parity"))

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from starsmith.llm import queries
+from starsmith.llm.corpus import read_table
 from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.llm.set_join import JaccardJoin
 from tests.llm.corpora import ODD_TEXTS, VOCABULARY, by_id, documents_of, edited, prose, read_texts
@@ -25,23 +26,30 @@ def brute_force(texts, threshold):
     return results
 
 
-def test_the_report_matches_brute_force_without_copying_the_frequencies_into_rows(spark, tables, plans):
+def test_the_report_matches_brute_force(spark, tables):
     found = by_id(queries.similar_line_report(spark, tables("sf0.001")), "n_removed_lines", "text")
     assert found == brute_force(read_texts(tables("sf0.001")), 0.8)
+
+
+def test_the_native_form_matches_brute_force_without_python_or_frequencies_in_rows(spark, tables, plans):
+    found = by_id(remove_similar_lines(read_table(spark, tables("sf0.001"), "documents")), "n_removed_lines", "text")
+    assert found == brute_force(read_texts(tables("sf0.001")), 0.8)
+    assert not any(re.search("Python|Pandas|Arrow", plan) for plan in plans)
     (signing,) = (plan for plan in plans if " AS parity#" in plan and "sha2" in plan)
     assert " AS levels#" not in signing
 
 
+@pytest.mark.parametrize("native", [True, False], ids=["native", "arrow"])
 @pytest.mark.parametrize(("threshold", "counters"), [(0.8, COUNTERS), (0.5, 3), (1.0, COUNTERS)])
-def test_lines_around_the_threshold_match_brute_force(spark, as_if_large, threshold, counters):
+def test_lines_around_the_threshold_match_brute_force(spark, as_if_large, threshold, counters, native):
     lines = [prose(number, 1 + number % 7, vocabulary=8) for number in range(150)]
     for size in (4, 5, 9, 20, 45, 90, 300, 1500):
         lines += [edited(prose(size, size), (size, copy), size * copy // 40) for copy in range(25)]
     lines += [" ".join(VOCABULARY[start : start + size]) for start in (0, 10) for size in (79, 80, 90, 100, 125, 126)]
     random.Random(0).shuffle(lines)
     texts = [*ODD_TEXTS, "same\n\n same \r\nSAME\n", *("\n".join(lines[at::30]) for at in range(30))]
-    found = by_id(remove_similar_lines(documents_of(spark, texts), threshold, counters), "n_removed_lines", "text")
-    assert found == brute_force(dict(enumerate(texts)), threshold)
+    result = remove_similar_lines(documents_of(spark, texts), threshold, counters, native=native)
+    assert by_id(result, "n_removed_lines", "text") == brute_force(dict(enumerate(texts)), threshold)
 
 
 @pytest.mark.parametrize(
