@@ -8,19 +8,30 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from starsmith.llm import queries
 from starsmith.llm.corpus import one_row_per_document, read_table
+from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.runtime.steps import map_concurrently
 from tests.comparison import assert_scalable, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, write_corpus
 from tests.samples import frame
 
+
+def native_line_report(spark, folder):
+    return remove_similar_lines(read_table(spark, folder, "documents")).select("doc_id", "n_removed_lines", "text")
+
+
 WITHOUT_PYTHON = [
     queries.secret_report,
     queries.contamination_report,
     queries.mixture_report,
     queries.exact_duplicate_report,
+    native_line_report,
+]
+PER_DOCUMENT = [
+    *WITHOUT_PYTHON,
+    queries.repeated_string_report,
+    queries.near_duplicate_report,
     queries.similar_line_report,
 ]
-PER_DOCUMENT = [*WITHOUT_PYTHON, queries.repeated_string_report, queries.near_duplicate_report]
 PER_ROW = [queries.token_count_report, queries.quality_report, queries.toxicity_report]
 
 CLASHING = "count size hash key label lot score fingerprint content line copies n_removed_lines row _salt a.b".split()
