@@ -84,6 +84,16 @@ def _shared_shingles(texts: DataFrame, contents: DataFrame, candidates: DataFram
     return sought.join(relevant.distinct(), ["doc_id", "shingle"], "semi").groupBy("doc_id", "content").count()
 
 
+def with_passages(benchmark: DataFrame, passage_words: int = 13) -> DataFrame:
+    """The items, and under the same ``item_id`` every run of ``passage_words`` words in them, across lines too.
+
+    Searching for these finds a long quotation, however small a share of its item it is.
+    """
+    runs = shingles(plain_words(whole_text()), passage_words, lambda run: F.array_join(run, " "))
+    passages = benchmark.select("item_id", F.explode(runs).alias("text"))
+    return benchmark.select("item_id", whole_text().alias("text")).unionByName(passages)
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.classifiers import text_score
 from starsmith.llm.corpus import one_row_per_document, read_table, unused_name
-from starsmith.llm.decontamination import find_contamination
+from starsmith.llm.decontamination import find_contamination, with_passages
 from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.llm.mixing import apply_mixture, plan_mixture
 from starsmith.llm.queries import SOURCE_WEIGHTS, TOXICITY
@@ -52,8 +52,11 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item, which those without words never do."""
-    leaks = find_contamination(documents, read_table(spark, folder, "benchmark"))
+    """Keep the documents that contain neither a benchmark item nor a long passage of one. Wordless ones all stay.
+
+    Passages count by themselves because the removal of repeated lines can leave just the ends of an item.
+    """
+    leaks = find_contamination(documents, with_passages(read_table(spark, folder, "benchmark")))
     return one_row_per_document(documents).join(leaks, "doc_id", "anti")
 
 

@@ -4,8 +4,8 @@ import pytest
 
 import corpus_pipeline
 from starsmith.llm.__main__ import main
-from starsmith.llm.stages import run_stages
-from tests.llm.corpora import by_id, prose, write_corpus
+from starsmith.llm.stages import drop_contaminated, run_stages
+from tests.llm.corpora import by_id, documents_of, prose, write_corpus
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
@@ -38,6 +38,25 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert shares == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
 
 
+def test_an_item_that_lost_its_inner_lines_to_line_dedup_is_still_found(spark, tmp_path):
+    item = "\n".join(prose(("line", number), 15) for number in range(4))
+    texts = [f"{prose(doc_id, 40)} {item} {prose((doc_id, 2), 40)}" for doc_id in range(2)] + [prose("clean", 80)]
+    documents = [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=documents, benchmark=[(1, item)])
+    mix = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
+    searched = by_id(spark.read.parquet(str(tmp_path / "out" / "3-simhash_dedup")), "text")
+    assert {doc_id: len(text.splitlines()) for doc_id, (text,) in searched.items()} == {0: 4, 1: 2, 2: 1}
+    assert {row.doc_id for row in mix.collect()} == {2}
+
+
+def test_every_long_passage_of_an_item_is_found_and_short_phrases_are_not(spark, tmp_path):
+    item = "\n".join(prose(("line", number), 6) for number in range(10))
+    quoted = [" ".join(item.split()[start : start + length]) for length in (13, 11) for start in range(48)]
+    documents = documents_of(spark, [f"before {quote.upper()}, after" for quote in quoted])
+    kept = drop_contaminated(spark, documents, write_corpus(tmp_path, benchmark=[(1, item)]))
+    assert by_id(kept).keys() == set(range(48, 96))
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
     folder, output = write_corpus(tmp_path, documents=[(1, "a"), (2, "b")]), str(tmp_path / "out")
 
