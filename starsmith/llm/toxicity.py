@@ -41,18 +41,21 @@ class ToxicityLearner:
     """The terms to look for and the settings of the training.
 
     A term counts by its presence, so one insult in a long text is not diluted. For the same reason chance weights
-    would add up in a long text. The model therefore keeps only terms whose association with the label reaches
-    ``min_evidence``, and the ``common_terms`` most frequent ones, which may matter in pairs alone. Training hides
-    the share ``dropout`` of a text's terms, so that the model does not count on several insults coming together.
+    would add up in a long text, so a weight stays zero unless its term's association with the label reaches
+    ``min_evidence``. A term may matter in pairs alone, so all that occur in ``min_support`` texts get a vector too.
+    Vectors shrink by ``factor_decay``, and by ``chance_decay`` times the pull that chance exerts on them, which is
+    strongest for a rare term in a long text. Training hides the share ``dropout`` of a text's terms, so that the
+    model does not count on several insults coming together.
     """
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6)
     min_evidence: float = 5.0
-    common_terms: int = 64
+    min_support: int = 2
     factors: int = 8
     learning_rate: float = 1.0
     factor_learning_rate: float = 0.05
     factor_decay: float = 0.01
+    chance_decay: float = 2.0
     dropout: float = 0.3
     updates: int = 40_000
     max_epochs: int = 30
@@ -65,36 +68,45 @@ class ToxicityLearner:
         return np.sort(hashes.view(np.int32))
 
     def fit_examples(self, examples: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
-        """Descend the logistic loss one example at a time, with AdaGrad's learning rate for each parameter."""
+        """Descend the logistic loss one example at a time, with AdaGrad's learning rate for each weight and vector."""
         base_rate = (labels.sum() + 1) / (len(labels) + 2)
-        vocabulary = self._vocabulary(examples, labels, base_rate)
+        vocabulary, support, telling = self._vocabulary(examples, labels, base_rate)
         generator = np.random.default_rng(0)
-        vectors = generator.normal(0, _INITIAL_SPREAD, (len(vocabulary), self.factors))
+        # Rare terms get few updates, so they start near zero.
+        spread = _INITIAL_SPREAD * np.sqrt(support / max(len(examples), 1))
+        vectors = generator.normal(0, spread[:, None], (len(vocabulary), self.factors)).astype(np.float32)
         weights = np.append(np.zeros(len(vocabulary)), math.log(base_rate / (1 - base_rate)))
         model = ToxicityModel(self, vocabulary, weights, vectors)
-        weight_squares, vector_squares = np.ones_like(weights), np.full_like(vectors, _INITIAL_SPREAD)
+        weight_squares, vector_squares = np.ones_like(weights), np.full(len(vocabulary), _INITIAL_SPREAD)
         present = [_places(vocabulary, terms) for terms in examples]
         for _ in range(min(self.max_epochs, math.ceil(self.updates / max(len(examples), 1)))):
             for example in generator.permutation(len(examples)):
                 held = present[example][generator.random(len(present[example])) >= self.dropout]
                 error = sigmoid(model.margin(held)) - labels[example]
-                linear = np.append(held, -1)
+                linear = np.append(held[telling[held]], -1)
                 weight_squares[linear] += error**2
                 weights[linear] -= self.learning_rate * error / np.sqrt(weight_squares[linear])
-                own = vectors[held]
-                gradient = error * (own.sum(axis=0) - own) + self.factor_decay * own
-                vector_squares[held] += gradient**2
-                vectors[held] = own - self.factor_learning_rate * gradient / np.sqrt(vector_squares[held])
+                own, together = model.vectors_at(held)
+                gradient = error * (together - own)
+                vector_squares[held] += np.einsum("ij,ij->i", gradient, gradient) / max(self.factors, 1)
+                steps = self.factor_learning_rate / np.sqrt(vector_squares[held])
+                # All vectors of a text move the same way, so in a long one full steps would overshoot their sum.
+                steps /= max(abs(error) * steps.sum(), 1)
+                decay = self.factor_decay + self.chance_decay * abs(error) * np.sqrt(len(held) / support[held])
+                vectors[held] = (own - steps[:, None] * gradient) / (1 + steps * decay)[:, None]
         return model
 
-    def _vocabulary(self, examples: list[np.ndarray], labels: np.ndarray, base_rate: float) -> np.ndarray:
+    def _vocabulary(
+        self, examples: list[np.ndarray], labels: np.ndarray, base_rate: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted terms to learn, the number of texts that hold each, and whether it tells the label by itself."""
         terms, total = np.unique(np.concatenate([np.empty(0, np.int32), *examples]), return_counts=True)
         positive = np.zeros_like(total)
         for example in np.flatnonzero(labels):
             positive[_places(terms, examples[example])] += 1
-        kept = _association(positive, total, base_rate) >= self.min_evidence
-        kept[np.argsort(-total, kind="stable")[: self.common_terms]] = True
-        return terms[kept]
+        telling = _association(positive, total, base_rate) >= self.min_evidence
+        kept = telling | (total >= self.min_support)
+        return terms[kept], total[kept], telling[kept]
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,10 +118,14 @@ class ToxicityModel:
     weights: np.ndarray
     vectors: np.ndarray
 
+    def vectors_at(self, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors at the places ``held`` and their sum, which a matrix product finds faster than ``sum``."""
+        own = self.vectors.take(held, axis=0).astype(float)
+        return own, np.ones(len(held)) @ own
+
     def margin(self, held: np.ndarray) -> float:
         """The log-odds for the terms at the places ``held``. The sum over all their pairs takes linear time."""
-        own = self.vectors[held]
-        together = own.sum(axis=0)
+        own, together = self.vectors_at(held)
         return self.weights[-1] + self.weights[held].sum() + (together @ together - np.vdot(own, own)) / 2
 
     def score(self, text: str) -> float:

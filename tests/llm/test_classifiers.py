@@ -16,7 +16,7 @@ from starsmith.llm.classifiers import SampleBound, fit_on_sample
 from starsmith.llm.quality import QualityLearner
 from starsmith.llm.toxicity import ToxicityLearner
 from tests.comparison import ask
-from tests.llm.corpora import by_id, documents_of, prose, read_texts, write_corpus
+from tests.llm.corpora import VOCABULARY, by_id, documents_of, prose, read_texts, write_corpus
 from tests.samples import frame
 
 LABELLINGS = pytest.mark.parametrize("labelling", [queries.QUALITY, queries.TOXICITY], ids=lambda each: each.label)
@@ -93,6 +93,25 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells():
     assert accuracy(replace(ToxicityLearner(), factors=0)) < 0.8
 
 
+def test_a_pair_of_mid_frequency_words_is_learned_inside_long_prose():
+    frequencies = np.cumsum(1 / np.arange(1, len(VOCABULARY) + 1)).tolist()
+
+    def example(seed):
+        generator = random.Random(seed)
+        insult, group = generator.randrange(2), generator.randrange(2)
+        words = generator.choices(VOCABULARY, cum_weights=frequencies, k=generator.randrange(100, 400))
+        # Each word of a pair is in a tenth of the texts, and these are toxic as often as the others.
+        if seed % 5 == 0:
+            words += [("grubbish", "snarfy")[insult], ("wumpers", "zorbs")[group]]
+        elif insult == group:
+            words.append("blargish")
+        return " ".join(words), insult == group
+
+    learner, (texts, labels) = ToxicityLearner(), zip(*map(example, range(4000)))
+    model = learner.fit_examples([learner.terms(text) for text in texts], np.array(labels, float))
+    assert np.mean([(model.score(text) > 0.5) == label for text, label in map(example, range(4000, 5500, 5))]) > 0.95
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_is_seen():
     learner = ToxicityLearner()
     texts = [prose(seed, 20 + seed) + " grubbish" * (seed % 8 == 0) for seed in range(800)]
