@@ -91,14 +91,19 @@ def _serial_correlation(values: Column, symbols: Column) -> Column:
     return 2 * normal_tail(F.abs(products) / ((symbols * symbols - 1) / 12 * F.sqrt(F.size(values) - 1)))
 
 
+def encoding_of(token: Column) -> Column:
+    """The first of the ``ENCODINGS`` that holds ``token``. Null if none does, or if it has fewer than two symbols."""
+    fits = {name: token.rlike(rf"\A[\Q{alphabet}\E]{{2,}}\z") for name, alphabet in ENCODINGS.items()}
+    return F.coalesce(*(F.when(fit, name) for name, fit in fits.items()))
+
+
 def with_randomness_tests(tokens: DataFrame) -> DataFrame:
     """Add the ``encoding`` of each ``token``, the p-values of the ``tests``, and their joint ``p_value`` (Bonferroni).
 
     A small p-value shows structure. Tokens that fit no encoding, or have fewer than two symbols, are left out.
     """
     token = F.col("token")
-    fits = {name: token.rlike(rf"\A[\Q{alphabet}\E]{{2,}}\z") for name, alphabet in ENCODINGS.items()}
-    encoded = tokens.withColumn("encoding", F.coalesce(*(F.when(fit, name) for name, fit in fits.items())))
+    encoded = tokens.withColumn("encoding", encoding_of(token))
     alphabet = F.create_map(*(F.lit(part) for entry in ENCODINGS.items() for part in entry))[F.col("encoding")]
     tests = let(
         F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1),

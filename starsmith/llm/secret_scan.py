@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.llm.corpus import texts_of
-from starsmith.llm.randomness import with_randomness_tests, without_structured
+from starsmith.llm.randomness import ENCODINGS, encoding_of, with_randomness_tests, without_structured
 from starsmith.llm.text import let
 from starsmith.runtime.scratch import land
 
@@ -57,18 +57,46 @@ def _spans(texts: DataFrame, forms: dict[str, Form]) -> DataFrame:
     return placed.select("doc_id", "kind", (F.col("end") - F.length("token")).alias("start"), "end", "token")
 
 
+def _pieces(runs: DataFrame, min_length: int) -> DataFrame:
+    """The spans of ``min_length`` or more inside ``runs`` that fit an encoding.
+
+    A key may have '+/' or '-_' of its own, so a run is split at either pair as well as at both. Lower-case words that a
+    separator sets off at the ends of a piece are taken to be the path around the key.
+    """
+
+    def leading_words(token: Column) -> Column:
+        return F.length(F.regexp_extract(token, "^(?:[a-z]{3,}+[+/_-])*+", 0))
+
+    forms = {name: Form(rf"[\Q{ENCODINGS[name]}\E]{{{min_length},}}") for name in ("base62", "base64", "base64url")}
+    split = _spans(runs.select(F.struct("doc_id", "start").alias("doc_id"), F.col("token").alias("text")), forms)
+    run, token = F.col("doc_id"), F.col("token")
+    before, after = leading_words(token), leading_words(F.reverse(token))
+    pieces = split.select(
+        run["doc_id"].alias("doc_id"),
+        F.lit(RANDOM).alias("kind"),
+        (run["start"] + F.col("start") + before).alias("start"),
+        (run["start"] + F.col("end") - after).alias("end"),
+        token.substr(before + 1, F.length(token) - before - after).alias("token"),
+    )
+    return pieces.where(F.length(token) >= min_length).distinct()
+
+
 def find_secrets(documents: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.01) -> DataFrame:
     """One row per secret: ``doc_id``, ``kind``, and ``start`` and ``end`` in code points, from 0 and end exclusive.
 
     Every match of ``KNOWN_FORMS`` is reported, also where kinds overlap. A further token of ``min_length`` or more
     symbols is reported as 'random', with its ``encoding`` and ``p_value``, unless the tests in ``randomness`` show
-    structure in it. Null and empty texts hold no secret. Rows that share a ``doc_id`` are one document, rows without
-    one are left out, and other columns are ignored.
+    structure in it. A token that fits no encoding, as many a path does, is tested piece by piece. Null and empty texts
+    hold no secret. Rows that share a ``doc_id`` are one document, rows without one are left out, and other columns are
+    ignored.
     """
     spans = land(_spans(texts_of(documents), {**KNOWN_FORMS, RANDOM: Form(f"[A-Za-z0-9+/_-]{{{min_length},}}")}))
     is_known = F.col("kind") != RANDOM
-    random = without_structured(land(with_randomness_tests(spans.where(~is_known))), false_discovery_rate)
-    known_until = F.max(F.when(is_known, F.col("end"))).over(Window.partitionBy("doc_id").orderBy("start"))
+    runs, fits = spans.where(~is_known), encoding_of(F.col("token")).isNotNull()
+    candidates = runs.where(fits).unionByName(_pieces(runs.where(~fits), min_length))
+    random = without_structured(land(with_randomness_tests(candidates)), false_discovery_rate)
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), ~is_known)
+    covered_until = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     together = spans.where(is_known).unionByName(random, allowMissingColumns=True)
-    news = together.withColumn("is_new", F.coalesce(known_until < F.col("end"), F.lit(True)))
+    news = together.withColumn("is_new", F.coalesce(covered_until < F.col("end"), F.lit(True)))
     return news.where(is_known | F.col("is_new")).select("doc_id", "kind", "start", "end", "encoding", "p_value")

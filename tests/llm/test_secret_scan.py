@@ -72,6 +72,26 @@ def test_random_keys_are_reported_and_words_are_not(spark):
     assert sum(doc_id >= len(keys) for doc_id in reported) <= 0.01 * len(words)
 
 
+def test_keys_are_found_inside_runs_that_fit_no_encoding(spark):
+    plain, other = (random_token(seed, "base62", 32) for seed in range(2))
+    cases = [
+        ("é https://example.com/my-service/{}", [plain]),
+        ("my-service/{}/sub_folder/{}-latest", [plain, other]),
+        ("example.com/my-service/{}/items", [f"{plain[:12]}-{plain[12:22]}_{plain[22:]}"]),
+        ("example.com/my-service/{}", [f"{plain[:25]}-{plain[25:]}"]),
+        ("signed_with-{}", [f"{plain[:12]}+{plain[12:22]}/{plain[22:]}"]),
+        ("example.com/my-service/AbstractSingletonProxyFactoryBean/release_notes", []),
+        ("some-" + "folder/" * 20_000, []),
+    ]
+    texts = [template.format(*keys) for template, keys in cases]
+    expected = Counter(
+        (doc_id, "random", text.index(key), text.index(key) + len(key))
+        for doc_id, (text, (_, keys)) in enumerate(zip(texts, cases))
+        for key in keys
+    )
+    assert rows_of(find_secrets(documents_of(spark, texts)).select("doc_id", "kind", "start", "end")) == expected
+
+
 def test_a_key_in_a_known_form_is_not_reported_again(spark):
     found = find_secrets(documents_of(spark, [f"token = {random_token(0, 'base62', 32)}"]))
     assert rows_of(found.select("kind", "start", "end")) == {("assign", 8, 40): 1}
