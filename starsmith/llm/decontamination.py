@@ -10,6 +10,8 @@ verified on the shingles themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return land(keyed).where("size > 0")
 
 
+def _shingle_lengths(contents: DataFrame, shingle_words: int) -> list[int]:
+    """``shingle_words``, and each smaller number of words that some item has."""
+    lengths = contents.select(F.size(F.col("shingles")[0])).distinct().collect()
+    return sorted({shingle_words, *(length for (length,) in lengths)})
+
+
+def _runs(lengths: list[int], encode: Callable[[Column], Column]) -> Column:
+    """``encode`` of every run of words in ``text`` that has one of the ``lengths``."""
+    return let(plain_words("text"), lambda words: F.concat(*(shingles(words, length, encode) for length in lengths)))
+
+
 def _index(contents: DataFrame, threshold: float) -> DataFrame:
     """One row per indexed signature value: ``hash``, ``content``, the size ``partition`` and the ``needed`` shingles.
 
@@ -56,7 +69,7 @@ def _index(contents: DataFrame, threshold: float) -> DataFrame:
     return land(ranked.where("place <= size - needed + 1").select("hash", "content", "partition", "needed"))
 
 
-def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(texts: DataFrame, index: DataFrame, lengths: list[int]) -> DataFrame:
     # Sizes have 31 bits, so there are at most 32 partitions.
     partitions = index.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
 
@@ -66,19 +79,19 @@ def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataF
         kept = let(highest, lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
         return F.struct(F.size(hashes).alias("size"), kept.alias("hashes"))
 
-    hashed = shingles(plain_words("text"), shingle_words, F.xxhash64)
+    hashed = _runs(lengths, F.xxhash64)
     sketches = texts.select("doc_id", F.inline(F.array(let(hashed, sketch))))
     probes = sketches.select("doc_id", "size", F.explode("hashes").alias("hash"))
     return probes.join(index, "hash").where("size >= needed").select("doc_id", "content").distinct()
 
 
-def _shared_shingles(texts: DataFrame, contents: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
+def _shared_shingles(texts: DataFrame, contents: DataFrame, candidates: DataFrame, lengths: list[int]) -> DataFrame:
     """For each candidate pair, how many of the item's shingles the document holds, word for word."""
     sought = join_lookup(candidates, contents, "content").select(
         "doc_id", "content", F.explode("shingles").alias("shingle")
     )
     suspects = texts.join(candidates, "doc_id", "semi")
-    held = suspects.select("doc_id", F.explode(shingles(plain_words("text"), shingle_words, lambda run: run)))
+    held = suspects.select("doc_id", F.explode(_runs(lengths, lambda run: run)))
     of_any_item = land(contents.select(F.explode(F.transform("shingles", lambda run: F.hash(run)))).distinct())
     relevant = held.toDF("doc_id", "shingle").join(of_any_item.toDF("hash"), F.hash("shingle") == F.col("hash"), "semi")
     return sought.join(relevant.distinct(), ["doc_id", "shingle"], "semi").groupBy("doc_id", "content").count()
@@ -100,16 +113,17 @@ def find_contamination(
     """Every ``doc_id`` and ``item_id`` whose ``containment`` reaches ``threshold``.
 
     Containment is the share of the item's different shingles that the document holds, whatever the case and
-    punctuation. A text of fewer than ``shingle_words`` words is a single shingle, so such an item matches only a
-    document of just those words. Null and wordless texts match nothing. Each different row of ``benchmark``
-    (``item_id``, ``text``) is an item. Rows that share a ``doc_id`` are one document, rows without one are left out,
-    and other columns are ignored.
+    punctuation. An item of fewer than ``shingle_words`` words is a single shingle, and is found wherever those words
+    stand in a row. Null and wordless texts match nothing. Each different row of ``benchmark`` (``item_id``, ``text``)
+    is an item. Rows that share a ``doc_id`` are one document, rows without one are left out, and other columns are
+    ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A containment threshold lies above 0 and at most at 1, not at {threshold}")
     texts, items = texts_of(documents), _items(benchmark, shingle_words)
     contents = land(items.drop("item_id").distinct())
-    candidates = land_result(_candidates, texts, _index(contents, threshold), shingle_words)
-    shared = land_result(_shared_shingles, texts, contents, candidates, shingle_words)
+    lengths = _shingle_lengths(contents, shingle_words)
+    candidates = land_result(_candidates, texts, _index(contents, threshold), lengths)
+    shared = land_result(_shared_shingles, texts, contents, candidates, lengths)
     pairs = shared.join(items.drop("shingles"), "content").where(F.col("count") >= _needed(F.col("size"), threshold))
     return pairs.select("doc_id", "item_id", (F.col("count") / F.col("size")).alias("containment"))

@@ -17,13 +17,15 @@ CONTAMINATION = r"""
         SELECT doc_id, item_id, item_text, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place
         FROM (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w FROM texts)
     ),
-    shingles AS (
-        SELECT DISTINCT doc_id, item_id, item_text,
-               concat_ws(' ', word, lead(word, 1) OVER t, lead(word, 2) OVER t, lead(word, 3) OVER t,
-                         lead(word, 4) OVER t) AS run
+    ahead AS (
+        SELECT *, [word, lead(word, 1) OVER t, lead(word, 2) OVER t, lead(word, 3) OVER t, lead(word, 4) OVER t] AS five
         FROM words
         WINDOW t AS (PARTITION BY doc_id, item_id, item_text ORDER BY place)
-        QUALIFY place <= greatest(n - 4, 1)
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id, item_id, item_text, array_to_string(five[1:width], ' ') AS run
+        FROM ahead, (SELECT DISTINCT least(n, 5) AS width FROM words WHERE doc_id IS NULL)
+        WHERE place + width - 1 <= n AND (doc_id IS NOT NULL OR width = least(n, 5))
     ),
     items AS (SELECT *, count(*) OVER (PARTITION BY item_id, item_text) AS size FROM shingles WHERE doc_id IS NULL),
     leaks AS (

@@ -24,6 +24,15 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark, as_if_l
     assert_matches_sql(queries.contamination_report(spark, folder), sql.CONTAMINATION, folder)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = ["one", "two words", "just three here", "and four of them"]
+    texts = [text for item in items for text in (f"{item} {prose(0, 9)}", f"{prose(1, 500)}, {item.upper()}!")]
+    texts += ["someone words two just three and four of", f"a {items[1]} b"]
+    benchmark = frame(spark, "item_id bigint, text string", [*enumerate(items), (4, prose("item", 30))])
+    found = find_contamination(documents_of(spark, texts), benchmark)
+    assert rows_of(found) == {**{(doc_id, doc_id // 2, 1.0): 1 for doc_id in range(8)}, (9, 1, 1.0): 1}
+
+
 def test_containment_counts_scattered_shingles_and_includes_the_threshold(spark):
     words = VOCABULARY[:39]
     parts = [words[:32], words[:31], [*words[:20], prose(0, 500), *words[16:]]]
