@@ -29,7 +29,7 @@ def random_token(seed, encoding, length):
 
 def known_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,7 +94,13 @@ def test_keys_are_found_inside_runs_that_fit_no_encoding(spark):
 
 def test_a_key_in_a_known_form_is_not_reported_again(spark):
     found = find_secrets(documents_of(spark, [f"token = {random_token(0, 'base62', 32)}"]))
-    assert rows_of(found.select("kind", "start", "end")) == {("assign", 8, 40): 1}
+    assert rows_of(found.select("kind", "start", "end")) == {("assign", 0, 40): 1}
+
+
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value(spark):
+    found = find_secrets(documents_of(spark, ["password = short", '😀 "Secret": "madeup"', "token=" + "a" * 24]))
+    expected = [(1, "assign", 3, 19), (2, "assign", 0, 30), (2, "hex", 6, 30)]
+    assert rows_of(found.select("doc_id", "kind", "start", "end")) == Counter(expected)
 
 
 def test_each_test_sees_its_own_kind_of_structure(spark):
