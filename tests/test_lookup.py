@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from starsmith.operators import lookup
 from starsmith.operators.lookup import Lookup, join_lookup, join_lookups, narrowed, within_id_range
 from starsmith.plans.staging import product_rows
 from starsmith.reports.revenue import revenue_by_year_territory
+from starsmith.runtime.sizes import broadcast_allowance, hashed_bytes
 from starsmith.sources.files import Sources
 from tests.comparison import largest_partition_share, plan_of, rows_of
 
@@ -56,6 +58,32 @@ def test_members_that_fit_their_tasks_are_hashed_instead_of_sorting_the_rows(con
     assert rows_of(joined) == rows_of(skewed.join(members.drop("kind"), "key", "left"))
 
 
+@pytest.mark.parametrize("fitting", [0, 1, 2])
+def test_stored_members_are_broadcast_as_far_as_memory_allows(spark, as_if_large, monkeypatch, skewed, fitting):
+    narrow = spark.range(100).selectExpr("id AS key", "-id AS label")
+    wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS name")
+    allowance = sum([hashed_bytes(narrow), hashed_bytes(wide)][:fitting]) + 1
+    monkeypatch.setattr(lookup, "broadcast_allowance", lambda _: allowance)
+    joined = join_lookups(skewed, Lookup(wide, "id", "left", stored=True), Lookup(narrow, "key", "left", stored=True))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(joined)) == ["key", "id"][:fitting]
+    assert rows_of(joined) == rows_of(skewed.join(wide, "id", "left").join(narrow, "key", "left"))
+    assert hashed_bytes(wide) > 100 * 1000
+
+
+def test_a_lowered_broadcast_threshold_is_not_exceeded(spark, configure):
+    assert 100 * 2**20 < broadcast_allowance(spark) <= 2**29
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert broadcast_allowance(spark) == 0
+
+
+def test_lookups_in_any_order_shuffle_before_they_widen_the_rows(spark, configure, skewed, members):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    small = spark.range(10).selectExpr("id", "string(id) AS name")
+    joined = join_lookups(skewed, Lookup(small, "id", "left"), Lookup(members, ["key", "kind"], "left"), any_order=True)
+    # Plans are printed last step first.
+    assert re.findall(r"Join \[(\w+)", plan_of(joined)) == ["id", "key"]
+
+
 def test_a_large_table_is_cut_down_to_a_small_batch(spark, configure, members):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     batch = spark.range(5, 12, 3).toDF("key")
