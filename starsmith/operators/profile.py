@@ -11,27 +11,28 @@ from pyspark.sql.types import StringType, StructField
 from starsmith.operators.conform import union_all
 
 
-def _column_profile(column: StructField) -> str:
-    value = f"`{column.name}`"
+def _column_profile(rows: DataFrame, column: StructField) -> DataFrame:
     is_text = isinstance(column.dataType, StringType)
-    blank_count = f"count_if(trim({value}) = '')" if is_text else "bigint(NULL)"
-    max_length = f"max(char_length({value}))" if is_text else "int(NULL)"
-    return f"""struct(
-        '{column.name}' AS column_name,
-        count(*) AS row_count,
-        count_if({value} IS NULL) AS null_count,
-        count(DISTINCT {value}) AS distinct_count,
-        {blank_count} AS blank_count,
-        {max_length} AS max_length)"""
+    blank_count = "coalesce(sum(IF(trim(value) = '', copies, 0)), 0)" if is_text else "bigint(NULL)"
+    max_length = "max(char_length(value))" if is_text else "int(NULL)"
+    values = rows.groupBy(F.col(f"`{column.name}`").alias("value")).agg(F.count("*").alias("copies"))
+    return values.selectExpr(
+        f"'{column.name}' AS column_name",
+        "coalesce(sum(copies), 0) AS row_count",
+        "coalesce(sum(IF(value IS NULL, copies, 0)), 0) AS null_count",
+        "count(value) AS distinct_count",
+        f"{blank_count} AS blank_count",
+        f"{max_length} AS max_length",
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its numbers of rows, nulls and different values, from one scan.
+    """One row per column with its numbers of rows, nulls and different values.
 
     Text columns also get the number of values that are empty or only spaces, and the greatest length in code points.
+    Each column is read by itself, so that a task holds the values of one column only. Pass a scan of columnar files.
     """
-    profiles = ", ".join(map(_column_profile, rows.schema))
-    return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
+    return union_all(_column_profile(rows, column) for column in rows.schema)
 
 
 def _id_usage(references: DataFrame, listed: DataFrame) -> DataFrame:
