@@ -5,19 +5,20 @@ buys, and then picks a product of the group by popularity. A product's score is
 
 The best products by that score are found exactly, without scoring the catalogue for each customer. Who owns n
 products of a group finds its k best unowned ones among the group's k + n most popular, and likewise for the
-catalogue as a whole.
+catalogue as a whole. The score at the last of those places is thus a floor for the customer's k best, and a group
+whose most popular product stays below the highest floor need not be listed.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import midnight
 from starsmith.models.tastes import affinities, taste_groups
-from starsmith.operators.lookup import join_lookup
+from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
 from starsmith.operators.ordered import SMALL_GROUP_ROWS, OrderedGroups
 from starsmith.plans.staging import join_header_detail
 from starsmith.runtime.scratch import land, materialize
@@ -47,16 +48,34 @@ def _shelves(products: DataFrame) -> DataFrame:
     return land(ordered.with_row_number("place").rows().drop("rarity"))
 
 
-def _places_to_try(purchases: DataFrame, customers: DataFrame, products: DataFrame, top: int) -> DataFrame:
-    """The first places of each shelf that a customer has bought from: ``top`` more than its products ``owned``."""
-    tastes = join_lookup(purchases, products.select("productid", "taste"), "productid").groupBy("customerid", "taste")
-    by_taste = tastes.count().selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
-    visits = by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned"))
-    last, page = F.col("owned") + top, F.col("page")
+def _visits(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each shelf that a customer has bought from, with the number of its products ``owned``."""
+    tastes = join_lookups(purchases, Lookup(products.select("productid", "taste"), "productid", stored=True))
+    by_taste = tastes.groupBy("customerid", "taste").count().selectExpr("customerid", *_TASTE_SHELF, "count AS owned")
+    return land(by_taste.union(customers.selectExpr("customerid", *_CATALOGUE_SHELF, "owned")))
+
+
+def _promising(visits: DataFrame, shelves: DataFrame, weight: Column, top: int, discount: float) -> DataFrame:
+    """The visits that can reach the ``floor`` under the customer's ``top`` weights, with the ``last`` place to try."""
+    falls_along_shelf, enough = F.col("owned") >= discount, F.col("owned") + top
+    ends = visits.where(falls_along_shelf).withColumn("place", enough)
+    at_ends = join_lookup(ends, shelves.where(F.col("place") > top).drop("productid"), [*_SHELF, "place"])
+    floors = at_ends.groupBy("customerid").agg(F.max(weight).alias("floor"))
+    peaks = shelves.groupBy(*_SHELF).agg(*(F.max(name).alias(name) for name in ("place", "buyers", "group_share")))
+    floors, peaks = map_concurrently(visits.sparkSession, land, [floors, peaks])
+    bounded = join_lookups(visits, Lookup(peaks, _SHELF), Lookup(floors, "customerid", "left"))
+    floor = F.coalesce("floor", F.lit(float("-inf")))
+    within_reach = bounded.where((weight >= floor) | ~falls_along_shelf)
+    return within_reach.select(*visits.columns, floor.alias("floor"), F.least(enough, "place").alias("last"))
+
+
+def _places_to_try(visits: DataFrame) -> DataFrame:
+    """One row for each ``place`` of a visit, up to its ``last``."""
+    last, page = F.col("last"), F.col("page")
     pages = visits.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
     # A fixed number of partitions, because adaptive execution would merge these rows by their size before expansion.
     pages = materialize(pages.repartition(shuffle_partitions(pages.sparkSession), "customerid", "taste", "page"))
-    return pages.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last)))).drop("page")
+    return pages.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last)))).drop(page, last)
 
 
 def product_recommendations(
@@ -88,12 +107,13 @@ def product_recommendations(
     customers, products = map_concurrently(spark, land, counts)
     all_purchases = purchases.count()
     products = land(taste_groups(affinities(purchases, products, context, min_links, min_lift), products))
-    shelves, places = run_concurrently(
-        spark, [lambda: _shelves(products), lambda: _places_to_try(purchases, customers, products, top)]
-    )
+    steps = [lambda: _shelves(products), lambda: _visits(purchases, customers, products)]
+    shelves, visits = run_concurrently(spark, steps)
 
     weight = (F.col("owned") - discount) * F.col("group_share") + _PRIOR_PURCHASES * F.col("buyers") / all_purchases
-    candidates = join_lookup(places, shelves, [*_SHELF, "place"]).groupBy("customerid", "productid")
+    places = _places_to_try(_promising(visits, shelves, weight, top, discount))
+    tried = join_lookup(places, shelves, [*_SHELF, "place"])
+    candidates = tried.where(weight >= F.col("floor")).groupBy("customerid", "productid")
     unowned = candidates.agg(F.max(weight).alias("weight")).join(purchases, ["customerid", "productid"], "anti")
     rank = F.row_number().over(Window.partitionBy("customerid").orderBy(F.desc("weight"), "productid"))
     best = unowned.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= top)

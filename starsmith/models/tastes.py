@@ -6,12 +6,15 @@ propagation then finds its communities, however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.lookup import Lookup, join_lookup, join_lookups
+from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.operators.ordered import in_group_order
-from starsmith.runtime.scratch import land, materialize
+from starsmith.runtime.scratch import land
+from starsmith.runtime.sizes import shuffle_partitions
+
+_LINKS_PER_TASK = 3_000_000
 
 
 def purchase_links(purchases: DataFrame, context: int, part_length: int = 1000) -> DataFrame:
@@ -26,9 +29,14 @@ def purchase_links(purchases: DataFrame, context: int, part_length: int = 1000)
     placed = in_group_order(drawn, ["customerid"], order, lambda histories: histories.with_row_number("place"))
     own_part, earlier_part = (F.floor((F.col("place") - back) / part_length) for back in (0, context))
     parts = placed.withColumn("part", F.explode(F.sequence(F.greatest(earlier_part, F.lit(0)), own_part)))
-    following = Window.partitionBy("customerid", "part").orderBy("place").rowsBetween(1, context)
-    contexts = parts.withColumn("others", F.collect_list("productid").over(following)).where(F.col("part") == own_part)
-    return contexts.select("productid", F.explode("others").alias("other"))
+    bought = F.sort_array(F.collect_list(F.struct("place", "productid"))).alias("bought")
+    # A fixed number of partitions, because adaptive execution would merge these rows by their size before expansion.
+    tasks = max(shuffle_partitions(purchases.sparkSession), purchases.count() * context // _LINKS_PER_TASK)
+    histories = parts.repartition(tasks, "customerid", "part").groupBy("customerid", "part").agg(bought)
+    histories = histories.selectExpr("part", "bought.place AS places", "bought.productid AS products")
+    own = histories.select("*", F.posexplode("places").alias("at", "place")).where(F.col("part") == own_part)
+    others = F.slice("products", F.col("at") + 2, context)
+    return own.select(F.get("products", "at").alias("productid"), F.explode(others).alias("other"))
 
 
 def affinities(purchases: DataFrame, products: DataFrame, context: int, min_links: int, min_lift: float) -> DataFrame:
@@ -43,8 +51,8 @@ def affinities(purchases: DataFrame, products: DataFrame, context: int, min_link
     """
     ends = [F.least("productid", "other").alias("a"), F.greatest("productid", "other").alias("b")]
     pairs = purchase_links(purchases, context).groupBy(*ends).agg(F.count("*").alias("links"))
-    pairs = materialize(pairs.where(F.col("links") >= min_links))
-    pairs = join_lookups(pairs, *(Lookup(products.toDF(end, f"buyers_{end}"), end) for end in "ab"))
+    pairs = land(pairs.where(F.col("links") >= min_links))
+    pairs = join_lookups(pairs, *(Lookup(products.toDF(end, f"buyers_{end}"), end, stored=True) for end in "ab"))
     by_chance = 2.0 * context * F.col("buyers_a") * F.col("buyers_b") / purchases.count()
     strong = pairs.where(F.col("links") > min_lift * by_chance)
     upwards = ["IF(buyers_a <= buyers_b, a, b) AS productid", "IF(buyers_a <= buyers_b, b, a) AS neighbour"]
@@ -53,7 +61,8 @@ def affinities(purchases: DataFrame, products: DataFrame, context: int, min_link
 
 def vote(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each product the ``taste`` that most of its links lead to. An unlabelled neighbour is its own taste."""
-    votes = join_lookup(graph, labels.withColumnRenamed("productid", "neighbour"), "neighbour", "left")
+    of_neighbours = Lookup(labels.withColumnRenamed("productid", "neighbour"), "neighbour", "left", stored=True)
+    votes = join_lookups(graph, of_neighbours)
     tallies = votes.groupBy("productid", F.coalesce("taste", "neighbour").alias("taste")).agg(F.sum("links").alias("n"))
     return land(tallies.groupBy("productid").agg(F.max_by("taste", F.struct("n", "taste")).alias("taste")))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsmith.models import recommendations
 from starsmith.models.anomalies import unusual_sales_days
 from starsmith.models.forecast import expected_orders, territory_revenue_forecast
 from starsmith.models.recommendations import product_recommendations
@@ -212,6 +213,23 @@ def test_recommendations_beat_the_bestsellers(spark, source):
     assert hits(checked_recommendations(spark, source)) > 1.3 * hits(baseline)
 
 
+def test_places_out_of_reach_are_skipped_without_changing_a_recommendation(spark, source, monkeypatch):
+    def every_visit(visits, shelves, weight, top, discount):
+        return visits.selectExpr("*", "double('-inf') AS floor", f"owned + {top} AS last")
+
+    def counting(visits, expand=recommendations._places_to_try):
+        places = expand(visits)
+        tried.append(places.count())
+        return places
+
+    tried = []
+    monkeypatch.setattr(recommendations, "_places_to_try", counting)
+    pruned = rows_of(product_recommendations(spark, source))
+    monkeypatch.setattr(recommendations, "_promising", every_visit)
+    assert pruned == rows_of(product_recommendations(spark, source))
+    assert tried[0] < 0.6 * tried[1]
+
+
 @pytest.mark.parametrize("part_length", [1, 7, 1000])
 def test_links_are_the_same_however_a_history_is_split(spark, as_if_large, part_length):
     histories = {1: 60, 2: 4, 3: 1}
