@@ -10,10 +10,13 @@ from starsmith.operators.profile import count_changes
 from starsmith.plans.dimensions import open_load
 from starsmith.plans.refresh import LOADED_TABLES, load_warehouse
 from starsmith.runtime.steps import map_concurrently
-from starsmith.schemas import DIMENSIONS, FACT_TABLE, ORDER_SYSTEM, Dimension
+from starsmith.schemas import DIMENSIONS, FACT_TABLE, LINE_ID, ORDER_SYSTEM, Dimension
 from starsmith.sources.locations import SourceLocation, WarehouseLocation
 from starsmith.sources.tables import Warehouse
 
+# The lines of an order compress well together. Those of a very long order are kept together in runs of so many ids.
+_LINE_IDS_TOGETHER = 4096
+
 
 def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame | None]:
     tables = map_concurrently(warehouse.spark, lambda name: warehouse.table(name).read_if_exists(), LOADED_TABLES)
@@ -35,7 +38,9 @@ def refresh_warehouse_rerun(
 
     def changes(name: str) -> DataFrame:
         missing = empty_frame(spark, states[-1][name].schema)
-        counts = count_changes([missing if state[name] is None else state[name] for state in states])
+        versions = [missing if state[name] is None else state[name] for state in states]
+        by_order = [F.col("salesorderid"), F.expr(f"{LINE_ID} DIV {_LINE_IDS_TOGETHER}")]
+        counts = count_changes(versions, by_order if LINE_ID in missing.columns else ())
         return counts.selectExpr("step AS run_number", f"'{name}' AS table_name", "* EXCEPT (step)")
 
     return union_all(map(changes, LOADED_TABLES))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from starsmith.operators.conform import union_all
+from starsmith.operators.packed import tally_equal_rows
+
+ROWS_PER_PART = 500_000
+
+# With more parts than this, a task has too few rows for each to gain by compressing them.
+_MOST_PARTS = 5000
 
 
 def _column_profile(rows: DataFrame, column: StructField) -> DataFrame:
@@ -59,21 +66,33 @@ def count_orphans(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame
     return usage.unionByName(blanks, allowMissingColumns=True).groupBy("link").agg(*map(F.expr, counts))
 
 
-def count_changes(versions: Sequence[DataFrame]) -> DataFrame:
+def _copies_by_version(versions: Sequence[DataFrame], locality: Sequence[Column]) -> DataFrame:
+    """How many different ``_rows`` have each combination of numbers of copies in the versions."""
+    counters = [f"_copies{at}" for at in range(len(versions))]
+    tagged = union_all(
+        version.withColumns({name: F.lit(name == own).cast("tinyint") for name in counters})
+        for own, version in zip(counters, versions)
+    )
+    parts = math.ceil(tagged.count() / ROWS_PER_PART) if locality else 1
+    if 1 < parts <= _MOST_PARTS:
+        return tally_equal_rows(tagged, counters, F.pmod(F.xxhash64(*locality), parts))
+    counted = tagged.groupBy(*versions[0].columns).agg(*(F.sum(name).alias(name) for name in counters))
+    return counted.withColumn("_rows", F.lit(1))
+
+
+def count_changes(versions: Sequence[DataFrame], locality: Sequence[Column] = ()) -> DataFrame:
     """For each ``step`` from one version of a table to the next: rows before and after, added and removed.
 
-    Whole rows are compared, repeats included, and null equals null. All versions share one shuffle.
+    Whole rows are compared, repeats included, and null equals null. All versions share one shuffle. ``locality`` names
+    values that a few similar rows share. With it, a large table of flat, exact types is shuffled in compressed blocks.
     """
-    tagged = union_all(version.withColumn("_version", F.lit(at)) for at, version in enumerate(versions))
-    copies = [F.expr(f"count_if(_version = {at}) AS _copies{at}") for at in range(len(versions))]
     steps = ", ".join(
         f"""struct(
             {step} AS step,
-            coalesce(sum(_copies{step - 1}), 0) AS rows_before,
-            coalesce(sum(_copies{step}), 0) AS rows_after,
-            coalesce(sum(greatest(_copies{step} - _copies{step - 1}, 0)), 0) AS rows_added,
-            coalesce(sum(greatest(_copies{step - 1} - _copies{step}, 0)), 0) AS rows_removed)"""
+            coalesce(sum(_rows * _copies{step - 1}), 0) AS rows_before,
+            coalesce(sum(_rows * _copies{step}), 0) AS rows_after,
+            coalesce(sum(_rows * greatest(_copies{step} - _copies{step - 1}, 0)), 0) AS rows_added,
+            coalesce(sum(_rows * greatest(_copies{step - 1} - _copies{step}, 0)), 0) AS rows_removed)"""
         for step in range(1, len(versions))
     )
-    counted = tagged.groupBy(*versions[0].columns).agg(*copies)
-    return counted.selectExpr(f"array({steps}) AS steps").select(F.inline("steps"))
+    return _copies_by_version(versions, locality).selectExpr(f"array({steps}) AS steps").select(F.inline("steps"))
