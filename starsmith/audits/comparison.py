@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.numbers import total
+from starsmith.functions.sketches import frequent_values
+from starsmith.operators.conform import union_all
+from starsmith.operators.lookup import SAMPLE_FRACTION
 from starsmith.plans.dimensions import open_load
 from starsmith.plans.facts import with_attributes
 from starsmith.plans.refresh import LoadOptions, load_warehouse
+from starsmith.runtime.sizes import shuffle_partitions
 from starsmith.schemas import DIMENSIONS, EXPORTS, FACT_EXPORT, FACT_TABLE, LINE_IDS, MEASURES
 from starsmith.sources.locations import SourceLocation, WarehouseLocation, open_warehouse
 from starsmith.sources.tables import Warehouse
 
 _COMPARED = sorted(["datekey", *MEASURES, *(dimension.natural_id for dimension in DIMENSIONS)])
+_SALES_PER_TASK = 1_000_000
 
 
 def _sales(star: Warehouse, side: str) -> DataFrame:
@@ -26,20 +31,39 @@ def _of(side: str, name: str) -> Column:
     return F.when(F.col("side") == side, F.col(name))
 
 
-def compare_stars(old: Warehouse, new: Warehouse) -> DataFrame:
-    """One row per order line on which two stored stars disagree. Neither is changed.
+def _dealt_out(old: Warehouse, new: Warehouse) -> list[DataFrame]:
+    """All sales of both stars, in frames that share no line.
 
-    The ``difference`` is the first that applies of 'only_old', 'only_new', 'repeated' and 'changed', the last with its
-    ``changed_columns``. Members are compared by natural id, which is null for a key that leads nowhere, and null
-    equals only null. The stars are aggregated rather than joined, so any number of copies of a line is harmless.
+    A line is usually in each star once, so summing up before the shuffle would only fill memory and widen the rows.
+    That is left to the lines with very many copies, which a sample finds.
     """
+    sales, line = _sales(old, "old").unionByName(_sales(new, "new")), F.xxhash64(*LINE_IDS)
+    ids = union_all(star.read(FACT_TABLE).select(*LINE_IDS) for star in (old, new))
+    tasks = max(shuffle_partitions(new.spark), ids.count() // _SALES_PER_TASK)
+    (frequent,) = ids.sample(SAMPLE_FRACTION, seed=0).agg(frequent_values(line, 0.5 / tasks)).first()
+    if not frequent:
+        return [sales.repartition(tasks, *LINE_IDS)]
+    is_hot = line.isin([item for item, _ in frequent])
+    return [sales.where(~is_hot).repartition(tasks, *LINE_IDS), sales.where(is_hot)]
+
+
+def _by_line(sales: DataFrame) -> DataFrame:
     differing = [F.when(~F.max(_of("old", name)).eqNullSafe(F.max(_of("new", name))), name) for name in _COMPARED]
-    lines = _sales(old, "old").unionByName(_sales(new, "new")).groupBy(*LINE_IDS)
-    compared = lines.agg(
+    return sales.groupBy(*LINE_IDS).agg(
         *(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("old", "new")),
         F.concat_ws(",", *differing).alias("differing"),
         (total(_of("new", "linetotal")) - total(_of("old", "linetotal"))).alias("amount_change"),
     )
+
+
+def compare_stars(old: Warehouse, new: Warehouse) -> DataFrame:
+    """One row per order line on which two stored stars disagree. Neither is changed.
+
+    The ``difference`` is the first that applies of 'only_old', 'only_new', 'repeated' and 'changed', the last with its
+    ``changed_columns``. Members are compared by natural id, which is null for a key that leads nowhere, and null
+    equals only null. The stars are aggregated rather than joined, so any number of copies of a line is harmless.
+    """
+    compared = union_all(map(_by_line, _dealt_out(old, new)))
     difference = (
         F.when(F.col("new_rows") == 0, "only_old")
         .when(F.col("old_rows") == 0, "only_new")
