@@ -56,7 +56,7 @@ def lookup_dimension_keys(lines: DataFrame, warehouse: Warehouse, calendar: Cale
     lines = lines.withColumn("order_day", to_day("orderdate"))
     product, customer, territory = key_lookups(warehouse)
     # The small dimensions come first, so that the lines that miss them are never shuffled.
-    return join_lookups(lines, Lookup(days, "order_day"), territory, customer, product).drop("order_day")
+    return join_lookups(lines, Lookup(days, "order_day"), territory, customer, product, packed=True).drop("order_day")
 
 
 def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -103,7 +103,7 @@ def with_attributes(fact: DataFrame, warehouse: Warehouse, attributes: Mapping[D
 
     lookups = map_concurrently(warehouse.spark, lookup, attributes)
     added = [name for each in lookups for name in each.members.columns[1:]]
-    return join_lookups(fact, *lookups, any_order=True).select(*fact.columns, *added)
+    return join_lookups(fact, *lookups, any_order=True, packed=True).select(*fact.columns, *added)
 
 
 def fact_sales(spark: SparkSession, source: SourceLocation, warehouse: WarehouseLocation = None) -> DataFrame:

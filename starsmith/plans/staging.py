@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.dates import calendar_parts, to_day
 from starsmith.functions.numbers import default_zero
 from starsmith.functions.text import default_text
-from starsmith.operators.lookup import join_hierarchy, join_lookup
+from starsmith.operators.lookup import Lookup, join_hierarchy, join_lookup, join_lookups
 from starsmith.plans.source_extracts import extracted_rows
 from starsmith.runtime.sizes import across_cores, fits_in_memory
 from starsmith.schemas import (
@@ -80,7 +80,7 @@ def join_header_detail(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line with its order's date, customer and territory. Either one drops without the other."""
     # Where the join shuffles the lines, that deals them out already.
     spread = across_cores(lines, *LINE_IDS) if fits_in_memory(orders) else lines
-    return join_lookup(spread, orders, "salesorderid").select(*SALES_COLUMNS)
+    return join_lookups(spread, Lookup(orders, "salesorderid"), packed=True).select(*SALES_COLUMNS)
 
 
 def sales_rows(sources: Sources) -> DataFrame:

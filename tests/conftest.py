@@ -12,6 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from starsmith.operators import ordered
+from starsmith.runtime import sizes
 from starsmith.runtime.session import build_session
 from starsmith.sources.jdbc import Database
 from starsmith.sources.parquet import ParquetWarehouse
@@ -108,6 +109,14 @@ def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def as_if_packed(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables of lines travel in compressed blocks, as those do whose members are too large to broadcast."""
+    monkeypatch.setattr(sizes, "_LEAST_PACKED_BYTES", 0)
+    monkeypatch.setattr(sizes, "_ROWS_PER_PART", 200)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The physical plan of every frame that is written, checkpointed or collected during the test."""
