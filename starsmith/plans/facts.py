@@ -49,14 +49,20 @@ def key_lookups(warehouse: Warehouse, how: str = "inner") -> list[Lookup]:
     return map_concurrently(warehouse.spark, lookup, DIMENSIONS)
 
 
-def lookup_dimension_keys(lines: DataFrame, warehouse: Warehouse, calendar: Calendar | None = None) -> DataFrame:
-    """Add the four keys to staged lines. Date keys come from ``calendar``, or else from the stored calendar."""
+def lookup_dimension_keys(
+    lines: DataFrame, warehouse: Warehouse, calendar: Calendar | None = None, without: Sequence[str] = ()
+) -> DataFrame:
+    """Staged lines with their four keys and ``without`` the named columns.
+
+    Date keys come from ``calendar``, or else from the stored calendar.
+    """
     calendar = calendar or Calendar(warehouse.read(CALENDAR_TABLE))
     days = calendar.days.select(to_day(calendar.date_column).alias("order_day"), F.col("datekey").cast("int"))
     lines = lines.withColumn("order_day", to_day("orderdate"))
     product, customer, territory = key_lookups(warehouse)
     # The small dimensions come first, so that the lines that miss them are never shuffled.
-    return join_lookups(lines, Lookup(days, "order_day"), territory, customer, product, packed=True).drop("order_day")
+    lookups = [Lookup(days, "order_day"), territory, customer, product]
+    return join_lookups(lines, *lookups, packed=True, without=["order_day", *without])
 
 
 def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -90,7 +96,8 @@ def update_members_and_days(sources: Sources, warehouse: Warehouse, orders: Data
 
 def load_fact(warehouse: Warehouse, calendar: Calendar | None = None, order_ids: bool = True) -> None:
     """Replace the fact with the staged lines. Without ``order_ids``, lines that then look alike are all kept."""
-    rows = lookup_dimension_keys(warehouse.read(SALES_STAGING), warehouse, calendar).select(*FACT.names)
+    lines = warehouse.read(SALES_STAGING)
+    rows = lookup_dimension_keys(lines, warehouse, calendar, lines.drop(*FACT.names).columns).select(*FACT.names)
     warehouse.table(FACT_TABLE).replace(rows if order_ids else rows.drop(*LINE_IDS))
 
 

@@ -1,12 +1,14 @@
 """Lines whose members are too large to broadcast travel as compressed blocks, and give the same rows."""
 
 import re
+from datetime import date
 
 import pytest
 
 from starsmith.operators.lookup import Lookup, join_lookups
 from starsmith.plans import refresh
 from starsmith.plans import sql as load_sql
+from starsmith.plans.calendars import calendar_between
 from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_packed")
@@ -43,3 +45,12 @@ def test_a_refresh_shuffles_no_single_lines(spark, tables, plans):
     result = refresh.refresh_warehouse(spark, tables("sf0.001"), retry=refresh.NO_RETRY)
     assert_matches_sql(result, load_sql.REFRESHED_STAR, tables("sf0.001"))
     assert not row_joins(plans)
+
+
+def test_dates_and_ids_stay_behind_once_they_are_looked_up(spark, tables, warehouse, plans):
+    warehouse.table("dimdate").replace(calendar_between(spark, date(2023, 1, 1), date(2024, 12, 31)))
+    result = refresh.refresh_warehouse_fixed_calendar(spark, tables("sf0.001"), warehouse)
+    expected = f"FROM ({load_sql.REFRESHED_STAR}) WHERE datekey BETWEEN 20230101 AND 20241231"
+    *_, last = sorted(packed_columns(plans), key=lambda names: "customerkey" in names)
+    assert "customerkey" in last and not last & {"orderdate", "order_day", "territoryid", "customerid"}
+    assert_matches_sql(result, expected, tables("sf0.001"))
