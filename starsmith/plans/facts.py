@@ -96,9 +96,9 @@ def update_members_and_days(sources: Sources, warehouse: Warehouse, orders: Data
 
 def load_fact(warehouse: Warehouse, calendar: Calendar | None = None, order_ids: bool = True) -> None:
     """Replace the fact with the staged lines. Without ``order_ids``, lines that then look alike are all kept."""
-    lines = warehouse.read(SALES_STAGING)
-    rows = lookup_dimension_keys(lines, warehouse, calendar, lines.drop(*FACT.names).columns).select(*FACT.names)
-    warehouse.table(FACT_TABLE).replace(rows if order_ids else rows.drop(*LINE_IDS))
+    lines, wanted = warehouse.read(SALES_STAGING), [name for name in FACT.names if order_ids or name not in LINE_IDS]
+    rows = lookup_dimension_keys(lines, warehouse, calendar, lines.drop(*wanted).columns)
+    warehouse.table(FACT_TABLE).replace(rows.select(*wanted))
 
 
 def with_attributes(fact: DataFrame, warehouse: Warehouse, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from starsmith.operators.lookup import Lookup, join_lookups
-from starsmith.plans import refresh
+from starsmith.plans import facts, refresh
 from starsmith.plans import sql as load_sql
 from starsmith.plans.calendars import calendar_between
 from tests.comparison import assert_matches_sql, plan_of, rows_of
@@ -54,3 +54,12 @@ def test_dates_and_ids_stay_behind_once_they_are_looked_up(spark, tables, wareho
     *_, last = sorted(packed_columns(plans), key=lambda names: "customerkey" in names)
     assert "customerkey" in last and not last & {"orderdate", "order_day", "territoryid", "customerid"}
     assert_matches_sql(result, expected, tables("sf0.001"))
+
+
+def test_the_compact_fact_shuffles_no_order_ids(spark, tables, warehouse, plans):
+    warehouse.table("dimdate").replace(calendar_between(spark, date(2023, 1, 1), date(2024, 12, 31)))
+    result = facts.fact_sales_compact(spark, tables("sf0.001"), warehouse)
+    shuffled = set().union(*packed_columns(plans[-1:]))
+    assert "customerkey" in shuffled and not shuffled & {"salesorderid", "salesorderdetailid"}
+    kept = f"FROM ({load_sql.FACT_ON_STORED_DIMENSIONS}) WHERE datekey BETWEEN 20230101 AND 20241231"
+    assert_matches_sql(result, f"SELECT * EXCLUDE (salesorderid, salesorderdetailid) {kept}", tables("sf0.001"))
