@@ -74,7 +74,7 @@ def fact_rows(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> Data
     keyed = join_lookups(dated_orders(orders), territory, customer)
     keyed = land(keyed.select("salesorderid", date_key("order_day").alias("datekey"), "customerkey", "territorykey"))
     lookups = [Lookup(keyed, "salesorderid"), replace(product, members=narrowed(product.members, lines, product.keys))]
-    return join_lookups(across_cores(lines, *LINE_IDS), *lookups).select(*FACT.names)
+    return join_lookups(across_cores(lines, *LINE_IDS), *lookups, packed=True).select(*FACT.names)
 
 
 def stage_lines(sources: Sources, warehouse: Warehouse) -> None:

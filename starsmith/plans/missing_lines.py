@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.sketches import checksum
 from starsmith.operators.conform import union_all
-from starsmith.operators.lookup import id_range_width, join_lookup, unseen_rows
+from starsmith.operators.lookup import Lookup, id_range_width, join_lookup, join_lookups, narrowed
 from starsmith.runtime.scratch import land
 from starsmith.schemas import ID, LINE_IDS, TEXT, schema_of
 from starsmith.sources.tables import Warehouse
@@ -24,6 +24,11 @@ LINES_PER_RANGE = 1_000_000
 _LEDGER = schema_of(part=TEXT, range_width=ID, order_range=ID, row_count=ID, row_checksum=ID)
 
 
+def _unloaded(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    ids = Lookup(narrowed(loaded, lines, LINE_IDS), LINE_IDS, "anti")
+    return join_lookups(lines, ids, packed=True).select(*lines.columns)
+
+
 class MissingLines:
     """``rows`` are those ``lines`` whose ids the ``fact`` does not hold."""
 
@@ -36,7 +41,7 @@ class MissingLines:
         parts = {"source": lines, "fact": loaded, "pending": pending}
         self._found = land(union_all(self._summary(part, rows) for part, rows in parts.items()))
         if entry is None:
-            self.rows = land(unseen_rows(loaded, lines, LINE_IDS))
+            self.rows = land(_unloaded(lines, loaded))
             return
         unmatched = self._found.unionByName(recorded).groupBy(*_LEDGER.names).count().where("count = 1")
         changed = land(unmatched.select("order_range").distinct())
@@ -48,7 +53,7 @@ class MissingLines:
     def record(self, added: DataFrame) -> None:
         """Note that ``added`` has reached the fact. If this is cut short, the next run only joins more ranges."""
         added = added.select(*LINE_IDS)
-        self._pending.replace(unseen_rows(added, self.rows, LINE_IDS))
+        self._pending.replace(_unloaded(self.rows, added))
         news = [self._summary("fact", added), self._summary("pending", self._pending.read())]
         entries = union_all([self._found.where("part != 'pending'"), *news]).groupBy(*_LEDGER.names[:3])
         self._ledger.replace(entries.agg(F.sum("row_count"), F.bit_xor("row_checksum")).toDF(*_LEDGER.names))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from starsmith.operators.lookup import Lookup, join_lookups
-from starsmith.plans import facts, refresh
+from starsmith.plans import fact_maintenance, facts, refresh
 from starsmith.plans import sql as load_sql
 from starsmith.plans.calendars import calendar_between
 from tests.comparison import assert_matches_sql, plan_of, rows_of
@@ -63,3 +63,11 @@ def test_the_compact_fact_shuffles_no_order_ids(spark, tables, warehouse, plans)
     assert "customerkey" in shuffled and not shuffled & {"salesorderid", "salesorderdetailid"}
     kept = f"FROM ({load_sql.FACT_ON_STORED_DIMENSIONS}) WHERE datekey BETWEEN 20230101 AND 20241231"
     assert_matches_sql(result, f"SELECT * EXCLUDE (salesorderid, salesorderdetailid) {kept}", tables("sf0.001"))
+
+
+def test_an_incremental_load_finds_and_keys_its_lines_in_blocks(spark, tables, warehouse, plans):
+    facts.fact_sales(spark, tables("sf0.001"), warehouse)
+    plans.clear()
+    result = fact_maintenance.fact_sales_incremental(spark, tables("sf0.001"), warehouse)
+    assert_matches_sql(result.drop("origin"), load_sql.LINES_WITH_UPDATED_KEYS, tables("sf0.001"))
+    assert not row_joins(plans)
