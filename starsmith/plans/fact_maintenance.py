@@ -93,7 +93,10 @@ def fact_sales_inferred_members(
     stage_lines_and_days(sources, target)
     lines = target.read(SALES_STAGING)
     map_concurrently(spark, partial(add_placeholders, target, lines), DIMENSIONS)
-    keyed = join_lookups(lines, *key_lookups(target, "left")).withColumn("datekey", date_key("orderdate"))
+    dated = lines.withColumn("datekey", date_key("orderdate")).drop("orderdate")
+    product, customer, territory = key_lookups(target, "left")
+    # The product comes last, since the lines of an order compress well for as long as they stay together.
+    keyed = join_lookups(dated, territory, customer, product, packed=True, without=NATURAL_IDS)
     fact = target.publish(FACT_TABLE, keyed.select(*FACT.names))
 
     flags = {dimension: f"{dimension.name}_{INFERRED}" for dimension in DIMENSIONS}

@@ -71,3 +71,9 @@ def test_an_incremental_load_finds_and_keys_its_lines_in_blocks(spark, tables, w
     result = fact_maintenance.fact_sales_incremental(spark, tables("sf0.001"), warehouse)
     assert_matches_sql(result.drop("origin"), load_sql.LINES_WITH_UPDATED_KEYS, tables("sf0.001"))
     assert not row_joins(plans)
+
+
+def test_lines_meet_their_placeholders_in_blocks(spark, tables, plans):
+    result = fact_maintenance.fact_sales_inferred_members(spark, tables("sf0.001"))
+    assert_matches_sql(result, load_sql.FACT_WITH_INFERRED_MEMBERS, tables("sf0.001"))
+    assert not row_joins(plans)
