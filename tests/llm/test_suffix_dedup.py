@@ -76,3 +76,9 @@ def test_a_string_has_the_same_core_in_any_surroundings(string, before, after):
     alone = core(string, 0)
     assert alone == core(before + string + after, len(before))
     assert 0 <= alone[0] < alone[-1] <= len(string)
+
+
+def test_suffixes_are_paired_without_a_join_and_ranked_across_batches(spark, monkeypatch, plans):
+    monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_BATCH", 20)
+    assert_matches_brute_force(spark, [edited(prose(0, 300), copy, 3) for copy in range(12)], 400)
+    assert not any(re.search(r"Join \[(position|phrase|head_rank)", plan) for plan in plans)
