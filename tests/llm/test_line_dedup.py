@@ -1,12 +1,14 @@
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
-from starsmith.llm import queries
+from starsmith.llm import line_dedup, queries
 from starsmith.llm.corpus import read_table
 from starsmith.llm.line_dedup import remove_similar_lines
 from starsmith.llm.set_join import JaccardJoin
+from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, VOCABULARY, by_id, documents_of, edited, prose, read_texts
 
 COUNTERS = 2**15
@@ -71,3 +73,10 @@ def test_a_large_family_of_variants_takes_about_one_comparison_each(spark, monke
     result = remove_similar_lines(documents_of(spark, texts), counters=COUNTERS)
     assert by_id(result.where("text != ''")).keys() == {0}
     assert sum(compared) < 2 * len(texts)
+
+
+def test_words_are_counted_and_ranked_from_one_pass_over_the_text(spark):
+    texts = documents_of(spark, [prose(seed % 20, 30) for seed in range(40)])
+    firsts = line_dedup._first_copies(texts, JaccardJoin(Fraction(4, 5)), COUNTERS, native=True)
+    assert sorted(row.doc_id for row in firsts.collect()) == list(range(20))
+    assert re.search(r"ReusedExchange .*hashpartitioning\(digest", plan_of(firsts))
